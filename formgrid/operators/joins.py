@@ -1,0 +1,74 @@
+"""An equi-join that stays balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formgrid.operators.bounded import local_frame
+from formgrid.session import shuffle_partitions
+
+# Hot keys are sought in about this much of the input, and in no less than this share of it.
+_SAMPLE_BYTES = 1 << 20
+_MIN_SAMPLE_SHARE = 0.001
+
+# A key is cut into pieces of about a quarter of a shuffle partition.
+_PIECES_PER_PARTITION = 4
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for the rows. It takes no credit for filters, so it errs upward."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
+
+    A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, and each
+    hot key is salted: its rows are dealt over several tasks and its lookup rows copied to each.
+    The result is that of a plain join in either case.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would show the copies of a lookup row")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    pieces = F.broadcast(local_frame(rows.sparkSession, hot.items(), "_key bigint, _pieces int"))
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        keyed = side.withColumn("_key", F.xxhash64(*keys))
+        return keyed.join(pieces, "_key", "left").fillna({"_pieces": 1})
+
+    # The input partition is the salt: it tells even identical rows apart, and unlike a random
+    # number it is the same when a lost task runs again.
+    dealt = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    copied = with_pieces(lookup).withColumn("_salt", every_salt).drop("_key", "_pieces")
+    return dealt.drop("_key", "_pieces").join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys too large for one task, with the number of pieces each needs.
+
+    One pass over a sample of the key columns. A key that it misses costs time, never rows.
+    """
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+    share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / (estimated_bytes(rows) + 1)))
+    sample = rows.select(*keys).sample(share, seed=0).select(F.xxhash64(*keys).alias("key"))
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(pieces + 1))
+    total = largest.pop(None, 0)
+    return {key: math.ceil(n * pieces / total) for key, n in largest.items() if n * pieces > total}
