@@ -49,15 +49,21 @@ def header_alias(header: Column | str) -> Column:
 
 
 def timestamp_text(moment: Column | str, pattern: str = TIMESTAMP_PATTERN) -> Column:
-    """A wall-clock time as report text, independent of the host's culture and time zone."""
-    return F.date_format(moment, pattern)
+    """A wall-clock time as report text, independent of the host's culture and time zone.
+
+    ``date_format`` goes through the session's zone and moves a time that daylight saving skips
+    there. The CSV formatter takes zone-less times as they are.
+    """
+    options = {"timestampNTZFormat": pattern, "sep": "\t"}
+    text = F.to_csv(F.struct(as_column(moment).cast("timestamp_ntz")), options)
+    return F.when(F.isnotnull(moment), text)
 
 
 def report_file_name(
     source: Column | str, slot: Column | str, pattern: str = DATE_PATTERN
 ) -> Column:
     """The name of a source's workbook on the slot's local date."""
-    return F.format_string(FILE_NAME, source, F.translate(F.date_format(slot, pattern), "/", "-"))
+    return F.format_string(FILE_NAME, source, F.translate(timestamp_text(slot, pattern), "/", "-"))
 
 
 def folded(text: Column | str) -> Column:

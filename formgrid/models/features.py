@@ -15,8 +15,10 @@ from formgrid.keys import RECORD
 from formgrid.operators.bounded import local_frame
 from formgrid.operators.cells import filled, last_values
 from formgrid.operators.facts import active_attributes
+from formgrid.operators.joins import lookup_join
 from formgrid.operators.pivot import densify, gather
 from formgrid.storage import files
+from formgrid.storage.scratch import cached
 
 # Spark ML solves a linear model of up to 4,096 features in a single pass.
 MAX_FEATURES = 2000
@@ -72,7 +74,7 @@ def vectorize(records: DataFrame, fields: DataFrame, features: DataFrame) -> Dat
     """Add ``features`` to records. Missing and unseen values are zeros, outliers are clipped."""
     clipped = F.least(F.greatest("size", "low"), "high") - F.col("middle")
     value = F.when(F.col("kind") == "size", clipped).otherwise(1.0)
-    known = _candidates(fields).join(features, _FEATURE).withColumn("value", value)
+    known = lookup_join(_candidates(fields), features, _FEATURE).withColumn("value", value)
     rows = records.join(gather(known, RECORD), RECORD, "left")
     dense = densify(F.lit(max(1, features.count())), blank=0.0)
     return (
@@ -122,11 +124,8 @@ def train(
     """
     own_fields = fields.join(examples, RECORD, "left_semi")
     features = discover_features(own_fields, examples.count())
-    vectors = vectorize(examples, own_fields, features).select("label", "features").persist()
-    try:
+    with cached(vectorize(examples, own_fields, features).select("label", "features")) as vectors:
         pipeline = Pipeline(stages=list(stages)).fit(vectors)
-    finally:
-        vectors.unpersist()
     with files.publishing(examples.sparkSession, folder) as draft:
         features.coalesce(1).write.parquet(f"{draft}/features")
         pipeline.save(f"{draft}/pipeline")

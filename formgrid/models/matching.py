@@ -23,10 +23,13 @@ FACET_WEIGHTS = {"value": 0.65, "name": 0.2, "group": 0.15}
 # A text is evidence in itself if a variable has it this often; a rarer one counts by its shape.
 _MIN_CHOICE_SHARE = 0.02
 
+# Counted as further rows that match nothing, so that a handful of values proves little.
+_DOUBT = 10
+
 _SCORES = ["score", *(f"{facet}_score" for facet in FACET_WEIGHTS)]
 
 
-def match_variables(facts: DataFrame, min_score: float = 0.5, block: int = 256) -> DataFrame:
+def match_variables(facts: DataFrame, min_score: float = 0.45, block: int = 256) -> DataFrame:
     """For each variable and each source without it, that source's most similar ``match``.
 
     Two names that some source uses side by side are two fields and never match. The search is
@@ -92,10 +95,12 @@ def _profiles(evidence: DataFrame, n_variables: int, n_sources: int) -> DataFram
     totals = evidence.groupBy("variable", "facet").agg(F.sum("n").alias("total"))
     shares = evidence.join(totals, ["variable", "facet"])
     shares = shares.withColumn("share", F.col("n") / F.col("total"))
-    spread = shares.groupBy("facet", "trait").agg(F.sum("share").alias("spread"))
+    effective_variables = F.pow(F.sum("share"), 2) / F.sum(F.pow("share", 2))
+    spread = shares.groupBy("facet", "trait").agg(effective_variables.alias("spread"))
     rarest = math.log1p(max(1, n_variables) / max(1, n_sources))
     rarity = F.least(F.log1p(n_variables / F.col("spread")) / rarest, F.lit(1.0))
-    trait = F.struct("facet", "trait", (F.sqrt("share") * rarity).alias("weight"))
+    strength = F.sqrt(F.col("n") / (F.col("total") + _DOUBT))
+    trait = F.struct("facet", "trait", (strength * rarity).alias("weight"))
     weighted = shares.join(spread, ["facet", "trait"])
     return weighted.groupBy("variable").agg(F.collect_list(trait).alias("traits"))
 

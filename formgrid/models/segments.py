@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from formgrid.keys import CODE
 from formgrid.operators.bounded import collect_bounded
 from formgrid.operators.catalog import MAX_LOCAL_ENTRIES
 from formgrid.operators.joins import lookup_join
-from formgrid.session import shuffle_partitions
+from formgrid.session import concurrently, shuffle_partitions
 from formgrid.storage import files
-from formgrid.storage.scratch import stage
+from formgrid.storage.scratch import cached, stage
 
 
-def segment_codes(facts: DataFrame, shares_path: str, k: int = 6, seed: int = 1) -> DataFrame:
+def segment_codes(facts: DataFrame, shares_path: str, k: int = 6, starts: int = 4) -> DataFrame:
     """Give each code one of ``k`` segments and its squared distance to that segment's mean.
 
     The table at ``shares_path`` tells, per segment and variable, the ``share`` of codes having it.
@@ -26,7 +26,7 @@ def segment_codes(facts: DataFrame, shares_path: str, k: int = 6, seed: int = 1)
     codes = facts.groupBy(*CODE).agg(variables)
     codes = stage(codes.withColumn("pattern", F.sha2(F.to_json("variables"), 256)), "codes")
     patterns = codes.groupBy("pattern", "variables").agg(F.count("*").alias("n_codes"))
-    patterns = _cluster(patterns, _vocabulary(codes), k, seed)
+    patterns = _cluster(patterns, _vocabulary(codes), k, starts)
 
     ones = patterns.withColumn("variable", F.explode("variables"))
     sizes = patterns.groupBy("segment").agg(F.sum("n_codes").alias("n_segment_codes"))
@@ -56,15 +56,30 @@ def _vocabulary(codes: DataFrame) -> list[str]:
     return sorted(name for (name,) in collect_bounded(names, MAX_LOCAL_ENTRIES, "variables"))
 
 
-def _cluster(patterns: DataFrame, vocabulary: list[str], k: int, seed: int) -> DataFrame:
-    if not vocabulary or k == 1:
+def _cluster(patterns: DataFrame, vocabulary: list[str], k: int, starts: int) -> DataFrame:
+    """The patterns with the ``segment`` that the best of several k-means runs gives them."""
+    spark = patterns.sparkSession
+    if not vocabulary:
         return patterns.withColumn("segment", F.lit(0))
     # Seeding draws by position, so a repeatable result needs repeatable partitions and order.
-    ordered = patterns.repartition(shuffle_partitions(patterns.sparkSession), "pattern")
+    ordered = patterns.repartition(shuffle_partitions(spark), "pattern")
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "variables", "features")
-    vectors = encoder.transform(ordered.sortWithinPartitions("pattern")).persist()
-    try:
-        model = KMeans(k=k, seed=seed, weightCol="n_codes", predictionCol="segment").fit(vectors)
-        return stage(model.transform(vectors).drop("features"), "patterns")
-    finally:
-        vectors.unpersist()
+    with cached(encoder.transform(ordered.sortWithinPartitions("pattern"))) as vectors:
+        n_patterns = vectors.count()
+        if min(k, n_patterns) == 1:
+            return patterns.withColumn("segment", F.lit(0))
+
+        def fit(seed: int) -> KMeansModel:
+            return KMeans(
+                k=min(k, n_patterns),
+                # From very few patterns, parallel seeding can come back with fewer than k.
+                initMode="k-means||" if n_patterns > 10 * k else "random",
+                seed=seed,
+                weightCol="n_codes",
+                predictionCol="segment",
+            ).fit(vectors)
+
+        runs = concurrently(spark, fit, range(starts))
+        lowest = min(run.summary.trainingCost for run in runs)
+        best = next(run for run in runs if run.summary.trainingCost <= lowest * (1 + 1e-9) + 1e-9)
+        return stage(best.transform(vectors).drop("features"), "patterns")

@@ -76,10 +76,11 @@ def hot_cells(changes: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("cell"), tracked).alias("sketch"),
         F.count("*").alias("n_rows"),
     )
-    merged = groups.agg(
+    # Grouping by a constant gives an empty log no row, where a global aggregate would fail.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n_rows").alias("total_rows"),
-    ).where(F.col("total_rows") > 0)
+    )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return (
         merged.select(F.inline(top).alias("cell", "est_rows"), "total_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.functions.conditions import any_null
-from formgrid.keys import PERSON_FIELDS, RECORD
+from formgrid.keys import COLUMN, PERSON_FIELDS, RECORD
 from formgrid.operators.joins import lookup_join
 from formgrid.sources.tables import Tables
 
@@ -87,6 +87,20 @@ def reported_records(tables: Tables) -> DataFrame:
     return having_rows_in(complete_records(tables), named_attributes(tables.attributes))
 
 
+def used_variables(tables: Tables) -> DataFrame:
+    """The facts' ``source``, ``group_name`` and ``variable``, with repeats: the cheap way to a catalog.
+
+    Both sides are reduced to bit sets over blocks of 64 record ids before they meet, so the
+    shuffle carries one row per block and variable, however many rows a record has.
+    """
+    block = F.shiftright("record_id", 6).alias("block")
+    members = F.bit_or(F.expr("shiftleft(1L, int(record_id & 63))"))
+    records = complete_records(tables).groupBy("source", block).agg(members.alias("reportable"))
+    uses = named_attributes(tables.attributes).groupBy(*COLUMN, block).agg(members.alias("using"))
+    overlap = F.col("using").bitwiseAND(F.col("reportable"))
+    return uses.join(records, ["source", "block"]).where(overlap != 0).select(*COLUMN)
+
+
 def checked_facts(tables: Tables) -> DataFrame:
     """Every live attribute row of an eligible record, null fields included."""
     records = eligible_records(tables).drop("identifier")

@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 from formgrid.functions.conditions import any_null
 from formgrid.functions.text import FIXED_TITLES, timestamp_text
 from formgrid.keys import CODE, ROW
-from formgrid.operators.bounded import local_frame
 from formgrid.operators.catalog import (
     MAX_ATTRIBUTE_COLUMNS,
-    collect_columns,
     collect_headers,
     discover_catalog,
+    ordered_headers,
     place_in_columns,
 )
 from formgrid.operators.cells import filled, last_values
-from formgrid.operators.facts import report_facts, reported_records
+from formgrid.operators.facts import report_facts, reported_records, used_variables
+from formgrid.operators.joins import lookup_join
 from formgrid.operators.layout import distinct_rows, mark_owners
 from formgrid.sources.tables import Tables
 
+# Parquet schemas pass through Hadoop settings, which would expand a header like ``${env.HOME}``.
+# Expansion ends at the first name that is not set, so the leading columns carry such a name.
+_NO_EXPANSION = {"expansion": "${formgrid.none}"}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -50,12 +54,7 @@ class Report:
 
     def dense_rows(self) -> DataFrame:
         """Each report row with its source's ``headers`` and one of its ``cells`` for each."""
-        headers = local_frame(
-            self.layout.sparkSession,
-            collect_columns(self.catalog).items(),
-            "source string, headers array<string>",
-        )
-        rows = self.sparse_rows().join(F.broadcast(headers), "source")
+        rows = lookup_join(self.sparse_rows(), ordered_headers(self.catalog), ["source"])
         return rows.select(*ROW, "headers", densify(F.size("headers")).alias("cells"))
 
     def attribute_maps(self) -> DataFrame:
@@ -71,13 +70,21 @@ class Report:
 
 
 def build_report(tables: Tables) -> Report:
-    """Discover the columns now, and plan the rows and cells."""
-    facts = report_facts(tables)
-    catalog = discover_catalog(facts)
+    """Discover the columns now, and plan the rows and cells. Only the cells read any value."""
+    return _assemble(used_variables(tables), reported_records(tables), report_facts(tables))
+
+
+def report_from_facts(facts: DataFrame) -> Report:
+    """The same from stored facts, so that columns, rows and cells all come from one table."""
+    return _assemble(facts, facts, facts)
+
+
+def _assemble(variables: DataFrame, records: DataFrame, values: DataFrame) -> Report:
+    catalog = discover_catalog(variables)
     return Report(
         catalog=catalog,
-        layout=mark_owners(distinct_rows(reported_records(tables))),
-        cells=place_in_columns(filled(last_values(facts)), catalog),
+        layout=mark_owners(distinct_rows(records)),
+        cells=place_in_columns(filled(last_values(values)), catalog),
     )
 
 
@@ -153,7 +160,9 @@ def widen(
     cells = densify(F.lit(len(headers)), blank).alias("_cells")
     kinds = types or ["string"] * len(headers)
     picks = [f"CAST(_cells[{at}] AS {kind})" for at, kind in enumerate(kinds)]
-    return rows.select(*titles, cells).selectExpr(*titles, *picks).toDF(*titles.values(), *headers)
+    guard = _NO_EXPANSION if any("${" in header for header in headers) else None
+    leading = (F.col(name).alias(name, metadata=guard) for name in titles)
+    return rows.select(*leading, cells).selectExpr(*titles, *picks).toDF(*titles.values(), *headers)
 
 
 def pack(wide: DataFrame, keys: Sequence[str]) -> DataFrame:

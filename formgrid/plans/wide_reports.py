@@ -22,14 +22,14 @@ from formgrid.operators.catalog import (
     place_in_columns,
 )
 from formgrid.operators.cells import filled, last_values, latest
-from formgrid.operators.facts import report_facts
+from formgrid.operators.facts import report_facts, used_variables
 from formgrid.operators.joins import lookup_join
 from formgrid.operators.pivot import build_report, gather, pack, unpivot, widen
 from formgrid.operators.profiles import column_types
 from formgrid.sinks.wide import Reshape, combine, read_wide_tables, write_wide_tables
 from formgrid.sources.tables import Tables
 from formgrid.storage import files
-from formgrid.storage.scratch import scratch_root
+from formgrid.storage.scratch import staged
 
 FIXED_SCHEMA = "country string, code string, creation_date timestamp_ntz, status string"
 CODE_TITLE = {"code": FIXED_TITLES["code"]}
@@ -83,9 +83,8 @@ def publish_long_table(spark: SparkSession, wide_folder: str, path: str) -> Data
 
 def publish_consolidated_report(tables: Tables, path: str) -> DataFrame:
     """One wide table for all sources, with a row per source and code and one shared catalog."""
-    facts = report_facts(tables)
-    catalog = discover_catalog(facts, per=())
-    rows = gather(place_in_columns(last_values(facts), catalog, per=()), CODE)
+    catalog = discover_catalog(used_variables(tables), per=())
+    rows = gather(place_in_columns(last_values(report_facts(tables)), catalog, per=()), CODE)
     wide = widen(rows, {"source": "Source", **CODE_TITLE}, collect_headers(catalog))
     return files.publish_table(wide, path)
 
@@ -97,8 +96,7 @@ def publish_record_tables(tables: Tables, folder: str) -> DataFrame:
     long form too, and returned.
     """
     spark = tables.records.sparkSession
-    facts = report_facts(tables)
-    catalog = discover_catalog(facts)
+    facts, catalog = report_facts(tables), discover_catalog(used_variables(tables))
     fields = latest(facts, [*RECORD, "group_name", "variable", "code"], ["seq", "value"])
     fields = lookup_join(fields, catalog.select(*COLUMN, "column_no", "header"), COLUMN)
     with files.publishing(spark, folder) as draft:
@@ -114,14 +112,13 @@ def publish_typed_tables(tables: Tables, folder: str, min_percent: int = 95) ->
     Blank cells are null. So are those that do not fit their column, whose text goes to ``misfits``.
     """
     spark = tables.records.sparkSession
-    facts = report_facts(tables)
+    facts, catalog = report_facts(tables), number_catalog(used_variables(tables))
     with (
-        files.temporary(spark, scratch_root(spark), "cells") as staged,
+        staged(last_values(facts).drop("seq"), "cells") as cells,
         files.publishing(spark, folder) as draft,
     ):
-        cells = files.write_table(last_values(facts).drop("seq"), staged)
         types = files.write_table(column_types(cells, min_percent), f"{draft}/types")
-        catalog = localize(number_catalog(facts).join(types, VARIABLE), MAX_LOCAL_ENTRIES)
+        catalog = localize(catalog.join(types, VARIABLE), MAX_LOCAL_ENTRIES)
         columns = catalog.where("is_first").select(*VARIABLE, "column_no", "column_type")
         kind = F.col("column_type")
         fitted = lookup_join(cells, columns, VARIABLE).withColumn(
@@ -145,7 +142,7 @@ def publish_typed_tables(tables: Tables, folder: str, min_percent: int = 95) ->
 
 def pin_catalog(tables: Tables, path: str) -> DataFrame:
     """Store today's catalog, so that later reports can keep its headers."""
-    return files.publish_table(number_catalog(report_facts(tables)), path)
+    return files.publish_table(number_catalog(used_variables(tables)), path)
 
 
 def pinned_cells(tables: Tables, catalog_path: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from formgrid.functions.slots import wall_time
 from formgrid.operators import audits, validation
 from formgrid.operators.catalog import number_catalog
-from formgrid.operators.facts import report_facts
+from formgrid.operators.facts import used_variables
 from formgrid.plans.cleaning import compact_attributes, quarantine_orphans
-from formgrid.queries.common import WITH_REPORT, number_sql, read_cells, read_facts
+from formgrid.queries.common import WITH_REPORT, number_sql, read_catalog, read_cells, read_facts
 from formgrid.sources.tables import read_table, read_tables
 from formgrid.storage.scratch import new_folder
 
@@ -146,7 +146,7 @@ GROUP BY ALL
 
 def header_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that always stay blank, or that a reader would take for an earlier one."""
-    return audits.header_collisions(number_catalog(read_facts(spark, data_dir))).select(
+    return audits.header_collisions(read_catalog(spark, data_dir)).select(
         "source", "column_no", "kind", "group_name", "variable", "header", "first_column_no"
     )
 
@@ -243,4 +243,4 @@ def catalog_drift(
     """The columns that were added or renumbered by the records created since a date."""
     tables = read_tables(spark, data_dir)
     earlier = tables.where_records(F.col("creation_date") < wall_time(since))
-    return audits.catalog_drift(*(number_catalog(report_facts(t)) for t in (earlier, tables)))
+    return audits.catalog_drift(*(number_catalog(used_variables(t)) for t in (earlier, tables)))

@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formgrid.operators.catalog import number_catalog
 from formgrid.operators.cells import last_values
-from formgrid.operators.facts import report_facts
+from formgrid.operators.facts import report_facts, used_variables
 from formgrid.sources.tables import read_tables
 
 # The instant, in UTC, that queries report on unless they are given another.
@@ -24,6 +25,11 @@ def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_values(read_facts(spark, data_dir)).drop("seq")
 
 
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered columns of a folder of tables."""
+    return number_catalog(used_variables(read_tables(spark, data_dir)))
+
+
 def number_sql(text: str) -> str:
     """SQL for the finite double that a text expression spells, or null."""
     digits = r"[+-]?([0-9][0-9,]*(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"

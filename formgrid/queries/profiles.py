@@ -11,7 +11,7 @@ from formgrid.operators import cooccurrence, estimates, profiles
 from formgrid.operators.audits import variable_coverage
 from formgrid.operators.catalog import discover_catalog
 from formgrid.operators.cells import last_values
-from formgrid.operators.facts import report_facts, reported_records
+from formgrid.operators.facts import report_facts, reported_records, used_variables
 from formgrid.operators.layout import distinct_rows
 from formgrid.queries.common import WITH_REPORT, read_cells, read_facts
 from formgrid.sources.tables import read_sources, read_table, read_tables
@@ -122,8 +122,9 @@ FROM places LEFT JOIN used USING (source, variable)
 def cross_source_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's header in every configured source, or null where the source lacks it."""
     sources = list(read_sources(spark, data_dir))
-    facts = report_facts(read_tables(spark, data_dir).of_sources(sources))
-    return variable_coverage(facts, discover_catalog(facts), sources)
+    tables = read_tables(spark, data_dir).of_sources(sources)
+    catalog = discover_catalog(used_variables(tables))
+    return variable_coverage(report_facts(tables), catalog, sources)
 
 
 REVIEW_SAMPLE_SQL = f"""{WITH_REPORT}

@@ -13,7 +13,7 @@ from formgrid.operators.layout import mark_owners
 from formgrid.operators.pivot import build_report
 from formgrid.plans.cleaning import validate_facts
 from formgrid.plans.wide_reports import publish_wide_reports, read_wide_reports
-from formgrid.queries.common import WITH_REPORT, read_cells, read_facts
+from formgrid.queries.common import WITH_REPORT, read_catalog, read_cells, read_facts
 from formgrid.sources.scripts import run_scripts
 from formgrid.sources.tables import read_checked_tables, read_sources, read_tables
 from formgrid.storage.scratch import new_folder, stage
@@ -55,7 +55,7 @@ SELECT source, column_no, group_name, variable, alias, header FROM catalog
 
 def number_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's attribute columns, numbered by group and variable, with their headers."""
-    columns = catalog.number_catalog(read_facts(spark, data_dir))
+    columns = read_catalog(spark, data_dir)
     return columns.select("source", "column_no", "group_name", "variable", "alias", "header")
 
 

@@ -11,7 +11,7 @@ from formgrid.keys import CELL, CHANGE, CODE, COLUMN, OWNER_ORDER, PERSON_FIELDS
 from formgrid.operators import catalog, facts
 from formgrid.operators.changes import assign_slots
 from formgrid.operators.layout import place_in_rows
-from formgrid.queries.common import WITH_CHANGES, WITH_REPORT, read_facts
+from formgrid.queries.common import WITH_CHANGES, WITH_REPORT, read_catalog
 from formgrid.sources.tables import read_table, read_tables
 
 ACTIVE_RECORDS_SQL = """
@@ -105,8 +105,9 @@ FROM facts f JOIN first_columns USING (source, variable)
 
 def first_column_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value with the column that it is sent to: the lowest one of its variable."""
-    values = read_facts(spark, data_dir)
-    placed = catalog.place_in_columns(values, catalog.discover_catalog(values))
+    tables = read_tables(spark, data_dir)
+    columns = catalog.discover_catalog(facts.used_variables(tables))
+    placed = catalog.place_in_columns(facts.report_facts(tables), columns)
     return placed.select(*CODE, *facts.ATTRIBUTE_FIELDS, "column_no", "header")
 
 
@@ -115,7 +116,7 @@ DISTINCT_VARIABLES_SQL = f"{WITH_REPORT} SELECT source, group_name, variable, al
 
 def distinct_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups and variables in use on reported records."""
-    variables = catalog.distinct_variables(read_facts(spark, data_dir))
+    variables = catalog.distinct_variables(facts.used_variables(read_tables(spark, data_dir)))
     return variables.withColumn("alias", text.truncate_alias("variable"))
 
 
@@ -126,7 +127,7 @@ SELECT source, list(header ORDER BY column_no) AS headers FROM catalog GROUP BY
 
 def ordered_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's attribute headers, in column order."""
-    return catalog.ordered_headers(catalog.number_catalog(read_facts(spark, data_dir)))
+    return catalog.ordered_headers(read_catalog(spark, data_dir))
 
 
 TRUNCATE_ALIAS_SQL = """
@@ -149,7 +150,7 @@ COLUMN_HEADER_SQL = f"{WITH_REPORT} SELECT source, group_name, variable, header
 
 def column_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header under which each group and variable stands."""
-    return catalog.number_catalog(read_facts(spark, data_dir)).select(*COLUMN, "header")
+    return read_catalog(spark, data_dir).select(*COLUMN, "header")
 
 
 BLANK_NULLS_SQL = """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -55,16 +55,24 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def concurrently(
+@contextmanager
+def in_background(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> Iterator[list[Future[Result]]]:
     """Submit one independent Spark action per item side by side, so small ones fill idle cores.
 
-    Every action has ended by the time this returns or raises the first failure.
+    Every action has ended by the time the block is left.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in pending]
+        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """The results of :func:`in_background` in the order of the items, or the first failure."""
+    with in_background(spark, action, items) as pending:
+        return [future.result() for future in pending]
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

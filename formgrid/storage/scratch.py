@@ -1,14 +1,16 @@
-"""Working folders on the storage that the cluster shares."""
+"""Keeping intermediate results, above all in the folder that the cluster shares."""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formgrid.errors import FormgridError
-from formgrid.storage.files import write_table
+from formgrid.storage.files import temporary, write_table
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -34,3 +36,20 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     That cuts the lineage, outlives any executor, and tells the planner the rows' true size.
     """
     return write_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """:func:`stage` for work that ends within the block; the table is removed afterwards."""
+    with temporary(rows.sparkSession, scratch_root(rows.sparkSession), purpose) as path:
+        yield write_table(rows, path, partition_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows computed once for several uses within the block; a lost executor's are recomputed."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -17,20 +17,22 @@ from formgrid.session import concurrently
 from formgrid.sources.tables import MAX_SOURCES
 from formgrid.storage import files
 from formgrid.storage.tables import Commit, Commits, UpsertTable
-from formgrid.streaming.job import StreamJob, cached
+from formgrid.streaming.job import StreamJob
 
 
 class LatestCells(StreamJob):
-    """The latest value of every cell. A late change counts only if its seq is the greatest."""
+    """The latest value of every cell. A late change counts only if its seq is the greatest.
 
-    output_mode = "update"
+    No cell ever expires, so a streaming aggregate would hold a second copy of the whole table as
+    its state. The table's own merge rule does the same work without one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.cells = UpsertTable(spark, f"{folder}/cells", CELL, last_values)
 
     def prepare(self, attribute_changes: DataFrame) -> DataFrame:
-        return last_values(cell_changes(attribute_changes))
+        return cell_changes(attribute_changes).select(*CELL, "seq", "value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.cells.upsert(batch, batch_id)
@@ -58,10 +60,9 @@ class WideReports(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.published.has_batch(batch_id):
             return
-        with cached(batch):
-            labels = collect_bounded(batch.select("source").distinct(), MAX_SOURCES, "sources")
-            stores = [self.cells, self.variables]
-            concurrently(self.spark, lambda store: store.upsert(batch, batch_id), stores)
+        labels = collect_bounded(batch.select("source").distinct(), MAX_SOURCES, "sources")
+        stores = [self.cells, self.variables]
+        concurrently(self.spark, lambda store: store.upsert(batch, batch_id), stores)
         changed = [row.source for row in labels]
         wanted = F.col("source").isin(changed)
 

@@ -16,13 +16,13 @@ from formgrid.keys import CHANGE, CODE, COLUMN, OWNER_ORDER, VARIABLE
 from formgrid.operators.catalog import distinct_variables, number_catalog, place_in_columns
 from formgrid.operators.cells import latest
 from formgrid.operators.changes import cell_changes
-from formgrid.operators.facts import report_facts, reported_records
+from formgrid.operators.facts import reported_records, used_variables
 from formgrid.operators.joins import lookup_join
 from formgrid.operators.layout import owner_rows
 from formgrid.session import together
 from formgrid.sources.tables import Tables
 from formgrid.storage.tables import BatchTable, UpsertTable
-from formgrid.streaming.job import StreamJob, cached
+from formgrid.streaming.job import StreamJob
 
 
 class ChangeIngest(StreamJob):
@@ -46,14 +46,13 @@ class ChangeIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         valid = F.isnull("null_field")
-        with cached(batch):
-            # Ranges keep the files of a folder few, and still split a busy source and day.
-            accepted = batch.where(valid).repartitionByRange("source", "local_date", "seq")
-            together(
-                self.spark,
-                lambda: self.accepted.append(accepted, batch_id),
-                lambda: self.quarantine.append(batch.where(~valid), batch_id),
-            )
+        # Ranges keep the files of a folder few, and still split a busy source and day.
+        accepted = batch.where(valid).repartitionByRange("source", "local_date", "seq")
+        together(
+            self.spark,
+            lambda: self.accepted.append(accepted, batch_id),
+            lambda: self.quarantine.append(batch.where(~valid), batch_id),
+        )
 
     def read(self) -> DataFrame:
         # A folder name cannot tell an empty label from null, and labels are never null.
@@ -76,7 +75,7 @@ class ChangeRouter(StreamJob):
         together(
             self.spark,
             lambda: self.owners.replace(owner_rows(reported_records(tables))),
-            lambda: self.catalog.replace(number_catalog(report_facts(tables))),
+            lambda: self.catalog.replace(number_catalog(used_variables(tables))),
         )
         return self
 
@@ -89,15 +88,14 @@ class ChangeRouter(StreamJob):
         )
         outcome = F.coalesce(problem, F.lit("routed")).alias("outcome")
         has_place = F.col("outcome") == "routed"
-        with cached(batch):
-            in_rows = lookup_join(batch, self.owners.read(), CODE, "left")
-            placed = place_in_columns(in_rows, self.catalog.read(), how="left")
-            placed = placed.select(*CHANGE, "code", *OWNER_ORDER, "header", "value", outcome)
-            together(
-                self.spark,
-                lambda: self.routed.append(placed.where(has_place), batch_id),
-                lambda: self.unplaced.append(placed.where(~has_place), batch_id),
-            )
+        in_rows = lookup_join(batch, self.owners.read(), CODE, "left")
+        placed = place_in_columns(in_rows, self.catalog.read(), how="left")
+        placed = placed.select(*CHANGE, "code", *OWNER_ORDER, "header", "value", outcome)
+        together(
+            self.spark,
+            lambda: self.routed.append(placed.where(has_place), batch_id),
+            lambda: self.unplaced.append(placed.where(~has_place), batch_id),
+        )
 
     def read(self) -> DataFrame:
         return self.routed.read().unionByName(self.unplaced.read())
@@ -117,13 +115,16 @@ class NewVariableAlerts(StreamJob):
 
     def load(self, tables: Tables) -> NewVariableAlerts:
         """Store the columns that the report already has."""
-        self.known.replace(distinct_variables(report_facts(tables)))
+        self.known.replace(distinct_variables(used_variables(tables)))
         return self
 
+    def prepare(self, attribute_changes: DataFrame) -> DataFrame:
+        return attribute_changes.where(~any_null(COLUMN)).select(*COLUMN, "seq")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = self.known.read()
-        seen = batch.where(~any_null(COLUMN)).groupBy(*COLUMN)
-        new = seen.agg(F.min("seq").alias("example_seq")).join(known, COLUMN, "left_anti")
+        seen = batch.groupBy(*COLUMN).agg(F.min("seq").alias("example_seq"))
+        new = seen.join(known, COLUMN, "left_anti")
         if self.alerts.exists():
             new = new.join(self.alerts.read(), COLUMN, "left_anti")
         elsewhere = known.select(*VARIABLE).distinct().withColumn("kind", F.lit("new_group"))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from formgrid.session import overriding
 from formgrid.sources.tables import SCHEMAS
+from formgrid.storage.scratch import cached
 
 # Reports cover all history, so no watermark bounds the state; it has to live outside the heap.
 _STATE_SETTINGS = {
@@ -31,16 +30,6 @@ def read_inbox(
     return reader.parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Rows computed once for several uses, with their true size known to the planner."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """A stream that keeps tables under ``folder`` current, where its checkpoint lives too.
 
@@ -50,7 +39,6 @@ class StreamJob(ABC):
 
     logs: tuple[str, ...] = ("attribute_changes",)
     """The change logs whose streams the job takes, in order."""
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -76,12 +64,8 @@ class StreamJob(ABC):
 
         The first start fixes ``state_partitions``; it defaults to the session's shuffle setting.
         """
-        writer = (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply)
-        )
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._handle)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         settings = dict(_STATE_SETTINGS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -91,3 +75,9 @@ class StreamJob(ABC):
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(*streams, state_partitions=state_partitions, availableNow=True).awaitTermination()
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        # Computing the batch is what commits its state, so it happens once and in full, even
+        # for a replayed batch that every table already has.
+        with cached(batch):
+            self.apply(batch, batch_id)

@@ -16,10 +16,10 @@ from formgrid.operators.changes import cell_changes, extracted_versions
 from formgrid.operators.facts import active_records, complete_records, join_classification
 from formgrid.operators.layout import owner_rows
 from formgrid.plans.stores import RecordStore
-from formgrid.session import together
 from formgrid.sources.tables import Tables
+from formgrid.storage.scratch import cached
 from formgrid.storage.tables import BatchTable, UpsertTable
-from formgrid.streaming.job import StreamJob, cached
+from formgrid.streaming.job import StreamJob
 
 
 class StatusCounts(StreamJob):
@@ -39,20 +39,17 @@ class StatusCounts(StreamJob):
         self.counts = BatchTable(spark, f"{folder}/counts")
 
     def load(self, records: DataFrame) -> StatusCounts:
-        """Start from the records of an extract, before the first batch."""
-        entered = extracted_versions(records).withColumn("sign", F.lit(1))
-        together(
-            self.spark,
-            lambda: self.counts.replace(self._total(self._effects(entered))),
-            lambda: self.records.load(records),
-        )
+        """Start from the records of an extract, unless an earlier run already has."""
+        if not self.records.table.exists():
+            entered = extracted_versions(records).withColumn("sign", F.lit(1))
+            self.counts.replace(self._total(self._effects(entered)))
+            self.records.load(records)
         return self
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            effects = self._effects(self.records.moves(batch))
-            self.counts.replace(self._total(self.counts.read().unionByName(effects)), batch_id)
-            self.records.apply(batch, batch_id)
+        effects = self._effects(self.records.moves(batch))
+        self.counts.replace(self._total(self.counts.read().unionByName(effects)), batch_id)
+        self.records.apply(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -94,8 +91,9 @@ class LiveReport(StreamJob):
         )
 
     def load(self) -> LiveReport:
-        """Start from the extracted records, before the first batch."""
-        self.records.load(self.tables.records)
+        """Start from the extracted records, unless an earlier run already has."""
+        if not self.records.table.exists():
+            self.records.load(self.tables.records)
         return self
 
     def prepare(self, record_changes: DataFrame, attribute_changes: DataFrame) -> DataFrame:
@@ -104,17 +102,16 @@ class LiveReport(StreamJob):
         return records.unionByName(cells, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            records = batch.where(F.isnotnull("record")).select("record.*")
-            cells = batch.where(F.isnotnull("cell")).select("cell.*")
-            self.cells.upsert(cells, batch_id)
-            moved = self.records.moves(records).where(F.isnotnull("code"))
-            with cached(cells.select(*CODE).union(moved.select(*CODE)).distinct()) as touched:
-                holders = self.tables.with_records(self.records.holders(touched, records))
-                owners = owner_rows(complete_records(holders))
-                rows = self.cells.lookup(touched).join(owners, CODE, "left")
-                self.report.upsert(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-            self.records.apply(records, batch_id)
+        records = batch.where(F.isnotnull("record")).select("record.*")
+        cells = batch.where(F.isnotnull("cell")).select("cell.*")
+        self.cells.upsert(cells, batch_id)
+        moved = self.records.moves(records).where(F.isnotnull("code"))
+        with cached(cells.select(*CODE).union(moved.select(*CODE)).distinct()) as touched:
+            holders = self.tables.with_records(self.records.holders(touched, records))
+            owners = owner_rows(complete_records(holders))
+            rows = self.cells.lookup(touched).join(owners, CODE, "left")
+            self.report.upsert(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        self.records.apply(records, batch_id)
 
     def read(self) -> DataFrame:
         return self.report.read().where(F.isnotnull("country")).select(*CELL, *self.ROW_STATE)
