@@ -15,8 +15,8 @@ from formgrid.keys import RECORD
 from formgrid.operators.bounded import local_frame
 from formgrid.operators.cells import filled, last_values
 from formgrid.operators.facts import active_attributes
-from formgrid.operators.joins import lookup_join
 from formgrid.operators.pivot import densify, gather
+from formgrid.operators.skew import lookup_join
 from formgrid.storage import files
 from formgrid.storage.scratch import cached
 

@@ -11,9 +11,6 @@ from formgrid.functions.values import parse_amount, parse_number
 from formgrid.keys import RECORD
 from formgrid.models.features import SavedModel, signed_log, train, typical_ranges
 
-# The logarithm of about the greatest finite double.
-_MAX_LOGARITHM = 709.0
-
 
 def train_imputer(records: DataFrame, fields: DataFrame, target: str, folder: str) -> None:
     """Save a regression of the ``target`` variable on the other fields of these records.
@@ -21,12 +18,12 @@ def train_imputer(records: DataFrame, fields: DataFrame, target: str, folder: st
     Amounts combine by multiplication, so it works on logarithms. Targets and estimates are held
     to the typical range, which keeps a mistyped amount from bending the fit.
     """
-    label = signed_log(parse_amount("value")).alias("label")
-    known = fields.where(F.col("variable") == target).select(*RECORD, label)
-    examples = known.where(F.isnotnull("label")).join(records, RECORD, "left_semi")
+    label = signed_log(F.coalesce(parse_amount("value"), "actual")).alias("label")
+    known = _reported(fields, target).where(F.isnotnull("actual")).select(*RECORD, label)
+    examples = known.join(records, RECORD, "left_semi")
     typical = typical_ranges(examples, [], "label").first()
     if typical.n:
-        low, high = (min(max(x, -_MAX_LOGARITHM), _MAX_LOGARITHM) for x in (typical.low, typical.high))
+        low, high = typical.low, typical.high
         examples = examples.withColumn("label", F.expr(_clip("label", low, high)))
         fitted = _clip("prediction", low, high) if low < high else f"double({low})"
         estimate = f"signum({fitted}) * expm1(abs({fitted}))"
@@ -38,12 +35,15 @@ def train_imputer(records: DataFrame, fields: DataFrame, target: str, folder: st
 
 
 def impute(records: DataFrame, fields: DataFrame, target: str, folder: str) -> DataFrame:
-    """Per record, the ``actual`` number that it reports, if any, and beside it a ``predicted`` one."""
+    """Per record, the ``actual`` number that it reports, if any, and a ``predicted`` one."""
     model = SavedModel.load(records.sparkSession, folder)
-    is_target = F.col("variable") == target
-    actual = fields.where(is_target).select(*RECORD, parse_number("value").alias("actual"))
-    estimated = model.apply(records.select(*RECORD), fields.where(~is_target))
-    return estimated.join(actual, RECORD, "left").select(*RECORD, "actual", "predicted")
+    estimated = model.apply(records.select(*RECORD), fields.where(F.col("variable") != target))
+    compared = estimated.join(_reported(fields, target), RECORD, "left")
+    return compared.select(*RECORD, "actual", "predicted")
+
+
+def _reported(fields: DataFrame, target: str) -> DataFrame:
+    return fields.where(F.col("variable") == target).withColumn("actual", parse_number("value"))
 
 
 def _clip(column: str, low: float, high: float) -> str:

@@ -15,7 +15,7 @@ from formgrid.functions.values import parse_amount, parse_date
 from formgrid.models.features import signed_log
 from formgrid.operators.bounded import union_all
 from formgrid.operators.cells import filled
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join
 from formgrid.storage.scratch import stage
 
 FACET_WEIGHTS = {"value": 0.65, "name": 0.2, "group": 0.15}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formgrid.keys import CODE
 from formgrid.operators.bounded import collect_bounded
 from formgrid.operators.catalog import MAX_LOCAL_ENTRIES
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join
 from formgrid.session import concurrently, shuffle_partitions
 from formgrid.storage import files
 from formgrid.storage.scratch import cached, stage

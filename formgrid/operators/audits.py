@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from formgrid.functions.sheet import sheet_problems
 from formgrid.functions.text import blank_nulls, folded
 from formgrid.functions.values import number_loss, parse_number
-from formgrid.keys import CELL, CODE, COLUMN, OWNER_ORDER, RECORD, VARIABLE
+from formgrid.keys import CELL, CODE, COLUMN, OWNER_ORDER, VARIABLE
 from formgrid.operators.catalog import place_in_columns
 from formgrid.operators.cells import filled, last_values, latest
 from formgrid.operators.facts import join_attributes, named_attributes, reported_records
-from formgrid.operators.joins import lookup_join
-from formgrid.operators.layout import least_row
+from formgrid.operators.skew import lookup_join, over_groups
 from formgrid.sources.tables import Tables
 from formgrid.storage.scratch import stage
 
 
 def shared_codes(tables: Tables) -> DataFrame:
     """Codes of several records: the owning row, the rows left blank, the cells taken from them."""
-    records = reported_records(tables)
-    codes = records.groupBy(*CODE).agg(F.count("*").alias("n_records"), least_row())
-    sharing = lookup_join(records, codes.where(F.col("n_records") > 1), CODE)
+    sharing = over_groups(
+        reported_records(tables),
+        CODE,
+        ["record_id"],
+        n_records=(F.sum, F.lit(1)),
+        owner=(F.min, F.struct(*OWNER_ORDER)),
+    ).where(F.col("n_records") > 1)
     sharing = stage(sharing.withColumn("own", F.struct(*OWNER_ORDER) == F.col("owner")), "sharing")
 
     facts = join_attributes(sharing, named_attributes(tables.attributes))
@@ -42,16 +45,16 @@ def shared_codes(tables: Tables) -> DataFrame:
 def overwritten_values(facts: DataFrame) -> DataFrame:
     """Cells where different values competed, with the winner and the last value that it hid.
 
-    The costly distinct counts run only over the facts of such cells.
+    Repeats of a value are folded first, and the costly distinct counts run only over the cells
+    that turn out to be contested.
     """
-    cells = last_values(facts, CELL, (F.min("value") != F.max("value")).alias("contested"))
+    writes = facts.groupBy(*CELL, blank_nulls("value").alias("value"), "group_name", "record_id")
+    writes = stage(writes.agg(F.max("seq").alias("seq"), F.count("*").alias("n")), "writes")
+    cells = last_values(writes, CELL, (F.min("value") != F.max("value")).alias("contested"))
     winners = cells.where("contested").select(*CELL, F.col("value").alias("winner"))
-    rivals = lookup_join(facts, stage(winners, "contested"), CELL)
     hidden = F.max(F.when(F.col("value") != F.col("winner"), F.struct("seq", "value")))
     return (
-        rivals.withColumn("value", blank_nulls("value"))
-        .groupBy(*CELL, "winner", "value", "group_name", "record_id")
-        .agg(F.max("seq").alias("seq"), F.count("*").alias("n"))
+        lookup_join(writes, stage(winners, "contested"), CELL)
         .groupBy(*CELL, "winner")
         .agg(
             hidden["value"].alias("hidden_value"),

@@ -11,7 +11,7 @@ from formgrid.errors import LimitError
 from formgrid.functions.sheet import MAX_COLUMNS
 from formgrid.functions.text import FIXED_TITLES, column_header, truncate_alias
 from formgrid.operators.bounded import collect_bounded, localize
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join
 
 MAX_ATTRIBUTE_COLUMNS = MAX_COLUMNS - len(FIXED_TITLES)
 

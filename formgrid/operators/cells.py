@@ -16,8 +16,9 @@ from formgrid.operators.facts import (
     named_attributes,
     reported_records,
 )
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join
 from formgrid.sources.tables import Tables
+from formgrid.storage.scratch import stage
 
 _REPEAT_BLOCK = 65_536
 
@@ -42,6 +43,14 @@ def last_values(values: DataFrame, keys: Sequence[str] = CELL, *aggregates: Colu
     return latest(blanked, keys, ["seq", "value"], *aggregates)
 
 
+def ends_filled() -> Column:
+    """Aggregate: whether :func:`last_values` would show something, found without moving values.
+
+    A tie in ``seq`` goes to the greatest value, so it is enough that a filled row has the last.
+    """
+    return F.max(F.when(F.col("value") != "", F.col("seq"))).eqNullSafe(F.max("seq"))
+
+
 def filled(cells: DataFrame) -> DataFrame:
     """The cells that show something."""
     return cells.where(F.col("value") != "")
@@ -69,14 +78,11 @@ def value_feed(tables: Tables) -> DataFrame:
     The two fan-outs are counted per record and applied after the only join with the attributes,
     so no copy is ever shuffled.
     """
-    records = reported_records(tables)
     persons = tables.persons.groupBy(*RECORD).agg(F.count("*").alias("n_persons"))
+    records = stage(reported_records(tables).join(persons, RECORD), "records")
     rows = records.groupBy(*CODE).agg(F.count_distinct(*OWNER_ORDER).alias("n_rows"))
-    copies = (
-        lookup_join(records, rows, CODE)
-        .join(persons, RECORD)
-        .select(*RECORD, "code", (F.col("n_persons") * F.col("n_rows")).alias("copies"))
-    )
+    n_copies = (F.col("n_persons") * F.col("n_rows")).alias("copies")
+    copies = lookup_join(records, rows, CODE).select(*RECORD, "code", n_copies)
     facts = join_attributes(copies, named_attributes(tables.attributes))
     return repeat_rows(facts, F.col("copies")).select(*CODE, *ATTRIBUTE_FIELDS)
 

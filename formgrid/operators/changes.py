@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from formgrid.functions.conditions import any_null
 from formgrid.functions.slots import Schedule, daypart, naive_utc, seconds_between, wall_time
 from formgrid.functions.text import blank_nulls, report_file_name
-from formgrid.keys import CELL, CHANGE, OWNER_ORDER
+from formgrid.keys import CELL, CHANGE, CODE, OWNER_ORDER
 from formgrid.operators.cells import filled, latest
 from formgrid.operators.facts import report_facts, reported_records
-from formgrid.operators.layout import place_in_rows
+from formgrid.operators.layout import owner_rows
 from formgrid.sources.tables import Tables
 
 RECORD_KEY = ["source", "id"]
@@ -25,6 +25,17 @@ def cell_changes(changes: DataFrame) -> DataFrame:
     return changes.where(~any_null(CELL)).withColumn("value", blank_nulls("value"))
 
 
+def dated_changes(changes: DataFrame) -> DataFrame:
+    """Those of :func:`cell_changes` that also tell when they were made."""
+    return cell_changes(changes).where(F.isnotnull("changed_at"))
+
+
+def slotted_changes(changes: DataFrame, schedule: Schedule) -> DataFrame:
+    """The dated changes with ``slot_no``, the number of the slot that first shows each."""
+    local = dated_changes(changes).withColumn("local_time", schedule.local_time("changed_at"))
+    return local.withColumn("slot_no", schedule.slot_number("local_time"))
+
+
 def extracted_versions(records: DataFrame) -> DataFrame:
     """Extracted records in the form that :func:`merge_records` takes."""
     last_seq = F.lit(None).cast("long").alias("last_seq")
@@ -61,7 +72,8 @@ def report_as_of(
         logged.select(*CELL, F.lit(True).alias("logged"), "seq", "value")
     )
     cells = filled(latest(values, CELL, ["logged", "seq", "value"]))
-    return place_in_rows(cells, reported_records(tables)).select(*CELL, *OWNER_ORDER, "value")
+    owners = owner_rows(reported_records(tables))
+    return cells.join(owners, CODE).select(*CELL, *OWNER_ORDER, "value")
 
 
 def assign_slots(changes: DataFrame, schedule: Schedule) -> DataFrame:

@@ -14,15 +14,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join, over_groups
 from formgrid.storage.scratch import stage
 
 
 def star_edges(members: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """Link the ``node``s that share a key, each to the least of them rather than to one another."""
-    hubs = members.groupBy(*scope, *keys).agg(F.min("node").alias("other"), F.count("*").alias("n"))
-    linked = lookup_join(members, hubs.where(F.col("n") > 1), [*scope, *keys])
-    return linked.select(*scope, "node", "other")
+    linked = over_groups(members, [*scope, *keys], ["node"], other=(F.min, "node"))
+    return linked.where(F.col("node") != F.col("other")).select(*scope, "node", "other")
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formgrid.functions.conditions import any_null
 from formgrid.keys import COLUMN, PERSON_FIELDS, RECORD
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join
 from formgrid.sources.tables import Tables
 
 REQUIRED_OF_RECORD = ["country", "code", "creation_date", "status"]
@@ -88,7 +88,7 @@ def reported_records(tables: Tables) -> DataFrame:
 
 
 def used_variables(tables: Tables) -> DataFrame:
-    """The facts' ``source``, ``group_name`` and ``variable``, with repeats: the cheap way to a catalog.
+    """The facts' sources, groups and variables, with repeats: the cheap way to a catalog.
 
     Both sides are reduced to bit sets over blocks of 64 record ids before they meet, so the
     shuffle carries one row per block and variable, however many rows a record has.

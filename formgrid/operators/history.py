@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formgrid.functions.slots import Schedule
 from formgrid.functions.text import blank_nulls
 from formgrid.keys import CELL
-from formgrid.operators.changes import cell_changes
+from formgrid.operators.changes import dated_changes, slotted_changes
 from formgrid.session import shuffle_partitions
 
 _SPAN = [*CELL, "span"]
@@ -18,14 +18,14 @@ _VERSION = ["version_no", "value", "from_seq", "to_seq", "valid_from", "valid_to
 
 def slot_snapshots(changes: DataFrame, schedule: Schedule) -> DataFrame:
     """Every cell's value at every slot from its first change to the end of the log."""
-    slotted = _slotted(changes, schedule)
+    slotted = slotted_changes(changes, schedule)
     states = _states(slotted.withColumn("write", F.struct("seq", "value")), {"write": "value"})
     return _every_slot(states, slotted, schedule).select("slot", *CELL, "value")
 
 
 def slot_differences(changes: DataFrame, schedule: Schedule) -> DataFrame:
     """The cells that a slot shows differently from the one before: filled, cleared or changed."""
-    writes = _slotted(changes, schedule).withColumn("write", F.struct("seq", "value"))
+    writes = slotted_changes(changes, schedule).withColumn("write", F.struct("seq", "value"))
     before = F.lag("new_value", 1, "").over(Window.partitionBy(*CELL).orderBy("slot_no"))
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old == "", "filled").when(new == "", "cleared").otherwise("changed")
@@ -43,7 +43,7 @@ def restatements(changes: DataFrame, schedule: Schedule) -> DataFrame:
 
     Each change is two events on its cell's timeline: it becomes true, and it becomes known.
     """
-    slotted = _slotted(changes, schedule)
+    slotted = slotted_changes(changes, schedule)
     arrival = schedule.slot_number(schedule.local_time("arrived_at"))
     write = F.struct("seq", "value")
     events = (
@@ -58,15 +58,6 @@ def restatements(changes: DataFrame, schedule: Schedule) -> DataFrame:
     return wrong.select("slot", *CELL, "sent_value", "correct_value")
 
 
-def _dated(changes: DataFrame) -> DataFrame:
-    return cell_changes(changes).where(F.isnotnull("changed_at"))
-
-
-def _slotted(changes: DataFrame, schedule: Schedule) -> DataFrame:
-    local = _dated(changes).withColumn("local_time", schedule.local_time("changed_at"))
-    return local.withColumn("slot_no", schedule.slot_number("local_time"))
-
-
 def _states(events: DataFrame, tracks: dict[str, str]) -> DataFrame:
     """Per cell and slot with events: each track's value by then, and ``until``, the next such slot.
 
@@ -95,7 +86,7 @@ def cell_versions(changes: DataFrame, n_spans: int | None = None) -> DataFrame:
     the first and last run of each span are then compared across spans.
     """
     n_spans = n_spans or 4 * shuffle_partitions(changes.sparkSession)
-    runs = _runs(_with_spans(_dated(changes), n_spans))
+    runs = _runs(_with_spans(dated_changes(changes), n_spans))
     at_edge = (F.col("run_no") == 1) | F.isnull("next_start")
     edges = _stitch(runs.where(at_edge))
 
@@ -123,7 +114,8 @@ def _with_spans(changes: DataFrame, n_spans: int) -> DataFrame:
     cutter = QuantileDiscretizer(
         inputCol="seq", outputCol="span", numBuckets=n_spans, relativeError=0.25 / n_spans
     )
-    return cutter.fit(changes).transform(changes)
+    # A span that is known not to be null lets both uses of the runs share their shuffles.
+    return cutter.fit(changes).transform(changes).fillna({"span": 0.0})
 
 
 def _runs(changes: DataFrame) -> DataFrame:

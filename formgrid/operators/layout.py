@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formgrid.keys import CODE, OWNER_ORDER, PERSON_FIELDS, ROW
 from formgrid.operators.facts import join_person
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join, over_groups
 
 
 def distinct_rows(records: DataFrame) -> DataFrame:
@@ -17,7 +17,9 @@ def distinct_rows(records: DataFrame) -> DataFrame:
 
 def least_row() -> Column:
     """Aggregate: the fixed fields of the row that owns a code, as a struct named ``owner``."""
-    return F.min(F.struct(*OWNER_ORDER)).alias("owner")
+    # Under a plain min, the optimizer would drop a distinct that other branches share, and rescan.
+    fixed = F.struct(*OWNER_ORDER)
+    return F.min_by(fixed, fixed).alias("owner")
 
 
 def owner_rows(rows: DataFrame) -> DataFrame:
@@ -35,13 +37,12 @@ def mark_owners(rows: DataFrame) -> DataFrame:
     return rows.join(owners, ROW, "left").fillna({"is_owner": False})
 
 
-def place_in_rows(values: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+def place_in_rows(values: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each value the fixed fields of the row that owns its code."""
-    return lookup_join(values, owner_rows(rows), CODE, how)
+    return lookup_join(values, owner_rows(rows), CODE)
 
 
 def row_contacts(records: DataFrame, persons: DataFrame) -> DataFrame:
     """The distinct persons behind each report row, and how many the row has."""
     contacts = join_person(records, persons).select(*ROW, *PERSON_FIELDS).distinct()
-    counts = contacts.groupBy(*ROW).agg(F.count("*").alias("n_contacts"))
-    return lookup_join(contacts, counts, ROW)
+    return over_groups(contacts, ROW, PERSON_FIELDS, n_contacts=(F.sum, F.lit(1)))

@@ -10,7 +10,7 @@ from formgrid.keys import RECORD
 from formgrid.operators.bounded import union_all
 from formgrid.operators.components import connected_components, star_edges
 from formgrid.operators.facts import active_attributes, active_records
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join, over_groups
 from formgrid.storage.scratch import stage
 
 # Shorter names that differ in one character are usually different words.
@@ -22,23 +22,21 @@ def record_clusters(records: DataFrame, persons: DataFrame) -> DataFrame:
     live = active_records(records)
     own = live.unpivot(RECORD, ["code", "identifier"], "kind", "key").where(F.col("key") != "")
     addresses = (
-        persons.where(F.col("email").contains("@"))
+        lookup_join(persons, live.select(*RECORD), RECORD, "left_semi")
+        .where(F.col("email").contains("@"))
         .select(*RECORD, F.lit("email").alias("kind"), folded("email").alias("key"))
-        .distinct()
     )
-    addresses = lookup_join(addresses, live.select(*RECORD), RECORD, "left_semi")
     members = own.unionByName(addresses).withColumnRenamed("record_id", "node")
     roots = connected_components(star_edges(members, ["kind", "key"], ["source"]), ["source"])
 
     roots = roots.withColumnsRenamed({"node": "record_id", "root": "cluster_id"})
-    sizes = roots.groupBy("source", "cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     clustered = (
         live.select(*RECORD)
         .join(roots, RECORD, "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "record_id"))
     )
-    sized = lookup_join(clustered, sizes, ["source", "cluster_id"], "left")
-    return sized.fillna({"cluster_size": 1}).select(*RECORD, "cluster_id", "cluster_size")
+    cluster = ["source", "cluster_id"]
+    return over_groups(clustered, cluster, ["record_id"], cluster_size=(F.sum, F.lit(1)))
 
 
 def name_families(attributes: DataFrame) -> DataFrame:
@@ -53,12 +51,14 @@ def name_families(attributes: DataFrame) -> DataFrame:
     roots = connected_components(one_edit_links(long_enough))
 
     members = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    families = members.groupBy("root").agg(
-        F.min_by("variable", F.struct(-F.col("n_rows"), "variable")).alias("family"),
-        F.count("*").alias("family_size"),
+    named = over_groups(
+        members,
+        ["root"],
+        ["variable"],
+        leader=(F.min, F.struct(-F.col("n_rows"), F.col("variable").alias("family"))),
+        family_size=(F.sum, F.lit(1)),
     )
-    named = lookup_join(members, families, ["root"])
-    return named.select("variable", "n_rows", "family", "family_size")
+    return named.select("variable", "n_rows", "leader.family", "family_size")
 
 
 def one_edit_links(words: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ from formgrid.operators.catalog import (
 )
 from formgrid.operators.cells import filled, last_values
 from formgrid.operators.facts import report_facts, reported_records, used_variables
-from formgrid.operators.joins import lookup_join
 from formgrid.operators.layout import distinct_rows, mark_owners
+from formgrid.operators.skew import lookup_join
 from formgrid.sources.tables import Tables
 
 # Parquet schemas pass through Hadoop settings, which would expand a header like ``${env.HOME}``.

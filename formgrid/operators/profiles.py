@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formgrid.functions.text import blank_nulls
 from formgrid.functions.values import parse_date, parse_number
 from formgrid.keys import CODE, RECORD, VARIABLE
-from formgrid.operators.cells import filled
+from formgrid.operators.bounded import localize
+from formgrid.operators.catalog import MAX_LOCAL_ENTRIES
+from formgrid.operators.cells import ends_filled, filled
 
 
 def value_counts(cells: DataFrame) -> DataFrame:
@@ -81,11 +82,9 @@ def status_rollup(rows: DataFrame) -> DataFrame:
 def group_completeness(facts: DataFrame, records: DataFrame) -> DataFrame:
     """Per status and form section, how many of the ``records`` have filled something in."""
     section = ["source", "status", "group_name"]
-    # A tie in seq goes to the greatest value, so a field is filled if a filled row has its last seq.
-    last_filled = F.max(F.when(blank_nulls("value") != "", F.col("seq")))
     started = (
         facts.groupBy(*RECORD, "status", "group_name", "variable")
-        .agg(last_filled.eqNullSafe(F.max("seq")).alias("filled"))
+        .agg(ends_filled().alias("filled"))
         .groupBy(*section, "record_id")
         .agg(F.count_if("filled").alias("n_fields"))
         .groupBy(*section)
@@ -94,9 +93,10 @@ def group_completeness(facts: DataFrame, records: DataFrame) -> DataFrame:
             F.sum("n_fields").alias("n_fields"),
         )
     )
+    started = localize(started, MAX_LOCAL_ENTRIES)
     statuses = records.groupBy("source", "status").agg(F.count("*").alias("n_records"))
     return (
-        statuses.join(facts.select("source", "group_name").distinct(), "source")
+        statuses.join(started.select("source", "group_name").distinct(), "source")
         .join(started, section, "left")
         .fillna({"n_started": 0, "n_fields": 0})
         .withColumn("share", F.col("n_started") / F.col("n_records"))

@@ -1,11 +1,11 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""A join and two window patterns that stay balanced when one key holds much of the rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formgrid.operators.bounded import local_frame
@@ -20,7 +20,7 @@ _PIECES_PER_PARTITION = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size for the rows. It takes no credit for filters, so it errs upward."""
+    """The planner's size for the rows: that of their files, with no credit taken for filters."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -37,7 +37,8 @@ def lookup_join(
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, and each
     hot key is salted: its rows are dealt over several tasks and its lookup rows copied to each.
-    The result is that of a plain join in either case.
+    The result is that of a plain join in either case. Finding hot keys takes a pass over the key
+    columns, so rows that cannot be skewed are better joined plainly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would show the copies of a lookup row")
@@ -61,6 +62,48 @@ def lookup_join(
     return dealt.drop("_key", "_pieces").join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def over_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    **aggregates: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window over never-null ``keys`` would.
+
+    Each is a function that can be applied in two steps (``sum``, ``min`` or ``max``) and its
+    input. A group is first cut into pieces by the ``spread_by`` columns, which should tell its
+    rows apart, and only the pieces' results ever meet in one task.
+    """
+    n_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(*spread_by), F.lit(n_pieces)))
+    piece, group = [*keys, "_piece"], Window.partitionBy(*keys)
+    first = (function(column).alias(name) for name, (function, column) in aggregates.items())
+    second = {name: function(name).over(group) for name, (function, _) in aggregates.items()}
+    totals = dealt.groupBy(*piece).agg(*first).withColumns(second)
+    return dealt.join(totals, piece).select(*rows.columns, *aggregates)
+
+
+def mark_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``is_greatest``, true for exactly one row per key: one that is greatest in ``order``.
+
+    A hot key's rows first compete within their input partition, and only the leaders meet.
+    """
+
+    def leads(*within: str) -> Column:
+        ranking = Window.partitionBy(*keys, *within).orderBy(*map(F.desc_nulls_last, order))
+        return F.row_number().over(ranking) == 1
+
+    is_hot = F.xxhash64(*keys).isin(list(hot_keys(rows, keys)))
+    hot = (
+        rows.where(is_hot)
+        .withColumn("_heat", F.spark_partition_id())
+        .withColumn("_heat", F.when(~leads("_heat"), F.col("_heat")))
+        .withColumn("is_greatest", F.isnull("_heat") & leads("_heat"))
+        .drop("_heat")
+    )
+    return rows.where(~is_hot).withColumn("is_greatest", leads()).unionByName(hot)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys too large for one task, with the number of pieces each needs.
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from formgrid.errors import NullFieldError
-from formgrid.functions.conditions import any_null, first_label, null_checks
-from formgrid.functions.text import blank_nulls
+from formgrid.functions.conditions import any_null, first_label
 from formgrid.keys import CELL, RECORD
 from formgrid.operators.bounded import union_all
+from formgrid.operators.cells import ends_filled
 from formgrid.operators.facts import (
     REQUIRED,
     REQUIRED_OF_ATTRIBUTE,
@@ -21,7 +21,7 @@ from formgrid.operators.facts import (
     is_active,
     join_classification,
 )
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import lookup_join
 from formgrid.sources.tables import Tables
 
 # Each referring table, with its referring column and the table whose id that should match.
@@ -32,26 +32,31 @@ LINKS = {
 }
 
 
-def flag_null_fields(facts: DataFrame) -> DataFrame:
-    """Add ``null_fields``: the names of the null required fields, or null for a valid fact."""
-    names = F.concat_ws(",", *(F.when(test, name) for name, test in null_checks(REQUIRED).items()))
-    return facts.withColumn("null_fields", F.when(any_null(REQUIRED), names))
+def judge_facts(facts: DataFrame) -> DataFrame:
+    """Add ``null_fields``, naming the null required fields, and a ``verdict`` to partition by."""
+    names = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED))
+    verdict = F.when(any_null(REQUIRED), "quarantine").otherwise("valid")
+    return facts.withColumns({"null_fields": F.when(any_null(REQUIRED), names), "verdict": verdict})
 
 
-def null_field_facts(facts: DataFrame) -> DataFrame:
-    """The facts that no report can take, with their ``null_fields``."""
-    return flag_null_fields(facts.where(any_null(REQUIRED)))
+def valid_facts(judged: DataFrame) -> DataFrame:
+    """The judged facts that a report can take."""
+    return judged.where(F.col("verdict") == "valid").drop("verdict", "null_fields")
 
 
-def require_fields(facts: DataFrame) -> DataFrame:
-    """The facts themselves, after failing on the first that has a null required field."""
-    first = null_field_facts(facts).select(*RECORD, "seq", "null_fields").first()
+def quarantined_facts(judged: DataFrame) -> DataFrame:
+    """The judged facts that it cannot, with their ``null_fields``."""
+    return judged.where(F.col("verdict") == "quarantine").drop("verdict")
+
+
+def refuse_null_fields(judged: DataFrame) -> None:
+    """Fail if any judged fact has a null required field, and name that field."""
+    first = quarantined_facts(judged).select(*RECORD, "seq", "null_fields").first()
     if first:
         raise NullFieldError(
             f"null {first.null_fields} in source {first.source!r}, "
             f"record {first.record_id}, seq {first.seq}"
         )
-    return facts
 
 
 def record_states(tables: Tables) -> DataFrame:
@@ -103,17 +108,14 @@ def attribute_fates(tables: Tables) -> DataFrame:
     )
     rows = lookup_join(attributes, record_states(tables), RECORD, "left").withColumn("loss", loss)
     competes = F.isnull("loss")
-    # A tie in seq goes to the greatest value, so a cell shows something exactly if a filled row
-    # has its greatest seq. The values themselves need not be shuffled.
-    last_filled = F.max(F.when(blank_nulls("value") != "", F.col("seq")))
     groups = (
         rows.withColumns({key: F.when(competes, F.col(key)) for key in ("code", "variable")})
         .groupBy(*CELL, "loss")
-        .agg(F.count("*").alias("n"), last_filled.eqNullSafe(F.max("seq")).alias("shown"))
+        .agg(F.count("*").alias("n"), ends_filled().alias("shown"))
     )
     winner = F.when(F.col("shown"), "shown").otherwise("blank")
     contest = F.create_map(winner, F.lit(1), F.lit("overwritten"), F.col("n") - 1)
-    fates = F.when(competes, contest).otherwise(F.create_map(blank_nulls("loss"), "n"))
+    fates = F.when(competes, contest).otherwise(F.create_map("loss", "n"))
     return (
         groups.select("source", F.explode(fates).alias("fate", "n"))
         .where(F.col("n") > 0)

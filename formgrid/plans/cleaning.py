@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from formgrid.functions.conditions import any_null
 from formgrid.keys import RECORD
-from formgrid.operators.cells import latest, repeat_rows
 from formgrid.operators.facts import checked_facts, is_active
-from formgrid.operators.joins import lookup_join
+from formgrid.operators.skew import mark_greatest
 from formgrid.operators.validation import (
     LINKS,
     dangling_ids,
-    flag_null_fields,
+    judge_facts,
     orphans,
-    require_fields,
+    quarantined_facts,
+    refuse_null_fields,
+    valid_facts,
 )
 from formgrid.session import concurrently
 from formgrid.sources.tables import Tables
@@ -29,11 +30,11 @@ def validate_facts(tables: Tables, folder: str, strict: bool = True) -> tuple[Da
 
     A strict run fails instead on the first null required field, naming it.
     """
-    facts = require_fields(checked_facts(tables)) if strict else checked_facts(tables)
-    verdict = F.when(F.isnull("null_fields"), "valid").otherwise("quarantine")
-    judged = flag_null_fields(facts).withColumn("verdict", verdict)
-    valid, quarantine = _publish_apart(judged, folder, "valid", "quarantine")
-    return valid.drop("null_fields"), quarantine
+    judged = judge_facts(checked_facts(tables))
+    if strict:
+        refuse_null_fields(judged)
+    stored = files.publish_table(judged, folder, ["verdict"])
+    return valid_facts(stored), quarantined_facts(stored)
 
 
 def quarantine_orphans(tables: Tables, folder: str) -> DataFrame:
@@ -58,22 +59,10 @@ def compact_attributes(attributes: DataFrame, folder: str) -> tuple[DataFrame, D
     Both are published and returned. Together they are the input, which is left untouched, and
     the first alone gives the same reports.
     """
-    distinct = attributes.groupBy(*attributes.columns).agg(F.count("*").alias("copies"))
-    competing = attributes.where(is_active() & ~any_null(_FIELD))
-    write = F.struct("seq", "value")
-    winners = latest(competing, _FIELD, ["seq", "value"]).select(*_FIELD, write.alias("winner"))
-    kept = (is_active() & write.eqNullSafe(F.col("winner"))).cast("long")
-    shares = F.create_map(F.lit("kept"), kept, F.lit("archive"), F.col("copies") - kept)
-    judged = (
-        lookup_join(distinct, winners, _FIELD, "left")
-        .select(*attributes.columns, F.explode(shares).alias("verdict", "copies"))
-        .where(F.col("copies") > 0)
-    )
-    rows = repeat_rows(judged, F.col("copies")).drop("copies")
-    return _publish_apart(rows, folder, "kept", "archive")
-
-
-def _publish_apart(rows: DataFrame, folder: str, *verdicts: str) -> tuple[DataFrame, ...]:
-    """Write rows into one folder per ``verdict`` in a single pass, and return each."""
-    stored = files.publish_table(rows, folder, ["verdict"])
-    return tuple(stored.where(F.col("verdict") == verdict).drop("verdict") for verdict in verdicts)
+    competes = is_active() & ~any_null(_FIELD)
+    ranked = mark_greatest(attributes.where(competes), _FIELD, ["seq", "value"])
+    rows = ranked.unionByName(attributes.where(~competes), allowMissingColumns=True)
+    verdict = F.when(F.col("is_greatest"), "kept").otherwise("archive").alias("verdict")
+    stored = files.publish_table(rows.select(*attributes.columns, verdict), folder, ["verdict"])
+    is_kept = F.col("verdict") == "kept"
+    return stored.where(is_kept).drop("verdict"), stored.where(~is_kept).drop("verdict")

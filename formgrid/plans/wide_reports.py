@@ -23,9 +23,9 @@ from formgrid.operators.catalog import (
 )
 from formgrid.operators.cells import filled, last_values, latest
 from formgrid.operators.facts import report_facts, used_variables
-from formgrid.operators.joins import lookup_join
 from formgrid.operators.pivot import build_report, gather, pack, unpivot, widen
 from formgrid.operators.profiles import column_types
+from formgrid.operators.skew import lookup_join
 from formgrid.sinks.wide import Reshape, combine, read_wide_tables, write_wide_tables
 from formgrid.sources.tables import Tables
 from formgrid.storage import files

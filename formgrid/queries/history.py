@@ -124,7 +124,7 @@ FROM cells c FULL JOIN {LATEST_CHANGES} l USING (source, code, variable)
 
 
 def cell_store_merge(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
-    """Store the extract's cells, merge the log in batches, one of them twice, and read them back."""
+    """Store the cells, merge their log in batches, one of them twice, and read them back."""
     store = CellStore(spark, new_folder(spark, "cells"))
     store.load(read_tables(spark, data_dir))
     batches = changes.time_batches(_log(spark, data_dir), "arrived_at", n_batches)
@@ -161,11 +161,12 @@ SELECT source, code, header, country, creation_date, status, value FROM placed W
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the extract's report, refresh the codes that record changes touch, and read it back."""
-    tables = read_tables(spark, data_dir)
+    """Store the extract's report, refresh it twice with the record log, and read it back."""
+    tables, log = read_tables(spark, data_dir), read_table(spark, data_dir, "record_changes")
     store = ReportStore(spark, new_folder(spark, "report"))
     store.load(tables)
-    store.refresh(tables, read_table(spark, data_dir, "record_changes"))
+    for _ in range(2):
+        store.refresh(tables, log)
     return store.read().select(*CODE, "header", *_ROW_AND_VALUE)
 
 

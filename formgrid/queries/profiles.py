@@ -35,7 +35,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLUMN_TOP_VALUES_SQL = f"""{WITH_REPORT}
 SELECT source, variable,
-       row_number() OVER (PARTITION BY source, variable ORDER BY count(*) DESC, value)::INT AS place,
+       row_number() OVER (PARTITION BY source, variable ORDER BY count(*) DESC, value)::INT
+           AS place,
        value, count(*) AS n_cells,
        count(*) / sum(count(*)) OVER (PARTITION BY source, variable) AS share
 FROM cells
@@ -129,7 +130,8 @@ def cross_source_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVIEW_SAMPLE_SQL = f"""{WITH_REPORT}
 SELECT source, country, status,
-       row_number() OVER (stratum ORDER BY sha256('42|' || code), code, creation_date)::INT AS place,
+       row_number() OVER (stratum ORDER BY sha256('42|' || code), code, creation_date)::INT
+           AS place,
        code, creation_date, count(*) OVER stratum / least(count(*) OVER stratum, 20) AS weight
 FROM layout
 WINDOW stratum AS (PARTITION BY source, country, status)

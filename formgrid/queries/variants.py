@@ -42,7 +42,9 @@ def pinned_catalog_report(
     return wide_reports.pinned_cells(tables, path).select(*CODE, "column_no", "header", "value")
 
 
-_RECENT = "(FROM case_records WHERE creation_date BETWEEN '2022-04-24 06:00' AND '2022-10-24 06:00')"
+_RECENT = """(
+    FROM case_records WHERE creation_date BETWEEN '2022-04-24 06:00' AND '2022-10-24 06:00'
+)"""
 
 RECENT_MONTHS_REPORT_SQL = f"""{report_sql(_RECENT)}
 SELECT source, code, header, country, creation_date, status, value FROM placed WHERE value <> ''

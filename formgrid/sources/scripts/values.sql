@@ -1,10 +1,14 @@
 -- The report's values: each live attribute, once per person of its record and per report row with
 -- its code. Both fan-outs are counted per record and applied last, so no copy is shuffled.
 WITH attributes AS (
-    SELECT record_id, group_name, name, value
+    -- Joining on a span of seq too spreads a record that is written to all the time.
+    SELECT record_id, seq DIV 65536 AS span, group_name, name, value
     FROM record_attributes
     WHERE source = :source AND active = 1
 ),
+spans AS (
+    SELECT DISTINCT record_id, span FROM attributes
+),
 holders AS (
     SELECT record_id, count(*) AS n_persons
     FROM record_persons
@@ -15,22 +19,24 @@ countries AS (
     SELECT id, min(name) AS country FROM classifications WHERE source = :source GROUP BY id
 ),
 reported AS (
-    SELECT r.id, r.code, struct(c.country, r.creation_date, r.status) AS fixed, h.n_persons
+    -- Likewise, the rows of a much shared code are counted in pieces.
+    SELECT h.record_id, s.span, h.n_persons, r.code,
+           struct(c.country, r.creation_date, r.status) AS fixed,
+           pmod(hash(c.country, r.creation_date, r.status), 1024) AS piece
     FROM case_records r
     JOIN countries c ON c.id = r.classification_id
     JOIN holders h ON h.record_id = r.id
-    WHERE r.source = :source
-      AND r.active = 1
-      AND r.code IS NOT NULL
-      AND r.id IN (SELECT DISTINCT record_id FROM attributes)
+    JOIN spans s ON s.record_id = r.id
+    WHERE r.source = :source AND r.active = 1 AND r.code IS NOT NULL
 ),
-fan_out AS (
-    SELECT id, code, n_persons, n_rows
+code_rows AS (
+    SELECT code, piece, sum(count(DISTINCT fixed)) OVER (PARTITION BY code) AS n_rows
     FROM reported
-    JOIN (SELECT code, count(DISTINCT fixed) AS n_rows FROM reported GROUP BY code) USING (code)
+    GROUP BY code, piece
 )
-SELECT f.code, a.group_name, a.name AS variable, a.value
-FROM attributes a
-JOIN fan_out f ON f.id = a.record_id
-LATERAL VIEW explode(sequence(1, f.n_persons)) AS person_no
-LATERAL VIEW explode(sequence(1, f.n_rows)) AS row_no
+SELECT code, group_name, name AS variable, value
+FROM reported
+JOIN code_rows USING (code, piece)
+JOIN attributes USING (record_id, span)
+LATERAL VIEW explode(sequence(1, n_persons)) AS person_no
+LATERAL VIEW explode(sequence(1, n_rows)) AS row_no

@@ -68,7 +68,8 @@ class WideReports(StreamJob):
 
         before, part = self.published.newest(), self.published.new_part()
         catalog = discover_catalog(self.variables.versions().where(wanted))
-        publish_code_tables(self.cells.read().where(wanted), catalog, f"{self.published.path}/{part}")
+        cells = self.cells.read().where(wanted)
+        publish_code_tables(cells, catalog, f"{self.published.path}/{part}")
         parts = {**self._parts(before), **{s: files.source_folder(part, s) for s in changed}}
         self.published.add(Commit(before.version + 1, list(parts.values()), batch_id))
 

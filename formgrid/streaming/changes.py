@@ -15,10 +15,10 @@ from formgrid.functions.text import blank_nulls
 from formgrid.keys import CHANGE, CODE, COLUMN, OWNER_ORDER, VARIABLE
 from formgrid.operators.catalog import distinct_variables, number_catalog, place_in_columns
 from formgrid.operators.cells import latest
-from formgrid.operators.changes import cell_changes
+from formgrid.operators.changes import slotted_changes
 from formgrid.operators.facts import reported_records, used_variables
-from formgrid.operators.joins import lookup_join
 from formgrid.operators.layout import owner_rows
+from formgrid.operators.skew import lookup_join
 from formgrid.session import together
 from formgrid.sources.tables import Tables
 from formgrid.storage.tables import BatchTable, UpsertTable
@@ -139,7 +139,7 @@ class SlotActivity(StreamJob):
     """Counts changes, edited codes, blanks and late arrivals per slot and source.
 
     Distinct codes do not add up across batches, so each batch's counts per code go to a ledger,
-    and the slots that the batch touches are totalled from it again.
+    and the slots that the batch spans are totalled from it again.
     """
 
     KEY = ["slot", "source"]
@@ -155,28 +155,24 @@ class SlotActivity(StreamJob):
         )
 
     def prepare(self, attribute_changes: DataFrame) -> DataFrame:
-        return (
-            cell_changes(attribute_changes)
-            .where(F.isnotnull("changed_at"))
-            .withColumn("local_time", self.schedule.local_time("changed_at"))
-            .withColumn("slot", self.schedule.next_slot("local_time"))
-            .withColumn("late", self.schedule.local_time("arrived_at") > F.col("slot"))
-            .select(*CHANGE, "slot", "code", "late", (F.col("value") == "").alias("blank"))
-            .dropDuplicates(CHANGE)
-        )
+        arrival = self.schedule.local_time("arrived_at")
+        late = (arrival > self.schedule.slot_time("slot_no")).alias("late")
+        blank = (F.col("value") == "").alias("blank")
+        changes = slotted_changes(attribute_changes, self.schedule)
+        return changes.select(*CHANGE, "slot_no", "code", late, blank).dropDuplicates(CHANGE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        per_code = batch.groupBy(*self.KEY, "code").agg(
+        per_code = batch.groupBy("slot_no", *CODE).agg(
             F.count("*").alias("n_changes"),
             F.count_if("blank").alias("n_blank"),
             F.count_if("late").alias("n_late"),
         )
-        self.ledger.append(per_code.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        self.ledger.append(per_code, batch_id)
 
-        ledger = self.ledger.read()
-        touched = ledger.where(F.col("batch") == batch_id).select(*self.KEY).distinct()
-        totals = lookup_join(ledger, touched, self.KEY, "left_semi").groupBy(*self.KEY)
+        first, last = batch.agg(F.min("slot_no"), F.max("slot_no")).first()
+        touched = self.ledger.read().where(F.col("slot_no").between(first, last))
         sums = (F.sum(name).alias(name) for name in ("n_changes", "n_blank", "n_late"))
+        totals = touched.groupBy(self.schedule.slot_time("slot_no").alias("slot"), "source")
         self.counts.upsert(totals.agg(F.count_distinct("code").alias("n_codes"), *sums), batch_id)
 
     def read(self) -> DataFrame:

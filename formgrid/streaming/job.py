@@ -74,7 +74,8 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(*streams, state_partitions=state_partitions, availableNow=True).awaitTermination()
+        query = self.start(*streams, state_partitions=state_partitions, availableNow=True)
+        query.awaitTermination()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch is what commits its state, so it happens once and in full, even

@@ -98,7 +98,8 @@ class LiveReport(StreamJob):
 
     def prepare(self, record_changes: DataFrame, attribute_changes: DataFrame) -> DataFrame:
         records = record_changes.select(F.struct("*").alias("record"))
-        cells = cell_changes(attribute_changes).select(F.struct(*CELL, "seq", "value").alias("cell"))
+        cell = F.struct(*CELL, "seq", "value").alias("cell")
+        cells = cell_changes(attribute_changes).select(cell)
         return records.unionByName(cells, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

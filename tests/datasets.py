@@ -11,7 +11,10 @@ import pyarrow.parquet as pq
 
 from formgrid.sources.tables import SCHEMAS
 
-ALL_SCHEMAS = {**SCHEMAS, "events": "event_id bigint, user_id bigint, event_type string, props string"}
+ALL_SCHEMAS = {
+    **SCHEMAS,
+    "events": "event_id bigint, user_id bigint, event_type string, props string",
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -22,15 +25,15 @@ _ARROW_TYPES = {
 
 ODD_NAMES = [
     *("age", "Age", "age ", " age", "addr.city", "a`b", "1_age", "Status", "Code", ""),
-    *("tab\t<&>", "line\nfeed", "${java.version}", "_x0041_", "\U0001f4ce", "＃ no"),
+    *("tab\t<&>", "line\nfeed", "${java.version}", "_x0041_", "\U0001f4ce", "\uff03 no"),
     *("q" * 100 + "1", "q" * 100 + "2", "\U0001fa7a" * 101, "phone", "phones", "fones"),
 ]
 
 ODD_VALUES = [
     *("", " ", "007", "+3", ".5", "5.", "-0", "1e5", "1e999", "1e-999", "NaN", "12d", "\t8\n"),
-    *("1,234.5", "1.234,50", "12,5", "1234567890123456789", "١٢", "5 ", "7\x0b"),
+    *("1,234.5", "1.234,50", "12,5", "1234567890123456789", "\u0661\u0662", "5\u2028", "7\x0b"),
     *("2021-02-28", "2021-02-30", "0000-01-01", "0001-01-01", "=1+1", "a & <b>", "&lt;", "]]>"),
-    *("nul\x00", "\x01", "cr\r\nlf", "_x000A_", "_x0041\x02", "￾", "</row>", '<c r="A1">'),
+    *("nul\x00", "\x01", "cr\r\nlf", "_x000A_", "_x0041\x02", "\ufffe", "</row>", '<c r="A1">'),
     *("yes", "no", "yes", "no", "\U0001f600"),
 ]
 
@@ -57,7 +60,12 @@ def worked_example() -> dict[str, list[tuple]]:
     """A few records that between them meet every rule for dropping and overwriting."""
     return {
         "report_sources": [("B", 2), ("A", 1), ("C", 3)],
-        "classifications": [(1, "A", "North"), (2, "A", "South"), (1, "B", "East"), (1, "C", "West")],
+        "classifications": [
+            (1, "A", "North"),
+            (2, "A", "South"),
+            (1, "B", "East"),
+            (1, "C", "West"),
+        ],
         "case_records": [
             (1, "A", 1, "R1", datetime(2024, 1, 1, 8), "open", None, 1),
             (2, "A", 1, "R2", datetime(2024, 1, 2, 9, 30), "done", None, 1),
@@ -113,7 +121,7 @@ def plain_records(fields: dict[tuple[str, int], dict[str, str | None]]) -> dict[
 
 
 def awkward(seed: int) -> dict[str, list[tuple]]:
-    """Random tables full of nulls, ties, copies, shared codes, odd text and one very busy record."""
+    """Random tables full of nulls, ties, copies, shared codes, odd text and one busy record."""
     rng = random.Random(seed)
     pick = rng.choice
     sources = ["A", "A", "a", "Isla d'Or/%20:x", "", "unlisted"]
@@ -194,7 +202,7 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
         ),
         "events": with_copies(
             [
-                (rng.randrange(9), maybe(pick(ids)), maybe(pick(ODD_NAMES)), maybe(pick(ODD_VALUES)))
+                (rng.randrange(9), *(maybe(pick(of)) for of in (ids, ODD_NAMES, ODD_VALUES)))
                 for _ in range(400)
             ]
         ),

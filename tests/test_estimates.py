@@ -74,7 +74,7 @@ def test_numeric_quantiles(spark, data_dir):
 
 
 def test_hot_cells(spark, data_dir):
-    named = "SELECT source, code, variable FROM attribute_changes WHERE code || variable IS NOT NULL"
+    named = "SELECT source, code, variable FROM attribute_changes WHERE code || variable NOTNULL"
     counts = bag(run_sql(named, data_dir))
     total = counts.total()
     found = {row[:3]: row for row in profiles.approx_hot_cells(spark, data_dir).collect()}

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, time
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,7 +111,7 @@ def test_schedule_sorts_its_times_and_drops_repeats(spark):
         (datetime(2022, 10, 24, 11), datetime(2022, 10, 24, 6)),
         (datetime(2022, 10, 24, 11, 2), datetime(2022, 10, 24, 6)),
         (datetime(2022, 10, 31, 11), datetime(2022, 10, 30, 17)),
-        (datetime(2022, 10, 24, 18, tzinfo=timezone(timedelta(hours=2))), datetime(2022, 10, 24, 11)),
+        (datetime.fromisoformat("2022-10-24T18:00+02:00"), datetime(2022, 10, 24, 11)),
     ],
 )
 def test_a_run_serves_the_latest_slot_that_is_due(run_time, slot):

@@ -66,13 +66,15 @@ def test_record_clusters_match_a_pairwise_search(spark, request, tables):
         (source, n): {(kind, key) for kind, key in enumerate(own) if key}
         for source, n, *own in bag(run_sql(live, data_dir))
     }
-    for *record, email in bag(run_sql("SELECT source, record_id, email FROM record_persons", data_dir)):
+    persons = run_sql("SELECT source, record_id, email FROM record_persons", data_dir)
+    for *record, email in bag(persons):
         if tuple(record) in keys and "@" in (email or ""):
             keys[tuple(record)].add(("email", email.strip(" ").lower()))
     edges = [(a, b) for a, b in combinations(keys, 2) if a[0] == b[0] and keys[a] & keys[b]]
+    groups = groups_by_hand(keys, edges)
 
     assert rows_of(linked_record_clusters(spark, data_dir)) == sorted(
-        (*record, min(group)[1], len(group)) for record, group in groups_by_hand(keys, edges).items()
+        (*record, min(group)[1], len(group)) for record, group in groups.items()
     )
 
 

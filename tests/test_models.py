@@ -92,7 +92,7 @@ def test_imputation_without_any_usable_feature_is_finite(spark, tmp_path):
     assert math.isfinite(models.numeric_cell_imputation(spark, data_dir, "fee").first().predicted)
 
 
-def test_segments_are_tight_repeatable_and_measured_against_their_means(spark, medium_dir, tmp_path):
+def test_segments_are_tight_repeatable_and_measured_from_their_means(spark, medium_dir, tmp_path):
     segments = segment_codes(read_facts(spark, medium_dir), f"{tmp_path}/shares").toPandas()
     segments = segments.set_index(["source", "code"]).sort_index()
     cells = run_sql(f"{WITH_REPORT} FROM cells", medium_dir).to_pandas()

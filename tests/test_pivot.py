@@ -129,7 +129,8 @@ def test_typed_tables_null_their_misfits_and_keep_the_text_aside(spark, tmp_path
 def test_a_pinned_catalog_drops_the_variables_it_lacks(example, tmp_path):
     wide_reports.pin_catalog(example.where_records(F.col("id") == 3), f"{tmp_path}/catalog")
     cells = wide_reports.pinned_cells(example, f"{tmp_path}/catalog")
-    assert rows_of(cells, "source", "code", "header", "value") == [("A", "R2", "1_addr.city", "Lima")]
+    placed = rows_of(cells, "source", "code", "header", "value")
+    assert placed == [("A", "R2", "1_addr.city", "Lima")]
 
 
 def test_drift_shows_removed_columns_too(example):

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from formgrid.errors import LimitError
 from formgrid.operators.bounded import collect_bounded, localize
-from formgrid.operators.joins import hot_keys, lookup_join
+from formgrid.operators.skew import hot_keys, lookup_join, mark_greatest, over_groups
 from formgrid.queries import audits, history, profiles, report
 from formgrid.session import overriding
 from tests.support import bag
@@ -47,6 +48,21 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, no_broadcast):
         assert largest_share(lookup_join(skewed, lookup, ["key"], "left")) < 0.25
 
 
+def test_group_aggregates_in_pieces_equal_a_window(spark):
+    rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") % 90, F.lit(30)))
+    whole = Window.partitionBy("key")
+    pieces = over_groups(rows, ["key"], ["id"], n=(F.sum, F.lit(1)), least=(F.min, "id"))
+    assert bag(pieces) == bag(rows.select("*", F.count("*").over(whole), F.min("id").over(whole)))
+
+
+def test_exactly_one_of_many_equal_rows_is_marked_greatest(skewed):
+    rows = skewed.withColumn("seq", F.explode(F.array(F.lit(1), F.lit(2), F.lit(None))))
+    marked = mark_greatest(rows, ["key"], ["seq"])
+    assert bag(marked.drop("is_greatest")) == bag(rows)
+    winners = marked.where("is_greatest").drop("is_greatest")
+    assert bag(winners) == bag(rows.where("seq = 2").distinct())
+
+
 def test_only_a_lookup_within_the_threshold_is_broadcast(spark, skewed, capsys):
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         small = plan_of(lookup_join(skewed, spark.range(100).toDF("key"), ["key"]), capsys)

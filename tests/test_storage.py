@@ -15,7 +15,7 @@ from formgrid.queries.history import CELL_STORE_MERGE_SQL, RECORD_UPSERT_SQL
 from formgrid.sources.tables import read_table
 from formgrid.storage import files
 from formgrid.storage.scratch import scratch_root, staged
-from formgrid.storage.tables import BatchTable, Commit, UpsertTable
+from formgrid.storage.tables import BatchTable, Commit, Commits, UpsertTable
 from tests.support import assert_matches_sql, bag, frame, rows_of
 
 
@@ -63,6 +63,12 @@ def test_a_batch_id_takes_effect_once(spark, tmp_path):
         table.commits.add(Commit(version=2))
 
 
+def test_a_new_reader_finds_the_newest_of_many_commits(spark, tmp_path):
+    for version in range(1, 14):
+        Commits(spark, str(tmp_path)).add(Commit(version))
+        assert Commits(spark, str(tmp_path)).newest().version == version
+
+
 def test_upserts_fold_into_a_new_base_without_disturbing_readers(spark, tmp_path):
     def merge(rows):
         return latest(rows, ["key"], ["seq"])
@@ -116,10 +122,14 @@ def test_a_refresh_rewrites_only_touched_codes_and_renumbers_columns(spark, exam
 
     store = ReportStore(spark, f"{tmp_path}/report")
     store.load(example)
-    assert cells() == [("R1", "1_age", "31"), ("R1", "3_phone", "0456"), ("R2", "2_addr.city", "Lima")]
+    assert cells() == [
+        ("R1", "1_age", "31"),
+        ("R1", "3_phone", "0456"),
+        ("R2", "2_addr.city", "Lima"),
+    ]
 
-    moment = datetime(2024, 5, 1)
-    leaving = frame(spark, "record_changes", [(1, "A", 3, 2, "R2", moment, "open", None, 0, moment)])
+    now = datetime(2024, 5, 1)
+    leaving = frame(spark, "record_changes", [(1, "A", 3, 2, "R2", now, "open", None, 0, now)])
     for _ in range(2):
         store.refresh(example, leaving)
         assert cells() == [("R1", "1_age", "31"), ("R1", "2_phone", "0456")]

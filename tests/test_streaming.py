@@ -107,7 +107,8 @@ def test_accepted_changes_are_stored_by_source_and_local_date(spark, tmp_path):
 
 def test_an_alert_is_not_raised_again(spark, example, tmp_path):
     job = NewVariableAlerts(spark, str(tmp_path)).load(example)
-    deliver(job, attribute_changes=[write(1, "R1", "age", "x", "Basic"), write(2, "R1", "age", "x")])
+    known = write(1, "R1", "age", "x", group="Basic")
+    deliver(job, attribute_changes=[known, write(2, "R1", "age", "x")])
     with crashing_after_commit_to("alerts"), pytest.raises(StreamingQueryException):
         deliver(job, attribute_changes=[write(3, "R1", "age", "x"), write(4, None, "income", "x")])
     deliver(job)
