@@ -6,8 +6,9 @@ import argparse
 import json
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,21 @@ from formgrid.session import get_session
 from formgrid.sinks.workbooks import DEFAULT_FORMAT, SheetFormat
 from formgrid.sources.database import Database
 from formgrid.sources.tables import MAX_SOURCES
+from formgrid.storage.files import publish_table
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print the manifest of what it published."""
+    """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or get_session()
     try:
-        manifest = _run(SparkSession.getActiveSession() or get_session(), arguments)
+        if arguments.command == "query":
+            publish_table(arguments.query(spark, arguments.tables), arguments.output)
+        else:
+            _publish_bundles(spark, arguments).drop("files").show(MAX_SOURCES, truncate=False)
     except FormgridError as error:
         print(f"formgrid: {error}", file=sys.stderr)
         return 1
-    manifest.drop("files").show(MAX_SOURCES, truncate=False)
     return 0
 
 
@@ -51,7 +56,15 @@ def load_databases(path: str) -> list[Database]:
     return databases
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"formgrid.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
+def _publish_bundles(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     settings = {
         "output": arguments.output,
         "schedule": Schedule(arguments.slots, arguments.zone),
@@ -95,4 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     day = commands.add_parser("day", parents=[shared], help="publish a day's missing slots")
     day.add_argument("--tables", required=True, help="folder of Parquet tables")
     day.add_argument("--day", required=True, type=date.fromisoformat)
+
+    query = commands.add_parser("query", help="publish the result of a ready-made query")
+    query.add_argument("query", type=_find_query, help="such as audits.dropped_records")
+    query.add_argument("--tables", required=True, help="folder of Parquet tables")
+    query.add_argument("--output", required=True, help="path of the Parquet table to publish")
     return parser

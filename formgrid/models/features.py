@@ -18,7 +18,7 @@ from formgrid.operators.facts import active_attributes
 from formgrid.operators.pivot import densify, gather
 from formgrid.operators.skew import lookup_join
 from formgrid.storage import files
-from formgrid.storage.scratch import cached
+from formgrid.storage.scratch import staged
 
 # Spark ML solves a linear model of up to 4,096 features in a single pass.
 MAX_FEATURES = 2000
@@ -124,8 +124,9 @@ def train(
     """
     own_fields = fields.join(examples, RECORD, "left_semi")
     features = discover_features(own_fields, examples.count())
-    with cached(vectorize(examples, own_fields, features).select("label", "features")) as vectors:
-        pipeline = Pipeline(stages=list(stages)).fit(vectors)
+    vectors = vectorize(examples, own_fields, features).select("label", "features")
+    with staged(vectors, "examples") as stored:
+        pipeline = Pipeline(stages=list(stages)).fit(stored)
     with files.publishing(examples.sparkSession, folder) as draft:
         features.coalesce(1).write.parquet(f"{draft}/features")
         pipeline.save(f"{draft}/pipeline")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from formgrid.keys import CODE
 from formgrid.operators.bounded import collect_bounded
 from formgrid.operators.catalog import MAX_LOCAL_ENTRIES
-from formgrid.operators.skew import lookup_join
-from formgrid.session import concurrently, shuffle_partitions
+from formgrid.operators.skew import lookup_join, partitions_for
+from formgrid.session import concurrently
 from formgrid.storage import files
 from formgrid.storage.scratch import cached, stage
 
+_BYTES_PER_TASK = 16 << 20
+
 
 def segment_codes(facts: DataFrame, shares_path: str, k: int = 6, starts: int = 4) -> DataFrame:
     """Give each code one of ``k`` segments and its squared distance to that segment's mean.
@@ -62,7 +64,7 @@ def _cluster(patterns: DataFrame, vocabulary: list[str], k: int, starts: int) ->
     if not vocabulary:
         return patterns.withColumn("segment", F.lit(0))
     # Seeding draws by position, so a repeatable result needs repeatable partitions and order.
-    ordered = patterns.repartition(shuffle_partitions(spark), "pattern")
+    ordered = patterns.repartition(partitions_for(patterns, _BYTES_PER_TASK), "pattern")
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "variables", "features")
     with cached(encoder.transform(ordered.sortWithinPartitions("pattern"))) as vectors:
         n_patterns = vectors.count()

@@ -1,4 +1,4 @@
-"""What cells held over time, rebuilt from the attribute change log."""
+"""What cells and records held over time, rebuilt from the change logs."""
 
 from __future__ import annotations
 
@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from formgrid.functions.slots import Schedule
 from formgrid.functions.text import blank_nulls
 from formgrid.keys import CELL
-from formgrid.operators.changes import dated_changes, slotted_changes
+from formgrid.operators.changes import RECORD_KEY, dated_changes, slotted_changes
+from formgrid.operators.facts import is_active
+from formgrid.operators.skew import partitions_for
 from formgrid.session import shuffle_partitions
 
+_BYTES_PER_TIMELINE_TASK = 4 << 20
+
 _SPAN = [*CELL, "span"]
 _VERSION = ["version_no", "value", "from_seq", "to_seq", "valid_from", "valid_to", "n_changes"]
 
@@ -58,6 +62,28 @@ def restatements(changes: DataFrame, schedule: Schedule) -> DataFrame:
     return wrong.select("slot", *CELL, "sent_value", "correct_value")
 
 
+def status_transitions(records: DataFrame, changes: DataFrame, schedule: Schedule) -> DataFrame:
+    """Per slot and source, how many records went from one status to another since the slot before.
+
+    A null status stands for a record that is unknown, inactive or without one.
+    """
+    status = F.when(is_active(), F.col("status"))
+    slot_no = schedule.slot_number(schedule.local_time("changed_at")).alias("slot_no")
+    timeline = Window.partitionBy(*RECORD_KEY).orderBy("slot_no")
+    extracted = F.struct(F.lit(None).cast("long").alias("seq"), status.alias("status"))
+    states = (
+        changes.groupBy(*RECORD_KEY, slot_no)
+        .agg(F.max(F.struct("seq", status.alias("status"))).alias("state"))
+        .join(records.select(*RECORD_KEY, extracted.alias("extracted")), RECORD_KEY, "left")
+        .withColumn("state", F.max("state").over(timeline))
+        .withColumn("old_status", F.coalesce(F.lag("state").over(timeline), "extracted")["status"])
+        .withColumns({"new_status": F.col("state.status"), "slot": schedule.slot_time("slot_no")})
+    )
+    moves = states.where(~F.equal_null("old_status", "new_status"))
+    grouped = moves.groupBy("slot", "source", "old_status", "new_status")
+    return grouped.agg(F.count("*").alias("n_records"))
+
+
 def _states(events: DataFrame, tracks: dict[str, str]) -> DataFrame:
     """Per cell and slot with events: each track's value by then, and ``until``, the next such slot.
 
@@ -66,6 +92,8 @@ def _states(events: DataFrame, tracks: dict[str, str]) -> DataFrame:
     """
     timeline = Window.partitionBy(*CELL).orderBy("slot_no")
     slots = events.groupBy(*CELL, "slot_no").agg(*(F.max(name).alias(name) for name in tracks))
+    # States are about to be multiplied, so their partitions must not be merged for being small.
+    slots = slots.repartition(partitions_for(events, _BYTES_PER_TIMELINE_TASK), *CELL)
     values = (blank_nulls(F.max(t).over(timeline)["value"]).alias(n) for t, n in tracks.items())
     return slots.select(*CELL, "slot_no", F.lead("slot_no").over(timeline).alias("until"), *values)
 

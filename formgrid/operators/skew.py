@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from formgrid.operators.bounded import local_frame
 from formgrid.session import shuffle_partitions
 
+# So many rows, such as the columns of one sheet, may be broadcast under any setting.
+_FEW_ROWS = 16_384
+
 # Hot keys are sought in about this much of the input, and in no less than this share of it.
 _SAMPLE_BYTES = 1 << 20
 _MIN_SAMPLE_SHARE = 0.001
@@ -24,8 +27,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """How many partitions stored rows need to keep each this small and every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most = max(cores, shuffle_partitions(rows.sparkSession))
+    return min(most, max(cores, estimated_bytes(rows) // bytes_each))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the rows are provably few, or within ``spark.sql.autoBroadcastJoinThreshold``."""
+    most_rows = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    if most_rows.isDefined() and most_rows.get() <= _FEW_ROWS:
+        return True
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 
@@ -96,10 +109,10 @@ def mark_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     is_hot = F.xxhash64(*keys).isin(list(hot_keys(rows, keys)))
     hot = (
         rows.where(is_hot)
-        .withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(~leads("_heat"), F.col("_heat")))
-        .withColumn("is_greatest", F.isnull("_heat") & leads("_heat"))
-        .drop("_heat")
+        .withColumn("_piece", F.spark_partition_id())
+        .withColumn("_piece", F.when(~leads("_piece"), F.col("_piece")))
+        .withColumn("is_greatest", F.isnull("_piece") & leads("_piece"))
+        .drop("_piece")
     )
     return rows.where(~is_hot).withColumn("is_greatest", leads()).unionByName(hot)
 

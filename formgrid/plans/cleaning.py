@@ -43,7 +43,7 @@ def quarantine_orphans(tables: Tables, folder: str) -> DataFrame:
     The dangling ids are found on distinct keys. As long as they are few, the rows are then picked
     out without shuffling any table.
     """
-    spark = tables.records.sparkSession
+    spark = tables.spark
     with files.publishing(spark, folder) as draft:
         ids = files.write_table(dangling_ids(tables), f"{draft}/ids")
         concurrently(

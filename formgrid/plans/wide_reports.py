@@ -95,7 +95,7 @@ def publish_record_tables(tables: Tables, folder: str) -> DataFrame:
     A wide cell cannot tell a null value from a missing one, so the same fields are published in
     long form too, and returned.
     """
-    spark = tables.records.sparkSession
+    spark = tables.spark
     facts, catalog = report_facts(tables), discover_catalog(used_variables(tables))
     fields = latest(facts, [*RECORD, "group_name", "variable", "code"], ["seq", "value"])
     fields = lookup_join(fields, catalog.select(*COLUMN, "column_no", "header"), COLUMN)
@@ -111,7 +111,7 @@ def publish_typed_tables(tables: Tables, folder: str, min_percent: int = 95) ->
 
     Blank cells are null. So are those that do not fit their column, whose text goes to ``misfits``.
     """
-    spark = tables.records.sparkSession
+    spark = tables.spark
     facts, catalog = report_facts(tables), number_catalog(used_variables(tables))
     with (
         staged(last_values(facts).drop("seq"), "cells") as cells,
@@ -147,5 +147,5 @@ def pin_catalog(tables: Tables, path: str) -> DataFrame:
 
 def pinned_cells(tables: Tables, catalog_path: str) -> DataFrame:
     """The current cells in the columns of a stored catalog; variables it lacks are left out."""
-    catalog = tables.records.sparkSession.read.parquet(catalog_path)
+    catalog = tables.spark.read.parquet(catalog_path)
     return place_in_columns(last_values(report_facts(tables)), catalog)

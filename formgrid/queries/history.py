@@ -15,7 +15,9 @@ from formgrid.queries.common import (
     WITH_CHANGES,
     WITH_REPORT,
     current_records_sql,
+    local_time_sql,
     report_sql,
+    slot_sql,
 )
 from formgrid.sources.tables import read_table, read_tables
 from formgrid.storage.scratch import new_folder, stage
@@ -115,6 +117,37 @@ def late_change_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.restatements(_log(spark, data_dir), DEFAULT_SCHEDULE)
 
 
+STATUS_TRANSITIONS_SQL = f"""
+WITH log AS (
+    SELECT *, {local_time_sql("changed_at")} AS local_time, {slot_sql("local_time")} AS slot
+    FROM record_changes
+),
+versions AS (
+    SELECT source, id, slot, (1, seq, if(active = 1, status, NULL)) AS version FROM log
+    UNION ALL
+    SELECT source, id, TIMESTAMP '-infinity', (0, 0, if(active = 1, status, NULL))
+    FROM case_records
+),
+moves AS (
+    SELECT l.slot, source, id, (max(version) FILTER (v.slot < l.slot))[3] AS old_status,
+           (max(version) FILTER (v.slot <= l.slot))[3] AS new_status
+    FROM (SELECT DISTINCT slot, source, id FROM log) l JOIN versions v USING (source, id)
+    GROUP BY l.slot, source, id
+)
+SELECT slot, source, old_status, new_status, count(*) AS n_records
+FROM moves
+WHERE old_status IS DISTINCT FROM new_status
+GROUP BY ALL
+"""
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each slot shows under another status than the slot before."""
+    records = read_table(spark, data_dir, "case_records")
+    log = read_table(spark, data_dir, "record_changes")
+    return history.status_transitions(records, log, DEFAULT_SCHEDULE)
+
+
 CELL_STORE_MERGE_SQL = f"""{WITH_REPORT}
 SELECT source, code, variable, coalesce(l.value, c.value) AS value,
        CASE WHEN l.seq IS NULL THEN 'extract' WHEN c.seq IS NULL THEN 'inserted' ELSE 'updated' END

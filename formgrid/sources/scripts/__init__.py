@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from itertools import product
 from pathlib import Path
 from typing import Any
@@ -33,15 +32,18 @@ def plan_script(tables: Tables, name: str, text: str, arguments: Mapping[str, An
     Arguments are bound to its ``:name`` markers as values, so they cannot alter the SQL. Unused
     ones are accepted; a marker without one is an error.
     """
-    spark = tables.records.sparkSession
-    with _views(spark, tables.by_name()):
-        try:
-            return spark.sql(text, args=dict(arguments))
-        except AnalysisException as error:
-            if error.getCondition() == "UNBOUND_SQL_PARAMETER":
-                marker = error.getMessageParameters()["name"]
-                raise ScriptError(f"script {name!r} needs the argument {marker!r}") from error
-            raise ScriptError(f"script {name!r} is not valid: {error.getMessage()}") from error
+    named = tables.by_name()
+    # The tables get their names from a WITH clause, which leaves the session's own views alone.
+    prelude = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in named)
+    body = text.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    query = f"WITH {prelude} SELECT * FROM ({body}\n)"
+    try:
+        return tables.spark.sql(query, args=dict(arguments), **named)
+    except AnalysisException as error:
+        if error.getCondition() == "UNBOUND_SQL_PARAMETER":
+            marker = error.getMessageParameters()["name"]
+            raise ScriptError(f"script {name!r} needs the argument {marker!r}") from error
+        raise ScriptError(f"script {name!r} is not a valid query: {error.getMessage()}") from error
 
 
 def run_scripts(
@@ -55,7 +57,7 @@ def run_scripts(
 
     The scripts are read anew on each call. Returns the written tables by source and script.
     """
-    spark = tables.records.sparkSession
+    spark = tables.spark
     scripts = load_scripts(spark, folder)
     results = {
         (source, name): plan_script(tables, name, text, {**(arguments or {}), "source": source})
@@ -68,20 +70,3 @@ def run_scripts(
     with files.publishing(spark, output) as draft:
         concurrently(spark, lambda run: results[run].write.parquet(place(draft, *run)), results)
     return {run: files.read_like(rows, place(output, *run)) for run, rows in results.items()}
-
-
-@contextmanager
-def _views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Offer tables as temporary views, then give those names back to the session's own views."""
-    catalog = spark.catalog
-    taken = [name for name in tables if catalog.tableExists(name)]
-    shadowed = {name: spark.table(name) for name in taken if catalog.getTable(name).isTemporary}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    try:
-        yield
-    finally:
-        for name in tables:
-            catalog.dropTempView(name)
-        for name, rows in shadowed.items():
-            rows.createTempView(name)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,10 +51,10 @@ class Tables:
     persons: DataFrame
     attributes: DataFrame
 
-    @classmethod
-    def named(cls, tables: Mapping[str, DataFrame]) -> Tables:
-        """Build from tables keyed by their stored names."""
-        return cls(*(tables[name] for name in BASE_TABLES))
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the tables."""
+        return self.attributes.sparkSession
 
     def by_name(self) -> dict[str, DataFrame]:
         """The tables keyed by their stored names."""
@@ -83,11 +82,11 @@ def unlabelled_schema(name: str) -> StructType:
 
 def bind(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     """Pick the schema's columns by name, in any case and order, and cast them to its types."""
-    present = {name.lower() for name in rows.columns}
+    present = {name.lower(): name for name in rows.columns}
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise SchemaError(f"{what} lacks the column(s) {', '.join(missing)}")
-    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    return rows.select(*(F.col(present[f.name]).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def table_path(folder: str, name: str) -> str:

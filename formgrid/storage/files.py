@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -93,8 +99,7 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """A draft folder that becomes ``target`` if the block succeeds; otherwise nothing changes."""
     parent, name = posixpath.split(full_uri(spark, target))
     with temporary(spark, parent) as draft:
-        system, location = _locate(spark, draft)
-        system.mkdirs(location)
+        make_folder(spark, draft)
         yield draft
         if exists(spark, target):
             moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")

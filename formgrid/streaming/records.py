@@ -17,7 +17,7 @@ from formgrid.operators.facts import active_records, complete_records, join_clas
 from formgrid.operators.layout import owner_rows
 from formgrid.plans.stores import RecordStore
 from formgrid.sources.tables import Tables
-from formgrid.storage.scratch import cached
+from formgrid.storage.scratch import staged
 from formgrid.storage.tables import BatchTable, UpsertTable
 from formgrid.streaming.job import StreamJob
 
@@ -105,11 +105,13 @@ class LiveReport(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.where(F.isnotnull("record")).select("record.*")
         cells = batch.where(F.isnotnull("cell")).select("cell.*")
-        self.cells.upsert(cells, batch_id)
         moved = self.records.moves(records).where(F.isnotnull("code"))
-        with cached(cells.select(*CODE).union(moved.select(*CODE)).distinct()) as touched:
-            holders = self.tables.with_records(self.records.holders(touched, records))
-            owners = owner_rows(complete_records(holders))
+        self.cells.upsert(cells, batch_id)
+        with (
+            staged(cells.select(*CODE).union(moved.select(*CODE)).distinct(), "codes") as touched,
+            staged(self.records.holders(touched, records), "holders") as holders,
+        ):
+            owners = owner_rows(complete_records(self.tables.with_records(holders)))
             rows = self.cells.lookup(touched).join(owners, CODE, "left")
             self.report.upsert(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
         self.records.apply(records, batch_id)

@@ -2,12 +2,24 @@ from __future__ import annotations
 
 import os
 
+import hypothesis
 import pytest
 
 from formgrid.session import get_session, overriding
 from formgrid.sources.tables import read_tables
 from tests import datasets
 
+# Every example runs Spark jobs, so there are few of them and failures are not shrunk.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=4,
+    deadline=None,
+    database=None,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +32,7 @@ def spark(tmp_path_factory):
         # No result may depend on this, so it is a zone far from both UTC and the schedule's.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     session._jvm.java.lang.System.setProperty("derby.stream.error.file", str(home / "derby.log"))
     yield session

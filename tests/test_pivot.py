@@ -4,7 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -73,7 +73,6 @@ def test_a_source_without_facts_has_only_the_fixed_columns(example):
     assert (report.columns, report.count()) == (FIXED, 0)
 
 
-@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(seed=st.integers(0, 10**6), partitions=st.integers(1, 5))
 def test_random_tables_in_any_partitioning_match_a_pivot_by_hand(spark, seed, partitions):
     rows = datasets.awkward(seed)

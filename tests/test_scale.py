@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from formgrid.errors import LimitError
 from formgrid.operators.bounded import collect_bounded, localize
-from formgrid.operators.skew import hot_keys, lookup_join, mark_greatest, over_groups
+from formgrid.operators.skew import (
+    fits_broadcast,
+    hot_keys,
+    lookup_join,
+    mark_greatest,
+    over_groups,
+)
 from formgrid.queries import audits, history, profiles, report
 from formgrid.session import overriding
 from tests.support import bag
@@ -32,7 +38,8 @@ def plan_of(result, capsys) -> str:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, no_broadcast, how):
-    lookup = spark.range(4000).select((F.col("id") % 3000).alias("key"), F.col("id").alias("found"))
+    lookup = spark.range(40_000).selectExpr("id % 39000 * 2 AS key", "id AS found")
+    assert not fits_broadcast(lookup)
     assert bag(lookup_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
@@ -41,7 +48,7 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, no_broadcast):
         sizes = joined.groupBy(F.spark_partition_id()).count()
         return sizes.agg(F.max("count")).first()[0] / N_ROWS
 
-    lookup = spark.range(5000).toDF("key")
+    lookup = spark.range(50_000).toDF("key")
     assert len(hot_keys(skewed, ["key"])) == 2
     with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_share(skewed.join(lookup, "key", "left")) > 0.38
@@ -64,8 +71,8 @@ def test_exactly_one_of_many_equal_rows_is_marked_greatest(skewed):
 
 
 def test_only_a_lookup_within_the_threshold_is_broadcast(spark, skewed, capsys):
-    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        small = plan_of(lookup_join(skewed, spark.range(100).toDF("key"), ["key"]), capsys)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        small = plan_of(lookup_join(skewed, spark.range(30_000).toDF("key"), ["key"]), capsys)
         large = plan_of(lookup_join(skewed, spark.range(10**5).toDF("key"), ["key"]), capsys)
     assert "SortMergeJoin" not in small and "_salt" not in small
     assert "SortMergeJoin" in large and "_salt" in large

@@ -156,6 +156,12 @@ def test_a_missing_argument_is_named(example):
         plan_script(example, "recent", "SELECT :source, :months", {"source": "A"})
 
 
+def test_a_script_may_hold_braces_and_a_semicolon_but_no_command(example):
+    assert rows_of(plan_script(example, "text", "SELECT '{a}' RLIKE 'a{1}';\n", {})) == [(True,)]
+    with pytest.raises(ScriptError, match="not a valid query"):
+        plan_script(example, "command", "SET spark.sql.ansi.enabled = true", {})
+
+
 def test_scripts_leave_the_sessions_own_views_alone(spark, example):
     spark.range(1).createTempView("case_records")
     try:
