@@ -19,7 +19,7 @@ MAX_COLUMNS = 16_384
 MAX_CELL_LENGTH = 32_767
 
 # Stands for the row number until a row has its place. Escaped text never holds this character.
-_ROW_MARK = "\x01"
+ROW_MARK = "\x01"
 
 _ILLEGAL = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 _ESCAPE = "_x[0-9A-Fa-f]{4}_"
@@ -63,19 +63,12 @@ def cell_xml(column: Column, text: Column, decimal_comma: bool = False) -> Colum
         F.concat(F.lit('"><v>'), number, F.lit("</v></c>")),
         F.concat(F.lit(f'" t="inlineStr">{_TEXT_OPEN}'), string, F.lit("</t></is></c>")),
     )
-    cell = F.concat(F.lit('<c r="'), column_letters(column), F.lit(_ROW_MARK), content)
+    cell = F.concat(F.lit('<c r="'), column_letters(column), F.lit(ROW_MARK), content)
     return F.when(text != "", cell)
 
 
-def row_xml(sheet_row: Column, cells: Column) -> Column:
-    """A numbered row, from the concatenated results of :func:`cell_xml`."""
-    number = sheet_row.cast("string")
-    numbered = F.replace(cells, F.lit(_ROW_MARK), number)
-    return F.concat(F.lit('<row r="'), number, F.lit('">'), numbered, F.lit("</row>"))
-
-
 def split_cells(row: Column | str) -> Column:
-    """The cells of a row made by :func:`row_xml`, for the ``read_*`` functions below."""
+    """The cells of a written row, for the ``read_*`` functions below."""
     pieces = F.split(row, '<c r="')
     return F.slice(pieces, 2, MAX_COLUMNS)
 
