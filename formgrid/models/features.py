@@ -20,10 +20,11 @@ from formgrid.operators.skew import lookup_join
 from formgrid.storage import files
 from formgrid.storage.scratch import staged
 
-# Spark ML solves a linear model of up to 4,096 features in a single pass.
-MAX_FEATURES = 2000
+# A feature needs this many records and this share of them. Of those, a model takes the commonest,
+# few enough for Spark ML to solve a linear regression in a single pass.
 MIN_RECORDS = 5
 MIN_SHARE = 0.01
+MAX_FEATURES = 2000
 
 _FEATURE = ["variable", "kind", "level"]
 _SCHEMA = (
@@ -57,11 +58,11 @@ def typical_ranges(rows: DataFrame, keys: Sequence[str], logarithm: str) -> Data
     return bins.groupBy(*keys).agg(F.sum("count").alias("n"), *percentiles)
 
 
-def discover_features(fields: DataFrame, n_records: int) -> DataFrame:
+def discover_features(records: DataFrame, fields: DataFrame) -> DataFrame:
     """The numbered feature list: frequent answers, and the presence and size of numbers."""
     found = (
-        typical_ranges(_candidates(fields), _FEATURE, "size")
-        .where(F.col("n") >= max(MIN_RECORDS, MIN_SHARE * n_records))
+        typical_ranges(_candidates(records, fields), _FEATURE, "size")
+        .where(F.col("n") >= max(MIN_RECORDS, MIN_SHARE * records.count()))
         .orderBy(F.desc("n"), *_FEATURE)
         .drop("n")
         .take(MAX_FEATURES)
@@ -74,8 +75,8 @@ def vectorize(records: DataFrame, fields: DataFrame, features: DataFrame) -> Dat
     """Add ``features`` to records. Missing and unseen values are zeros, outliers are clipped."""
     clipped = F.least(F.greatest("size", "low"), "high") - F.col("middle")
     value = F.when(F.col("kind") == "size", clipped).otherwise(1.0)
-    known = lookup_join(_candidates(fields), features, _FEATURE).withColumn("value", value)
-    rows = records.join(gather(known, RECORD), RECORD, "left")
+    known = lookup_join(_candidates(records, fields), features, _FEATURE)
+    rows = records.join(gather(known.withColumn("value", value), RECORD), RECORD, "left")
     dense = densify(F.lit(max(1, features.count())), blank=0.0)
     return (
         rows.withColumn("entries", F.coalesce("entries", F.array()))
@@ -84,11 +85,12 @@ def vectorize(records: DataFrame, fields: DataFrame, features: DataFrame) -> Dat
     )
 
 
-def _candidates(fields: DataFrame) -> DataFrame:
+def _candidates(records: DataFrame, fields: DataFrame) -> DataFrame:
     """A text offers its ``level``; a number offers that it is ``present``, and its ``size``."""
     is_text = F.isnull("size")
     kinds = F.when(is_text, F.lit(["level"])).otherwise(F.lit(["present", "size"]))
-    return fields.withColumn("size", signed_log(parse_amount("value"))).select(
+    own = fields.join(records, RECORD, "left_semi")
+    return own.withColumn("size", signed_log(parse_amount("value"))).select(
         *RECORD,
         "variable",
         F.explode_outer(kinds).alias("kind"),
@@ -122,11 +124,10 @@ def train(
 
     Features are discovered from the fields of these records alone.
     """
-    own_fields = fields.join(examples, RECORD, "left_semi")
-    features = discover_features(own_fields, examples.count())
-    vectors = vectorize(examples, own_fields, features).select("label", "features")
-    with staged(vectors, "examples") as stored:
-        pipeline = Pipeline(stages=list(stages)).fit(stored)
+    with staged(examples.select(*RECORD, "label"), "examples") as labelled:
+        features = discover_features(labelled, fields)
+        with staged(vectorize(labelled, fields, features).drop(*RECORD), "vectors") as vectors:
+            pipeline = Pipeline(stages=list(stages)).fit(vectors)
     with files.publishing(examples.sparkSession, folder) as draft:
         features.coalesce(1).write.parquet(f"{draft}/features")
         pipeline.save(f"{draft}/pipeline")

@@ -11,13 +11,12 @@ from formgrid.functions.text import blank_nulls
 from formgrid.keys import CELL
 from formgrid.operators.changes import RECORD_KEY, dated_changes, slotted_changes
 from formgrid.operators.facts import is_active
-from formgrid.operators.skew import partitions_for
+from formgrid.operators.skew import hot_keys, is_hot, partitions_for
 from formgrid.session import shuffle_partitions
 
 _BYTES_PER_TIMELINE_TASK = 4 << 20
 
 _SPAN = [*CELL, "span"]
-_VERSION = ["version_no", "value", "from_seq", "to_seq", "valid_from", "valid_to", "n_changes"]
 
 
 def slot_snapshots(changes: DataFrame, schedule: Schedule) -> DataFrame:
@@ -109,36 +108,28 @@ def _every_slot(states: DataFrame, slotted: DataFrame, schedule: Schedule) -> Da
 def cell_versions(changes: DataFrame, n_spans: int | None = None) -> DataFrame:
     """Each cell's runs of equal values in log order, as numbered versions with validity ranges.
 
-    One cell may hold much of the log, so no window spans a cell's changes. The log is cut into
-    ``n_spans`` ranges of seq with equally many rows, runs are found per cell and span, and only
-    the first and last run of each span are then compared across spans.
+    An ordinary cell needs one window. The changes of a hot cell would not fit a task, so they are
+    cut into ``n_spans`` ranges of seq, and only the runs at the ranges' edges are stitched.
     """
-    n_spans = n_spans or 4 * shuffle_partitions(changes.sparkSession)
-    runs = _runs(_with_spans(dated_changes(changes), n_spans))
-    at_edge = (F.col("run_no") == 1) | F.isnull("next_start")
-    edges = _stitch(runs.where(at_edge))
-
-    joined = edges.groupBy(*CELL, "version_no", "value").agg(
-        F.min("start").alias("start"),
-        F.max_by("next_start", "start").alias("next_start"),
-        F.sum("n_changes").alias("n_changes"),
-    )
-    openers = edges.where(F.col("run_no") == 1).select(*_SPAN, "version_no")
-    inner = runs.where(~at_edge).join(openers, _SPAN)
-    inner = inner.withColumn("version_no", F.col("version_no") + F.col("run_no") - 1)
+    dated = dated_changes(changes)
+    hot = hot_keys(dated, CELL)
+    ordinary = dated.where(~is_hot(CELL, hot)).withColumn("span", F.lit(0))
+    versions = _runs(ordinary).withColumn("version_no", F.col("run_no").cast("long"))
+    if hot:
+        n_spans = n_spans or 4 * shuffle_partitions(changes.sparkSession)
+        stitched = _stitch(_runs(_with_spans(dated.where(is_hot(CELL, hot)), n_spans)))
+        versions = stitched.unionByName(versions.select(*stitched.columns))
     ranges = {
         "from_seq": F.col("start.seq"),
         "to_seq": F.col("next_start.seq"),
         "valid_from": F.col("start.changed_at"),
         "valid_to": F.col("next_start.changed_at"),
     }
-    versions = joined.unionByName(inner.select(*joined.columns))
-    return versions.withColumns(ranges).select(*CELL, *_VERSION)
+    return versions.withColumns(ranges).select(*CELL, "version_no", "value", *ranges, "n_changes")
 
 
 def _with_spans(changes: DataFrame, n_spans: int) -> DataFrame:
-    if changes.isEmpty():
-        return changes.withColumn("span", F.lit(0.0))
+    """Add ``span``, which numbers ranges of seq that have about equally many rows."""
     cutter = QuantileDiscretizer(
         inputCol="seq", outputCol="span", numBuckets=n_spans, relativeError=0.25 / n_spans
     )
@@ -169,13 +160,24 @@ def _runs(changes: DataFrame) -> DataFrame:
     )
 
 
-def _stitch(edges: DataFrame) -> DataFrame:
-    """Give each span's first and last run its ``version_no``; a run that goes on shares it."""
+def _stitch(runs: DataFrame) -> DataFrame:
+    """Merge the runs that go on from one span into the next, and number all by ``version_no``."""
+    at_edge = (F.col("run_no") == 1) | F.isnull("next_start")
     in_order = Window.partitionBy(*CELL).orderBy("span", "run_no")
     is_new = ~F.equal_null("value", F.lag("value").over(in_order))
     step = F.when(F.col("run_no") == 1, is_new.cast("int")).otherwise(F.col("run_no") - 1)
-    return (
-        edges.withColumn("step", step)
+    edges = (
+        runs.where(at_edge)
+        .withColumn("step", step)
         .withColumn("next_start", F.coalesce("next_start", F.lead("start").over(in_order)))
         .withColumn("version_no", F.sum("step").over(in_order))
     )
+    merged = edges.groupBy(*CELL, "version_no", "value").agg(
+        F.min("start").alias("start"),
+        F.max_by("next_start", "start").alias("next_start"),
+        F.sum("n_changes").alias("n_changes"),
+    )
+    openers = edges.where(F.col("run_no") == 1).select(*_SPAN, "version_no")
+    inner = runs.where(~at_edge).join(openers, _SPAN)
+    inner = inner.withColumn("version_no", F.col("version_no") + F.col("run_no") - 1)
+    return merged.unionByName(inner.select(*merged.columns))

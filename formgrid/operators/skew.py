@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,15 +106,15 @@ def mark_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         ranking = Window.partitionBy(*keys, *within).orderBy(*map(F.desc_nulls_last, order))
         return F.row_number().over(ranking) == 1
 
-    is_hot = F.xxhash64(*keys).isin(list(hot_keys(rows, keys)))
+    crowded = is_hot(keys, hot_keys(rows, keys))
     hot = (
-        rows.where(is_hot)
+        rows.where(crowded)
         .withColumn("_piece", F.spark_partition_id())
         .withColumn("_piece", F.when(~leads("_piece"), F.col("_piece")))
         .withColumn("is_greatest", F.isnull("_piece") & leads("_piece"))
         .drop("_piece")
     )
-    return rows.where(~is_hot).withColumn("is_greatest", leads()).unionByName(hot)
+    return rows.where(~crowded).withColumn("is_greatest", leads()).unionByName(hot)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -128,3 +128,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(pieces + 1))
     total = largest.pop(None, 0)
     return {key: math.ceil(n * pieces / total) for key, n in largest.items() if n * pieces > total}
+
+
+def is_hot(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether a row's key is among those that :func:`hot_keys` found."""
+    return F.xxhash64(*keys).isin(list(hashes))

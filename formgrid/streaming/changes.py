@@ -21,6 +21,7 @@ from formgrid.operators.layout import owner_rows
 from formgrid.operators.skew import lookup_join
 from formgrid.session import together
 from formgrid.sources.tables import Tables
+from formgrid.storage.scratch import cached
 from formgrid.storage.tables import BatchTable, UpsertTable
 from formgrid.streaming.job import StreamJob
 
@@ -91,11 +92,9 @@ class ChangeRouter(StreamJob):
         in_rows = lookup_join(batch, self.owners.read(), CODE, "left")
         placed = place_in_columns(in_rows, self.catalog.read(), how="left")
         placed = placed.select(*CHANGE, "code", *OWNER_ORDER, "header", "value", outcome)
-        together(
-            self.spark,
-            lambda: self.routed.append(placed.where(has_place), batch_id),
-            lambda: self.unplaced.append(placed.where(~has_place), batch_id),
-        )
+        with cached(placed):
+            self.routed.append(placed.where(has_place), batch_id)
+            self.unplaced.append(placed.where(~has_place), batch_id)
 
     def read(self) -> DataFrame:
         return self.routed.read().unionByName(self.unplaced.read())

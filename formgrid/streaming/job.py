@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams take turns at starting.
+_STARTING = Lock()
+
 
 def read_inbox(
     spark: SparkSession, folder: str, log: str, max_bytes_per_batch: str | None = None
@@ -69,7 +73,7 @@ class StreamJob(ABC):
         settings = dict(_STATE_SETTINGS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with overriding(self.spark, settings):
+        with _STARTING, overriding(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:

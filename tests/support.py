@@ -53,9 +53,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     ours, theirs = bag(result), bag(expected)
     unexpected, missing = list(ours - theirs)[:3], list(theirs - ours)[:3]
     assert (unexpected, missing) == ([], [])
