@@ -1,11 +1,11 @@
-"""The command line: what a scheduler starts at each report slot."""
+"""The command line: what a scheduler starts."""
 
 from __future__ import annotations
 
-import argparse
 import json
 import os
 import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from importlib import import_module
@@ -16,23 +16,37 @@ from pyspark.sql import DataFrame, SparkSession
 from formgrid.errors import FormgridError
 from formgrid.functions.slots import DEFAULT_TIMES, DEFAULT_ZONE, Schedule
 from formgrid.plans.bundle import run_day, run_report
-from formgrid.plans.live import run_live_report
+from formgrid.plans.live import run_extract, run_live_report
 from formgrid.session import get_session
 from formgrid.sinks.workbooks import DEFAULT_FORMAT, SheetFormat
 from formgrid.sources.database import Database
-from formgrid.sources.tables import MAX_SOURCES
+from formgrid.sources.tables import MAX_SOURCES, read_tables
 from formgrid.storage.files import publish_table
+from formgrid.streaming.cells import LatestCells, WideReports
+from formgrid.streaming.changes import ChangeIngest, ChangeRouter, NewVariableAlerts, SlotActivity
+from formgrid.streaming.job import read_inbox
+from formgrid.streaming.records import LiveReport, StatusCounts
+
+STREAM_JOBS = {
+    "latest-cells": LatestCells,
+    "wide-reports": WideReports,
+    "live-report": LiveReport,
+    "ingest": ChangeIngest,
+    "route": ChangeRouter,
+    "new-variables": NewVariableAlerts,
+    "slot-activity": SlotActivity,
+    "status-counts": StatusCounts,
+}
+
+_TABLES_HELP = "folder of Parquet tables"
+_DATABASES_HELP = "JSON file that lists the source databases"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    arguments = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or get_session()
+    given = _parser().parse_args(argv)
     try:
-        if arguments.command == "query":
-            publish_table(arguments.query(spark, arguments.tables), arguments.output)
-        else:
-            _publish_bundles(spark, arguments).drop("files").show(MAX_SOURCES, truncate=False)
+        given.command(SparkSession.getActiveSession() or get_session(), given)
     except FormgridError as error:
         print(f"formgrid: {error}", file=sys.stderr)
         return 1
@@ -56,61 +70,103 @@ def load_databases(path: str) -> list[Database]:
     return databases
 
 
+def _run(spark: SparkSession, given: Namespace) -> None:
+    settings = {"run_time": given.run_time or datetime.now(timezone.utc), **_bundle_settings(given)}
+    if given.databases:
+        _show(run_live_report(spark, load_databases(given.databases), **settings))
+    else:
+        _show(run_report(spark, given.tables, **settings))
+
+
+def _day(spark: SparkSession, given: Namespace) -> None:
+    _show(run_day(spark, given.tables, day=given.day, **_bundle_settings(given)))
+
+
+def _extract(spark: SparkSession, given: Namespace) -> None:
+    run_extract(spark, load_databases(given.databases), given.output)
+
+
+def _query(spark: SparkSession, given: Namespace) -> None:
+    publish_table(given.query(spark, given.tables), given.output)
+
+
+def _stream(spark: SparkSession, given: Namespace) -> None:
+    job = STREAM_JOBS[given.job](spark, given.output)
+    job.load(read_tables(spark, given.tables))
+    streams = [read_inbox(spark, f"{given.inbox}/{log}", log, given.max_bytes) for log in job.logs]
+    if given.every:
+        job.start(*streams, processingTime=given.every).awaitTermination()
+    else:
+        job.catch_up(*streams)
+
+
+def _bundle_settings(given: Namespace) -> dict:
+    return {
+        "output": given.output,
+        "schedule": Schedule(given.slots, given.zone),
+        "sheet_format": SheetFormat(given.max_rows, given.timestamp_pattern, given.decimal_comma),
+        "strict": given.strict,
+    }
+
+
+def _show(manifest: DataFrame) -> None:
+    manifest.drop("files").show(MAX_SOURCES, truncate=False)
+
+
 def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:
         return getattr(import_module(f"formgrid.queries.{module}"), function)
     except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+        raise ArgumentTypeError(f"there is no query {name}") from None
 
 
-def _publish_bundles(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    settings = {
-        "output": arguments.output,
-        "schedule": Schedule(arguments.slots, arguments.zone),
-        "sheet_format": SheetFormat(
-            arguments.max_rows, arguments.timestamp_pattern, arguments.decimal_comma
-        ),
-        "strict": arguments.strict,
-    }
-    if arguments.command == "day":
-        return run_day(spark, arguments.tables, day=arguments.day, **settings)
-    run_time = arguments.run_time or datetime.now(timezone.utc)
-    if arguments.databases:
-        databases = load_databases(arguments.databases)
-        return run_live_report(spark, databases, run_time=run_time, **settings)
-    return run_report(spark, arguments.tables, run_time=run_time, **settings)
-
-
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", required=True, help="folder that gets one subfolder per slot")
-    shared.add_argument("--slots", nargs="+", default=DEFAULT_TIMES, metavar="HH:MM")
-    shared.add_argument("--zone", default=DEFAULT_ZONE, help="time zone of the slots")
-    shared.add_argument(
-        "--max-rows", type=int, default=DEFAULT_FORMAT.max_rows, help="data rows per workbook"
-    )
-    shared.add_argument("--timestamp-pattern", default=DEFAULT_FORMAT.timestamp_pattern)
-    shared.add_argument("--decimal-comma", action="store_true", help="read 1.234,50 as a number")
-    shared.add_argument("--strict", action="store_true", help="fail on a null required field")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="formgrid")
+    commands = parser.add_subparsers(required=True)
 
-    parser = argparse.ArgumentParser(prog="formgrid", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    def add(name: str, command: Callable, purpose: str) -> ArgumentParser:
+        options = commands.add_parser(name, help=purpose)
+        options.set_defaults(command=command)
+        options.add_argument("--output", required=True, help="folder to publish to")
+        return options
 
-    run = commands.add_parser("run", parents=[shared], help="publish the slot that is due")
+    run = add("run", _run, "publish the workbooks of the slot that is due")
     origin = run.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--tables", help="folder of Parquet tables")
-    origin.add_argument("--databases", help="JSON file that lists the source databases")
+    origin.add_argument("--tables", help=_TABLES_HELP)
+    origin.add_argument("--databases", help=_DATABASES_HELP)
     run.add_argument(
         "--run-time", type=datetime.fromisoformat, help="UTC unless it has an offset; default now"
     )
+    _add_bundle_options(run)
 
-    day = commands.add_parser("day", parents=[shared], help="publish a day's missing slots")
-    day.add_argument("--tables", required=True, help="folder of Parquet tables")
+    day = add("day", _day, "publish those of a day's slots that are missing")
+    day.add_argument("--tables", required=True, help=_TABLES_HELP)
     day.add_argument("--day", required=True, type=date.fromisoformat)
+    _add_bundle_options(day)
 
-    query = commands.add_parser("query", help="publish the result of a ready-made query")
+    extract = add("extract", _extract, "copy the source databases into a folder of tables")
+    extract.add_argument("--databases", required=True, help=_DATABASES_HELP)
+
+    query = add("query", _query, "publish the result of a ready-made query")
     query.add_argument("query", type=_find_query, help="such as audits.dropped_records")
-    query.add_argument("--tables", required=True, help="folder of Parquet tables")
-    query.add_argument("--output", required=True, help="path of the Parquet table to publish")
+    query.add_argument("--tables", required=True, help=_TABLES_HELP)
+
+    stream = add("stream", _stream, "start or resume a streaming job")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--tables", required=True, help="the extract that the changes follow")
+    stream.add_argument("--inbox", required=True, help="folder with a subfolder per change log")
+    stream.add_argument("--max-bytes", type=int, help="most input per batch")
+    stream.add_argument("--every", help="keep running, such as '1 minute'; default: catch up, stop")
     return parser
+
+
+def _add_bundle_options(options: ArgumentParser) -> None:
+    options.add_argument("--slots", nargs="+", default=DEFAULT_TIMES, metavar="HH:MM")
+    options.add_argument("--zone", default=DEFAULT_ZONE, help="time zone of the slots")
+    options.add_argument(
+        "--max-rows", type=int, default=DEFAULT_FORMAT.max_rows, help="data rows per workbook"
+    )
+    options.add_argument("--timestamp-pattern", default=DEFAULT_FORMAT.timestamp_pattern)
+    options.add_argument("--decimal-comma", action="store_true", help="read 1.234,50 as a number")
+    options.add_argument("--strict", action="store_true", help="fail on a null required field")

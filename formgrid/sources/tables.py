@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,3 +118,8 @@ def read_sources(spark: SparkSession, folder: str) -> dict[str, int]:
     """The configured source labels with their run order, in that order."""
     rows = collect_bounded(read_table(spark, folder, "report_sources"), MAX_SOURCES, "sources")
     return dict(sorted(rows, key=lambda row: (row.run_order, row.source)))
+
+
+def run_orders(sources: Iterable[str]) -> dict[str, int]:
+    """Labels with their place in the list, from 1, as their run order."""
+    return {label: place for place, label in enumerate(sources, start=1)}

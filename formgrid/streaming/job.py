@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from formgrid.session import overriding
-from formgrid.sources.tables import SCHEMAS
+from formgrid.sources.tables import SCHEMAS, Tables
 from formgrid.storage.scratch import cached
 
 # Reports cover all history, so no watermark bounds the state; it has to live outside the heap.
@@ -25,7 +25,7 @@ _STARTING = Lock()
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, log: str, max_bytes_per_batch: str | None = None
+    spark: SparkSession, folder: str, log: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, with the named log's schema."""
     reader = spark.readStream.schema(SCHEMAS[log])
@@ -38,7 +38,8 @@ class StreamJob(ABC):
     """A stream that keeps tables under ``folder`` current, where its checkpoint lives too.
 
     Spark replays a batch that was cut short. Every table remembers the last batch that it took,
-    so each batch has its effect exactly once, wherever a run stopped.
+    so each batch has its effect exactly once, wherever a run stopped. The checkpoint numbers the
+    batches, so it must stay with the tables.
     """
 
     logs: tuple[str, ...] = ("attribute_changes",)
@@ -48,6 +49,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def load(self, tables: Tables) -> None:
+        """Store what the job needs from an extract, if anything. Call it before starting."""
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, including whatever needs state."""
         (stream,) = streams

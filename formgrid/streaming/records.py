@@ -6,14 +6,16 @@ batch that is replayed therefore finds the records as they were before it.
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgrid.functions.conditions import any_null
-from formgrid.keys import CELL, CODE, OWNER_ORDER
+from formgrid.keys import CELL, CODE, OWNER_ORDER, RECORD
 from formgrid.operators.cells import last_values, latest
 from formgrid.operators.changes import cell_changes, extracted_versions
-from formgrid.operators.facts import active_records, complete_records, join_classification
+from formgrid.operators.facts import REQUIRED_OF_RECORD, active_records, join_classification
 from formgrid.operators.layout import owner_rows
 from formgrid.plans.stores import RecordStore
 from formgrid.sources.tables import Tables
@@ -22,7 +24,30 @@ from formgrid.storage.tables import BatchTable, UpsertTable
 from formgrid.streaming.job import StreamJob
 
 
-class StatusCounts(StreamJob):
+class RecordJob(StreamJob):
+    """A job that keeps every record's current state, starting from an extract."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.classifications = BatchTable(spark, f"{folder}/classifications")
+        self.records = RecordStore(spark, f"{folder}/records")
+
+    def load(self, tables: Tables) -> None:
+        """Start from an extract, unless an earlier run already has."""
+        if not self.records.table.exists():
+            self.classifications.replace(tables.classifications)
+            self._seed(tables)
+            self.records.load(tables.records)
+
+    @abstractmethod
+    def _seed(self, tables: Tables) -> None:
+        """Store the rest of the starting state."""
+
+    def _classified(self, records: DataFrame) -> DataFrame:
+        return join_classification(active_records(records), self.classifications.read())
+
+
+class StatusCounts(RecordJob):
     """Live counts of active records per country and status.
 
     A record that moves takes one from its old group and adds one to its new group, so a batch
@@ -32,20 +57,10 @@ class StatusCounts(StreamJob):
     logs = ("record_changes",)
     GROUP = ["source", "country", "status"]
 
-    def __init__(self, spark: SparkSession, folder: str, classifications: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.classifications = classifications
-        self.records = RecordStore(spark, f"{folder}/records")
         self.counts = BatchTable(spark, f"{folder}/counts")
 
-    def load(self, records: DataFrame) -> StatusCounts:
-        """Start from the records of an extract, unless an earlier run already has."""
-        if not self.records.table.exists():
-            entered = extracted_versions(records).withColumn("sign", F.lit(1))
-            self.counts.replace(self._total(self._effects(entered)))
-            self.records.load(records)
-        return self
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         effects = self._effects(self.records.moves(batch))
         self.counts.replace(self._total(self.counts.read().unionByName(effects)), batch_id)
@@ -54,20 +69,22 @@ class StatusCounts(StreamJob):
     def read(self) -> DataFrame:
         return self.counts.read()
 
+    def _seed(self, tables: Tables) -> None:
+        entered = extracted_versions(tables.records).withColumn("sign", F.lit(1))
+        self.counts.replace(self._total(self._effects(entered)))
+
     def _effects(self, moves: DataFrame) -> DataFrame:
-        counted = join_classification(active_records(moves), self.classifications)
+        counted = self._classified(moves).where(~any_null(self.GROUP))
         sign = F.col("sign").cast("long")
         changed = F.when(F.isnotnull("last_seq"), sign).otherwise(0)
-        return counted.where(~any_null(self.GROUP)).select(
-            *self.GROUP, sign.alias("n_records"), changed.alias("n_changed")
-        )
+        return counted.select(*self.GROUP, sign.alias("n_records"), changed.alias("n_changed"))
 
     def _total(self, effects: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_records", "n_changed"))
         return effects.groupBy(*self.GROUP).agg(*sums).where(F.col("n_records") > 0)
 
 
-class LiveReport(StreamJob):
+class LiveReport(RecordJob):
     """Report cells from the record stream and the attribute stream, whichever comes first.
 
     A stream-stream join cannot take a row back, and here a value must vanish when its code loses
@@ -78,10 +95,9 @@ class LiveReport(StreamJob):
     logs = ("record_changes", "attribute_changes")
     ROW_STATE = [*OWNER_ORDER, "value"]
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Tables):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.tables = tables
-        self.records = RecordStore(spark, f"{folder}/records")
+        self.with_person = BatchTable(spark, f"{folder}/with-person")
         self.cells = UpsertTable(spark, f"{folder}/cells", CELL, last_values)
         self.report = UpsertTable(
             spark,
@@ -90,12 +106,6 @@ class LiveReport(StreamJob):
             lambda rows: latest(rows, CELL, ["batch", *self.ROW_STATE]),
         )
 
-    def load(self) -> LiveReport:
-        """Start from the extracted records, unless an earlier run already has."""
-        if not self.records.table.exists():
-            self.records.load(self.tables.records)
-        return self
-
     def prepare(self, record_changes: DataFrame, attribute_changes: DataFrame) -> DataFrame:
         records = record_changes.select(F.struct("*").alias("record"))
         cell = F.struct(*CELL, "seq", "value").alias("cell")
@@ -111,10 +121,14 @@ class LiveReport(StreamJob):
             staged(cells.select(*CODE).union(moved.select(*CODE)).distinct(), "codes") as touched,
             staged(self.records.holders(touched, records), "holders") as holders,
         ):
-            owners = owner_rows(complete_records(self.tables.with_records(holders)))
+            complete = self._classified(holders).where(~any_null(REQUIRED_OF_RECORD))
+            owners = owner_rows(complete.join(self.with_person.read(), RECORD))
             rows = self.cells.lookup(touched).join(owners, CODE, "left")
             self.report.upsert(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
         self.records.apply(records, batch_id)
 
     def read(self) -> DataFrame:
         return self.report.read().where(F.isnotnull("country")).select(*CELL, *self.ROW_STATE)
+
+    def _seed(self, tables: Tables) -> None:
+        self.with_person.replace(tables.persons.select(*RECORD).distinct())

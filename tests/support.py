@@ -1,4 +1,4 @@
-"""Comparing results, and reading workbooks without the library's help."""
+"""Building inputs, comparing results, and reading workbooks without the library's help."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 from xml.etree import ElementTree
 
 import duckdb
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from formgrid.operators.bounded import local_frame
+from formgrid.sources.database import Database
 from formgrid.sources.tables import BASE_TABLES, Tables
 from tests.datasets import ALL_SCHEMAS
 
@@ -28,6 +30,15 @@ def tables_of(spark: SparkSession, rows: dict[str, list[tuple]]) -> Tables:
     return Tables(*(frame(spark, name, rows.get(name, [])) for name in BASE_TABLES))
 
 
+def embedded_database(tables: Tables, label: str) -> Database:
+    """A source's rows in a Derby database inside the test's own process."""
+    url = f"jdbc:derby:memory:{uuid4().hex}"
+    for name, rows in tables.of_sources([label]).by_name().items():
+        rows = rows.drop("source")
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", name)
+    return Database(label, url)
+
+
 def evaluate(spark: SparkSession, expression: Column, inputs: list, kind: str = "string") -> list:
     """The value of an expression over a column ``x``, for each input."""
     column = local_frame(spark, [(value,) for value in inputs], f"x {kind}")

@@ -4,7 +4,6 @@ import traceback
 from dataclasses import replace
 from datetime import datetime
 from unittest import mock
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,16 +16,7 @@ from formgrid.sources.extracts import combine_extracts, read_extracts
 from formgrid.sources.scripts import plan_script, run_scripts
 from formgrid.sources.tables import Tables
 from formgrid.storage import files
-from tests.support import bag, read_workbook, rows_of
-
-
-def embedded_database(tables: Tables, label: str) -> Database:
-    """A source's rows in a Derby database inside the test's own process."""
-    url = f"jdbc:derby:memory:{uuid4().hex}"
-    for name, rows in tables.of_sources([label]).by_name().items():
-        rows = rows.drop("source")
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", name)
-    return Database(label, url)
+from tests.support import bag, embedded_database, read_workbook, rows_of
 
 
 def execute(spark, database: Database, *statements: str) -> None:

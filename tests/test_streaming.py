@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from formgrid.operators.changes import time_batches
 from formgrid.queries import streams
-from formgrid.sources.tables import read_table
+from formgrid.sources.tables import Tables, read_table
 from formgrid.storage.tables import Commits
 from formgrid.streaming.cells import LatestCells, WideReports
 from formgrid.streaming.changes import ChangeIngest, ChangeRouter, NewVariableAlerts, SlotActivity
@@ -20,6 +20,12 @@ from tests.support import assert_matches_sql, frame, rows_of
 NOW = datetime(2024, 5, 1, 12)
 
 
+def loaded(kind: type[StreamJob], tables: Tables, folder) -> StreamJob:
+    job = kind(tables.spark, str(folder))
+    job.load(tables)
+    return job
+
+
 def deliver(job: StreamJob, **logs) -> None:
     """Put new rows into a job's inboxes and let it catch up."""
     for name in job.logs:
@@ -50,26 +56,22 @@ def crashing_after_commit_to(table: str):
 
 
 @pytest.mark.parametrize(
-    ("make", "table", "sql"),
+    ("kind", "table", "sql"),
     [
-        (lambda s, f, t: LatestCells(s, f), "cells", streams.STREAM_REFRESH_SQL),
-        (lambda s, f, t: WideReports(s, f), "cells", streams.STREAM_WIDE_REPORT_SQL),
-        (lambda s, f, t: ChangeIngest(s, f), "accepted", streams.STREAM_CHANGE_INGEST_SQL),
-        (lambda s, f, t: SlotActivity(s, f), "ledger", streams.STREAM_SLOT_ACTIVITY_SQL),
-        (lambda s, f, t: ChangeRouter(s, f).load(t), "routed", streams.STREAM_ROUTE_CHANGES_SQL),
-        (
-            lambda s, f, t: StatusCounts(s, f, t.classifications).load(t.records),
-            "counts",
-            streams.STREAM_STATUS_COUNTS_SQL,
-        ),
-        (lambda s, f, t: LiveReport(s, f, t).load(), "report", streams.STREAM_LIVE_REPORT_SQL),
+        (LatestCells, "cells", streams.STREAM_REFRESH_SQL),
+        (WideReports, "cells", streams.STREAM_WIDE_REPORT_SQL),
+        (ChangeIngest, "accepted", streams.STREAM_CHANGE_INGEST_SQL),
+        (SlotActivity, "ledger", streams.STREAM_SLOT_ACTIVITY_SQL),
+        (ChangeRouter, "routed", streams.STREAM_ROUTE_CHANGES_SQL),
+        (StatusCounts, "counts", streams.STREAM_STATUS_COUNTS_SQL),
+        (LiveReport, "report", streams.STREAM_LIVE_REPORT_SQL),
     ],
     ids=["cells", "wide", "ingest", "activity", "router", "counts", "live"],
 )
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(
-    spark, awkward, awkward_dir, tmp_path, make, table, sql
+    spark, awkward, awkward_dir, tmp_path, kind, table, sql
 ):
-    job = make(spark, str(tmp_path), awkward)
+    job = loaded(kind, awkward, tmp_path)
     halves = {
         name: time_batches(read_table(spark, awkward_dir, name), ARRIVAL_TIMES[name], 2)
         for name in job.logs
@@ -78,7 +80,7 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(
     with crashing_after_commit_to(table), pytest.raises(StreamingQueryException, match="crashed"):
         deliver(job, **{name: early for name, (early, _) in halves.items()})
 
-    restarted = make(spark, str(tmp_path), awkward)
+    restarted = loaded(kind, awkward, tmp_path)
     deliver(restarted)
     assert_matches_sql(restarted.read(), sql, awkward_dir)
 
@@ -105,8 +107,8 @@ def test_accepted_changes_are_stored_by_source_and_local_date(spark, tmp_path):
     assert rows_of(job.read(), "seq", "null_field") == [(1, None), (2, "code")]
 
 
-def test_an_alert_is_not_raised_again(spark, example, tmp_path):
-    job = NewVariableAlerts(spark, str(tmp_path)).load(example)
+def test_an_alert_is_not_raised_again(example, tmp_path):
+    job = loaded(NewVariableAlerts, example, tmp_path)
     known = write(1, "R1", "age", "x", group="Basic")
     deliver(job, attribute_changes=[known, write(2, "R1", "age", "x")])
     with crashing_after_commit_to("alerts"), pytest.raises(StreamingQueryException):
@@ -118,8 +120,8 @@ def test_an_alert_is_not_raised_again(spark, example, tmp_path):
     ]
 
 
-def test_a_group_that_its_last_record_leaves_is_removed(spark, example, tmp_path):
-    job = StatusCounts(spark, str(tmp_path), example.classifications).load(example.records)
+def test_a_group_that_its_last_record_leaves_is_removed(example, tmp_path):
+    job = loaded(StatusCounts, example, tmp_path)
     assert ("A", "North", "done", 1, 0) in rows_of(job.read())
     deliver(job, record_changes=[record(9, 2, "R2", "paid")])
     deliver(job, record_changes=[record(8, 2, "R2", "done")])
@@ -129,12 +131,12 @@ def test_a_group_that_its_last_record_leaves_is_removed(spark, example, tmp_path
     ]
 
 
-def test_values_wait_for_their_record_vanish_with_it_and_return(spark, example, tmp_path):
+def test_values_wait_for_their_record_vanish_with_it_and_return(example, tmp_path):
     def after(**logs):
         deliver(job, **logs)
         return rows_of(job.read(), "code", "status", "value")
 
-    job = LiveReport(spark, str(tmp_path), example).load()
+    job = loaded(LiveReport, example, tmp_path)
     assert after(attribute_changes=[write(1, "N1", "age", "20")]) == []
     assert after(record_changes=[record(1, 4, "N1")]) == [("N1", "open", "20")]
     assert after(record_changes=[record(2, 4, "N2")]) == []
