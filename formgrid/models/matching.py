@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from formgrid.operators.cells import filled
 from formgrid.operators.skew import lookup_join
 from formgrid.storage.scratch import stage
 
+# The block search travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FACET_WEIGHTS = {"value": 0.65, "name": 0.2, "group": 0.15}
 
 # A text is evidence in itself if a variable has it this often; a rarer one counts by its shape.
@@ -26,7 +31,13 @@ _MIN_CHOICE_SHARE = 0.02
 # Counted as further rows that match nothing, so that a handful of values proves little.
 _DOUBT = 10
 
+# Scores that agree in this many digits tie, and the lesser name wins.
+_TIE_DIGITS = 9
+
 _SCORES = ["score", *(f"{facet}_score" for facet in FACET_WEIGHTS)]
+_MATCH_SCHEMA = ", ".join(
+    ["variable string", "source string", "match string", *(f"{name} double" for name in _SCORES)]
+)
 
 
 def match_variables(facts: DataFrame, min_score: float = 0.45, block: int = 256) -> DataFrame:
@@ -43,7 +54,7 @@ def match_variables(facts: DataFrame, min_score: float = 0.45, block: int = 256)
         uses.groupBy("variable").agg(F.collect_set("source").alias("sources")), "variable"
     )
     best = _best_in_blocks(profiles, max(1, math.ceil(n_variables / block)))
-    ranking = F.struct(-F.round("score", 9), "match")
+    ranking = F.struct(-F.round("score", _TIE_DIGITS), "match")
     return (
         best.where(F.col("score") >= min_score)
         .groupBy("variable", "source")
@@ -106,37 +117,43 @@ def _profiles(evidence: DataFrame, n_variables: int, n_sources: int) -> DataFram
 
 
 def _best_in_blocks(profiles: DataFrame, n_blocks: int) -> DataFrame:
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        both = block.sort_values(["asks", "variable"], ascending=[False, True], ignore_index=True)
-        names, split = both["variable"].to_numpy(), both["asks"].sum()
-        if split in (0, len(both)):
-            return pd.DataFrame()
-        listed = both["traits"].explode()
-        traits = pd.DataFrame(listed.tolist(), index=listed.index)
-        scores = {}
-        for facet in FACET_WEIGHTS:
-            table = traits[traits["facet"] == facet].pivot(columns="trait", values="weight")
-            matrix = table.reindex(both.index).fillna(0.0).to_numpy()
-            scores[f"{facet}_score"] = matrix[:split] @ matrix[split:].T
-        total = sum(weight * scores[f"{facet}_score"] for facet, weight in FACET_WEIGHTS.items())
-        present = pd.get_dummies(both["sources"].explode()).groupby(level=0).any()
-        apart = ~(present[:split].to_numpy() @ present[split:].to_numpy().T)
-
-        found = []
-        for source in present.columns:
-            allowed = apart & present[source].to_numpy()[split:]
-            rows = np.flatnonzero(allowed.any(axis=1))
-            columns = np.where(allowed, total.round(9), -1)[rows].argmax(axis=1)
-            pair = {"variable": names[rows], "source": source, "match": names[split + columns]}
-            rated = {name: grid[rows, columns] for name, grid in {"score": total, **scores}.items()}
-            found.append(pd.DataFrame({**pair, **rated}))
-        return pd.concat(found)
-
+    """Each variable's best match per source within every block of the variables."""
     own = F.pmod(F.xxhash64("variable"), F.lit(n_blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     asking = profiles.withColumns({"row": own, "column": every, "asks": F.lit(True)})
     offered = profiles.withColumns({"row": every, "column": own, "asks": F.lit(False)})
-    schema = "variable string, source string, match string, " + ", ".join(
-        f"{name} double" for name in _SCORES
-    )
-    return asking.unionByName(offered).groupBy("row", "column").applyInPandas(search, schema)
+    blocks = asking.unionByName(offered).groupBy("row", "column")
+    return blocks.applyInPandas(_search_block, _MATCH_SCHEMA)
+
+
+def _search_block(block: pd.DataFrame) -> pd.DataFrame:
+    profiles = block.sort_values("variable", ignore_index=True)
+    asks = profiles["asks"].to_numpy()
+    if asks.all() or not asks.any():
+        return pd.DataFrame()
+
+    def products(matrix: np.ndarray) -> np.ndarray:
+        return matrix[asks] @ matrix[~asks].T
+
+    by_facet = {facet: products(_trait_matrix(profiles, facet)) for facet in FACET_WEIGHTS}
+    total = sum(FACET_WEIGHTS[facet] * scores for facet, scores in by_facet.items())
+    in_source = pd.get_dummies(profiles["sources"].explode()).groupby(level=0).any()
+    never_together = ~products(in_source.to_numpy())
+
+    names, found = profiles["variable"].to_numpy(), []
+    for source, members in in_source.items():
+        allowed = never_together & members.to_numpy()[~asks]
+        rows = np.flatnonzero(allowed.any(axis=1))
+        best = np.where(allowed, total.round(_TIE_DIGITS), -1)[rows].argmax(axis=1)
+        pairs = {"variable": names[asks][rows], "source": source, "match": names[~asks][best]}
+        scores = (grid[rows, best] for grid in (total, *by_facet.values()))
+        found.append(pd.DataFrame(pairs | dict(zip(_SCORES, scores))))
+    return pd.concat(found)
+
+
+def _trait_matrix(profiles: pd.DataFrame, facet: str) -> np.ndarray:
+    weights = [
+        {trait["trait"]: trait["weight"] for trait in traits if trait["facet"] == facet}
+        for traits in profiles["traits"]
+    ]
+    return pd.DataFrame(weights, dtype=float).fillna(0.0).to_numpy()

@@ -1 +1 @@
-"""Writers for wide tables and XLSX workbooks, each with the reader that undoes it."""
+"""Writers for wide tables and XLSX workbooks."""

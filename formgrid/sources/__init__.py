@@ -1 +1 @@
-"""Readers for Parquet extracts, relational databases and stored SQL scripts."""
+"""Readers for Parquet extracts, relational databases, stored SQL scripts and workbooks."""

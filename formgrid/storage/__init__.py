@@ -1 +1 @@
-"""Shared-storage plumbing: atomic publishing, scratch folders and tables changed in batches."""
+"""Files on shared storage: publishing, scratch folders, batch tables and the XLSX container."""
