@@ -8,6 +8,7 @@ as a combiner would.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.operators.skew import lookup_join, over_groups
-from formgrid.storage.scratch import stage
+from formgrid.storage.scratch import stage, staged
 
 
 def star_edges(members: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
@@ -29,11 +30,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
     Roots themselves and nodes without an edge get no row. Nodes are equal only within ``scope``.
     """
-    while True:
-        edges = stage(_combine_in_tasks(_downward(edges, scope), scope), "edges")
-        if _is_settled(edges, scope):
-            return edges.withColumnRenamed("other", "root")
-        edges = _small_star(stage(_large_star(edges, scope), "edges"), scope)
+    with ExitStack() as last_step:
+        while True:
+            with staged(_combine_in_tasks(_downward(edges, scope), scope), "edges") as combined:
+                last_step.close()
+                if _is_settled(combined, scope):
+                    return stage(combined.withColumnRenamed("other", "root"), "roots")
+                grown = last_step.enter_context(staged(_large_star(combined, scope), "edges"))
+                edges = _small_star(grown, scope)
 
 
 def _downward(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -64,7 +64,8 @@ class Report:
 
     def dense_grid(self) -> DataFrame:
         """One row per report row and column, blanks included."""
-        cells = self.dense_rows().select("*", F.posexplode("cells").alias("place", "value"))
+        # No array is empty, but a plain explode would build each a second time to check that.
+        cells = self.dense_rows().select("*", F.posexplode_outer("cells").alias("place", "value"))
         column_no = (F.col("place") + 1).cast("long").alias("column_no")
         return cells.select(*ROW, column_no, F.get("headers", "place").alias("header"), "value")
 
