@@ -57,7 +57,7 @@ def filled(cells: DataFrame) -> DataFrame:
 
 
 def type_cells(cells: DataFrame, decimal_comma: bool = False) -> DataFrame:
-    """Add ``cell_type`` and ``cell_number``, judging every cell by its own text alone."""
+    """Add ``cell_type`` and ``cell_number``, typing every cell by its own text alone."""
     parsed = cells.withColumn("cell_number", parse_number("value", decimal_comma))
     return parsed.select(*cells.columns, cell_type("cell_number").alias("cell_type"), "cell_number")
 

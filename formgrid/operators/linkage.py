@@ -25,6 +25,7 @@ def record_clusters(records: DataFrame, persons: DataFrame) -> DataFrame:
         lookup_join(persons, live.select(*RECORD), RECORD, "left_semi")
         .where(F.col("email").contains("@"))
         .select(*RECORD, F.lit("email").alias("kind"), folded("email").alias("key"))
+        .distinct()
     )
     members = own.unionByName(addresses).withColumnRenamed("record_id", "node")
     roots = connected_components(star_edges(members, ["kind", "key"], ["source"]), ["source"])

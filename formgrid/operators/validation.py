@@ -32,26 +32,26 @@ LINKS = {
 }
 
 
-def judge_facts(facts: DataFrame) -> DataFrame:
-    """Add ``null_fields``, naming the null required fields, and a ``verdict`` to partition by."""
+def screen_facts(facts: DataFrame) -> DataFrame:
+    """Add ``null_fields``, naming the null required fields, and a ``outcome`` to partition by."""
     names = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED))
-    verdict = F.when(any_null(REQUIRED), "quarantine").otherwise("valid")
-    return facts.withColumns({"null_fields": F.when(any_null(REQUIRED), names), "verdict": verdict})
+    outcome = F.when(any_null(REQUIRED), "quarantine").otherwise("valid")
+    return facts.withColumns({"null_fields": F.when(any_null(REQUIRED), names), "outcome": outcome})
 
 
-def valid_facts(judged: DataFrame) -> DataFrame:
-    """The judged facts that a report can take."""
-    return judged.where(F.col("verdict") == "valid").drop("verdict", "null_fields")
+def valid_facts(screened: DataFrame) -> DataFrame:
+    """The screened facts that a report can take."""
+    return screened.where(F.col("outcome") == "valid").drop("outcome", "null_fields")
 
 
-def quarantined_facts(judged: DataFrame) -> DataFrame:
-    """The judged facts that it cannot, with their ``null_fields``."""
-    return judged.where(F.col("verdict") == "quarantine").drop("verdict")
+def quarantined_facts(screened: DataFrame) -> DataFrame:
+    """The screened facts that it cannot, with their ``null_fields``."""
+    return screened.where(F.col("outcome") == "quarantine").drop("outcome")
 
 
-def refuse_null_fields(judged: DataFrame) -> None:
-    """Fail if any judged fact has a null required field, and name that field."""
-    first = quarantined_facts(judged).select(*RECORD, "seq", "null_fields").first()
+def refuse_null_fields(screened: DataFrame) -> None:
+    """Fail if any screened fact has a null required field, and name that field."""
+    first = quarantined_facts(screened).select(*RECORD, "seq", "null_fields").first()
     if first:
         raise NullFieldError(
             f"null {first.null_fields} in source {first.source!r}, "

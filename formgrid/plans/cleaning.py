@@ -12,10 +12,10 @@ from formgrid.operators.skew import mark_greatest
 from formgrid.operators.validation import (
     LINKS,
     dangling_ids,
-    judge_facts,
     orphans,
     quarantined_facts,
     refuse_null_fields,
+    screen_facts,
     valid_facts,
 )
 from formgrid.session import concurrently
@@ -30,10 +30,10 @@ def validate_facts(tables: Tables, folder: str, strict: bool = True) -> tuple[Da
 
     A strict run fails instead on the first null required field, naming it.
     """
-    judged = judge_facts(checked_facts(tables))
+    screened = screen_facts(checked_facts(tables))
     if strict:
-        refuse_null_fields(judged)
-    stored = files.publish_table(judged, folder, ["verdict"])
+        refuse_null_fields(screened)
+    stored = files.publish_table(screened, folder, ["outcome"])
     return valid_facts(stored), quarantined_facts(stored)
 
 
@@ -62,7 +62,7 @@ def compact_attributes(attributes: DataFrame, folder: str) -> tuple[DataFrame, D
     competes = is_active() & ~any_null(_FIELD)
     ranked = mark_greatest(attributes.where(competes), _FIELD, ["seq", "value"])
     rows = ranked.unionByName(attributes.where(~competes), allowMissingColumns=True)
-    verdict = F.when(F.col("is_greatest"), "kept").otherwise("archive").alias("verdict")
-    stored = files.publish_table(rows.select(*attributes.columns, verdict), folder, ["verdict"])
-    is_kept = F.col("verdict") == "kept"
-    return stored.where(is_kept).drop("verdict"), stored.where(~is_kept).drop("verdict")
+    outcome = F.when(F.col("is_greatest"), "kept").otherwise("archive").alias("outcome")
+    stored = files.publish_table(rows.select(*attributes.columns, outcome), folder, ["outcome"])
+    is_kept = F.col("outcome") == "kept"
+    return stored.where(is_kept).drop("outcome"), stored.where(~is_kept).drop("outcome")

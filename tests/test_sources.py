@@ -8,6 +8,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from formgrid.errors import ExtractError, SchemaError, ScriptError
 from formgrid.plans.live import run_live_report
@@ -16,7 +17,8 @@ from formgrid.sources.extracts import combine_extracts, read_extracts
 from formgrid.sources.scripts import plan_script, run_scripts
 from formgrid.sources.tables import Tables
 from formgrid.storage import files
-from tests.support import bag, embedded_database, read_workbook, rows_of
+from tests.datasets import person
+from tests.support import bag, embedded_database, read_workbook, rows_of, tables_of
 
 
 def execute(spark, database: Database, *statements: str) -> None:
@@ -56,6 +58,7 @@ def assert_same_tables(ours: Tables, theirs: Tables) -> None:
         assert bag(ours.by_name()[name]) == bag(expected)
 
 
+@mock.patch("formgrid.sources.database.MIN_SPLIT_ROWS", 10)
 def test_databases_are_extracted_without_losing_or_altering_a_value(spark, awkward, tmp_path):
     labels = ["A", "Isla d'Or/%20:x", "idle"]
     databases = [embedded_database(awkward, label) for label in labels]
@@ -64,6 +67,15 @@ def test_databases_are_extracted_without_losing_or_altering_a_value(spark, awkwa
     assert read_database_table(spark, databases[0], "record_attributes").rdd.getNumPartitions() == 4
 
 
+@mock.patch("formgrid.sources.database.MIN_SPLIT_ROWS", 10)
+def test_far_out_ids_do_not_leave_all_rows_to_one_connection(spark):
+    persons = [person("A", n) for n in [*range(400), None, -(2**63), 2**63 - 1]]
+    database = embedded_database(tables_of(spark, {"record_persons": persons}), "A")
+    rows = read_database_table(spark, database, "record_persons")
+    sizes = bag(rows.select(F.spark_partition_id())).values()
+    assert (len(sizes), sum(sizes)) == (4, 403) and max(sizes) <= 200
+
+
 def test_tables_and_columns_may_have_other_names_in_the_database(spark, example):
     database = embedded_database(example, "B")
     execute(spark, database, "CREATE TABLE lands (nr INT, title VARCHAR(9))")
