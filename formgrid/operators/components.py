@@ -11,13 +11,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.operators.skew import lookup_join, over_groups
 from formgrid.storage.scratch import stage, staged
 
+EDGES_PER_TASK = 500_000
+
 
 def star_edges(members: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """Link the ``node``s that share a key, each to the least of them rather than to one another."""
@@ -25,19 +28,26 @@ def star_edges(members: DataFrame, keys: Sequence[str], scope: Sequence[str] = (
     return linked.where(F.col("node") != F.col("other")).select(*scope, "node", "other")
 
 
-def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scope: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """For edges between ``node`` and ``other``: each node's ``root``, its component's least node.
 
     Roots themselves and nodes without an edge get no row. Nodes are equal only within ``scope``.
+    A task joins up about ``edges_per_task`` edges at a time.
     """
     with ExitStack() as last_step:
+        edges = last_step.enter_context(staged(_downward(edges, scope), "edges"))
+        # No step adds edges, so this many tasks are enough for all of them.
+        n_tasks = edges.count() // edges_per_task + 1
         while True:
-            with staged(_combine_in_tasks(_downward(edges, scope), scope), "edges") as combined:
+            stars = _combine_in_tasks(edges.coalesce(n_tasks), scope, edges_per_task)
+            with staged(stars, "edges") as combined:
                 last_step.close()
                 if _is_settled(combined, scope):
                     return stage(combined.withColumnRenamed("other", "root"), "roots")
                 grown = last_step.enter_context(staged(_large_star(combined, scope), "edges"))
-                edges = _small_star(grown, scope)
+                edges = _downward(_small_star(grown, scope), scope)
 
 
 def _downward(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -73,22 +83,38 @@ def _is_settled(edges: DataFrame, scope: Sequence[str]) -> bool:
     return degrees.where((F.col("side") == 0) & (F.col("n") > 1)).isEmpty()
 
 
-def _combine_in_tasks(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Replace each Arrow batch of edges by the stars that connect the same nodes."""
-
-    def stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _combine_in_tasks(edges: DataFrame, scope: Sequence[str], at_once: int) -> DataFrame:
+    """Replace each run of ``at_once`` edges by the stars that connect the same nodes."""
+
+    def stars(run: pa.Table) -> list[pa.RecordBatch]:
+        sides = [run.select([*scope, side]) for side in ("node", "other")]
+        ends = pa.concat_tables(
+            [side.rename_columns([*scope, "node"]) for side in sides], promote_options="default"
+        )
+        numbers = np.zeros(len(ends), np.uint64)
+        for column in ends.columns:
+            ranks = pc.rank(column, tiebreaker="dense").to_numpy()
+            places = numbers.astype(np.uint64) * np.uint64(len(ends) + 1) + ranks
+            _, firsts, numbers = np.unique(places, return_index=True, return_inverse=True)
+        nodes = ends.take(firsts)
+        left, right = np.split(numbers, 2)
+        root = np.arange(len(nodes))
+        while (root[left] != root[right]).any():
+            a, b = root[left], root[right]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+        linked = nodes.append_column("other", nodes["node"].take(root))
+        return linked.filter(root != np.arange(len(nodes))).to_batches()
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
         for batch in batches:
-            ends = pd.concat([batch, batch.assign(node=batch["other"])])[[*scope, "node"]]
-            numbers = ends.groupby([*scope, "node"]).ngroup().to_numpy()
-            nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
-            left, right = np.split(numbers, 2)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                a, b = root[left], root[right]
-                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-                while (root[root] != root).any():
-                    root = root[root]
-            linked = nodes.assign(other=nodes["node"].to_numpy()[root])
-            yield linked[root != np.arange(len(nodes))]
-
-    return edges.sortWithinPartitions(*scope, "other").mapInPandas(stars, edges.schema)
+            run.append(batch)
+            if sum(map(len, run)) >= at_once:
+                yield from stars(pa.Table.from_batches(run))
+                run = []
+        if run:
+            yield from stars(pa.Table.from_batches(run))
+
+    return edges.sortWithinPartitions(*scope, "other").mapInArrow(combine, edges.schema)

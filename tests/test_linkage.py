@@ -51,7 +51,7 @@ def test_long_chains_and_a_hub_are_joined_across_tasks(spark, no_broadcast):
 
     with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         graph = local_frame(spark, rows, "source string, node bigint, other bigint")
-        roots = rows_of(connected_components(graph, ["source"]))
+        roots = rows_of(connected_components(graph, ["source"], edges_per_task=32))
 
     groups = groups_by_hand(nodes, edges)
     expected = [("s", node, min(group)) for node, group in groups.items() if node != min(group)]
@@ -91,3 +91,14 @@ def test_names_over_a_tiny_alphabet_link_by_exactly_one_edit(spark):
     names = ["".join(rng.choices("aAb\U0001f600 ", k=rng.randint(3, 8))) for _ in range(250)]
     attributes = frame(spark, "record_attributes", [(1, "A", 1, "G", n, "", 1) for n in names])
     assert rows_of(name_families(attributes)) == families_by_hand(Counter(names))
+
+
+def test_names_that_agree_up_to_a_zero_character_stay_apart(spark):
+    names = ["ab\0cdef", "ab\0cdeg", "ab\0wxyz", "ab\0wxyy"]
+    attributes = frame(spark, "record_attributes", [(1, "A", 1, "G", n, "", 1) for n in names])
+    assert rows_of(name_families(attributes), "variable", "family", "family_size") == [
+        ("ab\0cdef", "ab\0cdef", 2),
+        ("ab\0cdeg", "ab\0cdef", 2),
+        ("ab\0wxyy", "ab\0wxyy", 2),
+        ("ab\0wxyz", "ab\0wxyy", 2),
+    ]
