@@ -53,7 +53,7 @@ _PATTERNS = {
     "ssn": (r"\d", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"),
     "phone": (
         r"\d",
-        r"(?<!\w)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+        r"(?<!\w)(?:\(\d{3}\)\W{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
         r"|(?<!\w)\+(?:\d{1,3}[ .-]|1|\d\d)\K(?=(?:\D{0,2}\d){7})"
         r"(?:\(\d{1,4}\) ?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\w|\.\d)",
     ),
