@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # The published formats: header width, date patterns, workbook name and fixed column titles.
 ALIAS_LENGTH = 100
-TIMESTAMP_PATTERN = "MM/dd/yyyy HH:mm:ss"
 DATE_PATTERN = "MM/dd/yyyy"
+TIME_PATTERN = "HH:mm:ss"
+TIMESTAMP_PATTERN = f"{DATE_PATTERN} {TIME_PATTERN}"
 FILE_NAME = "Reporte %s %s.xlsx"
 FIXED_TITLES = {
     "country": "Pais",
@@ -66,11 +67,16 @@ def report_file_name(
     return F.format_string(FILE_NAME, source, F.translate(timestamp_text(slot, pattern), "/", "-"))
 
 
+def lower_case(text: Column | str) -> Column:
+    """Unicode lower case. Plain ``lower`` would follow the JVM's locale outside ASCII."""
+    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
+
 def folded(text: Column | str) -> Column:
     """Text as a reader sees it: without outer spaces and without case."""
-    return F.lower(F.trim(text))
+    return lower_case(F.trim(text))
 
 
 def collation_key(text: Column | str) -> Column:
     """Text as a case-insensitive database compares it: without trailing spaces or case."""
-    return F.lower(F.rtrim(text))
+    return lower_case(F.rtrim(text))

@@ -45,8 +45,11 @@ def derive(docs: DataFrame, value: Column, outputs: Outputs) -> DataFrame:
 
 
 def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
-    """Add each document's row of ``results``, found by :data:`KEY`, as a struct; null if none."""
-    packed = results.select(F.struct("*").alias(name))
+    """Add each document's row of ``results``, found by :data:`KEY`, as a struct; null if none.
+
+    Results grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    """
+    packed = results.select(F.struct("*").alias(name)).hint("shuffle_hash")
     same = [value == F.col(name)[field] for field, value in _key_values().items()]
     return docs.join(packed, same, "left")
 

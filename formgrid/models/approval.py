@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -29,15 +30,7 @@ def train_approval_model(records: DataFrame, fields: DataFrame, folder: str) ->
     as examples grow. Without examples of both outcomes the model is a constant.
     """
     examples = records.withColumn("label", decision_label()).where(F.isnotnull("label"))
-    n, n_approved = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < n_approved < n:
-        model = LogisticRegression(
-            regParam=0.6 / math.sqrt(n), elasticNetParam=0.9, maxIter=50, tol=1e-5
-        )
-    else:
-        rate = (n_approved + 1) / (n + 2)
-        model = SQLTransformer(statement=f"SELECT *, double({rate}) AS score FROM __THIS__")
-    train(examples, fields, [model], folder)
+    train(examples, fields, _fit, folder)
 
 
 def score_approval(records: DataFrame, fields: DataFrame, folder: str) -> DataFrame:
@@ -46,3 +39,14 @@ def score_approval(records: DataFrame, fields: DataFrame, folder: str) -> DataFr
     if "probability" in scored.columns:
         scored = scored.withColumn("score", vector_to_array("probability")[1])
     return scored.select(*records.columns, "score")
+
+
+def _fit(vectors: DataFrame) -> list[Transformer]:
+    n, n_approved = vectors.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if n_approved in (0, n):
+        rate = (n_approved + 1) / (n + 2)
+        return [SQLTransformer(statement=f"SELECT *, double({rate}) AS score FROM __THIS__")]
+    regression = LogisticRegression(
+        regParam=0.6 / math.sqrt(n), elasticNetParam=0.9, standardization=False, tol=1e-5
+    )
+    return [regression.fit(vectors)]

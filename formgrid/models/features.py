@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from formgrid.functions.values import parse_amount
 from formgrid.keys import RECORD
-from formgrid.operators.bounded import local_frame
 from formgrid.operators.cells import filled, last_values
 from formgrid.operators.facts import active_attributes
-from formgrid.operators.pivot import densify, gather
+from formgrid.operators.pivot import gather
 from formgrid.operators.skew import lookup_join
 from formgrid.storage import files
 from formgrid.storage.scratch import staged
 
-# A feature needs this many records and this share of them. Of those, a model takes the commonest,
-# few enough for Spark ML to solve a linear regression in a single pass.
-MIN_RECORDS = 5
-MIN_SHARE = 0.01
-MAX_FEATURES = 2000
+# The texts of all variables share this many hashed features, so identifiers and free text cannot
+# make a model grow with the records. Every numeric variable has two features of its own.
+TEXT_BUCKETS = 1 << 20
 
-_FEATURE = ["variable", "kind", "level"]
-_SCHEMA = (
-    "column_no bigint, variable string, kind string, level string, "
-    "low double, middle double, high double"
-)
+# Features are scaled as if this many more records had them: a rare one then counts as much as a
+# common one, while a single record cannot buy a coefficient.
+_DOUBT = 10
+
+_FEATURE = ["kind", "name"]
 
 
 def record_fields(attributes: DataFrame) -> DataFrame:
@@ -59,42 +57,51 @@ def typical_ranges(rows: DataFrame, keys: Sequence[str], logarithm: str) -> Data
 
 
 def discover_features(records: DataFrame, fields: DataFrame) -> DataFrame:
-    """The numbered feature list: frequent answers, and the presence and size of numbers."""
-    found = (
-        typical_ranges(_candidates(records, fields), _FEATURE, "size")
-        .where(F.col("n") >= max(MIN_RECORDS, MIN_SHARE * records.count()))
-        .orderBy(F.desc("n"), *_FEATURE)
-        .drop("n")
-        .take(MAX_FEATURES)
+    """The numbered list of all features of the records. The model's penalty chooses among them."""
+    n_records, n = max(1, records.count()), F.col("n")
+    # The typical range is about four standard deviations wide.
+    spread = F.pow((F.col("high") - F.col("low")) / 4, 2)
+    variance = F.when(F.col("kind") == "size", spread).otherwise(1 - n / n_records)
+    return typical_ranges(_candidates(records, fields), _FEATURE, "size").withColumns(
+        {
+            "scale": F.sqrt(n_records / (n * variance + _DOUBT)),
+            "column_no": F.row_number().over(Window.orderBy(*_FEATURE)),
+        }
     )
-    rows = [(column_no, *row) for column_no, row in enumerate(found, start=1)]
-    return local_frame(fields.sparkSession, rows, _SCHEMA)
 
 
 def vectorize(records: DataFrame, fields: DataFrame, features: DataFrame) -> DataFrame:
-    """Add ``features`` to records. Missing and unseen values are zeros, outliers are clipped."""
-    clipped = F.least(F.greatest("size", "low"), "high") - F.col("middle")
-    value = F.when(F.col("kind") == "size", clipped).otherwise(1.0)
+    """Add sparse ``features`` to records. Missing values are zeros, and outliers are damped."""
+    typical = F.least(F.greatest("size", "low"), "high")
+    damped = typical + F.asinh(F.col("size") - typical) - F.col("middle")
+    value = F.when(F.col("kind") == "size", damped).otherwise(1.0) * F.col("scale")
     known = lookup_join(_candidates(records, fields), features, _FEATURE)
     rows = records.join(gather(known.withColumn("value", value), RECORD), RECORD, "left")
-    dense = densify(F.lit(max(1, features.count())), blank=0.0)
-    return (
-        rows.withColumn("entries", F.coalesce("entries", F.array()))
-        .withColumn("features", array_to_vector(dense))
-        .drop("entries")
+    entries = F.array_distinct(F.coalesce("entries", F.array()))
+    return rows.withColumn("features", sparse_vector(entries, features.count())).drop("entries")
+
+
+def sparse_vector(entries: Column, size: int) -> Column:
+    """Ordered ``(column_no, value)`` pairs as an ML vector, made in the JVM by way of JSON."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(max(1, size)).alias("size"),
+        F.transform(entries, lambda entry: entry["column_no"] - 1).alias("indices"),
+        entries["value"].alias("values"),
     )
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
 
 
 def _candidates(records: DataFrame, fields: DataFrame) -> DataFrame:
     """A text offers its ``level``; a number offers that it is ``present``, and its ``size``."""
     is_text = F.isnull("size")
     kinds = F.when(is_text, F.lit(["level"])).otherwise(F.lit(["present", "size"]))
+    bucket = F.pmod(F.xxhash64("variable", "value"), F.lit(TEXT_BUCKETS)).cast("string")
     own = fields.join(records, RECORD, "left_semi")
     return own.withColumn("size", signed_log(parse_amount("value"))).select(
         *RECORD,
-        "variable",
         F.explode_outer(kinds).alias("kind"),
-        F.when(is_text, F.col("value")).otherwise("").alias("level"),
+        F.when(is_text, bucket).otherwise(F.col("variable")).alias("name"),
         "size",
     )
 
@@ -109,7 +116,7 @@ class SavedModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SavedModel:
         """Read what :func:`train` saved."""
-        features = spark.read.schema(_SCHEMA).parquet(f"{folder}/features")
+        features = spark.read.parquet(f"{folder}/features")
         return cls(features, PipelineModel.load(f"{folder}/pipeline"))
 
     def apply(self, records: DataFrame, fields: DataFrame) -> DataFrame:
@@ -118,16 +125,19 @@ class SavedModel:
 
 
 def train(
-    examples: DataFrame, fields: DataFrame, stages: Sequence[Estimator | Transformer], folder: str
+    examples: DataFrame,
+    fields: DataFrame,
+    fit: Callable[[DataFrame], list[Transformer]],
+    folder: str,
 ) -> None:
-    """Fit a pipeline to records that have a ``label``, and save the result.
+    """Save the stages that ``fit`` makes from the vectors of records that have a ``label``.
 
     Features are discovered from the fields of these records alone.
     """
-    with staged(examples.select(*RECORD, "label"), "examples") as labelled:
-        features = discover_features(labelled, fields)
+    with (
+        staged(examples.select(*RECORD, "label"), "examples") as labelled,
+        files.publishing(examples.sparkSession, folder) as draft,
+    ):
+        features = files.write_table(discover_features(labelled, fields), f"{draft}/features")
         with staged(vectorize(labelled, fields, features).drop(*RECORD), "vectors") as vectors:
-            pipeline = Pipeline(stages=list(stages)).fit(vectors)
-    with files.publishing(examples.sparkSession, folder) as draft:
-        features.coalesce(1).write.parquet(f"{draft}/features")
-        pipeline.save(f"{draft}/pipeline")
+            PipelineModel(fit(vectors)).save(f"{draft}/pipeline")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -11,27 +14,26 @@ from formgrid.functions.values import parse_amount, parse_number
 from formgrid.keys import RECORD
 from formgrid.models.features import SavedModel, signed_log, train, typical_ranges
 
+# The Huber loss is linear beyond this many standard deviations, and reached by reweighted fits.
+_HUBER_THRESHOLD, _REFITS = 1.35, 4
+
+# A normal distribution's standard deviation over its median absolute one, and the least assumed.
+_DEVIATIONS_PER_MEDIAN, _LEAST_DEVIATION = 1.48, 0.01
+
+# The exponential of anything larger is no finite double.
+_LARGEST_LOG = 709
+
 
 def train_imputer(records: DataFrame, fields: DataFrame, target: str, folder: str) -> None:
     """Save a regression of the ``target`` variable on the other fields of these records.
 
-    Amounts combine by multiplication, so it works on logarithms. Targets and estimates are held
-    to the typical range, which keeps a mistyped amount from bending the fit.
+    Amounts combine by multiplication, so it works on logarithms. A robust loss keeps a mistyped
+    amount from bending the fit.
     """
     label = signed_log(F.coalesce(parse_amount("value"), "actual")).alias("label")
     known = _reported(fields, target).where(F.isnotnull("actual")).select(*RECORD, label)
     examples = known.join(records, RECORD, "left_semi")
-    typical = typical_ranges(examples, [], "label").first()
-    if typical.n:
-        low, high = typical.low, typical.high
-        examples = examples.withColumn("label", F.expr(_clip("label", low, high)))
-        fitted = _clip("prediction", low, high) if low < high else f"double({low})"
-        estimate = f"signum({fitted}) * expm1(abs({fitted}))"
-        stages = [LinearRegression(solver="normal", regParam=0.005)] if low < high else []
-    else:
-        estimate, stages = "double(NULL)", []
-    stages.append(SQLTransformer(statement=f"SELECT *, {estimate} AS predicted FROM __THIS__"))
-    train(examples, fields.where(F.col("variable") != target), stages, folder)
+    train(examples, fields.where(F.col("variable") != target), _fit, folder)
 
 
 def impute(records: DataFrame, fields: DataFrame, target: str, folder: str) -> DataFrame:
@@ -46,5 +48,29 @@ def _reported(fields: DataFrame, target: str) -> DataFrame:
     return fields.where(F.col("variable") == target).withColumn("actual", parse_number("value"))
 
 
-def _clip(column: str, low: float, high: float) -> str:
-    return f"least(greatest({column}, double({low})), double({high}))"
+def _fit(vectors: DataFrame) -> list[Transformer]:
+    """A lasso under the Huber loss, starting from the median."""
+    labels = typical_ranges(vectors, [], "label").first()
+    if not labels.n:
+        return [_adding("double(NULL) AS predicted")]
+    model = _adding(f"double({labels.middle}) AS prediction")
+    for _ in range(_REFITS):
+        errors = model.transform(vectors).withColumn("error", F.expr("abs(label - prediction)"))
+        median = typical_ranges(errors, [], "error").first().middle
+        deviation = max(_DEVIATIONS_PER_MEDIAN * median, _LEAST_DEVIATION)
+        threshold = F.lit(_HUBER_THRESHOLD * deviation)
+        weight = (threshold / F.greatest("error", threshold)).alias("weight")
+        model = LinearRegression(
+            regParam=1.5 * deviation / math.sqrt(labels.n),
+            elasticNetParam=1.0,
+            standardization=False,
+            solver="l-bfgs",
+            weightCol="weight",
+            tol=1e-5,
+        ).fit(errors.select("features", "label", weight))
+    amount = f"signum(prediction) * expm1(least(abs(prediction), {_LARGEST_LOG}))"
+    return [model, _adding(f"{amount} AS predicted")]
+
+
+def _adding(column: str) -> Transformer:
+    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")

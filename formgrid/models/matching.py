@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 import math
-import sys
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formgrid.functions.conditions import all_labels
@@ -20,14 +16,8 @@ from formgrid.operators.cells import filled
 from formgrid.operators.skew import lookup_join
 from formgrid.storage.scratch import stage
 
-# The block search travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FACET_WEIGHTS = {"value": 0.65, "name": 0.2, "group": 0.15}
 
-# A text is evidence in itself if a variable has it this often; a rarer one counts by its shape.
-_MIN_CHOICE_SHARE = 0.02
-
 # Counted as further rows that match nothing, so that a handful of values proves little.
 _DOUBT = 10
 
@@ -35,28 +25,45 @@ _DOUBT = 10
 _TIE_DIGITS = 9
 
 _SCORES = ["score", *(f"{facet}_score" for facet in FACET_WEIGHTS)]
-_MATCH_SCHEMA = ", ".join(
-    ["variable string", "source string", "match string", *(f"{name} double" for name in _SCORES)]
-)
+_TRAIT, _PAIR = ["facet", "trait"], ["variable", "match"]
+
+# Traits are ordered by their rarity in so many steps.
+_BANDS = 32
 
 
-def match_variables(facts: DataFrame, min_score: float = 0.45, block: int = 256) -> DataFrame:
+def match_variables(facts: DataFrame, min_score: float = 0.45) -> DataFrame:
     """For each variable and each source without it, that source's most similar ``match``.
 
-    Two names that some source uses side by side are two fields and never match. The search is
-    exact: profiles meet in blocks, as matrices, and a task keeps only the best of its block.
+    Two names that some source uses side by side are two fields and never match. Only names that
+    share a rare enough trait are compared, which loses no pair that reaches ``min_score``.
     """
+    if min_score <= 0:
+        raise ValueError("min_score must be above 0")
     uses = facts.groupBy("source", "group_name", "variable").agg(F.count("*").alias("n"))
     uses = stage(uses, "uses")
-    n_variables, n_sources = uses.agg(*map(F.count_distinct, ("variable", "source"))).first()
-    evidence = union_all([_value_traits(facts), _name_traits(uses), _group_traits(uses)])
-    profiles = _profiles(stage(evidence, "traits"), n_variables, n_sources).join(
-        uses.groupBy("variable").agg(F.collect_set("source").alias("sources")), "variable"
+    profiles = stage(variable_profiles(facts, uses), "profiles")
+    homes = uses.groupBy("variable").agg(F.collect_set("source").alias("sources"))
+    apart = (
+        _candidates(profiles, min_score)
+        .join(homes.toDF("variable", "own_sources"), "variable")
+        .join(homes.toDF("match", "sources"), "match")
+        .where(~F.arrays_overlap("own_sources", "sources"))
     )
-    best = _best_in_blocks(profiles, max(1, math.ceil(n_variables / block)))
+    by_facet = (
+        F.sum(F.when(F.col("facet") == facet, F.col("weight") * F.col("theirs")).otherwise(0.0))
+        for facet in FACET_WEIGHTS
+    )
+    total = sum(share * F.col(f"{facet}_score") for facet, share in FACET_WEIGHTS.items())
+    weights = profiles.select("variable", *_TRAIT, "weight")
     ranking = F.struct(-F.round("score", _TIE_DIGITS), "match")
     return (
-        best.where(F.col("score") >= min_score)
+        lookup_join(weights, apart.drop("own_sources"), ["variable"])
+        .join(weights.toDF("match", *_TRAIT, "theirs"), ["match", *_TRAIT])
+        .groupBy(*_PAIR, "sources")
+        .agg(*(score.alias(name) for score, name in zip(by_facet, _SCORES[1:])))
+        .withColumn("score", total)
+        .where(F.col("score") >= min_score)
+        .withColumn("source", F.explode("sources"))
         .groupBy("variable", "source")
         .agg(F.min_by(F.struct("match", *_SCORES), ranking).alias("best"))
         .select("variable", "source", "best.*")
@@ -64,27 +71,79 @@ def match_variables(facts: DataFrame, min_score: float = 0.45, block: int = 256)
     )
 
 
+def variable_profiles(facts: DataFrame, uses: DataFrame) -> DataFrame:
+    """The ``weight`` and ``rarity`` of each variable's traits that another variable has too.
+
+    ``uses`` counts the facts by source, group and variable. On each facet, the dot product of two
+    profiles is within 0 and 1. A trait counts fully if it is as rare as one field with its own name
+    in every source, and hardly at all if, like yes and no, a large part of all variables have it.
+    """
+    n_variables, n_sources = uses.agg(*map(F.count_distinct, ("variable", "source"))).first()
+    evidence = union_all([_value_traits(facts), _name_traits(uses), _group_traits(uses)])
+    evidence = stage(evidence, "traits")
+    totals = evidence.groupBy("variable", "facet").agg(F.sum("n").alias("total"))
+    shares = lookup_join(evidence, totals, ["variable", "facet"])
+    share = F.col("n") / F.col("total")
+    effective_variables = (F.pow(F.sum(share), 2) / F.sum(F.pow(share, 2))).alias("spread")
+    spread = shares.groupBy(*_TRAIT).agg(effective_variables, F.count("*").alias("n_holders"))
+    shared = stage(spread.where(F.col("n_holders") > 1), "traits")
+    rarest = math.log1p(max(1, n_variables) / max(1, n_sources))
+    rarity = F.least(F.log1p(n_variables / F.col("spread")) / rarest, F.lit(1.0))
+    strength = F.sqrt(F.col("n") / (F.col("total") + _DOUBT))
+    return lookup_join(shares, shared, _TRAIT).select(
+        "variable", *_TRAIT, (strength * rarity).alias("weight"), rarity.alias("rarity")
+    )
+
+
+def _candidates(profiles: DataFrame, min_score: float) -> DataFrame:
+    """The pairs, both ways round, that may reach the score.
+
+    A trait's ``reach`` is the length of its variable's profile without the rarer traits. By the
+    Cauchy-Schwarz inequality, a score is at most the product of both reaches at the rarest shared
+    trait. Common traits have short reaches, so they bring no names together.
+    """
+    shares = F.create_map(*(F.lit(item) for pair in FACET_WEIGHTS.items() for item in pair))
+    mass = F.sum(shares[F.col("facet")] * F.pow("weight", 2)).alias("mass")
+    reach = F.sqrt(F.sum("mass").over(Window.partitionBy("variable").orderBy("band")))
+    banded = profiles.withColumn("band", F.floor(F.col("rarity") * _BANDS))
+    reaches = banded.groupBy("variable", "band").agg(mass).withColumn("reach", reach)
+
+    least = min_score * (1 - 10**-_TIE_DIGITS)
+    leads = lookup_join(banded, reaches.where(F.col("reach") >= least), ["variable", "band"])
+    leads = leads.select("variable", *_TRAIT, "reach")
+    longer = leads.where(F.col("reach") >= math.sqrt(least)).toDF("match", *_TRAIT, "theirs")
+    pairs = leads.join(longer, _TRAIT).where(F.col("reach") * F.col("theirs") >= least)
+    mirrored = F.struct(F.col("match").alias("variable"), F.col("variable").alias("match"))
+    return pairs.select(F.inline(F.array(F.struct(*_PAIR), mirrored))).distinct()
+
+
 def _traits(rows: DataFrame, facet: str, trait: Column) -> DataFrame:
     described = rows.select("variable", F.lit(facet).alias("facet"), trait.alias("trait"), "n")
     return described.groupBy("variable", "facet", "trait").agg(F.sum("n").alias("n"))
 
 
 def _value_traits(facts: DataFrame) -> DataFrame:
-    """Numbers count by size, dates by period, choices by their text, other text by its shape."""
-    values = filled(facts).groupBy("variable", "value").agg(F.count("*").alias("n"))
-    values = stage(values, "values")
-    totals = values.groupBy("variable").agg(F.sum("n").alias("total"))
-    value = F.col("value")
+    """Numbers count by size and dates by period.
+
+    Any other text counts by its shape the first time, and by the text itself whenever it recurs.
+    So identifiers match by their look, and lists of choices of any length by their entries.
+    """
+    values = filled(facts).groupBy("variable", "value").count()
+    value, count = F.col("value"), F.col("count")
     marks = {"letter": r"\p{L}", "digit": "[0-9]", "space": " ", "mark": r"[^\p{L}0-9 ]"}
     shape = F.concat_ws("+", all_labels({name: value.rlike(rule) for name, rule in marks.items()}))
-    is_choice = (F.col("n") > 1) & (F.col("n") >= F.col("total") * _MIN_CHOICE_SHARE)
-    trait = F.coalesce(
+    quantity = F.coalesce(
         F.concat(F.lit("number "), shape, F.floor(signed_log(parse_amount(value)) * 2)),
         F.concat(F.lit("date "), F.floor(F.year(parse_date(value)) / 5)),
-        F.when(is_choice, F.concat(F.lit("choice "), F.sha2(folded(value), 256))),
-        F.concat(F.lit("text "), shape, F.floor(F.log2(F.length(value)) * 2)),
     )
-    return _traits(lookup_join(values, totals, ["variable"]), "value", trait)
+    look = F.concat(F.lit("text "), shape, F.floor(F.log2(F.length(value)) * 2))
+    choice = F.concat(F.lit("choice "), F.sha2(folded(value), 256))
+    parts = (
+        F.struct(F.coalesce("quantity", trait).alias("trait"), n.alias("n"))
+        for trait, n in ((look, F.lit(1).cast("long")), (choice, count - 1))
+    )
+    split = values.withColumn("quantity", quantity).select("variable", F.inline(F.array(*parts)))
+    return _traits(split.where(F.col("n") > 0), "value", F.col("trait"))
 
 
 def _name_traits(uses: DataFrame) -> DataFrame:
@@ -95,65 +154,3 @@ def _name_traits(uses: DataFrame) -> DataFrame:
 
 def _group_traits(uses: DataFrame) -> DataFrame:
     return _traits(uses, "group", folded("group_name"))
-
-
-def _profiles(evidence: DataFrame, n_variables: int, n_sources: int) -> DataFrame:
-    """Each variable's weighted traits; the dot product of two profiles' facets is within 0 and 1.
-
-    A trait counts fully if it is as rare as one field with its own name in every source, and
-    hardly at all if, like yes and no, a large part of all variables have it.
-    """
-    totals = evidence.groupBy("variable", "facet").agg(F.sum("n").alias("total"))
-    shares = evidence.join(totals, ["variable", "facet"])
-    shares = shares.withColumn("share", F.col("n") / F.col("total"))
-    effective_variables = F.pow(F.sum("share"), 2) / F.sum(F.pow("share", 2))
-    spread = shares.groupBy("facet", "trait").agg(effective_variables.alias("spread"))
-    rarest = math.log1p(max(1, n_variables) / max(1, n_sources))
-    rarity = F.least(F.log1p(n_variables / F.col("spread")) / rarest, F.lit(1.0))
-    strength = F.sqrt(F.col("n") / (F.col("total") + _DOUBT))
-    trait = F.struct("facet", "trait", (strength * rarity).alias("weight"))
-    weighted = shares.join(spread, ["facet", "trait"])
-    return weighted.groupBy("variable").agg(F.collect_list(trait).alias("traits"))
-
-
-def _best_in_blocks(profiles: DataFrame, n_blocks: int) -> DataFrame:
-    """Each variable's best match per source within every block of the variables."""
-    own = F.pmod(F.xxhash64("variable"), F.lit(n_blocks)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    asking = profiles.withColumns({"row": own, "column": every, "asks": F.lit(True)})
-    offered = profiles.withColumns({"row": every, "column": own, "asks": F.lit(False)})
-    blocks = asking.unionByName(offered).groupBy("row", "column")
-    return blocks.applyInPandas(_search_block, _MATCH_SCHEMA)
-
-
-def _search_block(block: pd.DataFrame) -> pd.DataFrame:
-    profiles = block.sort_values("variable", ignore_index=True)
-    asks = profiles["asks"].to_numpy()
-    if asks.all() or not asks.any():
-        return pd.DataFrame()
-
-    def products(matrix: np.ndarray) -> np.ndarray:
-        return matrix[asks] @ matrix[~asks].T
-
-    by_facet = {facet: products(_trait_matrix(profiles, facet)) for facet in FACET_WEIGHTS}
-    total = sum(FACET_WEIGHTS[facet] * scores for facet, scores in by_facet.items())
-    in_source = pd.get_dummies(profiles["sources"].explode()).groupby(level=0).any()
-    never_together = ~products(in_source.to_numpy())
-
-    names, found = profiles["variable"].to_numpy(), []
-    for source, members in in_source.items():
-        allowed = never_together & members.to_numpy()[~asks]
-        rows = np.flatnonzero(allowed.any(axis=1))
-        best = np.where(allowed, total.round(_TIE_DIGITS), -1)[rows].argmax(axis=1)
-        pairs = {"variable": names[asks][rows], "source": source, "match": names[~asks][best]}
-        scores = (grid[rows, best] for grid in (total, *by_facet.values()))
-        found.append(pd.DataFrame(pairs | dict(zip(_SCORES, scores))))
-    return pd.concat(found)
-
-
-def _trait_matrix(profiles: pd.DataFrame, facet: str) -> np.ndarray:
-    weights = [
-        {trait["trait"]: trait["weight"] for trait in traits if trait["facet"] == facet}
-        for traits in profiles["traits"]
-    ]
-    return pd.DataFrame(weights, dtype=float).fillna(0.0).to_numpy()

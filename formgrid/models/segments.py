@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formgrid.keys import CODE
-from formgrid.operators.bounded import collect_bounded
-from formgrid.operators.catalog import MAX_LOCAL_ENTRIES
-from formgrid.operators.skew import lookup_join, partitions_for
+from formgrid.models.features import sparse_vector
+from formgrid.operators.pivot import gather
+from formgrid.operators.skew import lookup_join
 from formgrid.session import concurrently
 from formgrid.storage import files
 from formgrid.storage.scratch import cached, stage
 
-_BYTES_PER_TASK = 16 << 20
+_PATTERNS_PER_TASK = 50_000
 
 
 def segment_codes(facts: DataFrame, shares_path: str, k: int = 6, starts: int = 4) -> DataFrame:
@@ -28,7 +27,7 @@ def segment_codes(facts: DataFrame, shares_path: str, k: int = 6, starts: int =
     codes = facts.groupBy(*CODE).agg(variables)
     codes = stage(codes.withColumn("pattern", F.sha2(F.to_json("variables"), 256)), "codes")
     patterns = codes.groupBy("pattern", "variables").agg(F.count("*").alias("n_codes"))
-    patterns = _cluster(patterns, _vocabulary(codes), k, starts)
+    patterns = _cluster(stage(patterns, "patterns"), k, starts)
 
     ones = patterns.withColumn("variable", F.explode("variables"))
     sizes = patterns.groupBy("segment").agg(F.sum("n_codes").alias("n_segment_codes"))
@@ -53,35 +52,32 @@ def segment_codes(facts: DataFrame, shares_path: str, k: int = 6, starts: int =
     return placed.select(*CODE, "n_variables", "segment", "distance")
 
 
-def _vocabulary(codes: DataFrame) -> list[str]:
-    names = codes.select(F.explode("variables")).distinct()
-    return sorted(name for (name,) in collect_bounded(names, MAX_LOCAL_ENTRIES, "variables"))
+def _vectors(patterns: DataFrame) -> DataFrame:
+    ones = patterns.select("pattern", "n_codes", F.explode("variables").alias("variable"))
+    column_no = F.row_number().over(Window.orderBy("variable"))
+    numbered = stage(ones.select("variable").distinct().withColumn("column_no", column_no), "names")
+    cells = lookup_join(ones, numbered, ["variable"]).withColumn("value", F.lit(1.0))
+    features = sparse_vector(F.col("entries"), numbered.count()).alias("features")
+    return gather(cells, ["pattern", "n_codes"]).select("pattern", "n_codes", features)
 
 
-def _cluster(patterns: DataFrame, vocabulary: list[str], k: int, starts: int) -> DataFrame:
+def _cluster(patterns: DataFrame, k: int, starts: int) -> DataFrame:
     """The patterns with the ``segment`` that the best of several k-means runs gives them."""
-    spark = patterns.sparkSession
-    if not vocabulary:
+    n_patterns = patterns.count()
+    if min(k, n_patterns) <= 1:
         return patterns.withColumn("segment", F.lit(0))
-    # Seeding draws by position, so a repeatable result needs repeatable partitions and order.
-    ordered = patterns.repartition(partitions_for(patterns, _BYTES_PER_TASK), "pattern")
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "variables", "features")
-    with cached(encoder.transform(ordered.sortWithinPartitions("pattern"))) as vectors:
-        n_patterns = vectors.count()
-        if min(k, n_patterns) == 1:
-            return patterns.withColumn("segment", F.lit(0))
 
+    # Seeding draws by position, so partitions and order must follow from the patterns alone.
+    ordered = _vectors(patterns).repartition(n_patterns // _PATTERNS_PER_TASK + 1, "pattern")
+    with cached(ordered.sortWithinPartitions("pattern")) as vectors:
+
+        # Each seeding step adds a pattern where there are few, so k steps find k of them.
         def fit(seed: int) -> KMeansModel:
-            return KMeans(
-                k=min(k, n_patterns),
-                # From very few patterns, parallel seeding can come back with fewer than k.
-                initMode="k-means||" if n_patterns > 10 * k else "random",
-                seed=seed,
-                weightCol="n_codes",
-                predictionCol="segment",
-            ).fit(vectors)
-
-        runs = concurrently(spark, fit, range(starts))
+            means = KMeans(k=min(k, n_patterns), initSteps=k, seed=seed, weightCol="n_codes")
+            return means.setPredictionCol("segment").fit(vectors)
+
+        runs = concurrently(patterns.sparkSession, fit, range(starts))
         lowest = min(run.summary.trainingCost for run in runs)
         best = next(run for run in runs if run.summary.trainingCost <= lowest * (1 + 1e-9) + 1e-9)
-        return stage(best.transform(vectors).drop("features"), "patterns")
+        segments = best.transform(vectors).select("pattern", "segment")
+        return stage(patterns.join(segments, "pattern"), "patterns")

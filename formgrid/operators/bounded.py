@@ -30,7 +30,7 @@ def localize(rows: DataFrame, limit: int) -> DataFrame:
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A small DataFrame of known size. Going through Arrow spares it the Python workers."""
+    """A small DataFrame of known size. Going through Arrow keeps Python out of its tasks."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

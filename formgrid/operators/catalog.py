@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from formgrid.errors import LimitError
 from formgrid.functions.sheet import MAX_COLUMNS
 from formgrid.functions.text import FIXED_TITLES, column_header, truncate_alias
-from formgrid.operators.bounded import collect_bounded, localize
+from formgrid.operators.bounded import collect_bounded, local_frame, localize
 from formgrid.operators.skew import lookup_join
 
+# The widths beyond which one source's sheet, and by default its wide table, are refused.
 MAX_ATTRIBUTE_COLUMNS = MAX_COLUMNS - len(FIXED_TITLES)
+MAX_TABLE_COLUMNS = 250_000
 
-# At most this many catalog entries, over all sources, are ever held outside Spark.
+# A catalog of up to this many entries is held in the plan; a larger one stays a table.
 MAX_LOCAL_ENTRIES = 250_000
 
 PER_SOURCE = ("source",)
@@ -54,6 +56,13 @@ def discover_catalog(facts: DataFrame, per: Sequence[str] = PER_SOURCE) -> DataF
     return localize(number_catalog(facts, per), MAX_LOCAL_ENTRIES)
 
 
+def shared_catalog(facts: DataFrame, max_columns: int) -> DataFrame:
+    """One catalog for all sources. Its width is checked before its names are sorted."""
+    variables = distinct_variables(facts, per=())
+    found = collect_bounded(variables, max_columns, "columns")
+    return discover_catalog(local_frame(facts.sparkSession, found, variables.schema), per=())
+
+
 def place_in_columns(
     values: DataFrame, catalog: DataFrame, per: Sequence[str] = PER_SOURCE, how: str = "inner"
 ) -> DataFrame:
@@ -75,16 +84,15 @@ def collect_columns(
     catalog: DataFrame, field: str = "header", max_columns: int = MAX_ATTRIBUTE_COLUMNS
 ) -> dict[str, list[str]]:
     """One field of each source's columns, in order: all that a wide schema needs in Python."""
-    entries = catalog.select("source", "column_no", field)
+    widest = catalog.where(F.col("column_no") > max_columns).orderBy(F.desc("column_no")).first()
+    if widest:
+        raise LimitError(
+            f"source {widest.source!r} has {widest.column_no:,} attribute columns; "
+            f"the limit is {max_columns:,}"
+        )
     columns: dict[str, list[str]] = {}
-    for source, _, item in sorted(collect_bounded(entries, MAX_LOCAL_ENTRIES, "report columns")):
+    for source, _, item in sorted(catalog.select("source", "column_no", field).collect()):
         columns.setdefault(source, []).append(item)
-    for source, items in columns.items():
-        if len(items) > max_columns:
-            raise LimitError(
-                f"source {source!r} has {len(items):,} attribute columns; "
-                f"the limit is {max_columns:,}"
-            )
     return columns
 
 

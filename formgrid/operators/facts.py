@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ REQUIRED = REQUIRED_OF_RECORD + REQUIRED_OF_ATTRIBUTE
 RECORD_FIELDS = ["source", "country", "record_id", "code", "creation_date", "status", "identifier"]
 ATTRIBUTE_FIELDS = ["group_name", "variable", "value", "seq"]
 
+# Sets of records are kept as bits, one long for each block of 64 consecutive ids.
+BLOCK = ["source", "block"]
+
 
 def is_active() -> Column:
     """Only the flag 1 means live; any other value and null do not."""
@@ -88,17 +93,35 @@ def reported_records(tables: Tables) -> DataFrame:
 
 
 def used_variables(tables: Tables) -> DataFrame:
-    """The facts' sources, groups and variables, with repeats: the cheap way to a catalog.
+    """The facts' sources, groups and variables, with repeats: the cheap way to a catalog."""
+    uses = record_sets(named_attributes(tables.attributes), COLUMN)
+    return variables_of(complete_records(tables), uses)
+
+
+def with_block(rows: DataFrame) -> DataFrame:
+    """Add the ``block`` of each row's record."""
+    return rows.withColumn("block", F.shiftright("record_id", 6))
+
 
-    Both sides are reduced to bit sets over blocks of 64 record ids before they meet, so the
-    shuffle carries one row per block and variable, however many rows a record has.
+def record_bit() -> Column:
+    """The bit that stands for a record within its block."""
+    return F.expr("shiftleft(1L, int(record_id & 63))")
+
+
+def record_sets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and block: the records that have rows, as ``members``, and the ``count`` of rows.
+
+    The shuffle carries one row per key and block, however many rows a record has.
     """
-    block = F.shiftright("record_id", 6).alias("block")
-    members = F.bit_or(F.expr("shiftleft(1L, int(record_id & 63))"))
-    records = complete_records(tables).groupBy("source", block).agg(members.alias("reportable"))
-    uses = named_attributes(tables.attributes).groupBy(*COLUMN, block).agg(members.alias("using"))
-    overlap = F.col("using").bitwiseAND(F.col("reportable"))
-    return uses.join(records, ["source", "block"]).where(overlap != 0).select(*COLUMN)
+    figures = F.bit_or(record_bit()).alias("members"), F.count("*").alias("count")
+    return with_block(rows).groupBy(*keys, "block").agg(*figures)
+
+
+def variables_of(records: DataFrame, uses: DataFrame) -> DataFrame:
+    """The columns, with repeats, whose :func:`record_sets` hold one of the records."""
+    wanted = record_sets(records, ["source"]).select(*BLOCK, F.col("members").alias("wanted"))
+    overlap = F.col("members").bitwiseAND(F.col("wanted"))
+    return uses.join(wanted, BLOCK).where(overlap != 0).select(*COLUMN)
 
 
 def checked_facts(tables: Tables) -> DataFrame:

@@ -18,16 +18,19 @@ from formgrid.functions.text import FIXED_TITLES, timestamp_text
 from formgrid.keys import CODE, ROW
 from formgrid.operators.catalog import (
     MAX_ATTRIBUTE_COLUMNS,
+    MAX_TABLE_COLUMNS,
     collect_headers,
     discover_catalog,
     ordered_headers,
     place_in_columns,
+    shared_catalog,
 )
 from formgrid.operators.cells import filled, last_values
-from formgrid.operators.facts import report_facts, reported_records, used_variables
+from formgrid.operators.inventory import Inventory
 from formgrid.operators.layout import distinct_rows, mark_owners
 from formgrid.operators.skew import lookup_join
 from formgrid.sources.tables import Tables
+from formgrid.storage.scratch import new_folder
 
 # Parquet schemas pass through Hadoop settings, which would expand a header like ``${env.HOME}``.
 # Expansion ends at the first name that is not set, so the leading columns carry such a name.
@@ -72,28 +75,22 @@ class Report:
 
 def build_report(tables: Tables) -> Report:
     """Discover the columns now, and plan the rows and cells. Only the cells read any value."""
-    return _assemble(used_variables(tables), reported_records(tables), report_facts(tables))
+    inventory = Inventory.take(tables, new_folder(tables.spark, "inventory"))
+    catalog, cells = discover_catalog(inventory.variables()), last_values(inventory.report_facts())
+    return assemble_report(catalog, inventory.reported_records(), cells)
 
 
-def report_from_facts(facts: DataFrame) -> Report:
-    """The same from stored facts, so that columns, rows and cells all come from one table."""
-    return _assemble(facts, facts, facts)
-
-
-def _assemble(variables: DataFrame, records: DataFrame, values: DataFrame) -> Report:
-    catalog = discover_catalog(variables)
-    return Report(
-        catalog=catalog,
-        layout=mark_owners(distinct_rows(records)),
-        cells=place_in_columns(filled(last_values(values)), catalog),
-    )
+def assemble_report(catalog: DataFrame, records: DataFrame, cells: DataFrame) -> Report:
+    """A report from its numbered columns, the records behind its rows, and its resolved cells."""
+    layout = mark_owners(distinct_rows(records))
+    return Report(catalog, layout, place_in_columns(filled(cells), catalog))
 
 
 def wide_report(tables: Tables, source: str) -> DataFrame:
     """One source's report as its readers see it: the fixed columns, then a column per header."""
     report = build_report(tables.of_sources([source]))
     rows = report.sparse_rows().withColumn("creation_date", timestamp_text("creation_date"))
-    return widen(rows, FIXED_TITLES, collect_headers(report.catalog))
+    return widen(rows, FIXED_TITLES, collect_headers(report.catalog, MAX_TABLE_COLUMNS))
 
 
 def pivot(
@@ -116,7 +113,7 @@ def pivot(
         F.col(value).cast("string").alias("value"),
         F.col(order).alias("seq"),
     )
-    catalog = discover_catalog(values, per=())
+    catalog = shared_catalog(values, max_columns)
     headers = collect_headers(catalog, max_columns)
     cells = place_in_columns(last_values(values, [*titles, "variable"]), catalog, per=())
     return widen(gather(cells, list(titles)), titles, headers)

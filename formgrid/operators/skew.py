@@ -1,4 +1,4 @@
-"""A join and two window patterns that stay balanced when one key holds much of the rows."""
+"""A join and three window patterns that stay balanced when one key holds much of the rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formgrid.operators.bounded import local_frame
 from formgrid.session import shuffle_partitions
 
-# So many rows, such as the columns of one sheet, may be broadcast under any setting.
+# So many rows that the plan itself holds, such as a sheet's columns, may always be broadcast.
 _FEW_ROWS = 16_384
 
 # Hot keys are sought in about this much of the input, and in no less than this share of it.
@@ -35,36 +35,45 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are provably few, or within ``spark.sql.autoBroadcastJoinThreshold``."""
-    most_rows = rows._jdf.queryExecution().optimizedPlan().maxRows()
-    if most_rows.isDefined() and most_rows.get() <= _FEW_ROWS:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, or few and local.
+
+    Spark holds rows in a plan only up to ``spark.sql.execution.arrow.localRelationThreshold``.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "LocalRelation" and plan.maxRows().get() <= _FEW_ROWS:
         return True
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, and each
     hot key is salted: its rows are dealt over several tasks and its lookup rows copied to each.
     The result is that of a plain join in either case. Finding hot keys takes a pass over the key
-    columns, so rows that cannot be skewed are better joined plainly.
+    columns, so rows that cannot be skewed are better joined plainly. A ``census`` saves that pass:
+    it has the ``count`` of rows by some or all of the keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would show the copies of a lookup row")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(rows, keys)
+    counted = keys if census is None else census.drop("count").columns
+    hot = hot_keys(rows, keys) if census is None else _largest_keys(census, counted)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
     pieces = F.broadcast(local_frame(rows.sparkSession, hot.items(), "_key bigint, _pieces int"))
 
     def with_pieces(side: DataFrame) -> DataFrame:
-        keyed = side.withColumn("_key", F.xxhash64(*keys))
+        keyed = side.withColumn("_key", F.xxhash64(*counted))
         return keyed.join(pieces, "_key", "left").fillna({"_pieces": 1})
 
     # The input partition is the salt: it tells even identical rows apart, and unlike a random
@@ -96,6 +105,22 @@ def over_groups(
     return dealt.join(totals, piece).select(*rows.columns, *aggregates)
 
 
+def number_rows(rows: DataFrame, per: Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
+    """Number rows with distinct ``keys`` from 1 without gaps, within each value of ``per``.
+
+    Rows are ranked within hash buckets and the buckets' sizes are added up, so that no window
+    ever spans a whole group.
+    """
+    bucket = [*per, "_bucket"]
+    n_buckets = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+    so_far = F.sum("count").over(Window.partitionBy(*per).orderBy("_bucket"))
+    sizes = dealt.groupBy(*bucket).count()
+    offsets = sizes.select(*bucket, (so_far - F.col("count")).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(*keys))
+    return dealt.join(offsets, bucket).select(*rows.columns, (F.col("_offset") + rank).alias(name))
+
+
 def mark_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``is_greatest``, true for exactly one row per key: one that is greatest in ``order``.
 
@@ -122,10 +147,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     One pass over a sample of the key columns. A key that it misses costs time, never rows.
     """
-    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
     share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / (estimated_bytes(rows) + 1)))
-    sample = rows.select(*keys).sample(share, seed=0).select(F.xxhash64(*keys).alias("key"))
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(pieces + 1))
+    return _largest_keys(rows.select(*keys, F.lit(1).alias("count")).sample(share, seed=0), keys)
+
+
+def _largest_keys(census: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    pieces = shuffle_partitions(census.sparkSession) * _PIECES_PER_PARTITION
+    hashed = census.select(F.xxhash64(*keys).alias("key"), "count")
+    sizes = hashed.rollup("key").agg(F.sum("count").alias("n"))
+    largest = dict(sizes.orderBy(F.desc("n")).take(pieces + 1))
     total = largest.pop(None, 0)
     return {key: math.ceil(n * pieces / total) for key, n in largest.items() if n * pieces > total}
 

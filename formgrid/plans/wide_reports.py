@@ -13,13 +13,14 @@ from formgrid.functions.values import parse_date, parse_number
 from formgrid.keys import CELL, CODE, COLUMN, RECORD, VARIABLE
 from formgrid.operators.bounded import localize
 from formgrid.operators.catalog import (
-    MAX_ATTRIBUTE_COLUMNS,
     MAX_LOCAL_ENTRIES,
+    MAX_TABLE_COLUMNS,
     collect_columns,
     collect_headers,
     discover_catalog,
     number_catalog,
     place_in_columns,
+    shared_catalog,
 )
 from formgrid.operators.cells import filled, last_values, latest
 from formgrid.operators.facts import report_facts, used_variables
@@ -35,9 +36,7 @@ FIXED_SCHEMA = "country string, code string, creation_date timestamp_ntz, status
 CODE_TITLE = {"code": FIXED_TITLES["code"]}
 
 
-def publish_wide_reports(
-    tables: Tables, folder: str, max_columns: int = MAX_ATTRIBUTE_COLUMNS
-) -> None:
+def publish_wide_reports(tables: Tables, folder: str, max_columns: int = MAX_TABLE_COLUMNS) -> None:
     """One wide table per source: the four fixed columns, then a column per header."""
     report = build_report(tables)
     headers = collect_columns(report.catalog, max_columns=max_columns)
@@ -50,11 +49,13 @@ def publish_recent_reports(
     run_time: datetime,
     months: int,
     schedule: Schedule = DEFAULT_SCHEDULE,
+    max_columns: int = MAX_TABLE_COLUMNS,
 ) -> None:
     """Wide tables of the records created in the last months up to the slot that is due."""
     end = wall_time(schedule.due_slot(run_time))
     start = end - F.make_ym_interval(months=F.lit(months))
-    publish_wide_reports(tables.where_records(F.col("creation_date").between(start, end)), folder)
+    recent = tables.where_records(F.col("creation_date").between(start, end))
+    publish_wide_reports(recent, folder, max_columns)
 
 
 def read_wide_reports(spark: SparkSession, folder: str, reshape: Reshape = pack) -> DataFrame:
@@ -62,10 +63,12 @@ def read_wide_reports(spark: SparkSession, folder: str, reshape: Reshape = pack)
     return combine(spark, read_wide_tables(spark, folder), FIXED_SCHEMA, reshape)
 
 
-def publish_code_tables(cells: DataFrame, catalog: DataFrame, folder: str) -> None:
+def publish_code_tables(
+    cells: DataFrame, catalog: DataFrame, folder: str, max_columns: int = MAX_TABLE_COLUMNS
+) -> None:
     """One wide table per source with a row per code, including codes that are all blank."""
     rows = gather(place_in_columns(cells, catalog), CODE)
-    write_wide_tables(rows, folder, CODE_TITLE, collect_columns(catalog))
+    write_wide_tables(rows, folder, CODE_TITLE, collect_columns(catalog, "header", max_columns))
 
 
 def code_table_cells(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -81,15 +84,19 @@ def publish_long_table(spark: SparkSession, wide_folder: str, path: str) -> Data
     return files.publish_table(cells.select(*CODE, "column_no", "alias", "value"), path)
 
 
-def publish_consolidated_report(tables: Tables, path: str) -> DataFrame:
+def publish_consolidated_report(
+    tables: Tables, path: str, max_columns: int = MAX_TABLE_COLUMNS
+) -> DataFrame:
     """One wide table for all sources, with a row per source and code and one shared catalog."""
-    catalog = discover_catalog(used_variables(tables), per=())
+    catalog = shared_catalog(used_variables(tables), max_columns)
     rows = gather(place_in_columns(last_values(report_facts(tables)), catalog, per=()), CODE)
-    wide = widen(rows, {"source": "Source", **CODE_TITLE}, collect_headers(catalog))
+    wide = widen(rows, {"source": "Source", **CODE_TITLE}, collect_headers(catalog, max_columns))
     return files.publish_table(wide, path)
 
 
-def publish_record_tables(tables: Tables, folder: str) -> DataFrame:
+def publish_record_tables(
+    tables: Tables, folder: str, max_columns: int = MAX_TABLE_COLUMNS
+) -> DataFrame:
     """Wide tables with a row per record and a column per group and variable: nothing collides.
 
     A wide cell cannot tell a null value from a missing one, so the same fields are published in
@@ -102,11 +109,14 @@ def publish_record_tables(tables: Tables, folder: str) -> DataFrame:
     with files.publishing(spark, folder) as draft:
         rows = gather(files.write_table(fields, f"{draft}/fields"), [*RECORD, "code"])
         titles = {"record_id": "RecordId", **CODE_TITLE}
-        write_wide_tables(rows, f"{draft}/wide", titles, collect_columns(catalog), blank=None)
+        headers = collect_columns(catalog, "header", max_columns)
+        write_wide_tables(rows, f"{draft}/wide", titles, headers, blank=None)
     return files.read_like(fields, f"{folder}/fields")
 
 
-def publish_typed_tables(tables: Tables, folder: str, min_percent: int = 95) -> DataFrame:
+def publish_typed_tables(
+    tables: Tables, folder: str, min_percent: int = 95, max_columns: int = MAX_TABLE_COLUMNS
+) -> DataFrame:
     """Wide tables with one inferred type per column; returns the types and their counts.
 
     Blank cells are null. So are those that do not fit their column, whose text goes to ``misfits``.
@@ -133,9 +143,9 @@ def publish_typed_tables(tables: Tables, folder: str, min_percent: int = 95) ->
             gather(fitted.withColumn("value", F.col("fitted")), CODE),
             f"{draft}/wide",
             CODE_TITLE,
-            collect_columns(catalog),
+            collect_columns(catalog, "header", max_columns),
             blank=None,
-            types=collect_columns(catalog, "column_type"),
+            types=collect_columns(catalog, "column_type", max_columns),
         )
     return files.read_like(types, f"{folder}/types")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from itertools import product
 from pathlib import Path
 from typing import Any
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formgrid.errors import ScriptError
 from formgrid.session import concurrently
+from formgrid.sinks.wide import split_by_source
 from formgrid.sources.tables import Tables
 from formgrid.storage import files
 
@@ -55,18 +57,28 @@ def run_scripts(
 ) -> dict[tuple[str, str], DataFrame]:
     """Run every script for every source, which it gets as ``:source``, and publish the results.
 
-    The scripts are read anew on each call. Returns the written tables by source and script.
+    The scripts are read anew on each call. The tables are read once and stored by source, and a
+    script sees only the rows of its own. Returns the written tables by source and script.
     """
     spark = tables.spark
     scripts = load_scripts(spark, folder)
-    results = {
-        (source, name): plan_script(tables, name, text, {**(arguments or {}), "source": source})
-        for source, (name, text) in product(sources, scripts.items())
-    }
+
+    def plan(own: Tables, source: str, name: str) -> DataFrame:
+        return plan_script(own, name, scripts[name], {**(arguments or {}), "source": source})
 
     def place(root: str, source: str, name: str) -> str:
         return files.source_folder(f"{root}/{name}", source)
 
-    with files.publishing(spark, output) as draft:
-        concurrently(spark, lambda run: results[run].write.parquet(place(draft, *run)), results)
-    return {run: files.read_like(rows, place(output, *run)) for run, rows in results.items()}
+    # Planning comes first, so that a faulty script costs no pass over the tables.
+    shapes = {name: plan(tables, "", name) for name in scripts}
+    runs = list(product(sources, scripts))
+    with ExitStack() as stored, files.publishing(spark, output) as draft:
+        splits = [split_by_source(rows, sources) for rows in tables.by_name().values()]
+        parts = concurrently(spark, stored.enter_context, splits)
+
+        def write(run: tuple[str, str]) -> None:
+            own = Tables(*(by_source[run[0]] for by_source in parts))
+            plan(own, *run).write.parquet(place(draft, *run))
+
+        concurrently(spark, write, runs)
+    return {run: files.read_like(shapes[run[1]], place(output, *run)) for run in runs}

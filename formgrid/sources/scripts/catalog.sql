@@ -12,6 +12,8 @@ eligible AS (
       AND r.classification_id IN (SELECT id FROM classifications WHERE source = :source)
       AND r.id IN (SELECT DISTINCT record_id FROM record_persons WHERE source = :source)
 )
-SELECT DISTINCT group_name, name AS variable
+SELECT row_number() OVER (ORDER BY group_name, name) AS column_no,
+       group_name, name AS variable, left(name, 100) AS alias
 FROM in_use
 WHERE record_id IN (SELECT id FROM eligible)
+GROUP BY group_name, name

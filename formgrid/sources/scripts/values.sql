@@ -2,7 +2,7 @@
 -- its code. Both fan-outs are counted per record and applied last, so no copy is shuffled.
 WITH attributes AS (
     -- Joining on a span of seq too spreads a record that is written to all the time.
-    SELECT record_id, seq DIV 65536 AS span, group_name, name, value
+    SELECT record_id, seq DIV 65536 AS span, seq, group_name, name, value
     FROM record_attributes
     WHERE source = :source AND active = 1
 ),
@@ -34,9 +34,10 @@ code_rows AS (
     FROM reported
     GROUP BY code, piece
 )
-SELECT code, group_name, name AS variable, value
+SELECT code, group_name, name AS variable, seq, value
 FROM reported
 JOIN code_rows USING (code, piece)
 JOIN attributes USING (record_id, span)
-LATERAL VIEW explode(sequence(1, n_persons)) AS person_no
-LATERAL VIEW explode(sequence(1, n_rows)) AS row_no
+-- The copies are made in blocks, so that no array grows with their number.
+LATERAL VIEW explode(sequence(0, n_persons * n_rows - 1, 65536)) AS n_made
+LATERAL VIEW explode(sequence(1, least(n_persons * n_rows - n_made, 65536))) AS copy_no

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from formgrid.errors import SchemaError
 from formgrid.operators.bounded import collect_bounded
+from formgrid.storage.files import stored_columns
 
 MAX_SOURCES = 10_000
 
@@ -83,11 +84,15 @@ def unlabelled_schema(name: str) -> StructType:
 
 def bind(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     """Pick the schema's columns by name, in any case and order, and cast them to its types."""
+    _require_columns(rows.columns, schema.names, what)
     present = {name.lower(): name for name in rows.columns}
-    missing = [name for name in schema.names if name not in present]
+    return rows.select(*(F.col(present[f.name]).cast(f.dataType).alias(f.name) for f in schema))
+
+
+def _require_columns(present: list[str], wanted: list[str], what: str) -> None:
+    missing = [name for name in wanted if name not in map(str.lower, present)]
     if missing:
         raise SchemaError(f"{what} lacks the column(s) {', '.join(missing)}")
-    return rows.select(*(F.col(present[f.name]).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def table_path(folder: str, name: str) -> str:
@@ -96,8 +101,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one table with its declared schema. Spark would read a missing column as null."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    for present in stored_columns(rows):
+        _require_columns(present, rows.columns, name)
+    return rows
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:

@@ -39,6 +39,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def stored_columns(table: DataFrame) -> list[list[str]]:
+    """The column names in the first and the last file of a Parquet table, read without a job."""
+    spark, paths = table.sparkSession, table._jdf.inputFiles()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    uri, settings = getattr(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration()
+
+    def columns(path: str) -> list[str]:
+        footer = reader.readFooter(settings, _locate(spark, uri(path))[1])
+        schema = footer.getFileMetaData().getSchema()
+        return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
+
+    return [columns(path) for path in {paths[0], paths[-1]}] if len(paths) else []
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same on every machine."""
     system, location = _locate(spark, path)
@@ -101,10 +121,16 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     with temporary(spark, parent) as draft:
         make_folder(spark, draft)
         yield draft
-        if exists(spark, target):
-            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
-            _rename(spark, target, f"{parent}/{SUPERSEDED}/{name}/{moment}")
-        _rename(spark, draft, target)
+        moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+        aside = f"{parent}/{SUPERSEDED}/{name}/{moment}"
+        try:
+            if exists(spark, target):
+                _rename(spark, target, aside)
+            _rename(spark, draft, target)
+        except BaseException:
+            if exists(spark, aside) and not exists(spark, target):
+                _rename(spark, aside, target)
+            raise
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -7,12 +7,14 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from formgrid.models.matching import match_variables
+from formgrid.models.matching import FACET_WEIGHTS, match_variables, variable_profiles
 from formgrid.models.segments import segment_codes
 from formgrid.operators.facts import report_facts
 from formgrid.queries import models
 from formgrid.queries.common import WITH_REPORT, read_facts
+from formgrid.session import overriding
 from tests import datasets
 from tests.support import rows_of, run_sql, tables_of
 
@@ -92,6 +94,22 @@ def test_imputation_without_any_usable_feature_is_finite(spark, tmp_path):
     assert math.isfinite(models.numeric_cell_imputation(spark, data_dir, "fee").first().predicted)
 
 
+def test_both_models_learn_from_a_rare_field_behind_many_commoner_features(spark, tmp_path):
+    def record(created, n, flagged):
+        noise = {f"q{at}": f"answer {rng.randrange(100)}" for at in range(26)}
+        own = {"flag": "yes", "fee": "9000"} if flagged else {"fee": str(rng.randint(95, 105))}
+        status = "Aprobado" if flagged or n % 5 == 1 else "Rechazado"
+        return created, status, {"plan": "p", **noise, **own}
+
+    rng = random.Random(4)
+    past = [record(OLD, n, flagged=n % 200 == 0) for n in range(4000)]
+    data_dir = applications(tmp_path, [*past, record(NEW, 0, False), record(NEW, 0, True)])
+    plain, flagged = rows_of(models.status_prediction(spark, data_dir))
+    assert plain[-1] < 0.5 < flagged[-1]
+    plain, flagged = rows_of(models.numeric_cell_imputation(spark, data_dir, target="fee"))
+    assert (plain[-1], flagged[-1]) == pytest.approx((100, 9000), rel=0.1)
+
+
 def test_segments_are_tight_repeatable_and_measured_from_their_means(spark, medium_dir, tmp_path):
     segments = segment_codes(read_facts(spark, medium_dir), f"{tmp_path}/shares").toPandas()
     segments = segments.set_index(["source", "code"]).sort_index()
@@ -106,7 +124,8 @@ def test_segments_are_tight_repeatable_and_measured_from_their_means(spark, medi
 
     shares = pd.read_parquet(f"{tmp_path}/shares").pivot(index="segment", columns="variable")
     assert np.allclose(shares["share"].fillna(0), vectors.groupby(segments["segment"]).mean())
-    again = rows_of(models.form_segments(spark, medium_dir), "source", "code", "segment")
+    with overriding(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again = rows_of(models.form_segments(spark, medium_dir), "source", "code", "segment")
     assert again == [(*code, segment) for code, segment in segments["segment"].items()]
 
 
@@ -116,7 +135,7 @@ def test_fewer_patterns_than_segments(spark, example_dir, empty_dir):
     assert models.form_segments(spark, empty_dir).isEmpty()
 
 
-def test_variables_are_matched_by_values_in_blocks_of_any_size(spark):
+def test_variables_are_matched_by_values(spark):
     rng = random.Random(3)
     names = {"A": ("salary", "zip", "pets"), "B": ("wage", "postcode", "smoker")}
     fields = {
@@ -138,7 +157,42 @@ def test_variables_are_matched_by_values_in_blocks_of_any_size(spark):
         ("wage", "A", "salary"),
         ("zip", "B", "postcode"),
     ]
-    assert rows_of(match_variables(facts, block=4)) == matches
+
+
+def renamed_fields(spark, n_fields: int, n_records: int, n_choices: int):
+    """Facts of two sources that name each field differently, but end the name in its number."""
+    field, side = F.col("id") % n_fields, F.floor(F.col("id") / n_fields) % 2
+    draw = F.pmod(F.xxhash64("id"), F.lit(n_choices))
+    return spark.range(n_fields * 2 * n_records).select(
+        side.cast("string").alias("source"),
+        F.concat(F.lit("section "), field % 40).alias("group_name"),
+        F.concat_ws(" ", F.hex(F.xxhash64(field, side)), field).alias("variable"),
+        # Neighbouring fields have half of their choices in common.
+        F.concat(F.lit("place "), field * n_choices / 2 + draw).alias("value"),
+    )
+
+
+def test_matching_equals_a_comparison_of_all_pairs(spark):
+    facts = renamed_fields(spark, n_fields=60, n_records=12, n_choices=8)
+    uses = facts.groupBy("source", "group_name", "variable").agg(F.count("*").alias("n"))
+    profiles = variable_profiles(facts, uses).toPandas()
+    profiles["weight"] *= profiles["facet"].map(FACET_WEIGHTS) ** 0.5
+    vectors = profiles.pivot(index="variable", columns=["facet", "trait"], values="weight").fillna(0)
+    scores, home = vectors @ vectors.T, pd.Series(dict(rows_of(uses, "variable", "source")))
+    rivals = {name: scores[name][home != home[name]] for name in scores}
+    least = float(np.quantile([own.max() for own in rivals.values()], 0.5)) - 1e-7
+    assert rows_of(match_variables(facts, least), "variable", "match", "score") == [
+        (name, own.idxmax(), pytest.approx(own.max(), abs=1e-6))
+        for name, own in rivals.items()
+        if own.max() >= least
+    ]
+
+
+@pytest.mark.parametrize(("n_fields", "n_records", "n_choices"), [(10_000, 60, 4), (30, 600, 60)])
+def test_generated_renames_are_found(spark, n_fields, n_records, n_choices):
+    matches = match_variables(renamed_fields(spark, n_fields, n_records, n_choices))
+    right = [a.split()[1] == b.split()[1] for a, b in rows_of(matches, "variable", "match")]
+    assert sum(right) >= 0.99 * len(right) and sum(right) >= 0.9 * 2 * n_fields
 
 
 def test_matching_finds_the_renamed_fields_of_the_sample_tables(spark, medium_dir):
