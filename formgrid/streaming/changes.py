@@ -72,12 +72,13 @@ class ChangeRouter(StreamJob):
         self.unplaced = BatchTable(spark, f"{folder}/unplaced")
 
     def load(self, tables: Tables) -> None:
-        """Store the rows and columns of the report that later batches are routed to."""
-        together(
-            self.spark,
-            lambda: self.owners.replace(owner_rows(reported_records(tables))),
-            lambda: self.catalog.replace(number_catalog(used_variables(tables))),
-        )
+        """Store the rows and columns that batches are routed to, unless an earlier run has.
+
+        They stay fixed, so a replayed batch is divided between the outputs as it was before.
+        """
+        if not self.catalog.exists():
+            self.owners.replace(owner_rows(reported_records(tables)))
+            self.catalog.replace(number_catalog(used_variables(tables)))
 
     def prepare(self, attribute_changes: DataFrame) -> DataFrame:
         return attribute_changes.select(*CHANGE, "code", "variable", "value").dropDuplicates(CHANGE)
@@ -112,8 +113,9 @@ class NewVariableAlerts(StreamJob):
         self.alerts = BatchTable(spark, f"{folder}/alerts")
 
     def load(self, tables: Tables) -> None:
-        """Store the columns that the report already has."""
-        self.known.replace(distinct_variables(used_variables(tables)))
+        """Store the columns that the report already has, unless an earlier run has."""
+        if not self.known.exists():
+            self.known.replace(distinct_variables(used_variables(tables)))
 
     def prepare(self, attribute_changes: DataFrame) -> DataFrame:
         return attribute_changes.where(~any_null(COLUMN)).select(*COLUMN, "seq")

@@ -85,6 +85,15 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(
     assert_matches_sql(restarted.read(), sql, awkward_dir)
 
 
+def test_a_router_restarted_on_a_newer_extract_keeps_every_change(example, tmp_path):
+    job = loaded(ChangeRouter, example.with_records(example.records.where("code <> 'R2'")), tmp_path)
+    with crashing_after_commit_to("routed"), pytest.raises(StreamingQueryException):
+        deliver(job, attribute_changes=[write(1, "R1", "age", "x"), write(2, "R2", "age", "y")])
+    restarted = loaded(ChangeRouter, example, tmp_path)
+    deliver(restarted)
+    assert rows_of(restarted.read(), "seq", "outcome") == [(1, "routed"), (2, "unknown_code")]
+
+
 def test_a_new_variable_renumbers_only_its_own_sources_table(spark, tmp_path):
     job = WideReports(spark, str(tmp_path))
     deliver(job, attribute_changes=[write(5, "R1", "m", "1"), write(5, "R1", "m", "2", source="B")])
