@@ -88,6 +88,31 @@ def test_upserts_fold_into_a_new_base_without_disturbing_readers(spark, tmp_path
     assert table.commits.has_batch(2)
 
 
+def test_small_batches_are_folded_without_rewriting_the_base(spark, tmp_path):
+    def keyed(ids, seq):
+        return ids.select(F.xxhash64("id").alias("key"), F.lit(seq).alias("seq"))
+
+    table = UpsertTable(
+        spark, f"{tmp_path}/table", ["key"], lambda rows: latest(rows, ["key"], ["seq"]), 3
+    )
+    table.replace(keyed(spark.range(20_000), 0))
+    (base,) = table.commits.newest().parts
+    for seq in range(1, 11):
+        table.upsert(keyed(spark.range(seq % 2, seq % 2 + 1), seq), seq)
+        parts = table.commits.newest().parts
+        assert parts[0] == base and len(parts) <= 3
+    assert rows_of(table.read().groupBy("seq").count()) == [(0, 19_998), (9, 1), (10, 1)]
+
+
+def test_an_appended_table_keeps_few_parts_and_all_rows(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/table", ["day"], max_batches=3)
+    rows = [(batch_id // 2, batch_id % 3) for batch_id in range(10)]
+    for batch_id, row in enumerate(rows):
+        table.append(local_frame(spark, [row, row], "n int, day int"), batch_id)
+        assert len(table.commits.newest().parts) <= 3
+    assert rows_of(table.read()) == sorted(rows * 2) and table.commits.has_batch(9)
+
+
 def test_time_batches_share_out_the_whole_log(spark, awkward_dir):
     log = read_table(spark, awkward_dir, "attribute_changes")
     first, second, third = (bag(batch) for batch in time_batches(log, "arrived_at", 3))
