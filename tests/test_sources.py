@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formgrid.errors import ExtractError, SchemaError, ScriptError
 from formgrid.plans.live import run_live_report
-from formgrid.sources.database import Database, extract_databases, read_database_table
+from formgrid.sources.database import Database, Snapshot, extract_databases, read_database_table
 from formgrid.sources.extracts import combine_extracts, read_extracts
 from formgrid.sources.scripts import plan_script, run_scripts
 from formgrid.sources.tables import Tables
@@ -99,7 +99,42 @@ def test_a_write_during_the_copy_reaches_the_report_whole(spark, example, tmp_pa
     assert row[3:] == ["approved", "Eva", 1234.5]
 
 
-def test_a_database_that_never_rests_fails_the_extract(spark, example, tmp_path):
+def test_a_snapshot_gives_one_state_of_a_database_that_never_rests(spark, example, tmp_path):
+    database = embedded_database(example, "B")
+    snapshot = Snapshot(
+        take=f"CALL SYSCS_UTIL.SYSCS_BACKUP_DATABASE('{tmp_path}/{{name}}')",
+        url=f"jdbc:derby:{tmp_path}/{{name}}/{database.url.rpartition(':')[2]}",
+        release="UPDATE classifications SET name = 'released'",
+    )
+    edits = [["UPDATE case_records SET status = 'gone'", "DELETE FROM record_attributes"]]
+    with writing_between_tables(spark, database, edits):
+        busy = [replace(database, snapshot=snapshot)]
+        staged = extract_databases(spark, busy, f"{tmp_path}/staged", attempts=1)
+    assert not edits
+    assert_same_tables(staged, example.of_sources(["B"]))
+    assert read_database_table(spark, database, "classifications").first().name == "released"
+
+
+def test_a_copy_for_a_report_has_no_inactive_row_and_no_personal_field(spark, awkward, tmp_path):
+    database, own = embedded_database(awkward, "A"), awkward.of_sources(["A"])
+    staged = extract_databases(spark, [database], f"{tmp_path}/staged", for_report=True)
+    assert bag(staged.records) == bag(own.records.where("active = 1"))
+    assert bag(staged.attributes) == bag(own.attributes.where("active = 1"))
+    assert set(bag(staged.persons.drop("source", "record_id"))) == {(None,) * 5}
+
+
+def test_a_zone_that_skips_hours_is_refused(spark, example, tmp_path):
+    database, zones = embedded_database(example, "B"), spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Mexico_City"))
+    try:
+        with pytest.raises(ExtractError, match="Mexico_City would alter timestamps"):
+            extract_databases(spark, [database], f"{tmp_path}/staged")
+    finally:
+        zones.setDefault(before)
+
+
+def test_a_database_that_never_rests_fails_without_a_snapshot(spark, example, tmp_path):
     database = embedded_database(example, "B")
     edits = [[f"UPDATE case_records SET status = 's{n}'"] for n in range(2)]
     with writing_between_tables(spark, database, edits):
