@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from formgrid.errors import FormgridError
 from formgrid.functions.slots import DEFAULT_TIMES, DEFAULT_ZONE, Schedule
 from formgrid.plans.bundle import run_day, run_report
+from formgrid.plans.capture import capture_changes
 from formgrid.plans.live import run_extract, run_live_report
+from formgrid.plans.scripted import Scripts
 from formgrid.session import get_session
 from formgrid.sinks.workbooks import DEFAULT_FORMAT, SheetFormat
-from formgrid.sources.database import Database
+from formgrid.sources.database import Database, Snapshot
 from formgrid.sources.tables import MAX_SOURCES, read_tables
 from formgrid.storage.files import publish_table
 from formgrid.streaming.cells import LatestCells, WideReports
@@ -66,12 +68,16 @@ def load_databases(path: str) -> list[Database]:
             if variable not in os.environ:
                 raise FormgridError(f"source {entry['label']!r} needs the variable {variable}")
             options[option] = os.environ[variable]
+        if "snapshot" in entry:
+            entry["snapshot"] = Snapshot(**entry["snapshot"])
         databases.append(Database(**entry, options=options))
     return databases
 
 
 def _run(spark: SparkSession, given: Namespace) -> None:
     settings = {"run_time": given.run_time or datetime.now(timezone.utc), **_bundle_settings(given)}
+    if given.scripts:
+        settings["scripts"] = Scripts(given.scripts, dict(given.argument))
     if given.databases:
         _show(run_live_report(spark, load_databases(given.databases), **settings))
     else:
@@ -86,6 +92,11 @@ def _extract(spark: SparkSession, given: Namespace) -> None:
     run_extract(spark, load_databases(given.databases), given.output)
 
 
+def _capture(spark: SparkSession, given: Namespace) -> None:
+    moment = given.time or datetime.now(timezone.utc)
+    capture_changes(spark, given.old, given.new, given.output, moment)
+
+
 def _query(spark: SparkSession, given: Namespace) -> None:
     publish_table(given.query(spark, given.tables), given.output)
 
@@ -104,7 +115,9 @@ def _bundle_settings(given: Namespace) -> dict:
     return {
         "output": given.output,
         "schedule": Schedule(given.slots, given.zone),
-        "sheet_format": SheetFormat(given.max_rows, given.timestamp_pattern, given.decimal_comma),
+        "sheet_format": SheetFormat(
+            given.max_rows, given.timestamp_pattern, given.decimal_comma, given.date_pattern
+        ),
         "strict": given.strict,
     }
 
@@ -121,6 +134,13 @@ def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise ArgumentTypeError(f"there is no query {name}") from None
 
 
+def _named_value(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="formgrid")
     commands = parser.add_subparsers(required=True)
@@ -138,6 +158,10 @@ def _parser() -> ArgumentParser:
     run.add_argument(
         "--run-time", type=datetime.fromisoformat, help="UTC unless it has an offset; default now"
     )
+    run.add_argument("--scripts", help="folder with catalog.sql, layout.sql and values.sql")
+    run.add_argument(
+        "--argument", action="append", default=[], type=_named_value, help="a script's NAME=VALUE"
+    )
     _add_bundle_options(run)
 
     day = add("day", _day, "publish those of a day's slots that are missing")
@@ -148,6 +172,13 @@ def _parser() -> ArgumentParser:
     extract = add("extract", _extract, "copy the source databases into a folder of tables")
     extract.add_argument("--databases", required=True, help=_DATABASES_HELP)
 
+    capture = add("capture", _capture, "append the changes between two extracts to the logs")
+    capture.add_argument("--old", required=True, help="folder of the earlier extract")
+    capture.add_argument("--new", required=True, help="folder of the later extract")
+    capture.add_argument(
+        "--time", type=datetime.fromisoformat, help="UTC unless it has an offset; default now"
+    )
+
     query = add("query", _query, "publish the result of a ready-made query")
     query.add_argument("query", type=_find_query, help="such as audits.dropped_records")
     query.add_argument("--tables", required=True, help=_TABLES_HELP)
@@ -167,6 +198,9 @@ def _add_bundle_options(options: ArgumentParser) -> None:
     options.add_argument(
         "--max-rows", type=int, default=DEFAULT_FORMAT.max_rows, help="data rows per workbook"
     )
-    options.add_argument("--timestamp-pattern", default=DEFAULT_FORMAT.timestamp_pattern)
+    options.add_argument(
+        "--date-pattern", default=DEFAULT_FORMAT.date_pattern, help="for cells and file names"
+    )
+    options.add_argument("--timestamp-pattern", help="for cells; default: the date and the time")
     options.add_argument("--decimal-comma", action="store_true", help="read 1.234,50 as a number")
     options.add_argument("--strict", action="store_true", help="fail on a null required field")

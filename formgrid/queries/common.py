@@ -49,8 +49,8 @@ def slot_sql(local: str) -> str:
     return "CASE " + " ".join(f"WHEN {local} <= {slot} THEN {slot}" for slot in slots) + " END"
 
 
-def report_sql(records: str = "case_records") -> str:
-    """A ``WITH`` clause that defines a report step by step, from the given records."""
+def report_sql(records: str = "case_records", attributes: str = "record_attributes") -> str:
+    """A ``WITH`` clause that defines a report step by step, from the given tables."""
     return f"""
 WITH eligible AS (
     SELECT r.source, c.name AS country, r.id AS record_id, r.code, r.creation_date, r.status,
@@ -63,7 +63,7 @@ WITH eligible AS (
 checked AS (
     SELECT e.*, a.group_name, a.name AS variable, a.value, a.seq
     FROM eligible e
-    JOIN record_attributes a ON a.source = e.source AND a.record_id = e.record_id
+    JOIN {attributes} a ON a.source = e.source AND a.record_id = e.record_id
     WHERE a.active = 1
 ),
 facts AS (

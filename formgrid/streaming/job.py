@@ -27,8 +27,8 @@ _STARTING = Lock()
 def read_inbox(
     spark: SparkSession, folder: str, log: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, with the named log's schema."""
-    reader = spark.readStream.schema(SCHEMAS[log])
+    """A stream of the Parquet files that arrive below a folder, with the named log's schema."""
+    reader = spark.readStream.schema(SCHEMAS[log]).option("recursiveFileLookup", True)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder)
