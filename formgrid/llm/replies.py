@@ -2,7 +2,7 @@
 
 Messages first climb to their root, adding up depth and score on the way. The leaves are ranked by
 that, and only the chosen ones are expanded into paths, along the same jumps. A depth of ``d`` takes
-``log2(d)`` rounds of each, on ids alone: texts are joined once, at the end.
+``log2(d)`` rounds of each, on ids alone: texts are never stored, and are added once, at the end.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formgrid.llm.rows import stage_alone
 from formgrid.operators.bounded import union_all
 from formgrid.operators.skew import lookup_join
 from formgrid.storage.scratch import stage, staged
@@ -49,13 +50,15 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     highest score counts, once. An empty table gives no rows.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    best = F.max(F.struct(score.alias("score"), "parent_id", "role", "text")).alias("best")
+    version = F.struct(score.alias("score"), "parent_id", "role", "text").alias("version")
     named = messages.where(F.isnotnull("conv_id") & F.isnotnull("message_id"))
-    messages = stage(named.groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*"), "messages")
+    versions = named.select(*_MESSAGE, version)
+    link = F.max(F.struct("version.score", "version.parent_id")).alias("link")
+    links = stage_alone(versions.groupBy(*_MESSAGE).agg(link).select(*_MESSAGE, "link.*"), "links")
 
     with ExitStack() as rounds:
-        rooted, jumps = _climb(messages, rounds)
-        parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+        rooted, jumps = _climb(links, rounds)
+        parents = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
         order = F.desc("path_score"), F.desc("depth"), "message_id"
         leaves = (
             rooted.join(parents, _MESSAGE, "left_anti")
@@ -71,7 +74,23 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
             moves = {"message_id": F.col("above"), "position": F.col("position") - 2**power}
             parts.append(rounds.enter_context(staged(higher.withColumns(moves).drop("above"), "paths")))
         steps = stage(union_all(parts), "paths")
-    return lookup_join(steps, messages.select(*_MESSAGE, "role", "text"), _MESSAGE).drop("message_id")
+    return _with_texts(steps, versions)
+
+
+def _with_texts(steps: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each step with the role and text of its message's best version.
+
+    A join would shuffle the texts anew. Where no message is on several paths, an aggregate does the
+    same work, and leaves texts that are already partitioned by conversation where they are.
+    """
+    best = F.max("version").alias("version")
+    kept = [*steps.drop("message_id").columns, "version.role", "version.text"]
+    if not steps.where(F.col("branch") > 1).isEmpty():
+        return lookup_join(steps, versions.groupBy(*_MESSAGE).agg(best), _MESSAGE).select(*kept)
+    packed = steps.select(*_MESSAGE, F.struct(*steps.drop(*_MESSAGE).columns).alias("step"))
+    both = versions.unionByName(packed.repartition("conv_id"), allowMissingColumns=True)
+    paired = both.groupBy(*_MESSAGE).agg(best, F.max("step").alias("step"))
+    return paired.where(F.isnotnull("step")).select("*", "step.*").select(*kept)
 
 
 def _climb(messages: DataFrame, rounds: ExitStack) -> tuple[DataFrame, list[DataFrame]]:
