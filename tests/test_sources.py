@@ -32,8 +32,8 @@ def writing_between_tables(spark, database: Database, transactions: list[list[st
     """Commit the next transaction whenever the records are copied but not yet the attributes."""
     write_table = files.write_table
 
-    def interfering(rows, path):
-        copy = write_table(rows, path)
+    def interfering(rows, path, partition_by=()):
+        copy = write_table(rows, path, partition_by)
         if path.endswith("case_records.parquet") and transactions:
             execute(spark, database, *transactions.pop(0))
         return copy
