@@ -34,7 +34,8 @@ def connected_components(
     """For edges between ``node`` and ``other``: each node's ``root``, its component's least node.
 
     Roots themselves and nodes without an edge get no row. Nodes are equal only within ``scope``.
-    A task joins up about ``edges_per_task`` edges at a time.
+    They may be flat structs, which compare field by field. A task joins up about
+    ``edges_per_task`` edges at a time.
     """
     with ExitStack() as last_step:
         edges = last_step.enter_context(staged(_downward(edges, scope), "edges"))
@@ -92,7 +93,7 @@ def _combine_in_tasks(edges: DataFrame, scope: Sequence[str], at_once: int) -> D
             [side.rename_columns([*scope, "node"]) for side in sides], promote_options="default"
         )
         numbers = np.zeros(len(ends), np.uint64)
-        for column in ends.columns:
+        for column in ends.flatten().columns:
             ranks = pc.rank(column, tiebreaker="dense").to_numpy()
             places = numbers.astype(np.uint64) * np.uint64(len(ends) + 1) + ranks
             _, firsts, numbers = np.unique(places, return_index=True, return_inverse=True)

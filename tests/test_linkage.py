@@ -58,6 +58,15 @@ def test_long_chains_and_a_hub_are_joined_across_tasks(spark, no_broadcast):
     assert roots == [*sorted(expected), ("t", max(rows[-1][1:]), min(rows[-1][1:]))]
 
 
+def test_struct_nodes_compare_field_by_field(spark):
+    chain = [(2, -5), (3, 0), (1, 7), (4, 0), (1, 4), (2, 9)]
+    pair = "struct<major: long, minor: long>"
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        graph = local_frame(spark, pairwise(chain), f"node {pair}, other {pair}")
+        roots = rows_of(connected_components(graph, edges_per_task=3))
+    assert roots == [(node, (1, 4)) for node in sorted(chain)[1:]]
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 def test_record_clusters_match_a_pairwise_search(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
