@@ -10,7 +10,7 @@ one on which it is rare.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import combinations
 
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formgrid.operators.bounded import union_all
 from formgrid.operators.skew import lookup_join
@@ -36,12 +37,15 @@ _BUCKET = ["mask", "key"]
 _ENTRIES = "mask long, key long, code long, stored boolean, probing boolean"
 
 
-def hamming_links(codes: DataFrame, distance: int, bucket_pairs: int = BUCKET_PAIRS) -> DataFrame:
+def hamming_links(
+    codes: DataFrame, distance: int, bucket_pairs: int = BUCKET_PAIRS, labels: Sequence[str] = ()
+) -> DataFrame:
     """Every pair of ``code``s within the distance, as ``node`` and a lesser ``other``.
 
     The codes should be stored and distinct. A pair can be listed more than once. A bucket with
     over ``bucket_pairs`` candidates is not compared but split, by the pigeonhole principle on its
-    other bits, so no link is lost.
+    other bits, so no link is lost. With ``labels``, each end is a struct of those columns and the
+    code, which saves joining them back.
     """
     if not 0 <= distance < BITS:
         raise ValueError(f"distance must be from 0 to {BITS - 1}")
@@ -53,7 +57,8 @@ def hamming_links(codes: DataFrame, distance: int, bucket_pairs: int = BUCKET_PA
         _Estimator(own, [next(counts)[: 1 << len(field)] for field in own], distance)
         for own in fields
     ]
-    entries = codes.select("code").mapInArrow(partial(_list_entries, estimators), _ENTRIES)
+    schema = StructType([*StructType.fromDDL(_ENTRIES), *(codes.schema[name] for name in labels)])
+    entries = codes.select("code", *labels).mapInArrow(partial(_list_entries, estimators), schema)
 
     # Splitting pays only while each part of the other bits divides more than it multiplies.
     splittable = F.bit_count(F.bitwise_not("mask")) >= (distance + 1) * (distance + 1).bit_length()
@@ -64,10 +69,10 @@ def hamming_links(codes: DataFrame, distance: int, bucket_pairs: int = BUCKET_PA
         sizes = entries.where(splittable).groupBy(*_BUCKET).agg(candidates)
         crowded = stage(sizes.where(F.col("candidates") > bucket_pairs).select(*_BUCKET), "buckets")
         if crowded.isEmpty():
-            return union_all([*links, _verify(entries, distance)])
-        links.append(_verify(lookup_join(entries, crowded, _BUCKET, "left_anti"), distance))
+            return union_all([*links, _verify(entries, distance, labels)])
+        links.append(_verify(lookup_join(entries, crowded, _BUCKET, "left_anti"), distance, labels))
         entries = lookup_join(entries, crowded, _BUCKET, "left_semi")
-        entries = entries.mapInArrow(partial(_split_buckets, distance), _ENTRIES)
+        entries = entries.mapInArrow(partial(_split_buckets, distance), schema)
 
 
 def correlated_partitions(products: np.ndarray, n_partitions: int) -> list[np.ndarray]:
@@ -159,7 +164,8 @@ def _list_entries(
                     "stored": np.full(len(rows), radius == 0),
                     "probing": threshold[rows] >= radius,
                 }
-                yield pa.record_batch(entries)
+                labels = {name: batch[name].take(rows) for name in batch.schema.names[1:]}
+                yield pa.record_batch(entries | labels)
 
 
 def _split_buckets(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,15 +178,17 @@ def _split_buckets(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             for first in range(distance + 1):
                 more = _mask(others[first :: distance + 1])
                 keys = rows["key"].to_numpy() | rows["code"].to_numpy() & more
-                rest = {name: rows[name] for name in ("code", "stored", "probing")}
+                rest = {name: rows[name] for name in rows.schema.names if name not in _BUCKET}
                 yield pa.record_batch({"mask": np.full(len(rows), mask | more), "key": keys, **rest})
 
 
-def _verify(entries: DataFrame, distance: int) -> DataFrame:
-    probes = entries.where("probing").select(*_BUCKET, F.col("code").alias("node"))
-    stored = entries.where("stored").select(*_BUCKET, F.col("code").alias("other"))
+def _verify(entries: DataFrame, distance: int, labels: Sequence[str]) -> DataFrame:
+    end = F.struct(*labels, "code") if labels else F.col("code")
+    probes = entries.where("probing").select(*_BUCKET, end.alias("node"))
+    stored = entries.where("stored").select(*_BUCKET, end.alias("other"))
     node, other = F.col("node"), F.col("other")
-    near = (node > other) & (F.bit_count(node.bitwiseXOR(other)) <= distance)
+    flipped = node["code"].bitwiseXOR(other["code"]) if labels else node.bitwiseXOR(other)
+    near = (F.bit_count(flipped) <= distance) & (node > other)
     return probes.join(stored, _BUCKET).where(near).select(node, other)
 
 

@@ -19,7 +19,7 @@ from formgrid.llm.batches import over_texts, owners_of, ranges, split_words, wor
 from formgrid.llm.hamming import hamming_links
 from formgrid.llm.rows import KEY, id_of, key_columns
 from formgrid.operators.components import connected_components
-from formgrid.operators.skew import lookup_join, over_groups
+from formgrid.operators.skew import lookup_join
 from formgrid.storage.scratch import stage
 
 SEED = 42
@@ -49,9 +49,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     hashed whole, and an empty table gives no rows.
     """
     prints = _stored_fingerprints(docs, shingle_words)
-    members = _members(prints, distance)
-    named = over_groups(members, ["root"], ["fingerprint"], least=(F.min, "first.rank"))
-    groups = stage(named.select("fingerprint", id_of("least").alias("component_id")), "groups")
+    firsts = _first_documents(prints)
+    reached = firsts.select("fingerprint", "rank").union(_followers(firsts, distance))
+    groups = reached.groupBy("fingerprint").agg(id_of(F.min("rank")).alias("component_id"))
     rows = prints.select(id_of("rank").alias("doc_id"), "fingerprint")
     return lookup_join(rows, groups, ["fingerprint"]).select(*rows.columns, "component_id")
 
@@ -61,8 +61,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
 
     It is the one with the smallest id. Among rows that share it, repeated ones too, a hash decides.
     """
-    members = _members(_stored_fingerprints(docs, shingle_words), distance)
-    leaders = members.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    firsts = _first_documents(_stored_fingerprints(docs, shingle_words))
+    leaders = firsts.join(_followers(firsts, distance), "fingerprint", "left_anti").select(*KEY)
     packed = docs.select(*key_columns(), F.struct("*").alias("row"))
     place = F.row_number().over(
         Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
@@ -76,14 +76,20 @@ def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return stage(prints, "fingerprints")
 
 
-def _members(prints: DataFrame, distance: int) -> DataFrame:
-    """Each distinct fingerprint, the key of its ``first`` document, and its group's ``root``."""
-    distinct = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"))
-    distinct = stage(distinct, "fingerprints")
-    links = hamming_links(distinct.select(F.col("fingerprint").alias("code")), distance)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = distinct.join(roots, "fingerprint", "left")
-    return members.withColumn("root", F.coalesce("root", "fingerprint"))
+def _first_documents(prints: DataFrame) -> DataFrame:
+    """Each distinct fingerprint with the key of its first document."""
+    firsts = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"))
+    return stage(firsts.select("fingerprint", "first.*"), "fingerprints")
+
+
+def _followers(firsts: DataFrame, distance: int) -> DataFrame:
+    """Each ``fingerprint`` that does not lead its group, with the ``rank`` of the one that does.
+
+    Nodes are ordered by rank, so a component's root is its first document.
+    """
+    codes = firsts.select(F.col("fingerprint").alias("code"), "rank")
+    roots = connected_components(hamming_links(codes, distance, labels=["rank"]))
+    return roots.select(F.col("node.code").alias("fingerprint"), "root.rank")
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> pa.Array:

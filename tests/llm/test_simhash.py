@@ -52,6 +52,15 @@ def test_links_equal_a_comparison_of_all_pairs(spark, no_broadcast, distance, bu
     assert set(bag(hamming_links(table, distance, bucket_pairs))) == expected
 
 
+def test_labels_stay_with_their_codes_through_split_buckets(spark):
+    rng = random.Random(5)
+    ends = [(rng.randrange(9), code << 56) for code in rng.sample(range(128), 60)]
+    table = local_frame(spark, ends, "rank long, code long")
+    pairs = combinations(sorted(ends, reverse=True), 2)
+    expected = {(a, b) for a, b in pairs if (a[1] ^ b[1]).bit_count() <= 2}
+    assert set(bag(hamming_links(table, 2, bucket_pairs=3000, labels=["rank"]))) == expected
+
+
 def test_thresholds_are_the_cheapest_that_lose_no_link():
     costs = np.random.default_rng(0).exponential(size=(4, 5, 50)).cumsum(axis=1)
     thresholds = allocate_thresholds(costs)
