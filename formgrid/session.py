@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,7 +65,10 @@ def in_background(
     Every action has ended by the time the block is left.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        yield [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
 
 
 def concurrently(

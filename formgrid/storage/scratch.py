@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from formgrid.errors import FormgridError
 from formgrid.storage.files import temporary, write_table
 
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -26,8 +29,19 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing else uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    """A path under the shared folder, or the current :func:`workspace`, that nothing else uses."""
+    return f"{_WORKSPACE.get() or scratch_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Put whatever is staged within the block into one new folder, and remove it afterwards."""
+    with temporary(spark, scratch_root(spark), "workspace") as folder:
+        outer = _WORKSPACE.set(folder)
+        try:
+            yield
+        finally:
+            _WORKSPACE.reset(outer)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -38,6 +52,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`stage` the rows that a job returns, and release the tables that it staged for them."""
+    path = new_folder(spark, purpose)
+    with workspace(spark):
+        return write_table(job(), path)
+
+
 @contextmanager
 def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """:func:`stage` for work that ends within the block; the table is removed afterwards."""
