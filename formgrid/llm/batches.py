@@ -21,6 +21,9 @@ SPACE = ord(" ")
 # Each text counts as this much longer than it is, which bounds the number of texts in a slice.
 _ROW_BYTES = 256
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
+
 
 class Words(NamedTuple):
     """The words of several texts, end to end, each followed by one space."""
@@ -96,6 +99,19 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers, one to one."""
+    values = values * _ODD
+    values ^= values >> _HALF
+    values *= _ODD
+    return values
+
+
+def choose(values: np.ndarray, n_choices: np.ndarray | int) -> np.ndarray:
+    """A number below ``n_choices`` for each value, as if at random."""
+    return (mix(values.astype(np.uint64)) >> _HALF).astype(np.int64) % n_choices
+
+
 def lists_of(values: pa.Array | np.ndarray, owners: np.ndarray, n_lists: int) -> pa.ListArray:
     """Values in order of their owners, as one list for each owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)), values)
