@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from formgrid.llm import spans
 from formgrid.llm.decontamination import mark_contamination
+from formgrid.llm.importance import draw_by_importance
+from formgrid.llm.jaccard import group_similar
 from formgrid.llm.language import identify_languages, train_language_model
 from formgrid.llm.lines import remove_repeated_lines
 from formgrid.llm.mixing import plan_mix
@@ -153,3 +155,13 @@ def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
         spans.covered("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
     )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linked by a Jaccard similarity of 0.8 over five-word shingles."""
+    return group_similar(read(spark, data_dir))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and its rank in the quarter that is drawn."""
+    return draw_by_importance(read(spark, data_dir), read(spark, data_dir, "benchmark"))
