@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgrid.session import overriding
@@ -47,17 +48,21 @@ def derive(docs: DataFrame, value: Column, outputs: Outputs) -> DataFrame:
 def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
     """Add each document's row of ``results``, found by :data:`KEY`, as a struct; null if none.
 
-    Results grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    Results grow with the corpus, so they are never broadcast or hashed: a merge join can spill.
     """
-    packed = results.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    packed = results.select(F.struct("*").alias(name)).hint("merge")
     same = [value == F.col(name)[field] for field, value in _key_values().items()]
     return docs.join(packed, same, "left")
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, each action frees its shuffle files at once, as they may hold whole texts."""
+    return overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stage_alone(rows: DataFrame, purpose: str) -> DataFrame:
-    """Stage rows and free the shuffle files behind them at once, as they hold whole texts."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overriding(rows.sparkSession, cleanup):
+    """Stage rows while :func:`freeing_shuffles`."""
+    with freeing_shuffles(rows.sparkSession):
         return stage(rows, purpose)
 
 
