@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.llm import spans
-from formgrid.llm.batches import lists_of, offsets_of, over_texts, owners_of, struct_of
+from formgrid.llm.batches import lists_of, offsets_of, over_texts, owners_of, ranges, struct_of
 from formgrid.llm.rows import KEY, attach, key_columns, spare_name, stage_alone, text_bytes
 from formgrid.operators.skew import lookup_join
 from formgrid.storage.scratch import staged
@@ -26,18 +26,20 @@ _CHUNKS = "array<struct<start: long, end: long, hash: long>>"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def line_chunks(min_lines: int = 2) -> Column:
+def line_chunks(min_lines: int = 2, max_lines: int = 8) -> Column:
     """The chunks of ``text``: their spans of UTF-8 bytes, without the last line feed, and hashes.
 
-    A chunk has at least ``min_lines`` lines, and on average one less than twice as many. Lines end
-    at line feeds. Shorter texts and chunks of white space alone are left out.
+    A chunk has at least ``min_lines`` lines, and on average one less than twice as many. Where the
+    hash offers no boundary, as among equal lines, one is forced after every ``max_lines`` unless it
+    would leave too short a chunk. Lines end at line feeds. Shorter texts and chunks of white space
+    alone are left out.
     """
-    if min_lines < 2:
-        raise ValueError("min_lines must be at least 2")
-    return over_texts(partial(_cut_chunks, min_lines), _CHUNKS)
+    if not 2 <= min_lines <= max_lines:
+        raise ValueError("min_lines must be at least 2, and at most max_lines")
+    return over_texts(partial(_cut_chunks, min_lines, max_lines), _CHUNKS)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, max_lines: int = 8) -> DataFrame:
     """Remove from ``text`` every chunk of :func:`line_chunks` that occurred before, byte for byte.
 
     The first occurrence, by ``doc_id`` and then by place, stays. Adds ``removed``, the spans of the
@@ -49,7 +51,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     of :mod:`formgrid.llm` hold.
     """
     size = F.octet_length("text").alias("size")
-    listed = docs.select(*key_columns(), size, line_chunks(min_lines).alias("chunks"))
+    listed = docs.select(*key_columns(), size, line_chunks(min_lines, max_lines).alias("chunks"))
     with staged(listed, "chunks") as stored:
         chunks = stored.select(*KEY, "size", F.inline("chunks"))
         repeats = stage_alone(later_chunks(docs, chunks), "chunks")
@@ -97,7 +99,7 @@ def _read_spans(texts: pa.Array, lists: pa.Array) -> pa.Array:
     return pa.array(pieces, pa.list_(pa.binary()))
 
 
-def _cut_chunks(min_lines: int, texts: list[bytes]) -> pa.Array:
+def _cut_chunks(min_lines: int, max_lines: int, texts: list[bytes]) -> pa.Array:
     split = [text.removesuffix(b"\n").split(b"\n") for text in texts]
     lines = [line for own in split for line in own]
     n_lines = np.array(list(map(len, split)))
@@ -112,9 +114,13 @@ def _cut_chunks(min_lines: int, texts: list[bytes]) -> pa.Array:
     for reach in range(1, min_lines):
         lowest &= (rolling < np.roll(rolling, reach)) & (rolling <= np.roll(rolling, -reach))
 
+    def tails_of(heads: np.ndarray) -> np.ndarray:
+        return np.minimum(np.append(heads, len(lines))[1:], firsts[owner[heads] + 1])
+
     heads = np.flatnonzero(room & (lowest | (above == 0)))
-    doc = owner[heads]
-    tails = np.minimum(np.append(heads, len(lines))[1:], firsts[doc + 1])
+    n_parts = (tails_of(heads) - heads - min_lines) // max_lines + 1
+    heads = np.repeat(heads, n_parts) + max_lines * ranges(np.zeros_like(heads), n_parts)
+    doc, tails = owner[heads], tails_of(heads)
     offsets = offsets_of([len(line) + 1 for line in lines])
     starts, ends = offsets[heads] - offsets[firsts[doc]], offsets[tails] - offsets[firsts[doc]] - 1
     pieces = [texts[d][a:b] for d, a, b in zip(doc.tolist(), starts.tolist(), ends.tolist())]

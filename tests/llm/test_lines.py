@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from formgrid.llm.lines import later_chunks, line_chunks, remove_repeated_lines
@@ -31,9 +33,25 @@ def chunks_of(docs, min_lines: int = 2) -> list[tuple]:
     ]
 
 
+def chunks_by_hand(text: str, min_lines: int = 2, max_lines: int = 8) -> list[str]:
+    lines = text.removesuffix("\n").split("\n")
+    hashes = [xxhash.xxh3_64_intdigest(line.encode()) for line in lines]
+    rolling = [None, *((a * 0x9E3779B97F4A7C15 + b) % 2**64 for a, b in pairwise(hashes))]
+    breaks = [
+        at
+        for at in range(min_lines, len(lines) - min_lines + 1)
+        if at == min(range(at - min_lines + 1, at + min_lines), key=rolling.__getitem__)
+    ]
+    natural = pairwise([0, *breaks, len(lines)])
+    heads = [at for start, end in natural for at in range(start, end - min_lines + 1, max_lines)]
+    chunks = ("\n".join(lines[start:end]) for start, end in pairwise([*heads, len(lines)]))
+    return [chunk for chunk in chunks if not chunk.isspace()]
+
+
 def kept_by_hand(docs) -> list[tuple]:
     seen, results = set(), []
-    for doc_id, text, chunks in chunks_of(docs):
+    for doc_id, text in in_id_order(rows_of(docs, "doc_id", "text")):
+        chunks = chunks_by_hand(text)
         fresh = [chunk for chunk in dict.fromkeys(chunks) if chunk not in seen]
         seen.update(fresh)
         results.append((doc_id, "\n".join(fresh) if fresh != chunks else text))
@@ -47,7 +65,7 @@ def test_chunks_tile_a_text_and_survive_a_shift(spark, min_lines):
     texts = ["\n".join(lines_of(rng, n) + body + lines_of(rng, 9 - n)) for n in range(9)]
     found = chunks_of(documents(spark, texts).coalesce(2), min_lines)
     for _, text, chunks in found:
-        assert "\n".join(chunks) == text
+        assert "\n".join(chunks) == text and chunks == chunks_by_hand(text, min_lines)
         assert min(chunk.count("\n") + 1 for chunk in chunks) >= min_lines
     common = set.intersection(*(set(chunks) for *_, chunks in found))
     assert sum(chunk.count("\n") + 1 for chunk in common) >= 80 - 8 * min_lines
@@ -68,6 +86,21 @@ def test_only_the_first_of_equal_chunks_stays(spark, no_broadcast):
     }
 
 
+def test_a_run_of_equal_lines_is_cut(spark):
+    docs = documents(spark, ["\n".join(["Hello", *["buy now"] * 1000, "Bye"])])
+    ((_, text),) = result = rows_of(remove_repeated_lines(docs), "doc_id", "text")
+    assert result == kept_by_hand(docs) and text.count("buy now") < 3 * 8
+    assert text.startswith("Hello\nbuy now") and text.endswith("Bye")
+
+
+def test_of_two_texts_under_one_id_just_one_keeps_what_they_share(spark):
+    rng = random.Random(10)
+    shared = lines_of(rng, 30)
+    texts = ["\n".join(lines_of(rng, 4) + shared) for _ in range(2)]
+    kept = rows_of(remove_repeated_lines(documents(spark, [(1, text) for text in texts])), "text")
+    assert sorted((text in texts, shared[15] in text) for (text,) in kept) == [(False,) * 2, (True,) * 2]
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark):
     docs = documents(spark, ["a\nb", "c\nd", "c\nd"])
     whole = {"size": F.lit(3), "start": F.lit(0), "end": F.lit(3), "hash": F.lit(7)}
