@@ -95,10 +95,11 @@ class KDTree:
 
 
 def _exact(queries: np.ndarray, vectors: np.ndarray, estimates: np.ndarray) -> np.ndarray:
-    """Products too large for doubles, in integers. Beyond 64 bits they stop at the limits."""
-    limits = np.iinfo(np.int64)
-    beyond = np.where(estimates > 0, limits.max, limits.min)
-    return np.where(np.abs(estimates) < 2.0**63, queries @ vectors.T, beyond)
+    """Products too large for doubles, in integers. One that wraps around is far from its estimate."""
+    products = queries @ vectors.T
+    if (np.abs(products - estimates) > 2.0**63).any():
+        raise OverflowError("a score does not fit into 64 bits; scale the vectors down or use doubles")
+    return products
 
 
 def _merge(

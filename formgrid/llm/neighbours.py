@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, with a KD-tree for each shard of the vectors.
 
-Each query first searches one shard. Its kth score there goes with it to all other shards, which
-skip the boxes that cannot reach it and send back only the vectors that do. Queries stream past a
-tree in blocks, so neither side is broadcast or held whole.
+The shards are cut by the top median splits of the whole space, so each lies in a box of its own. A
+query first searches the most promising one. Its kth score there goes with it to just those others
+whose boxes can reach it, and they send back only the vectors that do. Queries travel and stream past
+a tree in packed blocks, so neither side is broadcast or held whole.
 """
 
 from __future__ import annotations
@@ -10,20 +11,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from formgrid.llm.batches import run_starts
 from formgrid.llm.kdtree import NO_ID, KDTree, lowest
+from formgrid.llm.regions import Regions, matrix
+from formgrid.session import shuffle_partitions
 from formgrid.storage.scratch import stage
 
 _QUERIES_AT_ONCE = 4096
+_BLOCKS = "shard long, asking boolean, records binary"
 
 
 def top_k(
@@ -32,8 +34,9 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and the array ``embedding``; other columns are ignored. Integer
-    arrays give exact long scores, and others doubles. Normalise the vectors for cosine similarity.
-    A shard holds about ``shard_cells`` components.
+    arrays give exact long scores, and fail the job if a score that is worked out does not fit; others
+    give doubles. Normalise the vectors for cosine similarity. A shard holds up to about
+    ``shard_cells`` components.
 
     A query never finds its own id, ties go to the smaller id, and with fewer than ``k`` candidates
     all are returned. Shorter vectors are padded with zeros. Rows with a null id, a null vector or
@@ -49,29 +52,32 @@ def top_k(
     n_vectors, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
     n_shards = max(n_vectors * width // shard_cells + 1, min(cores, n_vectors // leaf_size))
 
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
-    indexed = vectors.withColumns({"shard": home, "asking": F.lit(False)})
+    regions = Regions(vectors, n_vectors, width, n_shards, max(shard_cells // width, 1))
+    number = np.int64 if kind == "long" else np.float64
+    record = np.dtype([("id", np.int64), ("floor", number), ("vector", number, (width,))])
+    indexed = vectors.mapInArrow(partial(_deal_vectors, regions, record), _BLOCKS)
+    n_tasks = min(4 * regions.n_shards + 1, shuffle_partitions(vectors.sparkSession))
 
-    def search(sent: DataFrame) -> DataFrame:
-        rows = indexed.unionByName(sent.withColumn("asking", F.lit(True)), allowMissingColumns=True)
+    def search(asking: DataFrame) -> DataFrame:
         return (
-            rows.repartition("shard")
+            indexed.union(asking.mapInArrow(partial(_route_queries, regions, record), _BLOCKS))
+            .repartition(n_tasks, "shard")
             .sortWithinPartitions("shard", "asking")
             .mapInArrow(
-                partial(_search_shards, k, width, leaf_size),
+                partial(_search_shards, k, record, leaf_size),
                 f"query_id long, vec_id long, score {kind}",
             )
         )
 
-    unbounded = queries.withColumns({"shard": home, "floor": F.lit(None).cast(kind)})
-    at_home = stage(search(unbounded), "neighbours")
+    def homes(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
+        return pa.array(regions.most_promising(ids.to_numpy(), matrix(embeddings, width)))
+
+    home = F.arrow_udf(homes, "long")("vec_id", "embedding")
+    queries = stage(queries.withColumn("home", home), "vectors")
+    at_home = stage(search(queries), "neighbours")
     kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
     floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth)
-    elsewhere = (
-        queries.join(floors, "vec_id", "left")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1).cast("long"))))
-        .where(F.col("shard") != home)
-    )
+    elsewhere = queries.join(floors, "vec_id", "left")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = at_home.union(search(elsewhere)).withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -84,39 +90,75 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     return whole.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(least)
 
 
+def _deal_vectors(
+    regions: Regions, record: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        records = _records(batch, record)
+        yield _blocks(regions.holding(records["id"], records["vector"]), False, records)
+
+
+def _route_queries(
+    regions: Regions, record: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send queries to their ``home`` or, once they have a ``floor``, wherever else it is reached."""
+    for batch in batches:
+        for first in range(0, len(batch), _QUERIES_AT_ONCE):
+            rows = batch.slice(first, _QUERIES_AT_ONCE)
+            records, homes = _records(rows, record), rows["home"].to_numpy()
+            if "floor" not in rows.column_names:
+                yield _blocks(homes, True, records)
+                continue
+            records["floor"] = rows["floor"].fill_null(lowest(record["floor"]))
+            for shard, asking in regions.within_reach(records["vector"], records["floor"]):
+                if len(asking := asking[homes[asking] != shard]):
+                    yield _blocks(np.full(len(asking), shard), True, records[asking])
+
+
+def _records(rows: pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    records = np.empty(len(rows), record)
+    records["id"], records["floor"] = rows["vec_id"], lowest(record["floor"])
+    records["vector"] = matrix(rows["embedding"], *record["vector"].shape)
+    return records
+
+
+def _blocks(shards: np.ndarray, asking: bool, records: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard, with its records as bytes."""
+    order = np.argsort(shards, kind="stable")
+    firsts = run_starts(shards[order])
+    packed = [records[order[start:end]].tobytes() for start, end in pairwise([*firsts, len(order)])]
+    address = {"shard": shards[order[firsts]], "asking": np.full(len(firsts), asking)}
+    return pa.record_batch(address | {"records": pa.array(packed, pa.binary())})
+
+
 def _search_shards(
-    k: int, width: int, leaf_size: int, batches: Iterator[pa.RecordBatch]
+    k: int, record: np.dtype, leaf_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Build each shard's tree from its vectors, which come first, and answer its queries."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
     built = tree = None
-    for (shard, asking), runs in groupby(_runs(batches), itemgetter(0)):
-        parts = map(itemgetter(1), runs)
+    for (shard, asking), own in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+        blocks = (np.frombuffer(row[2].as_py(), record) for row in own)
         if not asking:
-            rows = pa.concat_batches(list(parts))
-            built, tree = shard, KDTree(rows["vec_id"].to_numpy(), _matrix(rows, width), leaf_size)
+            held = np.concatenate(list(blocks))
+            built, tree = shard, KDTree(held["id"], held["vector"], leaf_size)
         elif built == shard:
-            yield from (_answer(tree, block, width, k) for block in parts)
+            yield from (_answer(tree, queries, k) for queries in _filled_up(blocks))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
-    """Blocks of rows with one shard and one side."""
-    for batch in batches:
-        shards, asking = batch["shard"].to_numpy(), batch["asking"].to_numpy(zero_copy_only=False)
-        starts = run_starts(shards, asking, np.arange(len(batch)) // _QUERIES_AT_ONCE)
-        for start, end in pairwise([*starts, len(batch)]):
-            yield (shards[start], asking[start]), batch[start:end]
+def _filled_up(blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small blocks joined into larger ones, as the queries of a block share each step."""
+    waiting, n_waiting = [], 0
+    for block in blocks:
+        waiting.append(block)
+        if (n_waiting := n_waiting + len(block)) >= _QUERIES_AT_ONCE:
+            yield np.concatenate(waiting)
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
 
 
-def _answer(tree: KDTree, block: pa.RecordBatch, width: int, k: int) -> pa.RecordBatch:
-    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block, width)
-    floors = block["floor"].fill_null(lowest(queries.dtype)).to_numpy()
-    ids, scores = tree.search(query_ids, queries, floors, k)
-    places = {"query_id": np.repeat(query_ids, k), "vec_id": ids.ravel(), "score": scores.ravel()}
+def _answer(tree: KDTree, queries: np.ndarray, k: int) -> pa.RecordBatch:
+    ids, scores = tree.search(queries["id"], queries["vector"], queries["floor"], k)
+    places = {"query_id": np.repeat(queries["id"], k), "vec_id": ids.ravel(), "score": scores.ravel()}
     return pa.record_batch(places).filter(ids.ravel() != NO_ID)
-
-
-def _matrix(rows: pa.RecordBatch, width: int) -> np.ndarray:
-    values = rows["embedding"].flatten().to_numpy()
-    matrix = np.zeros((len(rows), width), values.dtype)
-    matrix[np.arange(width) < pc.list_value_length(rows["embedding"]).to_numpy()[:, None]] = values
-    return matrix

@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from formgrid.llm.kdtree import KDTree
 from formgrid.llm.neighbours import top_k
 from formgrid.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
+from formgrid.llm.regions import Regions
 from formgrid.operators.bounded import local_frame
 from tests.llm.corpora import run_sql, with_clashing_columns
 from tests.support import bag, rows_of
@@ -47,6 +49,33 @@ def test_bounds_and_a_known_floor_spare_most_leaves():
     assert tree.leaves_scanned == 0
 
 
+def test_clustered_queries_are_sent_to_few_shards_and_stay_exact(spark):
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(16, 8))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = (centres.repeat(256, axis=0) + rng.normal(0, 20, (4096, 8))).astype(int)
+    rows = list(enumerate(points.tolist()))
+    found = top_k(vectors_of(spark, rows), vectors_of(spark, rows[::64]), 5, 8 * 100, leaf_size=16)
+    expected = by_hand(rows, rows[::64], 5)
+    assert rows_of(found) == expected
+
+    regions = Regions(vectors_of(spark, rows), len(rows), 8, wanted=41, capacity=100)
+    floors = np.array([score for _, rank, _, score in expected if rank == 5])
+    n_sent = sum(len(asking) for _, asking in regions.within_reach(points[::64], floors))
+    assert n_sent < len(floors) * regions.n_shards / 3
+
+
+def test_copies_of_one_vector_are_dealt_over_shards(spark):
+    regions = Regions(vectors_of(spark, [(n, [1, 2]) for n in range(900)]), 900, 2, 9, capacity=100)
+    assert np.bincount(regions.holding(np.arange(900), np.tile([1, 2], (900, 1)))).max() < 150
+
+
+def test_a_score_beyond_64_bits_fails(spark):
+    huge = vectors_of(spark, [(1, [2**32]), (2, [2**31])])
+    with pytest.raises(PythonException, match="does not fit into 64 bits"):
+        top_k(huge, huge, 1).collect()
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (3, []), (4, [-1.0, -1.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")])]
