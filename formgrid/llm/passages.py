@@ -4,9 +4,10 @@ A suffix array sees only its own shard, so equal strings must be dealt to the sa
 
 1. Every window of ``length`` bytes has an *anchor*, the least hash among its shorter substrings.
    Equal windows have equal anchors, and a dozen windows in a row usually share theirs.
-2. Anchors are counted over the corpus, at about half a byte of shuffle per byte of text. A window
-   whose anchor occurs once is unique and goes nowhere. Any other anchor gets its shard from one
-   place where it occurs, so the anchors of a repeated passage mostly get the same shard.
+2. Anchors are counted over the corpus through :mod:`formgrid.llm.exchange`, at about one byte for
+   each hop and byte of text, before compression. A window whose anchor occurs once is unique and
+   goes nowhere. Any other anchor gets its shard from one place where it occurs, so the anchors of a
+   repeated passage mostly get the same shard.
 3. Each run of windows with one shard travels there as a *piece*. The shard sorts its suffixes by
    inducing, and the permuted common prefixes show which windows are equal, byte for byte.
 4. A *crowded* anchor is dealt over several shards. The windows that come first in each of them
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.llm import spans
-from formgrid.llm.batches import offsets_of, owners_of, ranges, run_starts
+from formgrid.llm.batches import choose, mix, offsets_of, owners_of, ranges, run_starts
+from formgrid.llm.exchange import FAN_OUT, Exchange
 from formgrid.llm.rows import (
     KEY,
     LAST_RANK,
@@ -44,11 +46,9 @@ _ZONE_BYTES = 256
 
 # Text is hashed in stretches that fit the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_HALF = np.uint64(32)
 
-_ANCHORS = "bucket long, block long, tags binary, zones binary, weights binary"
-_ROUTES = "block long, bucket long, tags binary, shards binary, ways binary"
+_ANCHORS = {"tags": "<u4", "zones": "<u2", "weights": "<u2"}
+_ROUTES = {"tags": "<u4", "shards": "<u4", "ways": "<u4"}
 _PIECES = "shard long, rank long, digest long, start long, crowded boolean, piece binary"
 _FINDINGS = "rank long, digest long, start long, end long, unsettled binary"
 
@@ -59,10 +59,25 @@ class _Sizes(NamedTuple):
     length: int
     n_shards: int
     crowd: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def anchors(self) -> Exchange:
+        """The way from the blocks to the buckets."""
+        return Exchange(self.n_shards, _ANCHORS, self.fan_out)
+
+    @property
+    def routes(self) -> Exchange:
+        """The way back."""
+        return Exchange(self.n_shards, _ROUTES, self.fan_out)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 50, shard_bytes: int = 4 << 20, crowd: int = 8192
+    docs: DataFrame,
+    length: int = 50,
+    shard_bytes: int = 4 << 20,
+    crowd: int = 8192,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut every byte under a string of ``length`` bytes that a smaller ``doc_id`` also has.
 
@@ -71,14 +86,15 @@ def remove_repeated_passages(
     the input and never cross documents. A repeat within one id stays, as do texts under ``length``.
 
     A task holds what comes of about ``shard_bytes`` of the corpus at a time, and about ``crowd``
-    occurrences of one anchor. Neither affects the result. For null and empty texts, null ids,
-    repeated rows, clashing columns and empty tables, the rules of :mod:`formgrid.llm` hold.
+    occurrences of one anchor; beyond ``fan_out`` shards, anchors take two hops. None of these affects
+    the result. For null and empty texts, null ids, repeated rows, clashing columns and empty tables,
+    the rules of :mod:`formgrid.llm` hold.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
     texts = docs.select(*key_columns(), text_bytes().alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sizes = _Sizes(length, total // shard_bytes + 1, crowd)
+    sizes = _Sizes(length, total // shard_bytes + 1, crowd, fan_out)
 
     found = spare_name()
     cuts = F.col(found)["spans"]
@@ -90,10 +106,10 @@ def _repeated_spans(texts: DataFrame, sizes: _Sizes) -> DataFrame:
     # Both passes over the blocks read the same shuffle.
     dealt = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(sizes.n_shards)))
     blocks = dealt.repartition("block").groupBy("block")
-    anchors = blocks.applyInArrow(lambda block: _list_anchors(sizes, block), _ANCHORS)
-    buckets = anchors.groupBy("bucket")
-    routes = buckets.applyInArrow(lambda bucket: _route_anchors(sizes, bucket), _ROUTES)
-    routed = blocks.cogroup(routes.groupBy("block"))
+    anchors = blocks.applyInArrow(lambda block: _list_anchors(sizes, block), sizes.anchors.schema)
+    buckets = sizes.anchors.deliver(anchors)
+    routes = buckets.applyInArrow(lambda bucket: _route_anchors(sizes, bucket), sizes.routes.schema)
+    routed = blocks.cogroup(sizes.routes.deliver(routes))
     pieces = routed.applyInArrow(lambda block, own: _cut_pieces(sizes, block, own), _PIECES)
     shards = pieces.groupBy("shard")
     findings = shards.applyInArrow(lambda shard: _compare_windows(sizes, shard), _FINDINGS)
@@ -115,21 +131,13 @@ def _list_anchors(sizes: _Sizes, block: pa.Table) -> pa.Table:
     anchors = runs.anchors[order[firsts]]
     weights = np.add.reduceat((runs.n_windows // _ZONE_BYTES + 1)[order], firsts)
     zones = np.minimum.reduceat(runs.starts[order], firsts) // _ZONE_BYTES
-    packed = _pack(
-        anchors >> 32,
-        tags=anchors.astype("<u4"),
-        zones=zones.astype("<u2"),
-        weights=weights.astype("<u4"),
-    )
-    return _addressed(packed, "bucket", "block", block)
+    here, weights = block["block"][0].as_py(), weights.clip(max=2**16 - 1)
+    return sizes.anchors.pack(here, anchors >> 32, tags=anchors, zones=zones, weights=weights)
 
 
 def _route_anchors(sizes: _Sizes, bucket: pa.Table) -> pa.Table:
     """For each block: its repeated anchors, their shard, and how many shards they need."""
-    bucket = bucket.sort_by("block")
-    blocks, tags, zones, weights = _unpack(
-        bucket, "block", tags="<u4", zones="<u2", weights="<u4"
-    )
+    blocks, tags, zones, weights = sizes.anchors.unpack(bucket)
     order = np.sort(tags << 31 | np.arange(len(tags))) & (1 << 31) - 1
     firsts = run_starts(tags[order])
     anchor = np.empty_like(order)
@@ -137,26 +145,24 @@ def _route_anchors(sizes: _Sizes, bucket: pa.Table) -> pa.Table:
     totals = np.add.reduceat(weights[order], firsts)[anchor]
     shared = np.flatnonzero(totals > 1)
     home = order[firsts[anchor[shared]]]
-    packed = _pack(
+    return sizes.routes.pack(
+        bucket["to"][0].as_py(),
         blocks[shared],
-        tags=tags[shared].astype("<u4"),
-        shards=_choose(blocks[home] << 16 | zones[home], sizes.n_shards).astype("<u4"),
-        ways=np.minimum(totals[shared] // sizes.crowd + 1, sizes.n_shards).astype("<u4"),
+        tags=tags[shared],
+        shards=choose(blocks[home] << 16 | zones[home], sizes.n_shards),
+        ways=np.minimum(totals[shared] // sizes.crowd + 1, sizes.n_shards),
     )
-    return _addressed(packed, "block", "bucket", bucket)
 
 
 def _cut_pieces(sizes: _Sizes, block: pa.Table, routes: pa.Table) -> pa.Table:
     """The stretches of a block that may be repeats, each with the shard that compares it."""
     runs = _Runs(block, sizes)
-    buckets, tags, shards, ways = _unpack(
-        routes.sort_by("bucket"), "bucket", tags="<u4", shards="<u4", ways="<u4"
-    )
+    buckets, tags, shards, ways = sizes.routes.unpack(routes)
     route = pc.index_in(runs.anchors, pa.array(buckets << 32 | tags)).fill_null(-1).to_numpy()
     going = np.flatnonzero(route >= 0)
     route, doc = route[going], runs.docs[going]
     ranks, digests = (runs.keys[name].to_numpy()[doc] for name in KEY)
-    shard = (shards[route] + _choose(ranks ^ digests, ways[route])) % sizes.n_shards
+    shard = (shards[route] + choose(ranks ^ digests, ways[route])) % sizes.n_shards
     crowded = ways[route] > 1
 
     firsts = run_starts(going - np.arange(len(going)), doc, shard, crowded)
@@ -238,7 +244,7 @@ class _Runs:
         self.docs, self.starts = docs[whole], edges[:-1][whole]
         self.n_windows = np.diff(edges)[whole]
         hashes = least[self.starts]
-        self.anchors = _choose(hashes, sizes.n_shards) << 32 | hashes.astype(np.uint32)
+        self.anchors = choose(hashes, sizes.n_shards) << 32 | hashes.astype(np.uint32)
 
 
 def _least_hashes(data: bytes, length: int) -> np.ndarray:
@@ -252,8 +258,8 @@ def _least_hashes(data: bytes, length: int) -> np.ndarray:
         reach = min(width, 8)
         values = words[first : first + len(part) + length] & np.uint64(256**reach - 1)
         while step := min(reach, width - reach):
-            values, reach = _mix(values[:-step]) + values[step:], reach + step
-        values, reach = _mix(values), 1
+            values, reach = mix(values[:-step]) + values[step:], reach + step
+        values, reach = mix(values), 1
         while step := min(reach, length - width + 1 - reach):
             values, reach = np.minimum(values[:-step], values[step:]), reach + step
         part[:] = values[: len(part)]
@@ -269,39 +275,3 @@ def _least_among_equal_windows(data: bytes, values: np.ndarray, length: int) ->
     sizes = np.diff(firsts, append=len(text))
     least[suffixes] = np.repeat(np.minimum.reduceat(values[suffixes], firsts), sizes)
     return least
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = values * _ODD
-    values ^= values >> _HALF
-    values *= _ODD
-    return values
-
-
-def _choose(values: np.ndarray, n_choices: np.ndarray | int) -> np.ndarray:
-    """A number below ``n_choices`` for each value, as if at random."""
-    return (_mix(values.astype(np.uint64)) >> _HALF).astype(np.int64) % n_choices
-
-
-def _pack(groups: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row for each run of ``groups``, with its stretch of every column as bytes."""
-    firsts = run_starts(groups)
-    edges = np.append(firsts, len(groups)).astype(np.int32)
-    packed = {"group": groups[firsts]}
-    for name, values in columns.items():
-        buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)]
-        packed[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-    return pa.table(packed)
-
-
-def _addressed(packed: pa.Table, to: str, sender: str, origin: pa.Table) -> pa.Table:
-    """Name the groups of packed rows, and add the group that they come from."""
-    senders = pa.repeat(origin[sender][0], len(packed))
-    return packed.rename_columns({"group": to}).add_column(1, sender, senders)
-
-
-def _unpack(rows: pa.Table, group: str, **types: str) -> list[np.ndarray]:
-    """The group and the columns of the entries in packed rows."""
-    columns = [np.frombuffer(b"".join(rows[name].to_pylist()), types[name]) for name in types]
-    counts = pc.binary_length(rows["tags"]).to_numpy() // 4
-    return [np.repeat(rows[group].to_numpy(), counts), *(c.astype(np.int64) for c in columns)]

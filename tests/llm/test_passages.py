@@ -55,6 +55,12 @@ def test_any_sharding_gives_the_brute_force_result(spark, no_broadcast, length,
     assert bag(result) == Counter(by_hand(rows, length))
 
 
+def test_anchors_that_take_two_hops_give_the_same_result(spark):
+    rows = patchwork()
+    result = remove_repeated_passages(documents(spark, rows), shard_bytes=1500, crowd=4, fan_out=4)
+    assert bag(result) == Counter(by_hand(rows, 50))
+
+
 def test_colliding_hashes_change_nothing(spark, monkeypatch):
     def first_byte(data, length):
         return np.frombuffer(data, np.uint8).astype(np.uint64) % 3
