@@ -4,6 +4,10 @@ Each task indexes its documents word by word, a shard at a time, and searches th
 suffix of every benchmark item. The corpus is read once and not shuffled. A benchmark over
 ``block_bytes`` goes to the executors in blocks of that size, at one pass over the corpus each.
 
+The suffixes with the same leading words are one *bucket* of a suffix array. The search for a window
+starts from its bucket, and a window that has none is never looked at. So a shard costs about as
+much with a large benchmark as with a small one.
+
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
@@ -11,7 +15,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +26,12 @@ from pyspark.sql import functions as F
 from formgrid.llm import spans
 from formgrid.llm.batches import (
     lists_of,
+    mix,
     offsets_of,
     over_texts,
     owners_of,
     ranges,
+    run_starts,
     slices,
     split_words,
     struct_of,
@@ -48,6 +54,9 @@ from formgrid.storage.scratch import stage
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 
+# A bucket is named by this many words, or by all of a shorter window.
+_LEADING_WORDS = 5
+
 _WORDS = word_table(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _HITS = f"n_words long, spans {spans.SPANS}, items array<string>"
 _MATCHES = "item_id string, item_start long, n_words long, rank long, doc_start long"
@@ -75,7 +84,7 @@ def mark_contamination(
         raise ValueError("window must be at least 1")
 
     def hits_of(block: DataFrame) -> Column:
-        return over_texts(partial(_find_hits, _Items(block), window), _HITS, shard_bytes)
+        return over_texts(partial(_find_hits, _Windows(block, window)), _HITS, shard_bytes)
 
     def outputs(found: Column) -> dict[str, Column]:
         n_hit = spans.covered(found["spans"])
@@ -161,6 +170,33 @@ class _Items:
         return items, starts, self.firsts[items + 1] - starts
 
 
+class _Windows(_Items):
+    """A block of the benchmark, with its windows listed by their leading words."""
+
+    def __init__(self, block: DataFrame, window: int):
+        super().__init__(block)
+        self.window, self.widths = window, np.minimum(np.diff(self.firsts), window)
+
+    @cached_property
+    def by_leading_words(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """For each number of leading words: their sorted hashes, and where those windows start."""
+        n_leading, tables = np.minimum(self.widths, _LEADING_WORDS), {}
+        n_windows = np.diff(self.firsts) - self.widths + 1
+        for n in np.unique(n_leading[n_leading > 0]).tolist():
+            starts = ranges(self.firsts[:-1][n_leading == n], n_windows[n_leading == n])
+            hashes = _leading_hashes(self.words.indices.to_numpy(), starts, n)
+            order = np.argsort(hashes)
+            tables[n] = hashes[order], starts[order]
+        return tables
+
+
+def _leading_hashes(words: np.ndarray, starts: np.ndarray, n_words: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(n_words):
+        hashes = mix(hashes + words[starts + step].astype(np.uint64))
+    return hashes
+
+
 class _Shard:
     """The suffix array of some documents' words. Each document ends in a symbol of its own."""
 
@@ -173,6 +209,27 @@ class _Shard:
         self.search = Search(text, sort_by_doubling(text), known.take(items.words.indices).to_numpy())
         self.n_words = np.diff(words.firsts)
         self._offsets = offsets_of(self.n_words + 1)
+        # The text in the benchmark's numbers, and -1 for other words. The last place is a spare.
+        numbers = np.full(endings[-1] + 2, -1, np.int32)
+        numbers[known.to_numpy()] = np.arange(len(known))
+        self._as_benchmark = numbers[text]
+
+    def buckets(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The windows whose leading words occur: their starts, and in two rows their buckets."""
+        n_foreign, found = offsets_of(self._as_benchmark < 0), [np.zeros((3, 0), np.int64)]
+        for n, (wanted, starts) in windows.by_leading_words.items():
+            familiar = np.append(n_foreign[n:] == n_foreign[:-n], np.zeros(n, bool))
+            entries = np.flatnonzero(familiar[self.search.suffixes])
+            hashes = _leading_hashes(self._as_benchmark, self.search.suffixes[entries], n)
+            firsts = run_starts(hashes)
+            lasts = firsts + np.diff(firsts, append=len(hashes)) - 1
+            order = np.argsort(hashes[firsts])
+            low, high = (wanted.searchsorted(hashes[firsts[order]], end) for end in ("left", "right"))
+            own = np.repeat(order, high - low)
+            asking = starts[ranges(low, high - low)]
+            found.append(np.stack([asking, entries[firsts[own]], entries[lasts[own]] + 1]))
+        found = np.hstack(found)
+        return found[0], found[1:]
 
     def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document of each place, and the word in it."""
@@ -180,13 +237,14 @@ class _Shard:
         return docs, places - self._offsets[docs]
 
 
-def _find_hits(items: _Items, window: int, texts: list[bytes]) -> pa.Array:
-    shard, n_docs = _Shard(texts, items), len(texts)
-    item, starts, lengths = items.suffixes()
-    needed = np.minimum(np.diff(items.firsts), window)[item]
-    found = shard.search.longest(starts, lengths) >= needed
-    item, needed = item[found], needed[found]
-    low, high = shard.search.interval(starts[found], needed)
+def _find_hits(items: _Windows, texts: list[bytes]) -> pa.Array:
+    shard, n_docs, window = _Shard(texts, items), len(texts), items.window
+    starts, buckets = shard.buckets(items)
+    item = np.searchsorted(items.firsts, starts, "right") - 1
+    longest = shard.search.longest(starts, items.firsts[item + 1] - starts, buckets)
+    found = longest >= items.widths[item]
+    item, needed = item[found], items.widths[item[found]]
+    low, high = shard.search.interval(starts[found], needed, buckets[:, found])
 
     # Equal windows have the same interval, and are looked up once however many items hold them.
     _, once, kind = np.unique(low * (window + 1) + needed, return_index=True, return_inverse=True)

@@ -143,26 +143,35 @@ def sort_by_doubling(text: np.ndarray) -> np.ndarray:
 
 
 class Search:
-    """Binary search of a text's suffix array for many stretches of another text at once."""
+    """Binary search of a text's suffix array for many stretches of another text at once.
+
+    ``within`` may give, in two rows, the range of the array in which each search starts.
+    """
 
     def __init__(self, text: np.ndarray, suffixes: np.ndarray, patterns: np.ndarray):
         self.suffixes = suffixes
         self._text, self._patterns = _windows(text), _windows(patterns)
 
-    def longest(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def longest(
+        self, starts: np.ndarray, lengths: np.ndarray, within: np.ndarray | None = None
+    ) -> np.ndarray:
         """The length of each stretch's longest prefix that occurs in the text."""
-        return self._bisect(starts, lengths, past_matches=False)[1]
+        return self._bisect(starts, lengths, within, past_matches=False)[1]
 
-    def interval(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def interval(
+        self, starts: np.ndarray, lengths: np.ndarray, within: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The range of the suffix array that lists each stretch's occurrences."""
-        return self._bisect(starts, lengths, False)[0], self._bisect(starts, lengths, True)[0]
+        low, high = (self._bisect(starts, lengths, within, past)[0] for past in (False, True))
+        return low, high
 
     def _bisect(
-        self, starts: np.ndarray, lengths: np.ndarray, past_matches: bool
+        self, starts: np.ndarray, lengths: np.ndarray, within: np.ndarray | None, past_matches: bool
     ) -> tuple[np.ndarray, np.ndarray]:
         # Row 0 is about the lower end of each pattern's range, and row 1 about the upper one.
         ends, shared = np.zeros((2, 2, len(starts)), np.int64)
-        ends[1] = size = len(self.suffixes)
+        size = len(self.suffixes)
+        ends[:] = [[0], [size]] if within is None else within
         for first in range(0, len(starts), _PATTERNS_AT_ONCE):
             live = np.arange(first, min(first + _PATTERNS_AT_ONCE, len(starts)))
             while len(live := live[ends[0, live] < ends[1, live]]):
