@@ -20,11 +20,13 @@ def held_out(folds: int = 5) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """The distinct texts of at most ``per_label`` documents for each ``label`` of ``labels``.
 
-    The documents with the least ``draw``, a hash of the id, are taken. ``weight`` is the number of
-    labelled documents that each stands for. Rows with a null id or label are left out, and a null
-    text is empty.
+    The documents with the least ``draw``, a hash of the id, are taken; ``place`` is their rank by it
+    within the label. ``weight`` is the number of labelled documents that each stands for. Labels
+    that are null or have no document are left out, as are null ids, and a null text is empty.
     """
-    known = labels.select("doc_id", "label").dropna().distinct()
+    present = docs.select("doc_id").hint("merge")
+    known = labels.select("doc_id", "label").dropna().join(present, "doc_id", "left_semi")
+    known = stage(known.distinct(), "labels")
     sizes = stage(known.groupBy("label").count(), "labels")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
@@ -36,9 +38,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
         .where(F.col("place") <= per_label)
         .withColumn("weight", F.greatest(F.col("count") / per_label, F.lit(1.0)))
     )
-    chosen = stage(chosen.select("doc_id", "label", "draw", "weight"), "labels")
+    chosen = stage(chosen.select("doc_id", "label", "draw", "place", "weight"), "labels")
     if chosen.count() <= _BROADCAST_IDS:
         chosen = F.broadcast(chosen)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
-    firsts = (F.min(name).alias(name) for name in ("draw", "weight"))
+    firsts = (F.min(name).alias(name) for name in ("draw", "place", "weight"))
     return texts.groupBy("label", "text").agg(*firsts)
