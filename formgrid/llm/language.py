@@ -1,12 +1,14 @@
 """Language identification in two steps: the family first, then the language within it.
 
-Both steps are votes of one-versus-one linear support vector machines over hashed letter n-grams.
-A machine for two related languages sees only those two, so all its weight goes to what tells them
-apart. Each machine is trained by a task of its own.
+Families are learned, by clustering the languages' mean n-gram profiles. Both steps are contests of
+one-versus-one linear support vector machines over hashed letter n-grams. A machine for two related
+languages sees only those two, so all its weight goes to what tells them apart. Each is trained by a
+task of its own and keeps only its strongest weights: 200 languages need about 1,100 of them, 27 MB.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
@@ -17,32 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formgrid.errors import LimitError
 from formgrid.llm.batches import SPACE, lists_of, over_texts, owners_of, run_starts, struct_of
 from formgrid.llm.rows import derive
 from formgrid.llm.samples import labelled_sample
 from formgrid.operators.bounded import collect_bounded, local_frame
+from formgrid.session import shuffle_partitions
 from formgrid.storage.scratch import staged
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-MAX_LANGUAGES = 500
-
-# ISO 639-1 codes of languages that are easily taken for one another.
-FAMILIES = {
-    "germanic": "af da de en fo fy is lb nb nl nn no sv yi",
-    "romance": "ca es fr gl it la oc pt ro",
-    "slavic": "be bg bs cs hr mk pl ru sk sl sr uk",
-    "baltic": "lt lv",
-    "celtic": "br cy ga gd",
-    "indo-iranian": "as bn fa gu hi ku mr ne pa ps si tg ur",
-    "uralic": "et fi hu",
-    "turkic": "az kk ky tk tr tt ug uz",
-    "semitic": "am ar he mt",
-    "dravidian": "kn ml ta te",
-    "austronesian": "id jv mg ms su tl",
-}
-
-_FEATURE_BITS = 16
+MAX_LANGUAGES = 2000
+MAX_MODEL_BYTES = 128 << 20
+
+_FEATURE_BITS, _PROFILE_BITS = 16, 12
+_WEIGHT = np.dtype([("column", "<u2"), ("value", "<f4")])
 _ODD = np.uint32(0x9E3779B1)
 
 # The cost of a margin violation, and when training stops.
@@ -72,47 +63,60 @@ class LanguageModel:
         features = _letter_grams(texts)
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
-            family, sure = self._vote(self.families, features, len(texts))
+            family, sure = self._play(self.families, features, len(texts))
             for number, members in enumerate(self.families):
                 inside = family[features.rows] == number
                 own = _Features(*(part[inside] for part in features))
-                member, surer = self._vote([(name,) for name in members], own, len(texts))
+                member, surer = self._play([(name,) for name in members], own, len(texts))
                 rows = own.rows[run_starts(own.rows)]
                 languages[rows] = np.array(members, object)[member[rows]]
                 scores[rows] = (sure * surer)[rows]
         return struct_of(lang_pred=pa.array(languages, pa.string()), score=scores)
 
-    def _vote(
+    def _play(
         self, sides: Sequence[tuple[str, ...]], features: _Features, n_texts: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The side that wins most contests, and the confidence of its closest one."""
-        wins, closest = np.zeros((len(sides), n_texts)), np.ones((len(sides), n_texts))
-        for a, b in combinations(range(len(sides)), 2):
-            terms = self.machines[sides[a], sides[b]][features.columns] * features.values
-            margins = np.bincount(features.rows, terms, n_texts)
-            for side, lead in ((a, margins), (b, -margins)):
-                wins[side] += lead > 0
-                closest[side] = np.minimum(closest[side], (1 + np.tanh(_STEEPNESS * lead / 2)) / 2)
-        winner = (wins + closest).argmax(axis=0)
-        return winner, closest[winner, np.arange(n_texts)]
+        """The side that is left when each challenges the winner so far, and its least confidence.
+
+        A text so meets two machines for each side, rather than one for each pair (Platt et al., 2000).
+        """
+
+        def lead_over(rival: int) -> np.ndarray:
+            holders, own = np.unique(winner, return_inverse=True)
+            weights = np.zeros((len(holders), 1 << _FEATURE_BITS), np.float32)
+            for row, holder in zip(weights, holders):
+                if holder != rival:
+                    machine = self.machines[sides[min(holder, rival)], sides[max(holder, rival)]]
+                    row[machine["column"]] = machine["value"] * (1 if holder < rival else -1)
+            cells = (own << _FEATURE_BITS)[features.rows] | features.columns
+            margins = np.bincount(features.rows, weights.take(cells) * features.values, n_texts)
+            return np.where(winner == rival, np.inf, margins)
+
+        winner = np.zeros(n_texts, np.intp)
+        for rival in range(1, len(sides)):
+            winner[lead_over(rival) < 0] = rival
+        closest = np.min([lead_over(rival) for rival in range(len(sides))], axis=0)
+        return winner, (1 + np.tanh(_STEEPNESS * closest / 2)) / 2
 
 
 def train_language_model(
-    docs: DataFrame, per_language: int = 1000, families: Mapping[str, str] = FAMILIES
+    docs: DataFrame, per_language: int = 1000, max_weights: int = 4096
 ) -> LanguageModel:
     """Learn the values of ``lang`` from the whole texts of at most ``per_language`` documents each.
 
-    ``families`` lists language codes, separated by spaces. A label such as ``pt-BR`` belongs where
-    its first part does, and all unlisted labels form one more family. A machine takes 256 kB.
+    Labels may be spelled in any way. A machine keeps ``max_weights`` weights of 6 bytes, and a
+    model that could outgrow :data:`MAX_MODEL_BYTES` is refused before its machines are trained.
     Rows with a null id or label, or without a letter, teach nothing, and copies count once.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     grams = over_texts(_gram_lists, "array<struct<column: int, value: float>>").alias("grams")
     sample = labelled_sample(docs, labels, per_language).where(F.col("text").rlike(LETTER))
     with staged(sample.select("label", "draw", grams), "examples") as examples:
-        learned = collect_bounded(examples.select("label").distinct(), MAX_LANGUAGES, "languages")
-        grouped = _by_family(sorted(row.label for row in learned), families)
+        profiles = examples.groupBy("label").applyInArrow(_profile, "label string, profile binary")
+        grouped = _cluster(dict(sorted(collect_bounded(profiles, MAX_LANGUAGES, "languages"))))
         contests = _contests(grouped)
+        if len(contests) * max_weights * _WEIGHT.itemsize > MAX_MODEL_BYTES:
+            raise LimitError(f"{len(contests):,} machines are too large a model; lower max_weights")
         seats = [
             (label, number, sign)
             for number, sides in enumerate(contests)
@@ -129,11 +133,13 @@ def train_language_model(
             .withColumn("place", place)
             .where(F.col("place") <= per_language)
         )
-        by_contest = examples.join(entrants, ["label", "draw"]).groupBy("contest")
-        fitted = by_contest.applyInArrow(_fit_machine, "contest int, weights binary").toArrow()
-    machines = {
-        contests[row["contest"]]: np.frombuffer(row["weights"], "<f4") for row in fitted.to_pylist()
-    }
+        # Examples multiply in this join, so their size is no guide to the number of tasks.
+        n_tasks = min(len(contests) + 1, shuffle_partitions(docs.sparkSession))
+        by_contest = examples.join(entrants, ["label", "draw"]).repartition(n_tasks, "contest")
+        fitted = by_contest.groupBy("contest").applyInArrow(
+            lambda own: _fit_machine(own, max_weights), "contest int, weights binary"
+        )
+        machines = {contests[n]: np.frombuffer(weights, _WEIGHT) for n, weights in fitted.collect()}
     return LanguageModel(grouped, machines)
 
 
@@ -141,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, from the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    learned no language. Tied votes go to the clearer winner, then to the least label. For null ids,
+    learned no language. A tied contest goes to the least label, with 0.5 for it. For null ids,
     repeated rows, clashing columns and empty tables, the rules of :mod:`formgrid.llm` hold.
     """
     found = over_texts(model.predict, "lang_pred string, score double")
@@ -164,13 +170,32 @@ def keep_languages(
     return found.where(named & (F.col("score") >= min_score)).select("row.*")
 
 
-def _by_family(labels: list[str], families: Mapping[str, str]) -> tuple[tuple[str, ...], ...]:
-    family_of = {code: name for name, codes in families.items() for code in codes.split()}
-    members = {}
-    for label in labels:
-        code = label.replace("_", "-").partition("-")[0].lower()
-        members.setdefault(family_of.get(label, family_of.get(code)), []).append(label)
-    return tuple(map(tuple, members.values()))
+def _profile(examples: pa.Table) -> pa.Table:
+    """The direction of a language's mean vector, folded with random signs into fewer dimensions."""
+    columns, values = examples["grams"].combine_chunks().values.flatten()
+    signs = np.random.default_rng(0).choice([-1, 1], 1 << _FEATURE_BITS)
+    folded = (np.bincount(columns, values, len(signs)) * signs).reshape(-1, 1 << _PROFILE_BITS).sum(0)
+    profile = (folded / np.linalg.norm(folded)).astype("<f4").tobytes()
+    return examples.select(["label"])[:1].append_column("profile", [[profile]])
+
+
+def _cluster(profiles: Mapping[str, bytes]) -> tuple[tuple[str, ...], ...]:
+    """Merge the families that are most alike on average, down to the number with fewest machines.
+
+    No family grows beyond twice the even share, as its machines grow with the square of its size.
+    """
+    families = [[label] for label in profiles]
+    n_families = math.ceil((len(families) ** 2 / 2) ** (1 / 3))
+    means = np.frombuffer(b"".join(profiles.values()), "<f4").reshape(-1, 1 << _PROFILE_BITS)
+    alike = means.astype(float) @ means.T
+    for _ in range(len(families) - n_families):
+        sizes = np.array(list(map(len, families)))
+        fitting = np.add.outer(sizes, sizes) <= 2 * math.ceil(len(families) / n_families)
+        allowed = np.triu(np.outer(sizes, sizes) > 0, 1) & fitting
+        a, b = np.unravel_index(np.where(allowed, alike, -np.inf).argmax(), alike.shape)
+        alike[a] = alike[:, a] = np.average(alike[[a, b]], axis=0, weights=sizes[[a, b]])
+        families[a], families[b] = sorted(families[a] + families[b]), []
+    return tuple(tuple(members) for members in families if members)
 
 
 def _contests(families: tuple[tuple[str, ...], ...]) -> list[tuple[tuple[str, ...], ...]]:
@@ -214,8 +239,8 @@ def _gram_lists(texts: list[bytes]) -> pa.Array:
     return lists_of(grams, rows, len(texts))
 
 
-def _fit_machine(examples: pa.Table) -> pa.Table:
-    """A linear machine with hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
+def _fit_machine(examples: pa.Table, max_weights: int) -> pa.Table:
+    """A machine on all n-grams picks the strongest, and is then fitted again to those alone."""
     examples = examples.sort_by([("place", "ascending"), ("sign", "ascending")])
     grams = examples["grams"].combine_chunks()
     columns, values = (field.to_numpy() for field in grams.values.flatten())
@@ -223,6 +248,17 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
         (columns[start:end].astype(np.intp), sign * values[start:end].astype(float))
         for sign, (start, end) in zip(examples["sign"].to_numpy(), pairwise(grams.offsets.to_numpy()))
     ]
+    weights = _descend(signed)
+    if np.count_nonzero(weights) > max_weights:
+        strong = np.zeros(len(weights), bool)
+        strong[np.argsort(-np.abs(weights), kind="stable")[:max_weights]] = True
+        weights = _descend([(used[strong[used]], vector[strong[used]]) for used, vector in signed])
+    machine = np.rec.fromarrays([np.flatnonzero(weights), weights[weights != 0]], _WEIGHT)
+    return examples.select(["contest"])[:1].append_column("weights", [[machine.tobytes()]])
+
+
+def _descend(signed: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The weights with the least hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
     weights, duals = np.zeros(1 << _FEATURE_BITS), np.zeros(len(signed))
     shuffler = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
@@ -235,4 +271,4 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
                 duals[row] = dual
         if np.abs(duals - before).max() < _TOLERANCE:
             break
-    return examples.select(["contest"])[:1].append_column("weights", [[weights.astype("<f4").tobytes()]])
+    return weights

@@ -1,12 +1,21 @@
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from formgrid.llm.language import identify_languages, keep_languages, train_language_model
+from formgrid.errors import LimitError
+from formgrid.llm import language
+from formgrid.llm.language import (
+    LanguageModel,
+    identify_languages,
+    keep_languages,
+    train_language_model,
+)
 from formgrid.llm.queries import document_languages, read
 from formgrid.llm.samples import labelled_sample
 from formgrid.operators.bounded import local_frame
@@ -49,6 +58,69 @@ def test_close_relatives_are_told_apart_on_unseen_texts(spark, model):
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in found)
 
 
+def grams_by_hand(text: str) -> dict[int, float]:
+    letters, counts = [ord(char.lower() if char.isalpha() else " ") for char in f" {text} "], Counter()
+    for before, letter, after in zip(letters, letters[1:], letters[2:]):
+        gram = 0
+        for point in (letter, before, after) if letter != ord(" ") else ():
+            gram = (gram ^ gram >> 15 ^ point) * 0x9E3779B1 % 2**32
+            counts[gram >> 16] += 1
+    return {column: math.sqrt(n / counts.total()) for column, n in counts.items()}
+
+
+def winner_by_hand(model: LanguageModel, sides: list[tuple], grams: dict) -> tuple[tuple, float]:
+    def lead(a: tuple, b: tuple) -> float:
+        if (a, b) not in model.machines:
+            return -lead(b, a)
+        return sum(grams.get(column, 0) * weight for column, weight in model.machines[a, b].tolist())
+
+    winner = sides[0]
+    for rival in sides[1:]:
+        winner = rival if lead(winner, rival) < 0 else winner
+    leads = [lead(winner, rival) for rival in sides if rival != winner]
+    return winner, 1 / (1 + math.exp(-4 * min(leads, default=math.inf)))
+
+
+def test_predictions_for_mixed_texts_equal_a_plain_computation(spark, model):
+    rng = random.Random(4)
+    kinds = SYLLABLES.values()
+    texts = [f"{prose(rng, 3, a)}, {prose(rng, 2, b).title()}" for a in kinds for b in kinds]
+    for row in identify_languages(documents(spark, texts), model).collect():
+        grams = grams_by_hand(row.text)
+        family, sure = winner_by_hand(model, model.families, grams)
+        (name,), surer = winner_by_hand(model, [(name,) for name in family], grams)
+        assert (row.lang_pred, row.score) == (name, pytest.approx(sure * surer))
+
+
+def test_a_text_that_no_machine_knows_ties_and_goes_to_the_least_label(spark, model):
+    found = identify_languages(documents(spark, ["ψ"]), model)
+    assert rows_of(found, "lang_pred", "score") == [("da", 0.25)]
+
+
+def test_two_hundred_languages_fall_into_families_and_a_small_model(spark):
+    rng, alphabet, syllables = random.Random(5), "abcdefghijklmnopqrstuvwxyz", {}
+
+    def some(n: int) -> str:
+        return " ".join("".join(rng.sample(alphabet, 3)) for _ in range(n))
+
+    for family, common in enumerate(some(9) for _ in range(40)):
+        syllables |= {f"l{member}{family:02}_Latn": f"{common} {some(2)}" for member in range(5)}
+    rows = [(n, prose(rng, 40, syllables[label]), label) for n, label in enumerate([*syllables] * 8)]
+    many = train_language_model(local_frame(spark, rows[400:], SCHEMA), max_weights=128)
+
+    assert len(many.families) == 28 and len(many.machines) < 1200
+    assert all(len(family) == 5 * len({label[2:] for label in family}) for family in many.families)
+    assert max(map(len, many.machines.values())) == 128
+    found = identify_languages(local_frame(spark, rows[:400], SCHEMA), many)
+    assert found.where("lang_pred = lang").count() >= 390
+
+
+def test_a_model_that_could_grow_too_large_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 100_000)
+    with pytest.raises(LimitError, match="max_weights"):
+        train_language_model(local_frame(spark, labelled(6, 2), SCHEMA))
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(3)
     danish, spanish = prose(rng, 50, SYLLABLES["da"]), prose(rng, 200_000, SYLLABLES["es"])
@@ -82,6 +154,12 @@ def test_a_sample_is_bounded_per_label_and_weighted_back(spark):
     assert rows_of(totals) == [(False, 20, 1000.0), (True, 5, 5.0)]
 
 
+def test_labels_without_a_document_take_no_place_in_a_sample(spark):
+    docs = documents(spark, [(100 * n, f"text {n}") for n in range(1000)])
+    labels = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
+    assert rows_of(labelled_sample(docs, labels, 1000).groupBy("weight").count()) == [(1.0, 1000)]
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     truth = dict(rows_of(read(spark, medium_dir), "doc_id", "lang"))
     found = document_languages(spark, medium_dir).collect()
