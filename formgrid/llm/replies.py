@@ -24,8 +24,9 @@ _ABOVE = ["conv_id", "above"]
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
 
-    Every row is kept, repeated ones too. Null turns come last, ties go by role and then by text,
-    and a null role or text is empty. Other columns are ignored.
+    Repeated rows are all kept. Null turns come last, ties go by role and then by text, and a null
+    role or text is empty. A row with a null ``conv_id`` belongs to no conversation, and so lies on
+    no path. Other columns are ignored.
     """
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
