@@ -1,71 +1,53 @@
-"""Finding personal data in one text, and making up a value of the same look."""
+"""Finding the personal data in a text that its form gives away: addresses, numbers and secrets."""
 
 from __future__ import annotations
 
-import hashlib
-import hmac
-import unicodedata
-from collections.abc import Iterator
+import ipaddress
 from typing import NamedTuple
 
 import regex
 
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): """
-        Alice Ana Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily Emma Hannah
-        Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Maria María Marie Mary Monika
-        Nathalie Olivia Patricia Petra Sabine Sarah Sofía Sophie Susan Ursula""",
-    ("latin", "male"): """
-        Andreas Antonio Bob Carlos Charles Daniel David Diego François George Hans Jacques James
-        Javier John Jorge José Joseph Juan Jürgen Klaus Louis Luis Michael Miguel Nicolas Pablo
-        Paul Pedro Peter Pierre Richard Robert Stefan Thomas William Wolfgang""",
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
-}
-
-# Endings of surnames that show the bearer's gender, and words that announce a name.
-GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ska ski ová ου ος ης".split()
-TITLES = "Dr Dra Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
-
-# Letters that stand in for one another: the vowels and the consonants of each script.
-LETTER_CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
-LETTER_CLASSES += ["αεηιουω", "βγδζθκλμνξπρστφχψ"]
+NUMERIC = ("card", "ssn", "phone")
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_NAME = r"(?:O')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_ASSIGNED = r"""["']? ?[=:] ?["']?\K"""
+_VALUE = r"""[^\s"',;<>()]{5,}[\w+/=]"""
+_YEAR = r"(?:19|20)\d\d"
 
 # Each kind with a cheap cue that a text must have, and its pattern. Earlier kinds win overlaps.
 _PATTERNS = {
     "email": ("@", r"(?<![\w.%+-])[.%+-]*+\K\w[\w.%+-]*+@[\w-]++(?:\.[\w-]++)+"),
     "secret": (
         r"[=:_-]|AKIA",
-        r"""(?i:api_?key|password|secret|token)["']? ?[=:] ?["']?\K(?=\p{L}*+[\d_+/=-])[\w+/=-]{8,}"""
+        rf"(?i:passwor[dt]|passwd|pwd|contraseña|mot de passe){_ASSIGNED}{_VALUE}"
+        rf"|(?i:api_?key|secret|token){_ASSIGNED}(?=\p{{L}}*+[\d_+/=-])[\w+/=-]{{8,}}"
         r"|\b(?:AKIA|gh[ps]_|sk-)\K[A-Za-z0-9]{16,}",
     ),
     "ip": (r"\d", rf"(?<!\w|\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"),
+    "ipv6": (":", r"(?<![\w:])(?=[a-fA-F:]{0,38}\d)[0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){1,7}(?!:?\w)"),
     "card": (
         r"\d",
-        r"(?<![\w+]|\d\.)(?:\d{15,16}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)",
+        r"(?<![\w+]|\d\.)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)",
     ),
     "ssn": (r"\d", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"),
     "phone": (
         r"\d",
         r"(?<!\w)(?:\(\d{3}\)\W{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
         r"|(?<!\w)\+(?:\d{1,3}[ .-]|1|\d\d)\K(?=(?:\D{0,2}\d){7})"
-        r"(?:\(\d{1,4}\) ?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\w|\.\d)",
+        r"(?:\(\d{1,4}\) ?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\w|\.\d)"
+        r"|(?=[\d(])(?<!\w|\d[ .,-]|#|(?i:order|invoice|isbn|\bid)\W{1,3})"
+        rf"(?:(?:\(\d{{2,4}}\) ?|\d{{2,3}}[ -])(?!{_YEAR}.{_YEAR})\d{{4}}[ -]\d{{4}}"
+        r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{6,8}|0\d{3} \d{3} \d{4}"
+        r"|[2-9]\d\d[2-9]\d{6}|0[1-9]\d{8,9}|(?<=(?i:\btel|phone|tel[eé]fono?)\W{1,3})\d{7,12})"
+        r"(?!\w|[.,-]\d)",
     ),
 }
 _COMPILED = {kind: tuple(map(regex.compile, own)) for kind, own in _PATTERNS.items()}
-_CAPITALISED = regex.compile(rf"(?<!\w){_NAME}(?!\w)")
-_GROUP_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names.split()}
-_OPENERS = frozenset([*TITLES, *_GROUP_OF])
-_NUMERIC = ("card", "ssn", "phone")
 
-# After this many collisions, a value that may grow gets another character.
-_ATTEMPTS_PER_LENGTH = 3
+# The first digits of the card networks, and what marks a number as a card without its checksum.
+_NETWORKS = "23456"
+_CARD_WORD = regex.compile(r"(?i)(?:card|carte|karte|tarjeta|\bvisa|\bamex)\b\D*$")
+_CARD_WORD_REACH = 32
 
 
 class Mention(NamedTuple):
@@ -81,97 +63,27 @@ def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order and without overlaps."""
     cued = {cue: cue.search(text) for cue in {cue for cue, _ in _COMPILED.values()}}
     found = [
-        Mention(*match.span(), kind, _entity(kind, match[0]))
+        Mention(*match.span(), kind, entity)
         for kind, (cue, pattern) in _COMPILED.items()
         if cued[cue]
         for match in pattern.finditer(text)
+        if (entity := _entity(kind, match))
     ]
     taken, kept = bytearray(len(text)), []
-    for mention in [*found, *_find_names(text)]:
+    for mention in found:
         if not any(taken[mention.start : mention.end]):
             taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             kept.append(mention)
     return sorted(kept)
 
 
-def _find_names(text: str) -> Iterator[Mention]:
-    """Up to two names after a title or a known given name, and these words anywhere in the text."""
-    if _OPENERS.isdisjoint(_CAPITALISED.findall(text)):
-        return
-    words, names, expected = list(_CAPITALISED.finditer(text)), set(), 0
-    for before, word in zip(words, words[1:]):
-        gap = text[before.end() : word.start()]
-        expected = 2 if before[0] in _OPENERS else expected - 1
-        if gap not in ((" ", ". ") if before[0] in TITLES else (" ",)) or word[0] == before[0]:
-            expected = 0
-        if expected > 0:
-            names |= {before[0], word[0]}.difference(TITLES)
-    for word in words:
-        if word[0] in names:
-            kind = "given_name" if word[0] in _GROUP_OF else "surname"
-            yield Mention(*word.span(), kind, word[0].lower())
-
-
-def _entity(kind: str, written: str) -> str:
-    if kind in _NUMERIC:
-        return "".join(str(int(char)) for char in written if char.isdecimal())
-    if kind == "ip":
-        return ".".join(str(int(octet)) for octet in written.split("."))
-    return written.lower() if kind == "email" else written
-
-
-def invent(key: bytes, kind: str, entity: str, attempt: int) -> str:
-    """A stand-in for an entity, which nobody can recompute without the key."""
-    if kind == "given_name":
-        # The next name on a keyed circle: no two names share it, and none keeps its own.
-        names = GIVEN_NAMES[_GROUP_OF[entity.title()]].lower().split()
-        circle = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        return circle[circle.index(entity) - 1]
-
-    extra = attempt // _ATTEMPTS_PER_LENGTH
-    seed = hmac.digest(key, f"{kind} {attempt} {entity}".encode(), "sha256")
-    noise = hashlib.shake_256(seed).digest(2 * (len(entity) + extra))
-    draws = (high << 8 | low for high, low in zip(noise[::2], noise[1::2]))
-
-    def like(model: str) -> str:
-        return "".join(_alike(char, draw) for char, draw in zip(model, draws))
-
-    def longer(model: str) -> str:
-        return like(("ta" * extra)[:extra] + model)
-
-    if kind == "email":
-        name, dot, top_domain = entity.rpartition(".")
-        return longer(name) + dot + top_domain
-    if kind == "surname":
-        ending = next((end for end in GENDERED_ENDINGS if entity[1:].endswith(end)), "")
-        return longer(entity.removesuffix(ending)) + ending
-    if kind == "ip":
-        widths = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-        choices = [range(256) if extra else widths[len(octet)] for octet in entity.split(".")]
-        return ".".join(str(own[draw % len(own)]) for own, draw in zip(choices, draws))
-    if kind == "card":
-        body = entity[0] + like(entity[1:-1])
-        return body + str((luhn_sum(entity) - luhn_sum(body + "0")) % 10)
-    if kind == "secret" and regex.fullmatch("[0-9a-f]+|[0-9A-F]+", entity):
-        digits = noise.hex()[: len(entity)]
-        return digits.upper() if entity.isupper() else digits
-    return like(entity)
-
-
-def render(kind: str, written: str, surrogate: str) -> str:
-    """A surrogate with the separators, digits' script and capitals of one mention."""
-    if kind in _NUMERIC:
-        digits = map(int, surrogate)
-        return "".join(
-            chr(ord(char) - int(char) + next(digits)) if char.isdecimal() else char
-            for char in written
-        )
-    if kind == "secret":
-        return surrogate
-    if written.isupper():
-        return surrogate.upper()
-    pairs = zip(written.ljust(len(surrogate)), surrogate)
-    return "".join(new.upper() if old.isupper() else new for old, new in pairs)
+def blank_out(text: str, mentions: list[Mention]) -> str:
+    """The text with its mentions overwritten, so that nothing else is found in them."""
+    pieces, done = [], 0
+    for start, end, *_ in mentions:
+        pieces += [text[done:start], "\0" * (end - start)]
+        done = end
+    return "".join([*pieces, text[done:]])
 
 
 def luhn_sum(digits: str) -> int:
@@ -180,23 +92,19 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(value, 10)) for value in weighted)
 
 
-def _alike(char: str, draw: int) -> str:
-    """A digit or letter of the same script, class and case. Other characters stay."""
-    if char.isdecimal():
-        return chr(ord(char) - int(char) + draw % 10)
-    if not char.isalpha():
-        return char
-    base = unicodedata.normalize("NFD", char.casefold())[0]
-    letters = next((own for own in LETTER_CLASSES if base in own), None) or _neighbours(base)
-    letter = letters[draw % len(letters)]
-    return letter.upper() if char.isupper() else letter
-
-
-def _neighbours(letter: str) -> list[str]:
-    """The letters of the same script and category that are encoded near this one."""
-
-    def look(char: str) -> tuple[str, str]:
-        return unicodedata.category(char), unicodedata.name(char, "").partition(" ")[0]
-
-    block = map(chr, range(ord(letter) & ~127, (ord(letter) | 127) + 1))
-    return [char for char in block if look(char) == look(letter)]
+def _entity(kind: str, match: regex.Match) -> str | None:
+    """What a match names, or nothing if it only looks like its kind."""
+    written, start = match[0], match.start()
+    if kind in NUMERIC:
+        digits = "".join(str(int(char)) for char in written if char.isdecimal())
+        if kind != "card" or (digits[0] in _NETWORKS and luhn_sum(digits) % 10 == 0):
+            return digits
+        return _CARD_WORD.search(match.string, max(start - _CARD_WORD_REACH, 0), start) and digits
+    if kind == "ip":
+        return ".".join(str(int(octet)) for octet in written.split("."))
+    if kind == "ipv6":
+        try:
+            return ipaddress.IPv6Address(written).compressed
+        except ValueError:
+            return None
+    return written.lower() if kind == "email" else written

@@ -1,62 +1,73 @@
 """Replacing personal data by made-up values that read the same, consistently across a corpus.
 
-E-mail addresses, phone, card and social security numbers, IPv4 addresses, secrets and the names of
-persons are found by :mod:`formgrid.llm.entities`. An entity has one surrogate wherever and however
-it is written, so what referred to one person still does. No two entities share a surrogate.
+E-mail and IP addresses, phone, card and social security numbers and secrets are known by their form
+(:mod:`formgrid.llm.entities`). Names are learned from the corpus (:mod:`formgrid.llm.names`), so one
+that a title gives away in one document is also replaced where it stands bare in another.
+
+An entity has one surrogate wherever and however it is written, so what referred to one person still
+does. No two entities share a surrogate, and none gets a value or a word that the corpus has.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+import hmac
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from formgrid.errors import LimitError
 from formgrid.llm.batches import over_texts
-from formgrid.llm.entities import find_mentions, invent, render
-from formgrid.llm.rows import KEY, attach, derive, key_columns, spare_name, text_bytes
+from formgrid.llm.entities import blank_out, find_mentions
+from formgrid.llm.inventions import NAMES, invent, next_initial, render
+from formgrid.llm.names import count_words, learn_names
+from formgrid.llm.phrases import UNKNOWN, find_phrases
+from formgrid.llm.rows import KEY, attach, derive, key_columns, spare_name, stage_alone, text_bytes
 from formgrid.operators.bounded import union_all
 from formgrid.operators.skew import lookup_join
-from formgrid.storage.scratch import stage, staged
+from formgrid.storage.scratch import stage_result
 
 MAX_ATTEMPTS = 60
 
 _ENTITY = ["kind", "entity"]
-_PLACE = [("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]
-_MENTIONS = "array<struct<start: long, end: long, kind: string, entity: string>>"
-_REPLACED = "array<struct<start: long, end: long, kind: string>>"
+_PHRASE = {"words": pa.list_(pa.string()), "cue": pa.int32(), "gender": pa.int32(), "opens": pa.bool_()}
+_SURVEY = pa.struct(
+    {
+        "entities": pa.list_(pa.struct(dict.fromkeys(_ENTITY, pa.string()))),
+        "phrases": pa.list_(pa.struct(_PHRASE)),
+    }
+)
+_PROPOSAL = pa.struct({"surrogate": pa.string(), "tag": pa.binary()})
+_REPLACED = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
+_REWRITTEN = pa.struct({"text": pa.string(), "replaced": _REPLACED})
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``replaced``: their kinds and spans of code points.
 
     A surrogate keeps its mention's format, capitals and script; a name also keeps its gender, and a
-    card number its network and checksum. The same secret ``key`` and corpus give the same result.
-    Names are found after a title or a known given name, in Latin, Cyrillic and Greek script.
+    card number its network and checksum. Names are found in scripts that have capitals, to their
+    last word. The same secret ``key`` and corpus give the same result. A format so crowded that an
+    entity collides :data:`MAX_ATTEMPTS` times fails the job.
 
     A text without personal data, also a null or empty one, is unchanged. For null ids, repeated
     rows, long texts, clashing columns and empty tables, the rules of :mod:`formgrid.llm` hold.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    listed = docs.select(*key_columns(), over_texts(_list_mentions, _MENTIONS).alias("mentions"))
-    with staged(listed, "mentions") as stored, ExitStack() as secrets:
-        mentions = stored.select(*KEY, F.inline("mentions"))
-        surrogates = _assign(mentions.select(*_ENTITY).distinct(), key, secrets)
-        edit = F.struct("start", "end", "kind", "surrogate")
-        by_text = lookup_join(mentions, surrogates, _ENTITY).groupBy(*KEY)
-        edits = stage(by_text.agg(F.sort_array(F.collect_set(edit)).alias("edits")), "edits")
-
-    found = spare_name()
-    own = F.col(found)["edits"]
-    rewrite = F.arrow_udf(_rewrite, f"text string, replaced {_REPLACED}")
+    # The tables that link entities to surrogates could undo the work, so none of them is left.
+    edits = stage_result(docs.sparkSession, partial(_edits, docs, key), "edits")
 
     def outputs(new: Column) -> dict[str, Column]:
-        replaced = F.coalesce(new["replaced"], F.array().cast(_REPLACED))
+        replaced = F.coalesce(new["replaced"], F.array().cast(from_arrow_type(_REPLACED)))
         return {"text": F.coalesce(new["text"], F.col("text")), "replaced": replaced}
 
+    found = spare_name()
+    own, rewrite = F.col(found)["edits"], F.arrow_udf(_rewriter(key), from_arrow_type(_REWRITTEN))
     rewritten = rewrite(F.when(own.isNotNull(), text_bytes()), own)
     return derive(attach(docs, edits, found), rewritten, outputs).drop(found)
 
@@ -70,56 +81,97 @@ def corpus_key(docs: DataFrame) -> bytes:
     return " ".join(map(str, docs.agg(*parts).first())).encode()
 
 
-def _assign(entities: DataFrame, key: bytes, secrets: ExitStack) -> DataFrame:
-    """Give each entity a ``surrogate`` that is neither a real entity nor another one's surrogate.
+def _edits(docs: DataFrame, key: bytes) -> DataFrame:
+    """For each document with personal data, the surrogate of each entity under its keyed tag."""
+    survey = over_texts(_survey, from_arrow_type(_SURVEY)).alias("survey")
+    surveyed = stage_alone(docs.select(*key_columns(), survey).select(*KEY, "survey.*"), "mentions")
+    vocabulary = stage_alone(count_words(docs), "words")
+
+    phrases = surveyed.select(*KEY, F.inline("phrases"))
+    names = learn_names(phrases, vocabulary).find(phrases).withColumnRenamed("word", "entity")
+    formed = surveyed.select(*KEY, F.inline("entities"), F.lit(UNKNOWN).alias("gender"))
+    mentions = stage_alone(formed.unionByName(names), "mentions")
+    surrogates = _assign(mentions.select(*_ENTITY, "gender").distinct(), vocabulary, key)
+    by_text = lookup_join(mentions, surrogates, _ENTITY).groupBy(*KEY)
+    return by_text.agg(F.collect_set(F.struct("tag", "kind", "surrogate")).alias("edits"))
 
-    Those whose proposal is taken try again. The tables that link entities to surrogates could undo
-    the work, so they last only as long as ``secrets``.
-    """
 
-    def keep(rows: DataFrame) -> DataFrame:
-        return secrets.enter_context(staged(rows, "surrogates"))
+def _assign(entities: DataFrame, vocabulary: DataFrame, key: bytes) -> DataFrame:
+    """Give each entity a ``surrogate`` that is nothing in the corpus and nobody else's.
+
+    Those whose proposal is taken try again. Given names and surnames compete with each other and
+    with every word, so a surrogate never merges with a name that was overlooked.
+    """
 
-    def propose(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
-        rows = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
-        return pa.array([invent(key, *row) for row in rows], pa.string())
+    def propose(kinds: pa.Array, values: pa.Array, attempts: pa.Array, genders: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (kinds, values, attempts, genders)))
+        return pa.array([(invent(key, *row), _tag(key, *row[:2])) for row in rows], _PROPOSAL)
 
-    pending = entities = keep(entities)
-    # Given names trade places within their list, so there a real one is a fine surrogate.
-    real = entities.where(F.col("kind") != "given_name").withColumnRenamed("entity", "surrogate")
-    claim, settled = ["kind", "surrogate"], []
+    pending = stage_alone(entities, "entities")
+    pool, claim = F.when(F.col("kind").isin(*NAMES), "word").otherwise(F.col("kind")), ["pool", "surrogate"]
+    real = pending.select(pool, "entity").union(vocabulary.select(F.lit("word"), "word")).toDF(*claim)
+    settled, proposal = [], F.arrow_udf(propose, from_arrow_type(_PROPOSAL))
     for attempt in range(MAX_ATTEMPTS):
-        taken = union_all(part.select(*claim, F.lit(True).alias("taken")) for part in [real, *settled])
+        offer = proposal(*_ENTITY, F.lit(attempt), "gender").alias("offer")
+        offers = pending.select("*", pool.alias("pool"), offer).select("*", "offer.*").drop("offer")
+        offers = stage_alone(offers, "surrogates")
+        in_use = union_all(part.select(*claim) for part in [real, *settled])
+        taken = in_use.join(offers, claim, "left_semi").distinct().withColumn("taken", F.lit(True))
         first = F.row_number().over(Window.partitionBy(*claim).orderBy("entity")) == 1
-        proposals = keep(
-            pending.withColumn("surrogate", F.arrow_udf(propose, "string")(*_ENTITY, F.lit(attempt)))
-            .join(taken, claim, "left")
-            .select(*_ENTITY, "surrogate", (first & F.isnull("taken")).alias("granted"))
-        )
-        settled.append(proposals.where("granted").drop("granted"))
-        pending = proposals.where(~F.col("granted")).select(*_ENTITY)
+        judged = offers.join(taken, claim, "left").withColumn("granted", first & F.isnull("taken"))
+        judged = stage_alone(judged, "surrogates")
+        settled.append(judged.where("granted"))
+        pending = judged.where(~F.col("granted")).select(*entities.columns)
         if pending.isEmpty():
-            return union_all(settled)
+            return union_all(settled).select(*_ENTITY, "tag", "surrogate")
     raise LimitError(f"the corpus leaves too few free values of the kind {pending.first().kind}")
 
 
-def _list_mentions(texts: list[bytes]) -> pa.Array:
-    found = [find_mentions(text.decode(errors="replace")) for text in texts]
-    return pa.array(found, pa.list_(pa.struct([*_PLACE, ("entity", pa.string())])))
+def _tag(key: bytes, kind: str, entity: str) -> bytes:
+    """What stands for an entity in the table of edits, which outlives the job."""
+    return hmac.digest(key, f"{'word' if kind in NAMES else kind} {entity}".encode(), "sha256")[:12]
 
 
-def _rewrite(texts: pa.Array, lists: pa.Array) -> pa.Array:
-    rows = zip(texts.to_pylist(), lists.to_pylist())
-    rewritten = [_edited(text.decode(errors="replace"), own) if own else None for text, own in rows]
-    fields = [("text", pa.string()), ("replaced", pa.list_(pa.struct(_PLACE)))]
-    return pa.array(rewritten, pa.struct(fields))
+def _survey(texts: list[bytes]) -> pa.Array:
+    """The distinct entities and phrases of each text."""
+    rows = []
+    for text in (own.decode(errors="replace") for own in texts):
+        mentions = find_mentions(text)
+        phrases = {phrase[: len(_PHRASE)] for phrase in find_phrases(blank_out(text, mentions))}
+        rows.append((list({mention[2:] for mention in mentions}), list(phrases)))
+    return pa.array(rows, _SURVEY)
 
 
-def _edited(text: str, edits: list[dict]) -> tuple[str, list[tuple]]:
+def _rewriter(key: bytes) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    def rewrite(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), lists.to_pylist())
+        edited = [own and _edited(key, text.decode(errors="replace"), own) for text, own in rows]
+        return pa.array(edited, _REWRITTEN)
+
+    return rewrite
+
+
+def _edited(key: bytes, text: str, edits: list[dict]) -> tuple[str, list[tuple]]:
     pieces, places, done, shift = [], [], 0, 0
-    for start, end, kind, surrogate in map(dict.values, edits):
-        written = render(kind, text[start:end], surrogate)
+    for start, end, kind, written in sorted(_replacements(key, text, edits)):
         pieces += [text[done:start], written]
         places.append((start + shift, start + shift + len(written), kind))
         done, shift = end, shift + len(written) - (end - start)
     return "".join([*pieces, text[done:]]), places
+
+
+def _replacements(key: bytes, text: str, edits: list[dict]) -> Iterator[tuple[int, int, str, str]]:
+    """The span, kind and new text of each mention. Initials go with the name that they stand by."""
+    by_tag, mentions = {edit["tag"]: edit for edit in edits}, find_mentions(text)
+
+    def replaced(start: int, end: int, kind: str, entity: str) -> tuple | None:
+        edit = by_tag.get(_tag(key, kind, entity))
+        return edit and (start, end, edit["kind"], render(kind, text[start:end], edit["surrogate"]))
+
+    yield from starmap(replaced, mentions)
+    for *_, spans in find_phrases(blank_out(text, mentions)):
+        words = [replaced(start, end, "surname", text[start:end].casefold()) for start, end in spans]
+        if any(words):
+            yield from filter(None, words)
+            initials = (start for start, end in spans if end - start == 1)
+            yield from ((at, at + 1, "initial", next_initial(key, text[at])) for at in initials)

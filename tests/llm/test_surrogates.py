@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
+import random
 import re
 import unicodedata
 from collections import Counter
@@ -11,10 +12,14 @@ import pytest
 
 from formgrid.errors import LimitError
 from formgrid.llm import surrogates
-from formgrid.llm.entities import GIVEN_NAMES, find_mentions, invent, luhn_sum, render
+from formgrid.llm.entities import find_mentions, luhn_sum
+from formgrid.llm.inventions import ENDINGS, invent, render
+from formgrid.llm.phrases import FEMALE, MALE
 from formgrid.llm.queries import pseudonymised_documents, read
 from formgrid.llm.surrogates import replace_personal_data
-from tests.llm.corpora import assert_columns_survive, documents, with_clashing_columns
+from formgrid.storage.files import list_names
+from formgrid.storage.scratch import scratch_root
+from tests.llm.corpora import assert_columns_survive, documents, prose, with_clashing_columns
 from tests.support import bag, rows_of
 
 KEY = b"a key for the tests"
@@ -24,6 +29,9 @@ WRITTEN = {
     "ира@пример.рф": "email",
     "(212) 555-0187": "phone",
     "٢١٢-٥٥٥-٠١٨٧": "phone",
+    "55 1234 5678": "phone",
+    "020 7946 0958": "phone",
+    "01 99 00 12 34": "phone",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
     "078-05-1120": "ssn",
@@ -68,19 +76,118 @@ def test_what_is_found_and_what_is_left_alone():
         ("(212)!! 555-0187", "phone"),
         ("(212) | 555-0187", "phone"),
     ]
-    assert mentioned("Dr. Okafor saw it. Okafor left.") == [("Okafor", "surname")] * 2
-    plain = "In 1999-2024, v1.2.3.4.5 cost 3.141592653589793 or 300.1.1.1. A token: something. Ana Ana"
-    assert mentioned(plain) == []
-
-
-def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Laura Smith met John Smith. Laura left, and Mr. Smith too.", "Ольга Петрова", "Ms Smith"]
-    (her, family, his, *later), (russian, surname), (elsewhere,) = replacements(spark, texts)
-    assert later == [family, her, family] and elsewhere == family != "Smith"
-    assert her in GIVEN_NAMES["latin", "female"].split() and her != "Laura"
-    assert his in GIVEN_NAMES["latin", "male"].split() and his != "John"
-    assert russian in GIVEN_NAMES["cyrillic", "female"].split()
-    assert surname.endswith("ова") and look(surname) == look("Петрова") and surname != "Петрова"
+    assert mentioned("2125550187, password: hunter2!x. Card 1234567890123456 at 2001:db8::8a2e:370") == [
+        ("2125550187", "phone"),
+        ("hunter2!x", "secret"),
+        ("1234567890123456", "card"),
+        ("2001:db8::8a2e:370", "ipv6"),
+    ]
+    plain = "In 1999-2024, v1.2.3.4.5 cost 3.141592653589793 or 300.1.1.1. A token: something."
+    plain += " order 1234567890123456 at 1700000000123456 or 1700000000, 12 1999 2000, 2024:10:30"
+    assert mentioned(plain + " face::add, order 2125550187") == []
+
+
+def test_an_address_keeps_its_surrogate_however_it_is_shortened():
+    short, full = "2001:db8::8a2e:370", "2001:0DB8:0000:0000:0000:0000:8A2E:0370"
+    (entity,) = {mention.entity for mention in find_mentions(f"{short} {full}")}
+    new = [render("ipv6", written, invent(KEY, "ipv6", entity, 0)) for written in (short, full)]
+    assert list(map(len, new)) == [len(short), len(full)] and new[1].isupper()
+    assert ipaddress.ip_address(new[0]) == ipaddress.ip_address(new[1]) != ipaddress.ip_address(short)
+
+
+def changes(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
+    """Each text's words, each with the one that stands in its place afterwards."""
+    after = rows_of(replace_personal_data(documents(spark, texts), KEY), "doc_id", "text")
+    assert [re.split(r"\w+", new) for _, new in after] == [re.split(r"\w+", old) for old in texts]
+    words = re.compile(r"\w+").findall
+    return [list(zip(words(old), words(new))) for old, (_, new) in zip(texts, after)]
+
+
+def has_gender(name: str, gender: int, script: str = "LATIN") -> bool:
+    return name.endswith(tuple(ENDINGS[script][gender].split()))
+
+
+# Texts with the words that have to go in brackets.
+MARKED = [
+    "[Laura] [Smith] met [Susan].",
+    "[Laura] wrote again.",
+    "Ms [Rachel] [Green] and Mr [Kevin] [Green] like green tea, green beans and green hills.",
+    "Green is a colour.",
+    "[Dwayne] [Johnson]",
+    "[JOHN] [MILLER]",
+    "WHY DID [JOHN] [MILLER] WRITE? Do write.",
+    "[John] [F]. [Kennedy]",
+    "[Baker], [John]",
+    "Sadly, [John] left.",
+    "Mr. van der [Berg] and Dr. [Okafor]-[Jones]. [Okafor] left.",
+    "[María] [Guadalupe] [Hernández] [López]",
+    "Thanks [Paul] The end. The cat sat.",
+    "She trusts in [Rachel] [Ito]'s plan.",
+    "It is under the Apache License in New York. Buy Buy Buy",
+    "[Ольга] [Петрова] и [Иван] [Петров]",
+    "[Νίκος] [Παπαδόπουλος]",
+]
+
+
+def test_names_go_to_their_end_and_keep_gender_script_and_coreference(spark):
+    found = changes(spark, [re.sub(r"[][]", "", text) for text in MARKED])
+    gone = [[old for old, new in own if old != new] for own in found]
+    assert gone == [re.findall(r"\[(\w+)]", text) for text in MARKED]
+
+    pairs = {pair for own in found for pair in own if pair[0] != pair[1]}
+    new = dict(pairs)
+    assert len(pairs) == len(new) == len(set(new.values())) and new["JOHN"] == new["John"].upper()
+    assert all(has_gender(new[name], FEMALE) for name in ("Laura", "Susan", "Rachel", "María"))
+    assert all(has_gender(new[name], MALE) for name in ("John", "Kevin", "Paul"))
+    assert has_gender(new["Ольга"], FEMALE, "CYRILLIC") and has_gender(new["Νίκος"], MALE, "GREEK")
+    assert new["Петрова"] == new["Петров"] + "а" and new["Петров"].endswith("ов")
+
+
+def test_a_surrogate_avoids_the_words_that_stay(spark):
+    favourite = invent(KEY, "given_name", "laura", 0, FEMALE)
+    ((laura, _, word),) = changes(spark, [f"Laura sells {favourite}."])
+    assert word == (favourite, favourite) and laura[1].lower() not in ("laura", favourite)
+
+
+def test_names_that_are_in_no_list_are_learned(spark, no_broadcast):
+    rng = random.Random(8)
+    made_up = sorted(set(prose(rng, 3000, "qua xe zil wo mek yth obb").title().split()))
+    words = iter(rng.sample(made_up, 700))
+    people = [(next(words), next(words), rng.choice([FEMALE, MALE])) for _ in range(300)]
+    things = [f"{next(words)} {next(words)}" for _ in range(50)]
+    in_full = [
+        "The board thanked {title} {given} {surname} for the report.",
+        "Yesterday {given} {surname} said that {pronoun} would move to the {thing} office.",
+        "Apparently {given} {surname} lives in {thing}, where {pronoun} teaches.",
+        "{given} {surname} signed the form. Then {pronoun} left.",
+        "Tickets were sold by {given} {surname} near {thing}.",
+    ]
+    in_part = ["{given} wrote again.", "Nobody told {surname}.", "Index: {surname}, {given}"]
+    texts = [f"Shares of {thing} fell." for thing in things]
+    for given, surname, gender in people:
+        title, pronoun = ("Ms", "she") if gender == FEMALE else ("Mr.", "he")
+        fields = dict(given=given, surname=surname, title=title, pronoun=pronoun)
+        texts += [rng.choice(own).format(**fields, thing=rng.choice(things)) for own in (in_full, in_part)]
+
+    pairs = [pair for own in changes(spark, texts) for pair in own]
+    names = {name for *both, _ in people for name in both}
+    outcomes = Counter((old in names, old != new) for old, new in pairs)
+    recall = outcomes[True, True] / (outcomes[True, True] + outcomes[True, False])
+    precision = outcomes[True, True] / (outcomes[True, True] + outcomes[False, True])
+    new = dict(pairs)
+    gendered = sum(has_gender(new[given], gender) for given, _, gender in people) / len(people)
+    assert recall >= 0.95 and precision >= 0.95 and gendered >= 0.75
+    # Over all words, changed or not, the mapping is one to one.
+    assert len(set(pairs)) == len(new) == len(set(new.values()))
+
+
+def test_only_the_edits_are_left_behind_and_they_name_nobody(spark):
+    root = scratch_root(spark)
+    before = list_names(spark, root)
+    replace_personal_data(documents(spark, ["Ms Okafor is at 203.0.113.25"]), KEY)
+    (left,) = set(list_names(spark, root)).difference(before)
+    stored = str(spark.read.parquet(f"{root}/{left}").collect()).lower()
+    assert "surname" in stored and "okafor" not in stored and "203.0.113.25" not in stored
 
 
 def test_one_entity_has_one_surrogate_under_one_key(spark):
@@ -127,6 +234,7 @@ def test_the_query_leaves_no_original_value(spark, medium_dir):
     after = rows_of(pseudonymised_documents(spark, medium_dir), "doc_id", "text", "n_replaced")
     assert len(after) == len(before) and any(n_replaced for *_, n_replaced in after)
     for doc_id, text, n_replaced in after:
-        values = private.findall(before[doc_id])
+        found = private.findall(before[doc_id])
+        values = [own for own in found if not own.isdigit() or luhn_sum(own) % 10 == 0]
         assert n_replaced == len(values) and not any(value in text for value in values)
         assert values or text == before[doc_id]
