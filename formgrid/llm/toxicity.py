@@ -2,8 +2,8 @@
 
 The features count the terms of a lexicon that is itself learned from the labels. A training text
 would look far too toxic under a lexicon that it helped to make, so the sample is cut into folds and
-each is described with the lexicon of the others. One fold is also kept from the trees, to
-calibrate them.
+each is described with the lexicon of the others. Likewise, the calibration is fitted to the margins
+that each fold gets from trees grown on the others. Each label is dealt evenly over the folds.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from formgrid.llm.rows import spare_name
 from formgrid.llm.samples import labelled_sample
 from formgrid.llm.toxicity_features import Lexicon, distinct_terms, feature_lists
 from formgrid.operators.bounded import union_all
+from formgrid.session import concurrently
 from formgrid.storage.scratch import staged
 
 N_FOLDS = 5
@@ -54,11 +55,12 @@ def train_toxicity_model(
     """Learn ``labels.toxic``, 0 or 1, from the whole texts of at most ``per_label`` documents each.
 
     The sample is weighted back to the labels' own shares. Other and null labels, null ids and
-    labels without a document teach nothing, and copies count once.
+    labels without a document teach nothing, and copies count once. A text that has both labels
+    counts once for each. A lone example of a label cannot be confirmed, and leaves the scores flat.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = labelled_sample(docs, known.where(F.col("label").isin(0, 1)), per_label)
-    fold = F.pmod(F.xxhash64("text"), F.lit(N_FOLDS))
+    fold = (F.col("place") + F.col("label")) % N_FOLDS
     with staged(sample.withColumn("fold", fold), "examples") as sample:
         cells = sample.groupBy("fold", "label").agg(F.count("*"), F.sum("weight")).collect()
         sizes = Counter({(fold, label): n for fold, label, n, _ in cells})
@@ -128,15 +130,18 @@ def _fit(
     examples: DataFrame, sizes: Counter, n_trees: int, depth: int
 ) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
     examples = examples.coalesce(sizes.total() // _EXAMPLES_PER_TASK + 1)
-    examples = examples.sortWithinPartitions("draw")
-    growing, checking = examples.where(F.col("fold") > 0), examples.where(F.col("fold") == 0)
-    # A handful of examples may not give both labels to both parts.
-    if len({(fold == 0, label) for fold, label in sizes}) < 4:
-        growing = checking = examples
-
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.2, seed=0)
-    trees = booster.setWeightCol("weight").fit(growing)
-    margins = _with_margin(checking, trees, "features", "margin")
+    examples = examples.sortWithinPartitions("draw", "label")
+
+    def grow(left_out: int) -> GBTClassificationModel:
+        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.2, seed=0)
+        return booster.setWeightCol("weight").fit(examples.where(F.col("fold") != left_out))
+
+    folds = sorted({fold for fold, _ in sizes})
+    *blind, trees = concurrently(examples.sparkSession, grow, [*folds, N_FOLDS])
+    margins = union_all(
+        _with_margin(examples.where(F.col("fold") == fold), own, "features", "margin")
+        for fold, own in zip(folds, blind)
+    )
     return trees, IsotonicRegression(featuresCol="margin", weightCol="weight").fit(margins)
 
 

@@ -74,10 +74,19 @@ def test_odd_rows(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_a_text_with_both_labels_is_scored_between_them(spark):
+    texts = [f"{start} {end}" for start in ("you idiot", "good day", "WELL NOW!") for end in "abcdefghij"]
+    labels = [(n, 1) for n in [*range(10), *range(20, 30)]] + [(n, 0) for n in range(10, 30)]
+    docs = documents(spark, texts)
+    model = train_toxicity_model(docs, labels_of(spark, labels), n_trees=3)
+    scores = [score for _, score in rows_of(score_toxicity(docs, model), "doc_id", "score")]
+    assert scores[::10] == pytest.approx([1, 0, 0.5], abs=0.15)
+
+
 @pytest.mark.parametrize(
-    "labels, scores", [([], [0, 0]), ([(0, 1)], [1, 1]), ([(0, 1), (1, 0)], [1, 0])]
+    "labels, scores", [([], [0, 0]), ([(0, 1)], [1, 1]), ([(0, 1), (1, 0)], [0.5, 0.5])]
 )
-def test_with_hardly_any_labels(spark, labels, scores):
+def test_hardly_any_labels_are_not_calibrated_on_themselves(spark, labels, scores):
     docs = documents(spark, ["you idiot", "good morning"])
     model = train_toxicity_model(docs, labels_of(spark, labels), n_trees=2)
     assert rows_of(score_toxicity(docs, model), "doc_id", "score") == list(enumerate(scores))
