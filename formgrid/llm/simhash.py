@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from formgrid.llm.batches import over_texts, owners_of, ranges, split_words, word_table
 from formgrid.llm.hamming import hamming_links
-from formgrid.llm.rows import KEY, id_of, key_columns
+from formgrid.llm.rows import KEY, LAST_RANK, id_of, key_columns
 from formgrid.operators.components import connected_components
 from formgrid.operators.skew import lookup_join
 from formgrid.storage.scratch import stage
@@ -50,19 +50,31 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     """
     prints = _stored_fingerprints(docs, shingle_words)
     firsts = _first_documents(prints)
-    reached = firsts.select("fingerprint", "rank").union(_followers(firsts, distance))
+    reached = firsts.select("fingerprint", "rank").union(_followers(firsts, distance, ["rank"]))
     groups = reached.groupBy("fingerprint").agg(id_of(F.min("rank")).alias("component_id"))
     rows = prints.select(id_of("rank").alias("doc_id"), "fingerprint")
     return lookup_join(rows, groups, ["fingerprint"]).select(*rows.columns, "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, distance: int = 2, uncut: DataFrame | None = None
+) -> DataFrame:
     """One row of each component of :func:`group_near_duplicates`, with its columns unchanged.
 
     It is the one with the smallest id. Among rows that share it, repeated ones too, a hash decides.
+
+    A near copy that has lost the lines it shares with its original no longer resembles it. So
+    ``uncut`` may give the documents as they were before lines were cut. A row then also carries the
+    fingerprint of the text there with its id and its first line, and stays if it leads under both.
     """
-    firsts = _first_documents(_stored_fingerprints(docs, shingle_words))
-    leaders = firsts.join(_followers(firsts, distance), "fingerprint", "left_anti").select(*KEY)
+    if uncut is None:
+        prints = _stored_fingerprints(docs, shingle_words)
+    else:
+        prints = _with_uncut_fingerprints(docs, uncut, shingle_words)
+    firsts = _first_documents(prints)
+    leaders = firsts.join(_followers(firsts, distance, KEY), "fingerprint", "left_anti")
+    outranked = prints.join(leaders, prints.columns, "left_anti")
+    leaders = leaders.join(outranked, KEY, "left_anti").select(*KEY)
     packed = docs.select(*key_columns(), F.struct("*").alias("row"))
     place = F.row_number().over(
         Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
@@ -76,19 +88,34 @@ def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return stage(prints, "fingerprints")
 
 
+def _with_uncut_fingerprints(docs: DataFrame, uncut: DataFrame, shingle_words: int) -> DataFrame:
+    """Both fingerprints under each row's key. Texts that are gone still link others, but rank last."""
+    fingerprint, line = simhash(shingle_words).alias("fingerprint"), r"[^\n]+"
+    first_line = F.xxhash64(F.regexp_extract("text", line, 0)).alias("line")
+    lines = F.transform(F.array_remove(F.split("text", "\n"), ""), lambda own: F.xxhash64(own))
+    now = stage(docs.select(*key_columns(), fingerprint, first_line), "fingerprints")
+    before = uncut.select(key_columns()[0], fingerprint, F.array_distinct(lines).alias("lines"))
+    before = stage(before, "fingerprints")
+
+    by_line = before.select("rank", "fingerprint", F.explode("lines").alias("line"))
+    carried = now.drop("fingerprint").distinct().join(by_line, ["rank", "line"])
+    bridges = before.select("fingerprint").withColumns(dict.fromkeys(KEY, F.lit(LAST_RANK)))
+    return stage(now.unionByName(carried).drop("line").unionByName(bridges), "fingerprints")
+
+
 def _first_documents(prints: DataFrame) -> DataFrame:
     """Each distinct fingerprint with the key of its first document."""
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"))
     return stage(firsts.select("fingerprint", "first.*"), "fingerprints")
 
 
-def _followers(firsts: DataFrame, distance: int) -> DataFrame:
+def _followers(firsts: DataFrame, distance: int, order: list[str]) -> DataFrame:
     """Each ``fingerprint`` that does not lead its group, with the ``rank`` of the one that does.
 
-    Nodes are ordered by rank, so a component's root is its first document.
+    Nodes are in the ``order`` of their documents, so a component's root is its first document.
     """
-    codes = firsts.select(F.col("fingerprint").alias("code"), "rank")
-    roots = connected_components(hamming_links(codes, distance, labels=["rank"]))
+    codes = firsts.select(F.col("fingerprint").alias("code"), *order)
+    roots = connected_components(hamming_links(codes, distance, labels=order))
     return roots.select(F.col("node.code").alias("fingerprint"), "root.rank")
 
 
