@@ -15,15 +15,19 @@ from formgrid.llm.language import LETTER, keep_languages, train_language_model
 from formgrid.llm.lines import remove_repeated_lines
 from formgrid.llm.mixing import mix_sources
 from formgrid.llm.queries import MIX_BUDGET, MIX_MAX_EPOCHS, MIX_WEIGHTS, read
-from formgrid.llm.rows import stage_alone
+from formgrid.llm.rows import freeing_shuffles
 from formgrid.llm.simhash import drop_near_duplicates
+from formgrid.sources.tables import table_path
+from formgrid.storage.files import exists
+from formgrid.storage.scratch import stage_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are clearly in none.
 
     Null and empty texts go, as do those without a letter. A null ``lang`` is no reason to go. If no
-    document has a label, there is nothing to judge by and every text with a letter stays.
+    document has a label, there is nothing to judge by and every text with a letter stays. A text
+    that lies exactly between two languages stays, and repeated rows stay or go together.
     """
     model = train_language_model(docs)
     return keep_languages(docs, model) if model.families else docs.where(docs.text.rlike(LETTER))
@@ -44,9 +48,12 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of near duplicates.
 
-    Of repeated rows one stays, and so does one of all the texts without words.
+    The stage before cuts out just what a near copy shares with its original. So documents are
+    compared as they are now, and also as the folder's table, if it has one, holds them uncut.
+    Of repeated rows one stays, and so does one of all the texts without words, null ones included.
     """
-    return drop_near_duplicates(docs)
+    uncut = read(spark, sf_dir) if exists(spark, table_path(sf_dir, "documents")) else None
+    return drop_near_duplicates(docs, uncut=uncut)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Take each document as often as its source's target asks, numbering the copies in ``epoch``.
 
     A null source is one of its own, texts without words go, and repeated rows are taken together.
+    A column that is already named ``epoch`` is overwritten.
     """
     return mix_sources(docs, MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_EPOCHS)
 
@@ -75,8 +83,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a folder's documents. Each stage is stored before the next reads it."""
-    docs = read(spark, sf_dir)
-    for name, function in STAGES:
-        docs = stage_alone(function(spark, docs, sf_dir), name)
-    return docs
+    """The training mix of a folder's documents.
+
+    Each stage is stored before the next reads it, and released, with all its working tables, once
+    the next is stored. Only the mix is left behind.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read(spark, sf_dir)
+        name, function = STAGES[n_stages - 1]
+        return stage_result(spark, lambda: function(spark, after(n_stages - 1), sf_dir), name)
+
+    with freeing_shuffles(spark):
+        return after(len(STAGES))
