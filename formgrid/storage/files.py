@@ -103,6 +103,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         _rename(spark, draft, path)
 
 
+def move(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a :func:`temporary` folder its lasting name. An existing path is an error."""
+    _rename(spark, draft, path)
+
+
 @contextmanager
 def temporary(spark: SparkSession, parent: str, prefix: str = "_draft") -> Iterator[str]:
     """A new, unique path under the parent. What the block leaves there is removed."""

@@ -62,11 +62,14 @@ class ChangeIngest(StreamJob):
 
 
 class ChangeRouter(StreamJob):
-    """Addresses each change to its row and column in a report, and sets aside those with none."""
+    """Addresses each change to its row and column in a report, and sets aside those with none.
+
+    The stored rows are first reduced to the batch's codes, so a batch never shuffles the others.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.owners = BatchTable(spark, f"{folder}/owners")
+        self.owners = BatchTable(spark, f"{folder}/owners", index=CODE)
         self.catalog = BatchTable(spark, f"{folder}/catalog")
         self.routed = BatchTable(spark, f"{folder}/routed")
         self.unplaced = BatchTable(spark, f"{folder}/unplaced")
@@ -89,7 +92,7 @@ class ChangeRouter(StreamJob):
         )
         outcome = F.coalesce(problem, F.lit("routed")).alias("outcome")
         has_place = F.col("outcome") == "routed"
-        in_rows = lookup_join(batch, self.owners.read(), CODE, "left")
+        in_rows = lookup_join(batch, self.owners.find(batch), CODE, "left")
         placed = place_in_columns(in_rows, self.catalog.read(), how="left")
         placed = placed.select(*CHANGE, "code", *OWNER_ORDER, "header", "value", outcome)
         with cached(placed):

@@ -1,7 +1,8 @@
 """Streams that follow records as they change.
 
 Both jobs publish a batch's effect first and merge the batch into their stored records last. A
-batch that is replayed therefore finds the records as they were before it.
+batch that is replayed therefore finds the records as they were before it. Stored rows are
+found by key, so a batch reads what it touches and not the stores.
 """
 
 from __future__ import annotations
@@ -97,8 +98,8 @@ class LiveReport(RecordJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.with_person = BatchTable(spark, f"{folder}/with-person")
-        self.cells = UpsertTable(spark, f"{folder}/cells", CELL, last_values)
+        self.with_person = BatchTable(spark, f"{folder}/with-person", index=RECORD)
+        self.cells = UpsertTable(spark, f"{folder}/cells", CELL, last_values, index=CODE)
         self.report = UpsertTable(
             spark,
             f"{folder}/report",
@@ -106,6 +107,10 @@ class LiveReport(RecordJob):
             lambda rows: latest(rows, CELL, ["batch", *self.ROW_STATE]),
         )
 
+    def load(self, tables: Tables) -> None:
+        super().load(tables)
+        self.records.index_codes()
+
     def prepare(self, record_changes: DataFrame, attribute_changes: DataFrame) -> DataFrame:
         records = record_changes.select(F.struct("*").alias("record"))
         cell = F.struct(*CELL, "seq", "value").alias("cell")
@@ -122,7 +127,8 @@ class LiveReport(RecordJob):
             staged(self.records.holders(touched, records), "holders") as holders,
         ):
             complete = self._classified(holders).where(~any_null(REQUIRED_OF_RECORD))
-            owners = owner_rows(complete.join(self.with_person.read(), RECORD))
+            with_person = self.with_person.find(active_records(holders))
+            owners = owner_rows(complete.join(with_person, RECORD))
             rows = self.cells.lookup(touched).join(owners, CODE, "left")
             self.report.upsert(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
         self.records.apply(records, batch_id)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 import zipfile
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 from xml.etree import ElementTree
@@ -57,6 +60,34 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """How many rows the block's tasks ``scanned`` from Parquet and ``shuffled``, by the event log."""
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_text().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            totals["scanned"] += metrics["Input Metrics"]["Records Read"]
+            totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in ALL_SCHEMAS:

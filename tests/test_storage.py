@@ -12,9 +12,10 @@ from formgrid.operators.cells import latest
 from formgrid.operators.changes import time_batches
 from formgrid.plans.stores import CellStore, RecordStore, ReportStore
 from formgrid.queries.history import CELL_STORE_MERGE_SQL, RECORD_UPSERT_SQL
+from formgrid.session import concurrently
 from formgrid.sources.tables import read_table
-from formgrid.storage import files
-from formgrid.storage.scratch import scratch_root, staged
+from formgrid.storage import buckets, files
+from formgrid.storage.scratch import scratch_root, stage, stage_result, staged
 from formgrid.storage.tables import BatchTable, Commit, Commits, UpsertTable
 from tests.support import assert_matches_sql, bag, frame, rows_of
 
@@ -113,6 +114,36 @@ def test_an_appended_table_keeps_few_parts_and_all_rows(spark, tmp_path):
     assert rows_of(table.read()) == sorted(rows * 2) and table.commits.has_batch(9)
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 300, 2000])
+def test_rows_are_found_by_key_in_buckets_and_batches(spark, tmp_path, monkeypatch, n_keys):
+    def versions(ids, seq):
+        return ids.select((F.col("id") % 5000).alias("key"), "id", F.lit(seq).alias("seq"))
+
+    def merge(rows):
+        return latest(rows, ["key", "id"], ["seq"])
+
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 40_000)
+    monkeypatch.setattr(buckets, "MAX_KEYS", 1000)
+    table = UpsertTable(spark, f"{tmp_path}/table", ["key", "id"], merge, index=["key"])
+    table.replace(versions(spark.range(15_000), 0))
+    table.upsert(versions(spark.range(10, numPartitions=1), 1))
+    wanted = local_frame(spark, [(key,) for key in [None, *range(n_keys)]] * 2, "key int")
+    found = table.lookup(wanted)
+    assert bag(found) == bag(table.read().where(F.col("key") < n_keys)) and found.count() == 3 * n_keys
+    assert n_keys > 1 or len(found.inputFiles()) <= 2 < len(table.read().inputFiles()) / 3
+
+
+def test_a_staged_result_outlives_the_tables_behind_it(spark):
+    def job():
+        first, second = concurrently(spark, lambda n: stage(spark.range(n), "part"), [2, 3])
+        return first.union(second)
+
+    before = files.list_names(spark, scratch_root(spark))
+    assert stage_result(spark, job, "whole").count() == 5
+    (left,) = set(files.list_names(spark, scratch_root(spark))).difference(before)
+    assert left.startswith("whole")
+
+
 def test_time_batches_share_out_the_whole_log(spark, awkward_dir):
     log = read_table(spark, awkward_dir, "attribute_changes")
     first, second, third = (bag(batch) for batch in time_batches(log, "arrived_at", 3))
