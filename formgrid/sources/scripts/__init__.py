@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from itertools import product
 from pathlib import Path
 from typing import Any
@@ -48,17 +48,27 @@ def plan_script(tables: Tables, name: str, text: str, arguments: Mapping[str, An
         raise ScriptError(f"script {name!r} is not a valid query: {error.getMessage()}") from error
 
 
+@contextmanager
+def stored_by_source(tables: Tables, sources: Sequence[str]) -> Iterator[dict[str, Tables]]:
+    """Each source's tables, read once and stored apart for the duration of the block."""
+    with ExitStack() as stored:
+        splits = [split_by_source(rows, sources) for rows in tables.by_name().values()]
+        parts = concurrently(tables.spark, stored.enter_context, splits)
+        yield {source: Tables(*(by_source[source] for by_source in parts)) for source in sources}
+
+
 def run_scripts(
     tables: Tables,
     sources: Sequence[str],
     output: str,
     arguments: Mapping[str, Any] | None = None,
     folder: str = STANDARD_SCRIPTS,
+    by_source: Mapping[str, Tables] | None = None,
 ) -> dict[tuple[str, str], DataFrame]:
     """Run every script for every source, which it gets as ``:source``, and publish the results.
 
-    The scripts are read anew on each call. The tables are read once and stored by source, and a
-    script sees only the rows of its own. Returns the written tables by source and script.
+    The scripts are read anew on each call. A script sees only the rows of its own source, which
+    are :func:`stored_by_source` unless they are given. Returns the written tables by source and script.
     """
     spark = tables.spark
     scripts = load_scripts(spark, folder)
@@ -72,13 +82,7 @@ def run_scripts(
     # Planning comes first, so that a faulty script costs no pass over the tables.
     shapes = {name: plan(tables, "", name) for name in scripts}
     runs = list(product(sources, scripts))
-    with ExitStack() as stored, files.publishing(spark, output) as draft:
-        splits = [split_by_source(rows, sources) for rows in tables.by_name().values()]
-        parts = concurrently(spark, stored.enter_context, splits)
-
-        def write(run: tuple[str, str]) -> None:
-            own = Tables(*(by_source[run[0]] for by_source in parts))
-            plan(own, *run).write.parquet(place(draft, *run))
-
-        concurrently(spark, write, runs)
+    stored = stored_by_source(tables, sources) if by_source is None else nullcontext(by_source)
+    with stored as own, files.publishing(spark, output) as draft:
+        concurrently(spark, lambda run: plan(own[run[0]], *run).write.parquet(place(draft, *run)), runs)
     return {run: files.read_like(shapes[run[1]], place(output, *run)) for run in runs}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formgrid.errors import ExtractError, SchemaError, ScriptError
 from formgrid.plans.live import run_live_report
+from formgrid.sources import database as databases
 from formgrid.sources.database import Database, Snapshot, extract_databases, read_database_table
 from formgrid.sources.extracts import combine_extracts, read_extracts
 from formgrid.sources.scripts import plan_script, run_scripts
@@ -134,6 +135,32 @@ def test_a_zone_that_skips_hours_is_refused(spark, example, tmp_path):
         zones.setDefault(before)
 
 
+def test_readers_enter_a_snapshot_by_its_returned_name_while_its_transaction_lasts(
+    spark, example, tmp_path
+):
+    # A schema that holds only the first classification stands in for the snapshot.
+    database, connections, connect = embedded_database(example, "A"), [], databases._connect
+    views = [f"CREATE VIEW frozen.{name} AS SELECT * FROM app.{name}" for name in example.by_name()]
+    execute(spark, database, f"{views[0]} WHERE id = 1", *views[1:])
+    snapshot = Snapshot("VALUES 'frozen'", None, "SET SCHEMA {name}", "DROP VIEW {name}.case_records")
+
+    def remembered(*arguments):
+        connections.append(connect(*arguments))
+        return connections[-1]
+
+    def written_in_the_transaction(rows, path, write=files.write_table):
+        assert not connections[0].getAutoCommit()
+        return write(rows, path)
+
+    with (
+        mock.patch.object(databases, "_connect", remembered),
+        mock.patch.object(files, "write_table", written_in_the_transaction),
+    ):
+        copy = extract_databases(spark, [replace(database, snapshot=snapshot)], f"{tmp_path}/copy")
+    assert rows_of(copy.classifications, "id") == [(1,)] and connections[0].isClosed()
+    execute(spark, database, views[1])
+
+
 def test_a_database_that_never_rests_fails_without_a_snapshot(spark, example, tmp_path):
     database = embedded_database(example, "B")
     edits = [[f"UPDATE case_records SET status = 's{n}'"] for n in range(2)]
