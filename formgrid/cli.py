@@ -22,11 +22,12 @@ from formgrid.plans.scripted import Scripts
 from formgrid.session import get_session
 from formgrid.sinks.workbooks import DEFAULT_FORMAT, SheetFormat
 from formgrid.sources.database import Database, Snapshot
-from formgrid.sources.tables import MAX_SOURCES, read_tables
+from formgrid.sources.tables import MAX_SOURCES, read_sources, read_tables
 from formgrid.storage.files import publish_table
+from formgrid.streaming.bundles import ReportBundles
 from formgrid.streaming.cells import LatestCells, WideReports
 from formgrid.streaming.changes import ChangeIngest, ChangeRouter, NewVariableAlerts, SlotActivity
-from formgrid.streaming.job import read_inbox
+from formgrid.streaming.job import StreamJob, read_inbox
 from formgrid.streaming.records import LiveReport, StatusCounts
 
 STREAM_JOBS = {
@@ -76,8 +77,6 @@ def load_databases(path: str) -> list[Database]:
 
 def _run(spark: SparkSession, given: Namespace) -> None:
     settings = {"run_time": given.run_time or datetime.now(timezone.utc), **_bundle_settings(given)}
-    if given.scripts:
-        settings["scripts"] = Scripts(given.scripts, dict(given.argument))
     if given.databases:
         _show(run_live_report(spark, load_databases(given.databases), **settings))
     else:
@@ -102,7 +101,18 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, given: Namespace) -> None:
-    job = STREAM_JOBS[given.job](spark, given.output)
+    _follow(spark, given, STREAM_JOBS[given.job](spark, given.output))
+
+
+def _bundles(spark: SparkSession, given: Namespace) -> None:
+    sources, now = read_sources(spark, given.tables), datetime.now(timezone.utc)
+    job = ReportBundles(spark, given.output, sources, now, **_workbook_settings(given))
+    _follow(spark, given, job)
+    if given.finish:
+        job.finish()
+
+
+def _follow(spark: SparkSession, given: Namespace, job: StreamJob) -> None:
     job.load(read_tables(spark, given.tables))
     streams = [read_inbox(spark, f"{given.inbox}/{log}", log, given.max_bytes) for log in job.logs]
     if given.every:
@@ -112,13 +122,17 @@ def _stream(spark: SparkSession, given: Namespace) -> None:
 
 
 def _bundle_settings(given: Namespace) -> dict:
+    scripts = Scripts(given.scripts, dict(given.argument)) if given.scripts else None
+    own = {"output": given.output, "strict": given.strict, "scripts": scripts}
+    return own | _workbook_settings(given)
+
+
+def _workbook_settings(given: Namespace) -> dict:
     return {
-        "output": given.output,
         "schedule": Schedule(given.slots, given.zone),
         "sheet_format": SheetFormat(
             given.max_rows, given.timestamp_pattern, given.decimal_comma, given.date_pattern
         ),
-        "strict": given.strict,
     }
 
 
@@ -158,10 +172,6 @@ def _parser() -> ArgumentParser:
     run.add_argument(
         "--run-time", type=datetime.fromisoformat, help="UTC unless it has an offset; default now"
     )
-    run.add_argument("--scripts", help="folder with catalog.sql, layout.sql and values.sql")
-    run.add_argument(
-        "--argument", action="append", default=[], type=_named_value, help="a script's NAME=VALUE"
-    )
     _add_bundle_options(run)
 
     day = add("day", _day, "publish those of a day's slots that are missing")
@@ -185,14 +195,32 @@ def _parser() -> ArgumentParser:
 
     stream = add("stream", _stream, "start or resume a streaming job")
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--tables", required=True, help="the extract that the changes follow")
-    stream.add_argument("--inbox", required=True, help="folder with a subfolder per change log")
-    stream.add_argument("--max-bytes", type=int, help="most input per batch")
-    stream.add_argument("--every", help="keep running, such as '1 minute'; default: catch up, stop")
+    _add_stream_options(stream)
+
+    bundles = add("bundles", _bundles, "follow both change logs, and publish each slot that passes")
+    bundles.add_argument("--finish", action="store_true", help="the logs have ended: close their slot")
+    _add_stream_options(bundles)
+    _add_workbook_options(bundles)
     return parser
 
 
+def _add_stream_options(options: ArgumentParser) -> None:
+    options.add_argument("--tables", required=True, help="the extract that the changes follow")
+    options.add_argument("--inbox", required=True, help="folder with a subfolder per change log")
+    options.add_argument("--max-bytes", type=int, help="most input per batch")
+    options.add_argument("--every", help="keep running, such as '1 minute'; default: catch up, stop")
+
+
 def _add_bundle_options(options: ArgumentParser) -> None:
+    options.add_argument("--scripts", help="folder with catalog.sql, layout.sql and values.sql")
+    options.add_argument(
+        "--argument", action="append", default=[], type=_named_value, help="a script's NAME=VALUE"
+    )
+    options.add_argument("--strict", action="store_true", help="fail on a null required field")
+    _add_workbook_options(options)
+
+
+def _add_workbook_options(options: ArgumentParser) -> None:
     options.add_argument("--slots", nargs="+", default=DEFAULT_TIMES, metavar="HH:MM")
     options.add_argument("--zone", default=DEFAULT_ZONE, help="time zone of the slots")
     options.add_argument(
@@ -203,4 +231,3 @@ def _add_bundle_options(options: ArgumentParser) -> None:
     )
     options.add_argument("--timestamp-pattern", help="for cells; default: the date and the time")
     options.add_argument("--decimal-comma", action="store_true", help="read 1.234,50 as a number")
-    options.add_argument("--strict", action="store_true", help="fail on a null required field")

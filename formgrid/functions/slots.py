@@ -91,6 +91,11 @@ class Schedule:
         recent = self.slots_of(local.date() - timedelta(days=1)) + self.slots_of(local.date())
         return max(slot for slot in recent if slot <= local)
 
+    def slot_before(self, slot: datetime) -> datetime:
+        """The last slot before a local time."""
+        recent = self.slots_of(slot.date() - timedelta(days=1)) + self.slots_of(slot.date())
+        return max(earlier for earlier in recent if earlier < slot)
+
     def _offsets(self) -> list[Column]:
         return [F.expr(f"INTERVAL '0 {t.isoformat()}' DAY TO SECOND") for t in self.times]
 

@@ -12,6 +12,9 @@ from formgrid.session import overriding
 from formgrid.sources.tables import SCHEMAS, Tables
 from formgrid.storage.scratch import cached
 
+# The column that tells when a row of each log reached its readers.
+ARRIVAL_TIMES = {"attribute_changes": "arrived_at", "record_changes": "changed_at"}
+
 # Reports cover all history, so no watermark bounds the state; it has to live outside the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,6 +64,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Commit one batch of the prepared stream to the job's tables."""
 
+    def finish(self) -> None:
+        """Publish whatever was held back for further input, once the logs have ended."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """What has been published so far."""

@@ -1,16 +1,23 @@
 from __future__ import annotations
 
+import json
 import shutil
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
 from formgrid import cli
 from formgrid.errors import NullFieldError, SchemaError, ScriptError
+from formgrid.plans import bundle
 from formgrid.plans.bundle import publish_bundle
+from formgrid.plans.live import FETCHED, run_live_report
 from formgrid.plans.scripted import Scripts
+from formgrid.queries.exports import FULL_REPORT
+from formgrid.sources.database import Database
 from formgrid.sources.scripts import STANDARD_SCRIPTS
-from tests.support import read_workbook
+from tests.support import embedded_database, read_workbook, rows_of
 
 
 @pytest.fixture
@@ -54,3 +61,57 @@ def test_a_faulty_script_publishes_nothing(example, scripts, tmp_path, text, err
         slot = datetime(2024, 4, 1, 6)
         publish_bundle(example, {"B": 1}, f"{tmp_path}/out", slot, scripts=Scripts(str(scripts)))
     assert not (tmp_path / "out").exists()
+
+
+def test_each_slot_of_a_day_reads_the_scripts_anew(spark, example_dir, scripts, tmp_path):
+    write_manifest, catalog = bundle.write_manifest, scripts / "catalog.sql"
+    original, output = catalog.read_text(), tmp_path / "out"
+
+    def release_and_break_the_script(*arguments):
+        write_manifest(*arguments)
+        catalog.write_text("SELECT nonsense")
+
+    def first_headers() -> dict[str, str]:
+        folders = [manifest.parent for manifest in output.glob("*/manifest.json")]
+        return {own.name[11:13]: read_workbook(*own.glob("Reporte A *"))[0][4] for own in folders}
+
+    with mock.patch.object(bundle, "write_manifest", release_and_break_the_script):
+        with pytest.raises(ScriptError, match="'catalog'"):
+            day = date(2024, 4, 1)
+            bundle.run_day(spark, example_dir, str(output), day, scripts=Scripts(str(scripts)))
+    assert first_headers() == {"06": "1_age"}
+
+    catalog.write_text(original.replace("left(name, 100)", "upper(name)"))
+    where = ["--tables", example_dir, "--output", str(output), "--scripts", str(scripts)]
+    assert cli.main(["day", *where, "--day", "2024-04-01", "--slots", "06:00", "11:00"]) == 0
+    assert first_headers() == {"06": "1_age", "11": "1_AGE"}
+
+
+def test_only_the_declared_columns_and_rows_leave_a_database(spark, example, tmp_path):
+    # Like an account without the right to personal fields, this view fails whoever names one.
+    view = {"record_persons": "(SELECT record_id FROM record_persons) p"}
+    database = replace(embedded_database(example, "A"), relations=view)
+    run_live_report(spark, [database], str(tmp_path), datetime(2024, 4, 1, 12), scripts=FULL_REPORT)
+
+    (folder,), own = tmp_path.glob("2024*"), example.of_sources(["A"])
+    fetched = {row[1]: row[2:] for row in rows_of(spark.read.parquet(f"{folder}/{FETCHED}"))}
+    assert fetched["record_persons"] == (("record_id",), own.persons.count())
+    assert fetched["case_records"][1] == own.records.where("active = 1").count() < own.records.count()
+    assert read_workbook(*folder.glob("*.xlsx"))[0][4] == "1_age"
+
+
+@pytest.mark.parametrize(
+    ("table", "need", "message"),
+    [
+        ("classifications", {"columns": ["id"]}, "needs `c`.`name`, undeclared in needs.json"),
+        ("classifications", {"columns": ["id", "title"]}, "columns of classifications from id, name"),
+        ("classifications", {"fields": ["id"]}, "not a valid declaration"),
+        ("people", {"columns": ["id"]}, "exactly the tables"),
+    ],
+)
+def test_a_faulty_declaration_fails_before_any_connection(spark, scripts, tmp_path, table, need, message):
+    declared = shutil.copy(f"{FULL_REPORT.folder.removeprefix('file:')}/needs.json", scripts / "needs.json")
+    declared.write_text(json.dumps(json.loads(declared.read_text()) | {table: need}))
+    nowhere, edited = [Database("A", "jdbc:nowhere")], Scripts(str(scripts))
+    with pytest.raises(ScriptError, match=message):
+        run_live_report(spark, nowhere, str(tmp_path), datetime(2024, 4, 1), scripts=edited)

@@ -6,16 +6,19 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from formgrid.functions.slots import Schedule
 from formgrid.operators.changes import time_batches
+from formgrid.plans import bundle
 from formgrid.queries import streams
+from formgrid.session import overriding
 from formgrid.sources.tables import Tables, read_table
 from formgrid.storage.tables import Commits
+from formgrid.streaming.bundles import ReportBundles
 from formgrid.streaming.cells import LatestCells, WideReports
 from formgrid.streaming.changes import ChangeIngest, ChangeRouter, NewVariableAlerts, SlotActivity
-from formgrid.streaming.job import StreamJob, read_inbox
+from formgrid.streaming.job import ARRIVAL_TIMES, StreamJob, read_inbox
 from formgrid.streaming.records import LiveReport, StatusCounts
-from formgrid.streaming.replay import ARRIVAL_TIMES
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, counting_rows, frame, read_workbook, rows_of, tables_of
 
 NOW = datetime(2024, 5, 1, 12)
 
@@ -150,3 +153,58 @@ def test_values_wait_for_their_record_vanish_with_it_and_return(example, tmp_pat
     assert after(record_changes=[record(1, 4, "N1")]) == [("N1", "open", "20")]
     assert after(record_changes=[record(2, 4, "N2")]) == []
     assert after(record_changes=[record(3, 6, "N1", "back")]) == [("N1", "back", "20")]
+
+
+@pytest.mark.parametrize("kind", [ChangeRouter, StatusCounts, LiveReport])
+def test_a_batch_of_one_change_reads_and_shuffles_little_of_the_store(spark, tmp_path, kind):
+    ids = range(30_000)
+    rows = {
+        "classifications": [(1, "A", "North")],
+        "case_records": [(n, "A", 1, f"R{n}", NOW, "open", None, 1) for n in ids],
+        "record_persons": [(n, "A", *[None] * 5) for n in ids],
+        "record_attributes": [(n, "A", n, "Form", "age", "1", 1) for n in ids],
+    }
+    job = loaded(kind, tables_of(spark, rows), tmp_path / "job")
+    deliver(job, attribute_changes=[write(n, f"R{n}", "age", "2") for n in ids])
+    value, moved = write(10**6, "R7", "age", "3"), record(1, 7, "R7", "paid")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "64k"}
+    with overriding(spark, small), counting_rows(spark, tmp_path / "events") as counted:
+        deliver(job, attribute_changes=[value], record_changes=[moved])
+    assert 0 < counted["scanned"] < len(ids) / 10 and counted["shuffled"] < 100
+    assert job.read().where("value = '3'" if kind is ChangeRouter else "status = 'paid'").count() == 1
+
+
+def test_a_bundle_waits_for_both_logs_shows_nothing_later_and_is_published_once(example, tmp_path):
+    def restarted() -> ReportBundles:
+        schedule = Schedule(["06:00", "11:00", "14:00", "17:00"], "UTC")
+        job = ReportBundles(example.spark, str(tmp_path), {"A": 1}, NOW, schedule)
+        job.load(example)
+        return job
+
+    def age(seq: int, hour: int, value: str) -> tuple:
+        return (*write(seq, "R1", "age", value, "Basic")[:-1], NOW.replace(hour=hour))
+
+    def status(seq: int, hour: int, value: str) -> tuple:
+        return (seq, "A", 1, 1, "R1", datetime(2000, 1, 1), value, None, 1, NOW.replace(hour=hour))
+
+    def published() -> dict[str, list]:
+        folders = [manifest.parent for manifest in tmp_path.glob("bundles/*/manifest.json")]
+        sheets = {own: read_workbook(*own.glob("*.xlsx")) for own in folders}
+        owners = {own: min(row for row in rows if row[1] == "R1") for own, rows in sheets.items()}
+        return {own.name[11:13]: row[3:5] for own, row in owners.items()}
+
+    deliver(restarted(), attribute_changes=[age(1, 5, "40"), age(2, 11, "41"), age(3, 15, "42")])
+    assert published() == {} and restarted().read().isEmpty()
+
+    with mock.patch.object(bundle, "write_manifest", side_effect=OSError("crashed")):
+        with pytest.raises(StreamingQueryException, match="crashed"):
+            deliver(restarted(), record_changes=[status(1, 7, "checked"), status(2, 12, "paid")])
+    assert published() == {}
+    deliver(restarted())
+    assert published() == {"11": ["checked", 41]}
+
+    written = {own: own.stat().st_mtime_ns for own in tmp_path.glob("bundles/2024*/*.*")}
+    deliver(restarted(), record_changes=[status(3, 8, "late")])
+    restarted().finish()
+    assert published() == {"11": ["checked", 41], "17": ["late", 42]}
+    assert all(own.stat().st_mtime_ns == moment for own, moment in written.items())
