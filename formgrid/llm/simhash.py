@@ -73,7 +73,7 @@ def drop_near_duplicates(
         prints = _with_uncut_fingerprints(docs, uncut, shingle_words)
     firsts = _first_documents(prints)
     leaders = firsts.join(_followers(firsts, distance, KEY), "fingerprint", "left_anti")
-    outranked = prints.join(leaders, prints.columns, "left_anti")
+    outranked = prints.join(leaders, prints.columns, "left_anti").select(*KEY).distinct()
     leaders = leaders.join(outranked, KEY, "left_anti").select(*KEY)
     packed = docs.select(*key_columns(), F.struct("*").alias("row"))
     place = F.row_number().over(
@@ -99,7 +99,8 @@ def _with_uncut_fingerprints(docs: DataFrame, uncut: DataFrame, shingle_words: i
 
     by_line = before.select("rank", "fingerprint", F.explode("lines").alias("line"))
     carried = now.drop("fingerprint").distinct().join(by_line, ["rank", "line"])
-    bridges = before.select("fingerprint").withColumns(dict.fromkeys(KEY, F.lit(LAST_RANK)))
+    last = dict.fromkeys(KEY, F.lit(LAST_RANK))
+    bridges = before.select("fingerprint").distinct().withColumns(last)
     return stage(now.unionByName(carried).drop("line").unionByName(bridges), "fingerprints")
 
 
