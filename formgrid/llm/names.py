@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.llm.batches import SLICE_BYTES, slices
-from formgrid.llm.phrases import FEMALE, INTRODUCED, MALE, PLAIN, THING, TITLED, UNKNOWN
+from formgrid.llm.phrases import DOUBTFUL, FEMALE, INTRODUCED, MALE, PLAIN, THING, TITLED, UNKNOWN
 from formgrid.llm.rows import stage_alone, text_bytes
 from formgrid.operators.bounded import local_frame
 from formgrid.operators.skew import lookup_join
@@ -79,7 +79,10 @@ class NameTable(NamedTuple):
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Every case-folded ``word`` of the texts, with ``n_lower``, its uses in lower-case prose."""
+    """Every case-folded ``word`` of the texts, with ``n_lower``, its uses in lower-case prose.
+
+    A word has a row from each task. Few words are ever asked for, so only theirs are added up.
+    """
 
     def counted(tokens: Counter) -> pa.RecordBatch:
         words = Counter()
@@ -90,7 +93,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             else:
                 words.update(dict.fromkeys(_LETTERS.findall(bare.casefold()), 0))
         columns = pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())
-        return pa.record_batch(list(columns), ["word", "n_lower"])
+        return pa.record_batch(list(columns), ["word", "n_lower"]).sort_by("word")
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = Counter()
@@ -102,15 +105,15 @@ def count_words(docs: DataFrame) -> DataFrame:
                     tokens.clear()
         yield counted(tokens)
 
-    partials = docs.select(text_bytes().alias("text")).mapInArrow(in_task, "word string, n_lower long")
-    return partials.groupBy("word").agg(F.sum("n_lower").alias("n_lower"))
+    return docs.select(text_bytes().alias("text")).mapInArrow(in_task, "word string, n_lower long")
 
 
 def learn_names(phrases: DataFrame, vocabulary: DataFrame) -> NameTable:
     """The names among the ``phrases`` of a corpus, given its stored :func:`count_words`."""
     seeds = local_frame(phrases.sparkSession, _SEEDS.items(), "word string, seeded int")
-    # A single word that starts a sentence teaches nothing, and most phrases are such.
-    telling = (F.size("words") > 1) | ~F.col("opens") | F.col("words")[0].isin(list(_SEEDS))
+    # A single word that starts a sentence or is shouted teaches nothing, and most phrases are such.
+    stands_out = ~F.col("opens") & (F.col("cue") != DOUBTFUL)
+    telling = (F.size("words") > 1) | stands_out | F.col("words")[0].isin(list(_SEEDS))
     distinct = phrases.where(telling).groupBy(*_PHRASE).count()
     uses = distinct.select(
         _phrase_id().alias("phrase"),
@@ -151,7 +154,8 @@ def _word_facts(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
         (leads_names | (n_uses(cue == THING) > n_uses(cue >= PLAIN))).alias("unlikely"),
     )
     lower = 2 * F.coalesce("n_lower", F.lit(0)) > F.col("n_inside")
-    counted = facts.join(vocabulary.where(F.col("n_lower") > 0), "word", "left")
+    asked = vocabulary.join(uses.select("word").distinct(), "word", "left_semi")
+    counted = facts.join(asked.groupBy("word").agg(F.sum("n_lower").alias("n_lower")), "word", "left")
     return counted.select("word", lower.alias("lower"), (F.col("unlikely") | lower).alias("ordinary"))
 
 
