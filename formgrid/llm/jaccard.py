@@ -2,11 +2,12 @@
 
 Equal sets collapse into one *node* first. Each node posts the prefix that
 :mod:`formgrid.llm.shingles` chose for it, and two nodes are verified only if their prefixes match in
-as many tokens as the shorter lengthening calls for.
+as many tokens as the shorter lengthening calls for. A token's list is kept in *bands* by the size of
+the sets, and a posting probes only those bands with which its remaining tokens could still suffice.
 
 For groups, not every link is needed. While the lists are crowded, the costliest node of each
 neighbourhood goes ahead as its *leader* and is joined with all others, at one match per posting.
-That ties near copies together in linear time, and nodes of a list's largest component never meet.
+That ties near copies together in linear time, and nodes of a band's largest component never meet.
 What is left is joined in full, so no component is ever split.
 
 Shingles are compared as 64-bit hashes: two texts of 10,000 words are off by one shingle in about
@@ -26,7 +27,7 @@ from formgrid.llm.rows import id_of, stage_alone
 from formgrid.llm.shingles import Shingling, shingle_sets
 from formgrid.operators.bounded import local_frame
 from formgrid.operators.components import connected_components
-from formgrid.operators.skew import lookup_join
+from formgrid.operators.skew import fits_broadcast, lookup_join
 from formgrid.session import shuffle_partitions
 from formgrid.storage.scratch import stage_result
 
@@ -76,8 +77,7 @@ def join_similar(docs: DataFrame, shingling: Shingling = Shingling()) -> Jaccard
     Near copies all link with one another, so for very large groups of them ask for the groups.
     """
     sets, nodes = _stored_sets(docs, shingling)
-    postings = _postings(nodes, shingling.share)
-    listed = lookup_join(postings, stage_alone(_open_lists(postings), "lists"), ["token"])
+    listed = _with_bands(_postings(nodes, shingling.share), shingling.share)
     links = _verified(_all_matches(listed), nodes, shingling.share).select(
         id_of(F.least("rank", "other_rank")).alias("left_id"),
         id_of(F.greatest("rank", "other_rank")).alias("right_id"),
@@ -91,10 +91,14 @@ def join_similar(docs: DataFrame, shingling: Shingling = Shingling()) -> Jaccard
 def _stored_sets(docs: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
     """Every row's set, and a numbered node for each distinct one that may have a link."""
     sets = stage_alone(shingle_sets(docs, shingling), "sets")
-    same = (F.first(name).alias(name) for name in ("size", "tokens", "need", "cost"))
-    copies = sets.where(F.isnotnull("need")).groupBy("identity")
-    distinct = copies.agg(F.min("rank").alias("rank"), *same)
-    return sets, stage_alone(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    described = ["size", "tokens", "counts", "need", "cost"]
+    same = (F.first(name, ignorenulls=True).alias(name) for name in described)
+    copies = sets.where(F.isnotnull("identity")).groupBy("identity")
+    distinct = copies.agg(F.min("rank").alias("rank"), F.count("*").alias("n_copies"), *same)
+    # A set that shares its prefix with its own copies alone needs no tokens.
+    tokens = F.when(F.array_max("counts") > F.col("n_copies"), F.col("tokens"))
+    nodes = distinct.withColumns({"tokens": tokens, "node": F.monotonically_increasing_id()})
+    return sets, stage_alone(nodes, "nodes")
 
 
 def _labelled(sets: DataFrame, firsts: DataFrame, name: str) -> DataFrame:
@@ -111,11 +115,10 @@ def _spanning_links(nodes: DataFrame, share: Fraction) -> DataFrame:
     links = local_frame(nodes.sparkSession, [], "node long, other long")
     postings, before = _postings(nodes, share), math.inf
     while True:
-        lists = stage_alone(_open_lists(postings), "lists")
-        n_postings, n_matches = lists.agg(F.sum("n"), F.sum("n_matches")).first()
+        listed = _with_bands(postings, share)
+        n_postings, n_matches = listed.agg(F.count("*"), F.sum("n_matches")).first()
         if not n_matches:
             return links
-        listed = stage_alone(lookup_join(postings, lists, ["token"]), "postings")
         if n_matches <= _CROWDED * n_postings or n_matches > _PROGRESS * before:
             return links.union(_verified(_all_matches(listed), nodes, share).select(*links.columns))
 
@@ -132,17 +135,30 @@ def _in_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _postings(nodes: DataFrame, share: Fraction) -> DataFrame:
-    """A row for each token of a prefix, with the number of tokens ``after`` it in the set.
+    """A row for each token of a prefix that another set has, with the number of tokens ``after`` it.
 
     A larger partner needs a larger overlap, so a shorter part of the prefix is ``indexed`` for it.
+    The postings of a common token are dealt over ``n_pieces``.
     """
-    overlap = F.expr(f"(size * {share.numerator} - 1) DIV {share.denominator} + 1")
-    prefix = F.slice("tokens", 1, (F.size("tokens") - overlap + F.col("need")).cast("int"))
-    own = ["node", "size", "need", "cost"]
-    posted = nodes.select(*own, F.size("tokens").alias("n"), F.posexplode(prefix).alias("at", "token"))
-    after = F.col("n") - F.col("at") - 1
-    indexed = _suffices(after + F.col("need"), 2 * F.col("size"), share).alias("indexed")
-    return posted.select("token", *own, after.alias("after"), indexed, F.col("node").alias("component"))
+    own, count = ["node", "size", "need", "cost"], F.col("count")
+    prefix = F.slice("tokens", 1, F.size("counts")).alias("token")
+    entries = F.posexplode(F.arrays_zip(prefix, F.col("counts").alias("count"))).alias("at", "entry")
+    posted = nodes.select(*own, "n_copies", F.size("tokens").alias("n"), entries).select("*", "entry.*")
+    after, n_pieces = F.col("n") - F.col("at") - 1, F.ceil(count / TILE)
+    return posted.where(count > F.col("n_copies")).select(
+        "token",
+        n_pieces.alias("n_pieces"),
+        F.pmod(F.xxhash64("node"), n_pieces).alias("piece"),
+        *own,
+        after.alias("after"),
+        _suffices(after + F.col("need"), 2 * F.col("size"), share).alias("indexed"),
+        F.col("node").alias("component"),
+    )
+
+
+def _for_each_piece(rows: DataFrame) -> DataFrame:
+    pieces = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))
+    return rows.withColumn("piece", pieces).drop("n_pieces")
 
 
 def _suffices(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
@@ -150,27 +166,35 @@ def _suffices(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
     return overlap.cast("long") * share.denominator >= (both_sizes - overlap) * share.numerator
 
 
-def _open_lists(postings: DataFrame) -> DataFrame:
-    """The tokens that can still give a match, each with its largest component as ``main``."""
-    counts = F.count("*").alias("n"), F.count_if("indexed").alias("n_indexed")
-    parts = postings.groupBy("token", "component").agg(*counts)
-    lists = parts.groupBy("token").agg(
-        F.max(F.struct("n", "n_indexed", "component")).alias("main"),
-        *(F.sum(name).alias(name) for name in ("n", "n_indexed")),
-    )
-    lanes = (_lane_sizes(F.lit(inside)) for inside in (True, False))
-    n_matches = sum(indexed.cast("double") * probing for indexed, probing in lanes)
-    return lists.withColumn("n_matches", n_matches).where(F.col("n_matches") > 0)
+def _with_bands(postings: DataFrame, share: Fraction) -> DataFrame:
+    """The postings that can still match, with the ``bands`` that they probe for ``n_matches``.
 
-
-def _lane_sizes(lane: Column) -> tuple[Column, Column]:
-    """How many postings are indexed in a lane of a list, and how many probe it.
-
-    The true lane indexes the main component for the outsiders; the false one these for everybody.
+    A band has its ``size``, ``n`` indexed postings, and ``n_main`` in its largest component, ``main``.
     """
-    inside = F.col("main.n_indexed")
-    indexed = F.when(lane, inside).otherwise(F.col("n_indexed") - inside)
-    return indexed, F.col("n") - F.when(lane, F.col("main.n")).otherwise(0)
+    token, size = ["token", "n_pieces"], F.when(F.col("indexed"), F.col("size")).alias("size")
+    parts = postings.groupBy(*token, size, "component").count()
+    bands = parts.groupBy(*token, "size").agg(
+        F.sum("count").alias("n"),
+        F.max(F.struct(F.col("count").alias("n_main"), F.col("component").alias("main"))).alias("top"),
+    )
+    band = F.when(F.isnotnull("size"), F.struct("size", "n", "top.n_main", "top.main"))
+    mixed = (F.min("top.main") < F.max("top.main")) | F.bool_or(F.col("top.n_main") < F.col("n"))
+    lists = bands.groupBy(*token).agg(F.collect_list(band).alias("bands"), mixed.alias("mixed"))
+
+    def n_partners(band: Column) -> Column:
+        return band["n"] - F.when(band["main"] == F.col("component"), band["n_main"]).otherwise(0)
+
+    def within_reach(band: Column) -> Column:
+        overlap, own = F.least(F.col("after") + F.col("need"), band["size"]), F.col("size")
+        fits = (band["size"] <= own) & _suffices(overlap, band["size"] + own, share)
+        return fits & (n_partners(band) > 0)
+
+    listed = (
+        postings.join(_for_each_piece(lists.where("mixed").drop("mixed")), ["token", "piece"])
+        .withColumn("bands", F.filter("bands", within_reach))
+        .withColumn("n_matches", F.aggregate("bands", F.lit(0.0), lambda n, own: n + n_partners(own)))
+    )
+    return stage_alone(listed, "postings").where(F.col("indexed") | (F.col("n_matches") > 0))
 
 
 def _side() -> Column:
@@ -178,36 +202,51 @@ def _side() -> Column:
 
 
 def _all_matches(listed: DataFrame) -> DataFrame:
-    """For each token, its indexed postings ``a`` with the postings ``b`` of larger sets."""
-    inside = F.col("component") == F.col("main.component")
-    n_indexed, n_probing = _lane_sizes(F.col("lane"))
-    tile = ["token", "lane", "of_a", "of_b"]
-
-    def tiled(rows: DataFrame, side: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-        dealt = F.pmod(F.xxhash64("node"), F.ceil(n_own / TILE)).alias(f"of_{side}")
-        copied = F.explode(F.sequence(F.lit(0), F.ceil(n_other / TILE) - 1)).alias(f"of_{other}")
-        placed = rows.where(F.least(n_own, n_other) > 0)
-        placed = placed.select("token", "lane", dealt, copied, _side().alias(side))
-        # A join that multiplies rows must not be coalesced for the size of its input.
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+    """For each band, its postings ``a`` with the postings ``b`` of larger sets that probe it.
 
-    index = listed.where("indexed").withColumn("lane", inside)
-    probes = listed.withColumn("lane", F.explode(F.array_distinct(F.array(F.lit(False), ~inside))))
-    index = tiled(index, "a", n_indexed, "b", n_probing)
-    matches = index.join(tiled(probes, "b", n_probing, "a", n_indexed), tile)
+    A band has two lanes. The ``inside`` one holds its main component, which only outsiders probe.
+    """
+    band, lane = F.col("band"), ["token", "size", "inside"]
+    lanes = F.array(
+        F.when(band["n"] > band["n_main"], False), F.when(band["main"] != F.col("component"), True)
+    )
+    probes = (
+        listed.withColumn("band", F.explode("bands"))
+        .withColumn("inside", F.explode(F.array_compact(lanes)))
+        .select("token", "n_pieces", "inside", "band.*", _side().alias("b"))
+    )
+    n_indexed = F.when(F.col("inside"), F.col("n_main")).otherwise(F.col("n") - F.col("n_main"))
+    asked = probes.groupBy(*lane, "n_pieces", "main", n_indexed.alias("n_a"))
+    asked = stage_alone(_for_each_piece(asked.agg(F.count("*").alias("n_b"))), "lanes")
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.col(f"n_{name}") / TILE) for name in (side, other))
+        dealt = F.pmod(F.xxhash64(f"{side}.node"), n_own).alias(f"of_{side}")
+        copied = F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"of_{other}")
+        # A join that multiplies rows must not be coalesced for the size of its input.
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        return rows.select(*lane, dealt, copied, side).repartition(n_tasks, *lane, "of_a", "of_b")
+
+    index = listed.where("indexed").select("token", "size", "piece", _side().alias("a"))
+    index = index.join(asked, ["token", "size", "piece"])
+    index = index.where(F.col("inside") == (F.col("a.component") == F.col("main")))
+    probes = probes.select(*lane, F.pmod(F.xxhash64("b.node"), "n_pieces").alias("piece"), "b")
+    probes = probes.join(asked, [*lane, "piece"])
+    matches = tiled(index, "a", "b").join(tiled(probes, "b", "a"), [*lane, "of_a", "of_b"])
     return matches.where(F.struct("a.size", "a.node") < F.struct("b.size", "b.node"))
 
 
 def _leading_postings(listed: DataFrame) -> DataFrame:
     """The postings ``a`` of the nodes that are costliest in all their lists: one a list at most."""
-    heads = listed.groupBy("token").agg(F.max(_side()).alias("a"))
+    heads = listed.groupBy("token", "n_pieces").agg(F.max(_side()).alias("a"))
     posted, won = (rows.groupBy("node").count() for rows in (listed, heads.select("a.node")))
     leaders = posted.join(won, ["node", "count"])
     return heads.join(leaders, F.col("a.node") == F.col("node"), "left_semi")
 
 
 def _leader_matches(listed: DataFrame, leading: DataFrame) -> DataFrame:
-    return lookup_join(listed.select("token", _side().alias("b")), leading, ["token"])
+    followers = listed.select("token", "piece", _side().alias("b"))
+    return followers.join(_for_each_piece(leading), ["token", "piece"])
 
 
 def _verified(matches: DataFrame, nodes: DataFrame, share: Fraction) -> DataFrame:
@@ -223,6 +262,9 @@ def _verified(matches: DataFrame, nodes: DataFrame, share: Fraction) -> DataFram
     candidates = stage_alone(counted.select("node", "other"), "candidates")
 
     sets = nodes.select("node", "rank", "size", "tokens")
+    if fits_broadcast(candidates):
+        involved = candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+        sets = sets.join(F.broadcast(involved), "node", "left_semi")
     others = sets.toDF("other", "other_rank", "other_size", "other_tokens")
     both_sizes, n_shared = F.col("size") + F.col("other_size"), F.col("n_shared")
     return (

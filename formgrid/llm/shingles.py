@@ -50,6 +50,7 @@ _SETS = pa.schema(
         "size": pa.int64(),
         "identity": pa.binary(),
         "tokens": pa.list_(pa.int64()),
+        "counts": pa.list_(pa.int64()),
         "need": pa.int32(),
         "cost": pa.int64(),
     }
@@ -82,7 +83,8 @@ def shingle_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
     """Each row's ``rank`` and the ``size`` of its set.
 
     A row that may resemble another also has its set's ``identity``. Of each such set, at least the
-    first row has the ``tokens``, the matches that it will ``need``, and its estimated ``cost``.
+    first row has the ``tokens``, the ``counts`` of those in its prefix, the matches that it will
+    ``need``, and as its ``cost`` the entries in the lists of its shortest prefix.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = total // shingling.block_bytes + 1
@@ -120,15 +122,18 @@ def shingle_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
     return blocks.cogroup(post.deliver(answers)).applyInArrow(describe, from_arrow_schema(_SETS))
 
 
-def plan_prefix(counts: np.ndarray, size: int, overlap: int, max_matches: int) -> tuple[int, int]:
-    """The cheapest number of matches for a set, and the entries that its shortest prefix scans.
+def plan_matches(counts: np.ndarray, size: int, shingling: Shingling) -> int:
+    """The cheapest number of matches for a set whose tokens have these ``counts``, in order.
 
-    ``counts`` are those of its tokens, in order. A candidate takes up as many entries as there are
-    matches, which gives the estimate of the candidates that are left to verify.
+    Most partners are about as large as the set, so the prefix is priced for the overlap that such a
+    one needs. Each match lengthens it by a list to scan. A candidate takes up as many entries as
+    there are matches, which gives the estimate of the candidates that are left to verify.
     """
-    entries = np.cumsum(counts - 1)[len(counts) - overlap :][:max_matches]
-    candidates = entries / np.arange(1, len(entries) + 1)
-    return int((entries + candidates * size / _TOKENS_PER_ENTRY).argmin()) + 1, int(entries[0])
+    share = shingling.share
+    matches = np.arange(1, min(shingling.max_matches, math.ceil(share * size)) + 1)
+    lengths = len(counts) - math.ceil(2 * share / (1 + share) * size) + matches
+    entries = offsets_of(counts - 1)[lengths.clip(min=0)]
+    return int((entries + entries / matches * size / _TOKENS_PER_ENTRY).argmin()) + 1
 
 
 def _ordered_sets(
@@ -145,8 +150,9 @@ def _ordered_sets(
         if row["identity"] not in seen:
             seen.add(row["identity"])
             order = shared[np.argsort(own[shared], kind="stable")]
-            need, cost = plan_prefix(own[order], len(hashes), overlap, shingling.max_matches)
-            row.update(tokens=hashes[order].view(np.int64), need=need, cost=cost)
+            need, shortest = plan_matches(own[order], len(hashes), shingling), len(order) - overlap + 1
+            posted, tokens = own[order[: shortest + need - 1]], hashes[order].view(np.int64)
+            row.update(tokens=tokens, counts=posted, need=need, cost=posted[:shortest].sum())
     return pa.Table.from_pylist(rows, _SETS)
 
 

@@ -11,7 +11,7 @@ import pytest
 from formgrid.llm import jaccard
 from formgrid.llm.jaccard import group_similar, join_similar
 from formgrid.llm.queries import read, similar_document_groups
-from formgrid.llm.shingles import Shingling, plan_prefix
+from formgrid.llm.shingles import Shingling, plan_matches
 from tests.llm.corpora import documents, in_id_order, prose, with_clashing_columns
 from tests.support import bag, rows_of
 
@@ -74,13 +74,13 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, no_broadcast, m
 
 
 def test_a_prefix_grows_over_rare_tokens_and_stops_before_common_ones():
-    rare = np.full(100, 3)
-    assert plan_prefix(rare, 100, 80, 8) == (8, 42)
-    assert plan_prefix(np.append(rare[:24], [5000] * 76), 100, 80, 8) == (4, 42)
-    assert plan_prefix(rare[:80], 100, 80, 8) == (1, 2)
+    rare, shingling = np.full(100, 3), Shingling(max_matches=8)
+    assert plan_matches(rare, 100, shingling) == 8
+    assert plan_matches(np.append(rare[:15], [5000] * 85), 100, shingling) == 4
+    assert plan_matches(rare[:89], 100, shingling) == 1
 
 
-def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+def test_a_crowd_and_those_who_just_miss_it_are_not_compared_in_pairs(spark, monkeypatch):
     rng, verified, n_matches = random.Random(2), jaccard._verified, []
 
     def counting(matches, *others):
@@ -92,7 +92,12 @@ def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
     texts = [edited(rng, base, 1) for _ in range(1500)] + [base] * 500
     # The last of these is too far from the crowd, and reaches it only through the one before.
     texts += [" ".join([base, *tail[:n]]) for n in (20, 45)]
-    assert rows_of(group_similar(documents(spark, texts)).select("component_id").distinct()) == [(0,)]
+    missing = [
+        " ".join(f"own{n}" if at % 30 == 20 else word for at, word in enumerate(base.split()))
+        for n in range(500)
+    ]
+    sizes = bag(group_similar(documents(spark, texts + missing)).select("component_id"))
+    assert sizes.pop((0,)) == len(texts) and set(sizes.values()) == {1}
     assert sum(n_matches) < 100 * len(texts)
 
 
