@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from formgrid.llm.rows import text_bytes
 
@@ -37,6 +38,17 @@ class Words(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: the sum of its scrambled pieces of eight bytes."""
+        lengths = np.diff(self.offsets)
+        n_pieces = (lengths + 7) // 8
+        word, within = owners_of(n_pieces), 8 * ranges(np.zeros_like(lengths), n_pieces)
+        loads = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        excess = (8 * (within + 8 - lengths[word])).clip(min=0).view(np.uint64)
+        pieces = mix(loads[self.offsets[word] + within] << excess >> excess)
+        pieces = mix(mix(pieces + within.view(np.uint64)))
+        return np.add.reduceat(pieces, offsets_of(n_pieces)[:-1])
+
 
 def word_table(separators: Iterable[int], lower: bool = True) -> bytes:
     """A byte translation for :func:`split_words`; it lower-cases A-Z only."""
@@ -64,7 +76,7 @@ def slices(texts: pa.Array, size: int) -> list[slice]:
 
 
 def over_texts(
-    function: Callable[[list[bytes]], pa.Array], returns: str, size: int = SLICE_BYTES
+    function: Callable[[list[bytes]], pa.Array], returns: DataType | str, size: int = SLICE_BYTES
 ) -> Column:
     """A value for each document, computed for about ``size`` bytes of whole texts at a time."""
 

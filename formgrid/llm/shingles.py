@@ -40,6 +40,7 @@ from formgrid.llm.rows import KEY, key_columns, text_bytes
 
 _WORDS = word_table(string.whitespace.encode())
 _COUNTS = {"tags": "<u4", "counts": "<u4"}
+_MARKS = 1 << 22
 
 # Verifying this many tokens of a pair costs about as much as scanning one entry of a list.
 _TOKENS_PER_ENTRY = 8
@@ -106,8 +107,7 @@ def shingle_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
         sets, (buckets, tags, totals) = _hash_sets(block, shingling), post.unpack(answers)
-        found = pc.index_in(_cells(np.concatenate(sets), n_blocks), pa.array(buckets << 32 | tags))
-        counts = np.append(totals, 1)[found.fill_null(-1).to_numpy()]
+        counts = _look_up(_cells(np.concatenate(sets), n_blocks), buckets << 32 | tags, totals)
         counts = np.split(counts, offsets_of(list(map(len, sets)))[1:-1])
         return _ordered_sets(block["rank"].to_pylist(), sets, counts, shingling)
 
@@ -161,15 +161,23 @@ def _cells(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return choose(hashes, n_buckets) << 32 | hashes.astype(np.uint32)
 
 
+def _look_up(cells: np.ndarray, shared: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The total of each cell that is shared, and 1 for the others. A bit map rules out most."""
+    marked, counts = np.zeros(_MARKS, bool), np.ones(len(cells), np.int64)
+    marked[shared & _MARKS - 1] = True
+    likely = np.flatnonzero(marked[cells & _MARKS - 1])
+    found = pc.index_in(cells[likely], pa.array(shared)).fill_null(-1).to_numpy()
+    counts[likely] = np.append(totals, 1)[found]
+    return counts
+
+
 def _hash_sets(block: pa.Table, shingling: Shingling) -> list[np.ndarray]:
     """The sorted, distinct hashes of each text's shingles."""
     sets, width = [], shingling.shingle_words
     for part in slices(block["text"], SLICE_BYTES):
         words = split_words(block["text"][part].to_pylist(), _WORDS)
-        numbered = words.array().dictionary_encode()
-        known = np.fromiter(map(xxhash.xxh3_64_intdigest, numbered.dictionary.to_pylist()), "<u8")
         # Blanks after every text fill up the only shingle of a short one.
-        spaced = np.insert(known[numbered.indices.to_numpy()], np.repeat(words.firsts[1:], width), 0)
+        spaced = np.insert(words.hashes(), np.repeat(words.firsts[1:], width), 0)
         hashes = spaced[:-width]
         for step in range(1, width):
             hashes = mix(hashes) + spaced[step : step - width]
