@@ -30,7 +30,7 @@ from formgrid.operators.skew import lookup_join
 from formgrid.sinks.wide import Reshape, combine, read_wide_tables, write_wide_tables
 from formgrid.sources.tables import Tables
 from formgrid.storage import files
-from formgrid.storage.scratch import staged
+from formgrid.storage.scratch import staged, workspace
 
 FIXED_SCHEMA = "country string, code string, creation_date timestamp_ntz, status string"
 CODE_TITLE = {"code": FIXED_TITLES["code"]}
@@ -38,9 +38,10 @@ CODE_TITLE = {"code": FIXED_TITLES["code"]}
 
 def publish_wide_reports(tables: Tables, folder: str, max_columns: int = MAX_TABLE_COLUMNS) -> None:
     """One wide table per source: the four fixed columns, then a column per header."""
-    report = build_report(tables)
-    headers = collect_columns(report.catalog, max_columns=max_columns)
-    write_wide_tables(report.sparse_rows(), folder, FIXED_TITLES, headers)
+    with workspace(tables.spark):
+        report = build_report(tables)
+        headers = collect_columns(report.catalog, max_columns=max_columns)
+        write_wide_tables(report.sparse_rows(), folder, FIXED_TITLES, headers)
 
 
 def publish_recent_reports(

@@ -109,8 +109,9 @@ def test_only_the_declared_columns_and_rows_leave_a_database(spark, example, tmp
         ("people", {"columns": ["id"]}, "exactly the tables"),
     ],
 )
-def test_a_faulty_declaration_fails_before_any_connection(spark, scripts, tmp_path, table, need, message):
-    declared = shutil.copy(f"{FULL_REPORT.folder.removeprefix('file:')}/needs.json", scripts / "needs.json")
+def test_a_faulty_declaration_fails_before_connecting(spark, scripts, tmp_path, table, need, message):
+    declared = scripts / "needs.json"
+    shutil.copy(f"{FULL_REPORT.folder.removeprefix('file:')}/{declared.name}", declared)
     declared.write_text(json.dumps(json.loads(declared.read_text()) | {table: need}))
     nowhere, edited = [Database("A", "jdbc:nowhere")], Scripts(str(scripts))
     with pytest.raises(ScriptError, match=message):

@@ -10,7 +10,9 @@ from formgrid.errors import FormgridError
 from formgrid.operators.bounded import local_frame
 from formgrid.operators.cells import latest
 from formgrid.operators.changes import time_batches
+from formgrid.plans.bundle import export_workbooks
 from formgrid.plans.stores import CellStore, RecordStore, ReportStore
+from formgrid.plans.wide_reports import publish_wide_reports
 from formgrid.queries.history import CELL_STORE_MERGE_SQL, RECORD_UPSERT_SQL
 from formgrid.session import concurrently
 from formgrid.sources.tables import read_table
@@ -126,6 +128,7 @@ def test_rows_are_found_by_key_in_buckets_and_batches(spark, tmp_path, monkeypat
     monkeypatch.setattr(buckets, "MAX_KEYS", 1000)
     table = UpsertTable(spark, f"{tmp_path}/table", ["key", "id"], merge, index=["key"])
     table.replace(versions(spark.range(15_000), 0))
+    assert table.find(local_frame(spark, [], "key long")).isEmpty()
     table.upsert(versions(spark.range(10, numPartitions=1), 1))
     wanted = local_frame(spark, [(key,) for key in [None, *range(n_keys)]] * 2, "key int")
     found = table.lookup(wanted)
@@ -144,6 +147,13 @@ def test_a_staged_result_outlives_the_tables_behind_it(spark):
     assert left.startswith("whole")
 
 
+def test_a_published_report_leaves_no_working_table(spark, example, tmp_path):
+    before = files.list_names(spark, scratch_root(spark))
+    publish_wide_reports(example, f"{tmp_path}/wide")
+    export_workbooks(example, f"{tmp_path}/workbooks", datetime(2024, 4, 1, 6))
+    assert files.list_names(spark, scratch_root(spark)) == before
+
+
 def test_time_batches_share_out_the_whole_log(spark, awkward_dir):
     log = read_table(spark, awkward_dir, "attribute_changes")
     first, second, third = (bag(batch) for batch in time_batches(log, "arrived_at", 3))
