@@ -54,7 +54,9 @@ _NEVER_NAMES = _FUNCTION_WORDS.union(
     _TITLE_GENDERS, _PRONOUN_GENDERS, _INTRODUCTIONS, _PARTICLES, _BEFORE_THINGS, _ENDS_OF_THINGS
 )
 
-_CAPITALISED = regex.compile(r"\p{Lu}(?<!\w.)(?:(?:['’](?=\p{Lu}\p{L}\p{L}))?[\p{L}\p{M}]++(?!\w)|(?=\.))")
+_CAPITALISED = regex.compile(
+    r"\p{Lu}(?<!\w.)(?:(?:['’](?=\p{Lu}\p{L}\p{L}))?[\p{L}\p{M}]++(?!\w)|(?=\.))"
+)
 _LINK = regex.compile(rf"-|(?:(?<=\b\w)\. ?|[ \xA0])(?i:(?:{'|'.join(sorted(_PARTICLES))})[ -])*")
 _NEXT_WORD = regex.compile(r"(\W{0,4})(\w*)")
 _WORD = regex.compile(r"\w+")
@@ -62,6 +64,9 @@ _WORD = regex.compile(r"\w+")
 # How many characters before a phrase can hold its cue, and after it its pronoun.
 _CUE_REACH, _PRONOUN_REACH = 32, 80
 
+# A run goes on as a new phrase after this many words, as it does where a word repeats.
+_PHRASE_WORDS = 32
+
 
 class Phrase(NamedTuple):
     """Capitalised words in a row. The initials among them have spans, but are not ``words``."""
@@ -74,7 +79,7 @@ class Phrase(NamedTuple):
 
 
 def find_phrases(text: str) -> Iterator[Phrase]:
-    """Every phrase, however long. ``Smith, John`` also gives one in spoken order, without spans."""
+    """Every phrase of the text. ``Smith, John`` also gives one in spoken order, without spans."""
     last = None
     for spans in _runs(text):
         words = tuple(text[start:end].casefold() for start, end in spans if end - start > 1)
@@ -88,17 +93,18 @@ def find_phrases(text: str) -> Iterator[Phrase]:
 
 
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    spans, previous = [], None
+    spans, seen = [], set()
     for match in _CAPITALISED.finditer(text):
-        word = match[0].casefold() if len(match[0]) > 1 else None
-        if word in _NEVER_NAMES:
+        word = match[0].casefold()
+        is_initial = len(match[0]) == 1
+        if word in _NEVER_NAMES and not is_initial:
             continue
-        repeats = word is not None and word == previous
-        if spans and (repeats or not _LINK.fullmatch(text, spans[-1][1], match.start())):
+        is_full = len(spans) == _PHRASE_WORDS or (word in seen and not is_initial)
+        if spans and (is_full or not _LINK.fullmatch(text, spans[-1][1], match.start())):
             yield spans
-            spans = []
+            spans, seen = [], set()
         spans.append(match.span())
-        previous = word
+        seen.add(word)
     if spans:
         yield spans
 
@@ -117,7 +123,8 @@ def _surroundings(text: str, start: int, end: int, n_words: int) -> tuple[int, i
         return TITLED, gender or _pronoun_gender(text, end), False
     if (before[-2].casefold() if last == "is" else last.rstrip(",:")) in _INTRODUCTIONS:
         return INTRODUCED, UNKNOWN, False
-    if last in _BEFORE_THINGS or (gap == " " and after[:1].isupper() and after.lower() in _ENDS_OF_THINGS):
+    ends_as_thing = gap == " " and after[:1].isupper() and after.lower() in _ENDS_OF_THINGS
+    if last in _BEFORE_THINGS or ends_as_thing:
         return THING, UNKNOWN, opens
     return PLAIN, _pronoun_gender(text, end) if n_words > 1 else UNKNOWN, opens
 

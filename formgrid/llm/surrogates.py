@@ -108,7 +108,8 @@ def _assign(entities: DataFrame, vocabulary: DataFrame, key: bytes) -> DataFrame
         return pa.array([(invent(key, *row), _tag(key, *row[:2])) for row in rows], _PROPOSAL)
 
     pending = stage_alone(entities, "entities")
-    pool, claim = F.when(F.col("kind").isin(*NAMES), "word").otherwise(F.col("kind")), ["pool", "surrogate"]
+    pool = F.when(F.col("kind").isin(*NAMES), "word").otherwise(F.col("kind"))
+    claim = ["pool", "surrogate"]
     real = pending.select(pool, "entity").union(vocabulary.select(F.lit("word"), "word")).toDF(*claim)
     settled, proposal = [], F.arrow_udf(propose, from_arrow_type(_PROPOSAL))
     for attempt in range(MAX_ATTEMPTS):

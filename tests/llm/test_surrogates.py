@@ -76,7 +76,8 @@ def test_what_is_found_and_what_is_left_alone():
         ("(212)!! 555-0187", "phone"),
         ("(212) | 555-0187", "phone"),
     ]
-    assert mentioned("2125550187, password: hunter2!x. Card 1234567890123456 at 2001:db8::8a2e:370") == [
+    bare = "2125550187, password: hunter2!x. Card 1234567890123456 at 2001:db8::8a2e:370"
+    assert mentioned(bare) == [
         ("2125550187", "phone"),
         ("hunter2!x", "secret"),
         ("1234567890123456", "card"),
@@ -126,6 +127,7 @@ MARKED = [
     "It is under the Apache License in New York. Buy Buy Buy",
     "[Ольга] [Петрова] и [Иван] [Петров]",
     "[Νίκος] [Παπαδόπουλος]",
+    "[John] [Smith] " * 20_000,
 ]
 
 
@@ -167,7 +169,8 @@ def test_names_that_are_in_no_list_are_learned(spark, no_broadcast):
     for given, surname, gender in people:
         title, pronoun = ("Ms", "she") if gender == FEMALE else ("Mr.", "he")
         fields = dict(given=given, surname=surname, title=title, pronoun=pronoun)
-        texts += [rng.choice(own).format(**fields, thing=rng.choice(things)) for own in (in_full, in_part)]
+        for patterns in (in_full, in_part):
+            texts.append(rng.choice(patterns).format(**fields, thing=rng.choice(things)))
 
     pairs = [pair for own in changes(spark, texts) for pair in own]
     names = {name for *both, _ in people for name in both}
