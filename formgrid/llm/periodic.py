@@ -115,8 +115,8 @@ def _seeds_by_scale(symbols: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.
         hashes, scale = mix(hashes) + np.roll(hashes, -scale), 2 * scale
         if scale > _LONGEST_LAG:
             chosen = _minimizers(hashes, scale)
-            gaps = np.diff(places[chosen])
-            pairs = np.flatnonzero((np.diff(hashes[chosen]) == 0) & (2 * gaps > scale) & (gaps <= scale))
+            gaps, equal = np.diff(places[chosen]), np.diff(hashes[chosen]) == 0
+            pairs = np.flatnonzero(equal & (2 * gaps > scale) & (gaps <= scale))
             firsts = pairs[run_starts(pairs - np.arange(len(pairs)), gaps[pairs])]
             yield places[chosen[firsts]], gaps[firsts]
 

@@ -105,7 +105,8 @@ def test_odd_rows(spark):
     long, words = prose(random.Random(3), 60_000), "a b c d e f g h i".split()
     rows = [(1, None), (2, ""), (3, " \n"), (3, " \n"), (4, "One"), (None, "oNE\t"), (5, "É"), (6, "é")]
     rows += [(7, " ".join(words)), (8, " ".join(words[:8])), (9, " ".join(words[:7])), (None, "x y")]
-    rows += [(10, long), (11, f"{long} more"), (11, "other text"), (12, "a a a a a a"), (13, "a a a a a")]
+    rows += [(10, long), (11, f"{long} more"), (11, "other text")]
+    rows += [(12, "a a a a a a"), (13, "a a a a a")]
     result = bag(group_similar(with_clashing_columns(documents(spark, rows))))
     assert result == groups_by_hand(rows)
     assert {(8, 4, 7), (9, 3, 9), (2, 0, 2), (None, 1, 4), (None, 1, None)} <= set(result)

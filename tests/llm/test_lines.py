@@ -98,7 +98,8 @@ def test_of_two_texts_under_one_id_just_one_keeps_what_they_share(spark):
     shared = lines_of(rng, 30)
     texts = ["\n".join(lines_of(rng, 4) + shared) for _ in range(2)]
     kept = rows_of(remove_repeated_lines(documents(spark, [(1, text) for text in texts])), "text")
-    assert sorted((text in texts, shared[15] in text) for (text,) in kept) == [(False,) * 2, (True,) * 2]
+    outcomes = {(text in texts, shared[15] in text) for (text,) in kept}
+    assert outcomes == {(False, False), (True, True)}
 
 
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark):

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from formgrid.llm.queries import document_toxicity, read
 from formgrid.llm.toxicity import score_toxicity, train_toxicity_model
-from formgrid.llm.toxicity_features import Lexicon, measure
+from formgrid.llm.toxicity_features import INSULTS, LOOK_ALIKES, SECOND_PERSON, Lexicon, measure
 from formgrid.operators.bounded import local_frame
 from tests.llm.corpora import assert_columns_survive, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -55,6 +57,53 @@ def test_features_by_hand():
         assert features[f"{style}_rate"] == [1 / 8, 0, 0, 0]
 
 
+def features_of(text: str, lexicon: dict[str, float]) -> dict[str, float]:
+    tokens, undo = text.split(), str.maketrans(LOOK_ALIKES | dict.fromkeys(".-_"))
+    plain = [token.strip(string.punctuation).lower() for token in tokens]
+    masked = [bool(regex.search(r"\pL[0-9@$*#!]+\pL|(\pL[._-]){3}\pL", word)) for word in plain]
+    words = [word.translate(undo) if hidden else word for word, hidden in zip(plain, masked)]
+    terms = [[word, *(f"{word[:n]} " for n in (3, 4, 5, 7))] for word in words]
+    weights = [max(lexicon.get(term, 0) for term in own) for own in terms]
+    abusive = [word in INSULTS or weight > 1 for word, weight in zip(words, weights)]
+    addressed = [at for at, word in enumerate(words) if word in SECOND_PERSON]
+    gaps = [min((abs(at - you) for you in addressed), default=99) for at in np.flatnonzero(abusive)]
+
+    hits = {f"grade_{n}": sum(weight > n for weight in weights) for n in range(4)}
+    hits["insult"] = sum(word in INSULTS for word in words)
+    hits["whole_word"] = sum(lexicon.get(word, 0) > 1 for word in words)
+    per_word = {f"{name}_density": n for name, n in hits.items()} | {
+        "weight_density": sum(weights),
+        "second_person_density": len(addressed),
+        "obfuscation_rate": sum(masked),
+        "obfuscated_abuse_rate": sum(map(all, zip(masked, abusive))),
+    }
+    styles = {"capitals": r"\p{Lu}{2}", "exclamation": "[!?]", "punctuation_run": r"\W\W"}
+    for name, pattern in styles.items():
+        per_word[f"{name}_rate"] = sum(bool(regex.search(pattern, token)) for token in tokens)
+    return {
+        "words": len(words),
+        "strongest_term": max(weights),
+        "strongest_passage": max(sum(weights[at : at + 50]) for at in range(len(words))),
+        "second_person_hits": sum(gap <= 4 for gap in gaps),
+        "second_person_closeness": max((1 / (1 + gap) for gap in gaps if gap < 50), default=0),
+        **{f"{name}_hits": n for name, n in hits.items()},
+        **{name: n / len(words) for name, n in per_word.items()},
+    }
+
+
+def test_every_feature_equals_a_plain_computation():
+    rng, weights = random.Random(4), {"dolt": 2.5, "zorg ": 1.5, "fle ": 0.5, "fleebix": 3.5}
+    spice = [*SLURS, "You", "toi,", "IDIOT!!", "1d10t", "d0lt?", "d.o.l.t", "Dolt", "fleece", "ÉÉ"]
+    texts = [
+        " ".join(rng.choices(prose(rng, n).split() + spice, k=rng.randint(1, 200))) for n in range(150)
+    ]
+    lexicon = Lexicon(pa.array(list(weights)), np.array(list(weights.values())))
+    found = measure([text.encode() for text in texts], lexicon)
+    for at, text in enumerate(texts):
+        measured = {name: own[at] for name, own in found.items()}
+        assert measured == pytest.approx(features_of(text, weights))
+
+
 def test_scores_of_unseen_posts_are_calibrated(spark, model):
     scored = score_toxicity(documents(spark, posts(2, 300)[0]), model).collect()
     abusive = [row.score for row in scored if row.doc_id % 3 == 0]
@@ -75,7 +124,8 @@ def test_odd_rows(spark, model):
 
 
 def test_a_text_with_both_labels_is_scored_between_them(spark):
-    texts = [f"{start} {end}" for start in ("you idiot", "good day", "WELL NOW!") for end in "abcdefghij"]
+    starts = "you idiot", "good day", "WELL NOW!"
+    texts = [f"{start} {end}" for start in starts for end in "abcdefghij"]
     labels = [(n, 1) for n in [*range(10), *range(20, 30)]] + [(n, 0) for n in range(10, 30)]
     docs = documents(spark, texts)
     model = train_toxicity_model(docs, labels_of(spark, labels), n_trees=3)
