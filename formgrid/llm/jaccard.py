@@ -5,10 +5,10 @@ Equal sets collapse into one *node* first. Each node posts the prefix that
 as many tokens as the shorter lengthening calls for. A token's list is kept in *bands* by the size of
 the sets, and a posting probes only those bands with which its remaining tokens could still suffice.
 
-For groups, not every link is needed. While the lists are crowded, the costliest node of each
-neighbourhood goes ahead as its *leader* and is joined with all others, at one match per posting.
-That ties near copies together in linear time, and nodes of a band's largest component never meet.
-What is left is joined in full, so no component is ever split.
+For groups, not every link is needed. The costliest node of each neighbourhood goes ahead as its
+*leader* and is joined with all others, at one match per posting. That ties near copies together in
+linear time, and nodes of a band's largest component never meet. What is left is joined in full, so
+no component is ever split.
 
 Shingles are compared as 64-bit hashes: two texts of 10,000 words are off by one shingle in about
 one of 10^11 pairs.
@@ -16,7 +16,6 @@ one of 10^11 pairs.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -34,7 +33,7 @@ from formgrid.storage.scratch import stage_result
 # Lists are joined in tiles of about this many postings on a side.
 TILE = 1024
 
-# Leaders go ahead while a posting has more matches than this, and while they save a quarter of them.
+# Leaders go ahead again while a posting has more matches than this, and the last ones saved a quarter.
 _CROWDED, _PROGRESS = 8, 0.75
 
 
@@ -113,13 +112,13 @@ def _labelled(sets: DataFrame, firsts: DataFrame, name: str) -> DataFrame:
 def _spanning_links(nodes: DataFrame, share: Fraction) -> DataFrame:
     """Enough links, from ``node`` to ``other``, to connect all that the full join connects."""
     links = local_frame(nodes.sparkSession, [], "node long, other long")
-    postings, before = _postings(nodes, share), math.inf
+    postings, before = _postings(nodes, share), None
     while True:
         listed = _with_bands(postings, share)
         n_postings, n_matches = listed.agg(F.count("*"), F.sum("n_matches")).first()
         if not n_matches:
             return links
-        if n_matches <= _CROWDED * n_postings or n_matches > _PROGRESS * before:
+        if before and not _CROWDED * n_postings < n_matches <= _PROGRESS * before:
             return links.union(_verified(_all_matches(listed), nodes, share).select(*links.columns))
 
         leading = stage_alone(_leading_postings(listed), "leaders")
