@@ -35,7 +35,7 @@ MAX_ATTEMPTS = 60
 
 _ENTITY = ["kind", "entity"]
 _PHRASE = {"words": pa.list_(pa.string()), "cue": pa.int32(), "gender": pa.int32(), "opens": pa.bool_()}
-_SURVEY = pa.struct(
+_FINDINGS = pa.struct(
     {
         "entities": pa.list_(pa.struct(dict.fromkeys(_ENTITY, pa.string()))),
         "phrases": pa.list_(pa.struct(_PHRASE)),
@@ -83,13 +83,13 @@ def corpus_key(docs: DataFrame) -> bytes:
 
 def _edits(docs: DataFrame, key: bytes) -> DataFrame:
     """For each document with personal data, the surrogate of each entity under its keyed tag."""
-    survey = over_texts(_survey, from_arrow_type(_SURVEY)).alias("survey")
-    surveyed = stage_alone(docs.select(*key_columns(), survey).select(*KEY, "survey.*"), "mentions")
+    found = over_texts(_list_findings, from_arrow_type(_FINDINGS)).alias("found")
+    listed = stage_alone(docs.select(*key_columns(), found).select(*KEY, "found.*"), "mentions")
     vocabulary = stage_alone(count_words(docs), "words")
 
-    phrases = surveyed.select(*KEY, F.inline("phrases"))
+    phrases = listed.select(*KEY, F.inline("phrases"))
     names = learn_names(phrases, vocabulary).find(phrases).withColumnRenamed("word", "entity")
-    formed = surveyed.select(*KEY, F.inline("entities"), F.lit(UNKNOWN).alias("gender"))
+    formed = listed.select(*KEY, F.inline("entities"), F.lit(UNKNOWN).alias("gender"))
     mentions = stage_alone(formed.unionByName(names), "mentions")
     surrogates = _assign(mentions.select(*_ENTITY, "gender").distinct(), vocabulary, key)
     by_text = lookup_join(mentions, surrogates, _ENTITY).groupBy(*KEY)
@@ -133,14 +133,14 @@ def _tag(key: bytes, kind: str, entity: str) -> bytes:
     return hmac.digest(key, f"{'word' if kind in NAMES else kind} {entity}".encode(), "sha256")[:12]
 
 
-def _survey(texts: list[bytes]) -> pa.Array:
+def _list_findings(texts: list[bytes]) -> pa.Array:
     """The distinct entities and phrases of each text."""
     rows = []
     for text in (own.decode(errors="replace") for own in texts):
         mentions = find_mentions(text)
         phrases = {phrase[: len(_PHRASE)] for phrase in find_phrases(blank_out(text, mentions))}
         rows.append((list({mention[2:] for mention in mentions}), list(phrases)))
-    return pa.array(rows, _SURVEY)
+    return pa.array(rows, _FINDINGS)
 
 
 def _rewriter(key: bytes) -> Callable[[pa.Array, pa.Array], pa.Array]:
