@@ -3,7 +3,7 @@
 The features count the terms of a lexicon that is itself learned from the labels. A training text
 would look far too toxic under a lexicon that it helped to make, so the sample is cut into folds and
 each is described with the lexicon of the others. Likewise, the calibration is fitted to the margins
-that each fold gets from trees grown on the others. Each label is dealt evenly over the folds.
+that the odd and the even folds get from each other's trees. Each label is dealt evenly over the folds.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -24,7 +23,6 @@ from formgrid.llm.rows import spare_name
 from formgrid.llm.samples import labelled_sample
 from formgrid.llm.toxicity_features import Lexicon, distinct_terms, feature_lists
 from formgrid.operators.bounded import union_all
-from formgrid.session import concurrently
 from formgrid.storage.scratch import staged
 
 N_FOLDS = 5
@@ -131,18 +129,13 @@ def _fit(
 ) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
     examples = examples.coalesce(sizes.total() // _EXAMPLES_PER_TASK + 1)
     examples = examples.sortWithinPartitions("draw", "label")
-
-    def grow(left_out: int) -> GBTClassificationModel:
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.2, seed=0)
-        return booster.setWeightCol("weight").fit(examples.where(F.col("fold") != left_out))
-
-    folds = sorted({fold for fold, _ in sizes})
-    *blind, trees = concurrently(examples.sparkSession, grow, [*folds, N_FOLDS])
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.2, seed=0)
+    grow = booster.setWeightCol("weight").fit
+    halves = [examples.where(F.col("fold") % 2 == parity) for parity in (0, 1)]
     margins = union_all(
-        _with_margin(examples.where(F.col("fold") == fold), own, "features", "margin")
-        for fold, own in zip(folds, blind)
+        _with_margin(own, grow(other), "features", "margin") for own, other in (halves, halves[::-1])
     )
-    return trees, IsotonicRegression(featuresCol="margin", weightCol="weight").fit(margins)
+    return grow(examples), IsotonicRegression(featuresCol="margin", weightCol="weight").fit(margins)
 
 
 def _with_margin(
