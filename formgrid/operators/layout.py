@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formgrid.keys import CODE, OWNER_ORDER, PERSON_FIELDS, ROW
-from formgrid.operators.facts import join_person
+from formgrid.keys import CODE, OWNER_ORDER, PERSON_FIELDS, RECORD, ROW
+from formgrid.operators.facts import (
+    join_attributes,
+    join_person,
+    named_attributes,
+    reported_records,
+)
 from formgrid.operators.skew import lookup_join, over_groups
+from formgrid.sources.tables import Tables
+from formgrid.storage.scratch import stage
 
 
 def distinct_rows(records: DataFrame) -> DataFrame:
@@ -42,6 +49,17 @@ def place_in_rows(values: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup_join(values, owner_rows(rows), CODE)
 
 
+def facts_in_rows(tables: Tables) -> DataFrame:
+    """Every fact with the fixed fields of the row that owns its code, instead of its record's.
+
+    Owners are looked up for the records, before the only join with the attributes, so no value is
+    ever shuffled by its code.
+    """
+    records = stage(reported_records(tables), "records")
+    placed = place_in_rows(records.select(*RECORD, "code"), records)
+    return join_attributes(placed, named_attributes(tables.attributes))
+
+
 def row_contacts(records: DataFrame, persons: DataFrame) -> DataFrame:
     """The distinct persons behind each report row, and how many the row has."""
     contacts = join_person(records, persons).select(*ROW, *PERSON_FIELDS).distinct()

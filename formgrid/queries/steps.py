@@ -10,7 +10,7 @@ from formgrid.functions.slots import DEFAULT_SCHEDULE
 from formgrid.keys import CELL, CHANGE, CODE, COLUMN, OWNER_ORDER, PERSON_FIELDS, RECORD
 from formgrid.operators import catalog, facts
 from formgrid.operators.changes import assign_slots
-from formgrid.operators.layout import place_in_rows
+from formgrid.operators.layout import facts_in_rows
 from formgrid.queries.common import WITH_CHANGES, WITH_REPORT, read_catalog
 from formgrid.sources.tables import read_table, read_tables
 
@@ -91,10 +91,8 @@ FROM facts JOIN owners o USING (source, code)
 
 def first_row_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value with the report row that it is sent to: the first one with its code."""
-    tables = read_tables(spark, data_dir)
-    values = facts.report_facts(tables).select(*CELL, "value", "seq")
-    placed = place_in_rows(values, facts.reported_records(tables))
-    return placed.select(*values.columns, *OWNER_ORDER)
+    placed = facts_in_rows(read_tables(spark, data_dir))
+    return placed.select(*CELL, "value", "seq", *OWNER_ORDER)
 
 
 FIRST_COLUMN_LOOKUP_SQL = f"""{WITH_REPORT}

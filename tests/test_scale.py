@@ -17,7 +17,7 @@ from formgrid.operators.skew import (
     mark_greatest,
     over_groups,
 )
-from formgrid.queries import audits, history, profiles, report
+from formgrid.queries import audits, history, profiles, report, steps
 from formgrid.session import overriding
 from tests.support import bag
 
@@ -100,6 +100,11 @@ def test_columns_and_rows_are_found_without_reading_values(spark, small_dir, cap
     assert "value:string" not in plan_of(query(spark, small_dir), capsys)
 
 
+def test_values_reach_their_rows_in_one_shuffle(spark, small_dir, no_broadcast, capsys):
+    plan = plan_of(steps.first_row_lookup(spark, small_dir), capsys)
+    assert len(re.findall(r"\) Exchange\nInput .*\bvalue#", plan)) == 1
+
+
 @pytest.mark.parametrize("query", [profiles.column_top_values, profiles.review_sample])
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir, capsys, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_dir), capsys))
