@@ -17,6 +17,9 @@ from formgrid.operators.skew import lookup_join
 MAX_ATTRIBUTE_COLUMNS = MAX_COLUMNS - len(FIXED_TITLES)
 MAX_TABLE_COLUMNS = 250_000
 
+# The most columns of all sources together whose headers one run may hold in Python.
+MAX_TOTAL_COLUMNS = 1_000_000
+
 # A catalog of up to this many entries is held in the plan; a larger one stays a table.
 MAX_LOCAL_ENTRIES = 250_000
 
@@ -81,17 +84,24 @@ def ordered_headers(catalog: DataFrame) -> DataFrame:
 
 
 def collect_columns(
-    catalog: DataFrame, field: str = "header", max_columns: int = MAX_ATTRIBUTE_COLUMNS
+    catalog: DataFrame,
+    field: str = "header",
+    max_columns: int = MAX_ATTRIBUTE_COLUMNS,
+    max_total: int = MAX_TOTAL_COLUMNS,
 ) -> dict[str, list[str]]:
-    """One field of each source's columns, in order: all that a wide schema needs in Python."""
+    """One field of each source's columns, in order: all that a wide schema needs in Python.
+
+    Fails if one source has more than ``max_columns``, or all together more than ``max_total``.
+    """
     widest = catalog.where(F.col("column_no") > max_columns).orderBy(F.desc("column_no")).first()
     if widest:
         raise LimitError(
             f"source {widest.source!r} has {widest.column_no:,} attribute columns; "
             f"the limit is {max_columns:,}"
         )
+    entries = catalog.select("source", "column_no", field)
     columns: dict[str, list[str]] = {}
-    for source, _, item in sorted(catalog.select("source", "column_no", field).collect()):
+    for source, _, item in sorted(collect_bounded(entries, max_total, "columns in all sources")):
         columns.setdefault(source, []).append(item)
     return columns
 
