@@ -7,7 +7,7 @@ import os
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from importlib import import_module
 from pathlib import Path
 
@@ -105,9 +105,13 @@ def _stream(spark: SparkSession, given: Namespace) -> None:
 
 
 def _bundles(spark: SparkSession, given: Namespace) -> None:
+    if given.every and (given.finish or given.max_delay is not None):
+        raise FormgridError("--finish and --max-delay need a run that stops; leave out --every")
     sources, now = read_sources(spark, given.tables), datetime.now(timezone.utc)
     job = ReportBundles(spark, given.output, sources, now, **_workbook_settings(given))
     _follow(spark, given, job)
+    if given.max_delay is not None:
+        job.pass_time(now - given.max_delay)
     if given.finish:
         job.finish()
 
@@ -155,6 +159,12 @@ def _named_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _minutes(text: str) -> timedelta:
+    if not text.isdecimal():
+        raise ArgumentTypeError(f"{text!r} is not a number of minutes")
+    return timedelta(minutes=int(text))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="formgrid")
     commands = parser.add_subparsers(required=True)
@@ -199,6 +209,12 @@ def _parser() -> ArgumentParser:
 
     bundles = add("bundles", _bundles, "follow both change logs, and publish each slot that passes")
     bundles.add_argument("--finish", action="store_true", help="the logs have ended: close their slot")
+    bundles.add_argument(
+        "--max-delay",
+        type=_minutes,
+        metavar="MINUTES",
+        help="changes reach the inbox within this time: close older slots even if a log is silent",
+    )
     _add_stream_options(bundles)
     _add_workbook_options(bundles)
     return parser

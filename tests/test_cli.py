@@ -56,6 +56,19 @@ def test_a_stream_catches_up_in_batches_of_limited_size(spark, awkward_dir, tmp_
     assert_matches_sql(job.read(), STREAM_REFRESH_SQL, awkward_dir)
 
 
+def test_a_delay_lets_the_clock_close_slots_of_silent_logs(spark, example_dir, tmp_path, capsys):
+    for log in ("record_changes", "attribute_changes"):
+        (tmp_path / "inbox" / log).mkdir(parents=True)
+    where = ["--tables", example_dir, "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]
+
+    assert cli.main(["bundles", *where, "--max-delay", "10", "--every", "1 minute"]) == 1
+    assert "leave out --every" in capsys.readouterr().err
+    assert cli.main(["bundles", *where]) == 0
+    assert not list(tmp_path.glob("out/bundles/*/manifest.json"))
+    assert cli.main(["bundles", *where, "--max-delay", "10"]) == 0
+    assert len(list(tmp_path.glob("out/bundles/*/manifest.json"))) == 1
+
+
 def test_database_secrets_come_from_the_environment(tmp_path, monkeypatch):
     # The address and the password are made up for this test.
     entry = {"label": "A", "url": "jdbc:x://db.test", "options_from_env": {"password": "A_SECRET"}}

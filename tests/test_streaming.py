@@ -208,3 +208,28 @@ def test_a_bundle_waits_for_both_logs_shows_nothing_later_and_is_published_once(
     restarted().finish()
     assert published() == {"11": ["checked", 41], "17": ["late", 42]}
     assert all(own.stat().st_mtime_ns == moment for own, moment in written.items())
+
+
+def test_passing_time_publishes_a_slot_that_a_silent_log_holds_back(example, tmp_path):
+    schedule = Schedule(["06:00", "11:00", "14:00"], "UTC")
+    job = ReportBundles(example.spark, str(tmp_path), {"A": 1}, NOW.replace(hour=0), schedule)
+    job.load(example)
+
+    def age(seq: int, hour: int, value: str) -> tuple:
+        return (*write(seq, "R1", "age", value, "Basic")[:-1], NOW.replace(hour=hour))
+
+    def published() -> dict[str, float]:
+        folders = [manifest.parent for manifest in tmp_path.glob("bundles/*/manifest.json")]
+        sheets = {own.name[11:13]: read_workbook(*own.glob("*.xlsx")) for own in folders}
+        return {hour: min(r for r in rows if r[1] == "R1")[4] for hour, rows in sheets.items()}
+
+    oldest = (1, "A", 1, 1, "R1", datetime(2000, 1, 1), "new", None, 1, NOW.replace(hour=7))
+    ages = [age(1, 5, "40"), age(2, 11, "41"), age(3, 12, "42")]
+    deliver(job, record_changes=[oldest], attribute_changes=ages)
+    assert published() == {"06": 40}
+
+    job.pass_time(NOW.replace(hour=11))
+    job.pass_time(NOW.replace(hour=5))
+    assert published() == {"06": 40, "11": 41}
+    job.pass_time(NOW.replace(hour=15))
+    assert published() == {"06": 40, "11": 41, "14": 42}
