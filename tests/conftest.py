@@ -7,6 +7,7 @@ import pytest
 
 from formgrid.session import get_session, overriding
 from formgrid.sources.tables import read_tables
+from formgrid.storage.scratch import new_folder
 from tests import datasets
 
 # Every example runs Spark jobs, so there are few of them and failures are not shrunk.
@@ -46,6 +47,14 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def own_scratch(spark):
+    """Stage in a new folder within the shared one, where no other session's tables show."""
+    with overriding(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overriding(spark, {"spark.checkpoint.dir": new_folder(spark, "test")}):
+            yield
+
+
 def sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

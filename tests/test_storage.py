@@ -147,6 +147,7 @@ def test_a_staged_result_outlives_the_tables_behind_it(spark):
     assert left.startswith("whole")
 
 
+@pytest.mark.usefixtures("own_scratch")
 def test_a_published_report_leaves_no_working_table(spark, example, tmp_path):
     before = files.list_names(spark, scratch_root(spark))
     publish_wide_reports(example, f"{tmp_path}/wide")
