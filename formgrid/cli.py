@@ -12,6 +12,7 @@ from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from formgrid.errors import FormgridError
 from formgrid.functions.slots import DEFAULT_TIMES, DEFAULT_ZONE, Schedule
@@ -101,28 +102,30 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, given: Namespace) -> None:
-    _follow(spark, given, STREAM_JOBS[given.job](spark, given.output))
+    _start(spark, given, STREAM_JOBS[given.job](spark, given.output)).awaitTermination()
 
 
 def _bundles(spark: SparkSession, given: Namespace) -> None:
-    if given.every and (given.finish or given.max_delay is not None):
-        raise FormgridError("--finish and --max-delay need a run that stops; leave out --every")
+    if given.every and given.finish:
+        raise FormgridError("--finish needs a run that stops; leave out --every")
     sources, now = read_sources(spark, given.tables), datetime.now(timezone.utc)
     job = ReportBundles(spark, given.output, sources, now, **_workbook_settings(given))
-    _follow(spark, given, job)
+    query = _start(spark, given, job)
+    if given.every and given.max_delay is not None:
+        job.follow_clock(query, given.max_delay)
+        return
+    query.awaitTermination()
     if given.max_delay is not None:
         job.pass_time(now - given.max_delay)
     if given.finish:
         job.finish()
 
 
-def _follow(spark: SparkSession, given: Namespace, job: StreamJob) -> None:
+def _start(spark: SparkSession, given: Namespace, job: StreamJob) -> StreamingQuery:
     job.load(read_tables(spark, given.tables))
     streams = [read_inbox(spark, f"{given.inbox}/{log}", log, given.max_bytes) for log in job.logs]
-    if given.every:
-        job.start(*streams, processingTime=given.every).awaitTermination()
-    else:
-        job.catch_up(*streams)
+    trigger = {"processingTime": given.every} if given.every else {"availableNow": True}
+    return job.start(*streams, **trigger)
 
 
 def _bundle_settings(given: Namespace) -> dict:

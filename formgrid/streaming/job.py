@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ _STATE_SETTINGS = {
 # A stream copies the session's settings as it starts, so streams take turns at starting.
 _STARTING = Lock()
 
+_POLL_SECONDS = 1
+
 
 def read_inbox(
     spark: SparkSession, folder: str, log: str, max_bytes_per_batch: int | None = None
@@ -37,6 +41,24 @@ def read_inbox(
     return reader.parquet(folder)
 
 
+def silences(query: StreamingQuery, logs: Sequence[str]) -> Iterator[tuple[datetime, list[str]]]:
+    """Until a stream ends: instants, each with the logs that then had no unread file.
+
+    ``logs`` names the stream's sources in order. If the stream fails, its error is raised.
+    """
+    seen = None
+    while not query.awaitTermination(_POLL_SECONDS):
+        progress = query.lastProgress
+        if progress is None or progress.timestamp == seen:
+            continue
+        sources = zip(logs, progress.sources, strict=True)
+        silent = [log for log, source in sources if source.startOffset == source.endOffset]
+        # A run may begin by replaying a batch, whose files were listed before the restart.
+        if silent and seen is not None:
+            yield datetime.fromisoformat(progress.timestamp), silent
+        seen = progress.timestamp
+
+
 class StreamJob(ABC):
     """A stream that keeps tables under ``folder`` current, where its checkpoint lives too.
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from formgrid import cli
 from formgrid.errors import FormgridError
 from formgrid.plans.bundle import is_published
 from formgrid.queries.streams import STREAM_REFRESH_SQL
+from formgrid.streaming.bundles import ReportBundles
 from formgrid.streaming.cells import LatestCells
 from tests import datasets
 from tests.support import assert_matches_sql, embedded_database
@@ -61,13 +64,18 @@ def test_a_delay_lets_the_clock_close_slots_of_silent_logs(spark, example_dir, t
         (tmp_path / "inbox" / log).mkdir(parents=True)
     where = ["--tables", example_dir, "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]
 
-    assert cli.main(["bundles", *where, "--max-delay", "10", "--every", "1 minute"]) == 1
+    assert cli.main(["bundles", *where, "--finish", "--every", "1 minute"]) == 1
     assert "leave out --every" in capsys.readouterr().err
     assert cli.main(["bundles", *where]) == 0
     assert not list(tmp_path.glob("out/bundles/*/manifest.json"))
     assert cli.main(["bundles", *where, "--max-delay", "10"]) == 0
     assert len(list(tmp_path.glob("out/bundles/*/manifest.json"))) == 1
 
+    stopping = mock.Mock(side_effect=lambda query, _: query.stop())
+    with mock.patch.object(ReportBundles, "follow_clock", stopping):
+        assert cli.main(["bundles", *where, "--max-delay", "10", "--every", "1 minute"]) == 0
+    stopping.assert_called_once_with(mock.ANY, timedelta(minutes=10))
+
 
 def test_database_secrets_come_from_the_environment(tmp_path, monkeypatch):
     # The address and the password are made up for this test.

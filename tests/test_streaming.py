@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
+from threading import Timer
+from types import SimpleNamespace
 from unittest import mock
 
 import pytest
@@ -16,7 +18,7 @@ from formgrid.storage.tables import Commits
 from formgrid.streaming.bundles import ReportBundles
 from formgrid.streaming.cells import LatestCells, WideReports
 from formgrid.streaming.changes import ChangeIngest, ChangeRouter, NewVariableAlerts, SlotActivity
-from formgrid.streaming.job import ARRIVAL_TIMES, StreamJob, read_inbox
+from formgrid.streaming.job import ARRIVAL_TIMES, StreamJob, read_inbox, silences
 from formgrid.streaming.records import LiveReport, StatusCounts
 from tests.support import assert_matches_sql, counting_rows, frame, read_workbook, rows_of, tables_of
 
@@ -233,3 +235,49 @@ def test_passing_time_publishes_a_slot_that_a_silent_log_holds_back(example, tmp
     assert published() == {"06": 40, "11": 41}
     job.pass_time(NOW.replace(hour=15))
     assert published() == {"06": 40, "11": 41, "14": 42}
+
+
+def test_the_clock_of_a_running_stream_waits_for_a_backlog_but_not_for_silence(example, tmp_path):
+    spark, schedule = example.spark, Schedule(["06:00", "14:00"], "UTC")
+    job = ReportBundles(spark, str(tmp_path), {"A": 1}, NOW.replace(hour=0), schedule)
+    job.load(example)
+    (tmp_path / "in/record_changes").mkdir(parents=True)
+    for seq in (1, 2, 3):
+        change = frame(spark, "attribute_changes", [write(seq, "R1", "age", f"4{seq}", "Basic")])
+        change.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/attribute_changes")
+
+    file_by_file = [read_inbox(spark, f"{tmp_path}/in/{name}", name, 1) for name in job.logs]
+    with overriding(spark, {"spark.sql.streaming.noDataProgressEventInterval": "100"}):
+        query = job.start(*file_by_file, processingTime="1 second")
+    write_manifest, patience = bundle.write_manifest, Timer(180, query.stop)
+
+    def write_and_stop_at_the_due_slot(*arguments, **named) -> None:
+        write_manifest(*arguments, **named)
+        if list(tmp_path.glob("bundles/*T14*/manifest.json")):
+            query.stop()
+
+    delay = datetime.now(timezone.utc) - NOW.replace(hour=15, tzinfo=timezone.utc)
+    patience.start()
+    try:
+        with mock.patch.object(bundle, "write_manifest", write_and_stop_at_the_due_slot):
+            job.follow_clock(query, delay)
+    finally:
+        patience.cancel()
+        query.stop()
+    rows = read_workbook(*tmp_path.glob("bundles/2024-05-01T14*/*.xlsx"))
+    assert 43 in [row[4] for row in rows if row[1] == "R1" and len(row) > 4]
+
+
+def test_a_replayed_batch_proves_no_silence():
+    def progress(minute: int, *n_new: int) -> SimpleNamespace:
+        sources = [SimpleNamespace(startOffset=5, endOffset=5 + n) for n in n_new]
+        return SimpleNamespace(timestamp=f"2024-05-01T12:0{minute}:00.000Z", sources=sources)
+
+    seen = [None, progress(0, 0, 1), progress(1, 1, 1), *[progress(2, 1, 0)] * 2, progress(3, 0, 0)]
+    query = mock.Mock(**{"awaitTermination.side_effect": [False] * len(seen) + [True]})
+    type(query).lastProgress = mock.PropertyMock(side_effect=seen)
+    noon = NOW.replace(tzinfo=timezone.utc)
+    assert list(silences(query, ["records", "values"])) == [
+        (noon + timedelta(minutes=2), ["values"]),
+        (noon + timedelta(minutes=3), ["records", "values"]),
+    ]
