@@ -61,23 +61,40 @@ def group_similar(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFr
 
     def groups() -> DataFrame:
         sets, nodes = _stored_sets(docs, shingling)
-        roots = connected_components(_spanning_links(nodes, shingling.share))
-        placed = _in_components(nodes.select("node", "identity", "rank"), roots)
-        firsts = placed.groupBy("component").agg(F.min("rank").alias("first"))
-        named = stage_alone(lookup_join(placed, firsts, ["component"]), "components")
+        links = _spanning_links(nodes, shingling.share)
+        named = _with_firsts(nodes.select("node", "identity", "rank"), links)
         return _labelled(sets, named, "component_id")
 
     return stage_result(docs.sparkSession, groups, "similar")
 
 
+def count_similar(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
+    """The rows of :func:`group_similar` with ``n_links``: how many other rows each links with.
+
+    Copies are counted by their number and never paired, and repeated rows link with each other.
+    Every link between different sets is verified, so this costs what :func:`join_similar` does.
+    """
+
+    def counts() -> DataFrame:
+        sets, nodes = _stored_sets(docs, shingling)
+        links = stage_alone(_all_links(nodes, shingling.share).select("node", "other"), "links")
+        others = nodes.select(F.col("node").alias("other"), "n_copies")
+        partners = lookup_join(links.union(links.select("other", "node")), others, ["other"])
+        degrees = partners.groupBy("node").agg(F.sum("n_copies").alias("n_partners"))
+        n_links = (F.coalesce("n_partners", F.lit(0)) + F.col("n_copies") - 1).alias("n_links")
+        counted = nodes.join(degrees, "node", "left").select("node", "identity", "rank", n_links)
+        return _labelled(sets, _with_firsts(counted, links), "component_id", "n_links")
+
+    return stage_result(docs.sparkSession, counts, "similar")
+
+
 def join_similar(docs: DataFrame, shingling: Shingling = Shingling()) -> JaccardJoin:
     """Every link of :func:`group_similar` between different sets, and who has each set.
 
     Near copies all link with one another, so for very large groups of them ask for the groups.
     """
     sets, nodes = _stored_sets(docs, shingling)
-    listed = _with_bands(_postings(nodes, shingling.share), shingling.share)
-    links = _verified(_all_matches(listed), nodes, shingling.share).select(
+    links = _all_links(nodes, shingling.share).select(
         id_of(F.least("rank", "other_rank")).alias("left_id"),
         id_of(F.greatest("rank", "other_rank")).alias("right_id"),
         "n_shared",
@@ -100,15 +117,30 @@ def _stored_sets(docs: DataFrame, shingling: Shingling) -> tuple[DataFrame, Data
     return sets, stage_alone(nodes, "nodes")
 
 
-def _labelled(sets: DataFrame, firsts: DataFrame, name: str) -> DataFrame:
-    """Each row with the ``first`` document for its set's ``identity``, or else with itself."""
+def _with_firsts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes with the ``first`` document of their component."""
+    placed = _in_components(nodes, connected_components(links))
+    firsts = placed.groupBy("component").agg(F.min("rank").alias("first"))
+    return stage_alone(lookup_join(placed, firsts, ["component"]), "components")
+
+
+def _labelled(sets: DataFrame, firsts: DataFrame, name: str, *counts: str) -> DataFrame:
+    """Each row with the ``first`` document and ``counts`` of its ``identity``, or itself and zeros."""
     rows, alone = sets.select("identity", "rank", "size"), F.isnull("identity")
-    found = lookup_join(rows.where(~alone), firsts.select("identity", "first"), ["identity"])
-    return found.unionByName(rows.where(alone).withColumn("first", F.col("rank"))).select(
-        id_of("rank").alias("doc_id"), F.col("size").alias("n_shingles"), id_of("first").alias(name)
+    found = lookup_join(rows.where(~alone), firsts.select("identity", "first", *counts), ["identity"])
+    unlinked = {"first": F.col("rank"), **dict.fromkeys(counts, F.lit(0))}
+    return found.unionByName(rows.where(alone).withColumns(unlinked)).select(
+        id_of("rank").alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        id_of("first").alias(name),
+        *counts,
     )
 
 
+def _all_links(nodes: DataFrame, share: Fraction) -> DataFrame:
+    return _verified(_all_matches(_with_bands(_postings(nodes, share), share)), nodes, share)
+
+
 def _spanning_links(nodes: DataFrame, share: Fraction) -> DataFrame:
     """Enough links, from ``node`` to ``other``, to connect all that the full join connects."""
     links = local_frame(nodes.sparkSession, [], "node long, other long")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from formgrid.llm import jaccard
-from formgrid.llm.jaccard import group_similar, join_similar
+from formgrid.llm.jaccard import count_similar, group_similar, join_similar
 from formgrid.llm.queries import read, similar_document_groups
 from formgrid.llm.shingles import Shingling, plan_matches
 from tests.llm.corpora import documents, in_id_order, prose, with_clashing_columns
@@ -73,6 +73,19 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, no_broadcast, m
     assert rows_of(links) == [link for link in everything if set(link[:2]) <= set(firsts)]
 
 
+def test_link_counts_equal_a_comparison_of_all_rows(spark, no_broadcast):
+    texts = drifting_texts(4, 80)
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (90, None), (91, ""), (92, "")]
+    rows = in_id_order([*rows, (93, "on its own"), (94, "twice"), (94, "twice")])
+    links = links_by_hand([shingles(text, 5) for _, text in rows], Fraction(4, 5))
+    n_links = Counter(end for link in links for end in link[:2])
+
+    counted = count_similar(with_clashing_columns(documents(spark, rows)))
+    assert bag(counted.drop("n_links")) == groups_by_hand(rows)
+    expected = Counter((doc_id, n_links[at]) for at, (doc_id, _) in enumerate(rows))
+    assert bag(counted.select("doc_id", "n_links")) == expected
+
+
 def test_a_prefix_grows_over_rare_tokens_and_stops_before_common_ones():
     rare, shingling = np.full(100, 3), Shingling(max_matches=8)
     assert plan_matches(rare, 100, shingling) == 8
