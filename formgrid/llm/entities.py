@@ -14,15 +14,37 @@ _ASSIGNED = r"""["']? ?[=:] ?["']?\K"""
 _VALUE = r"""[^\s"',;<>()]{5,}[\w+/=]"""
 _YEAR = r"(?:19|20)\d\d"
 
+# The kinds of street that follow its name, that precede it, and that end it as part of one word.
+_STREETS_AFTER = "Ave|Avenue|Blvd|Boulevard|Lane|Rd|Road|St|Street"
+_STREETS_BEFORE = "[Aa]venida|[Aa]venue|[Bb]oulevard|[Cc]alle|[Cc]alzada|[Pp]aseo|[Rr]ue"
+_STREET_ENDINGS = "allee|gasse|strasse|straße|weg"
+_STREET_LINKS = "de|del|des|du|la|las|los"
+
+# What an address keeps: these words, and a lone letter such as that of a house number.
+STREET_WORDS = regex.compile(
+    rf"(?:^(?:{_STREETS_BEFORE}|{_STREET_LINKS}|\p{{L}})|{_STREET_ENDINGS})$"
+)
+
+_HOUSE, _PROPER = r"[1-9][0-9]{0,4}[A-Za-z]?", r"\p{Lu}\p{Ll}++"
+_NAMED_STREET = rf"(?:{_STREETS_BEFORE})(?:(?: (?:{_STREET_LINKS})){{0,2}} {_PROPER})"
+
+# After these words, a number that can be a year is one, and not a house.
+_NOT_A_YEAR = rf"(?!{_YEAR}(?<=\b(?i:by|in|since|the|until) ....))"
+
 # Each kind with a cheap cue that a text must have, and its pattern. Earlier kinds win overlaps.
 _PATTERNS = {
     "email": ("@", r"(?<![\w.%+-])[.%+-]*+\K\w[\w.%+-]*+@[\w-]++(?:\.[\w-]++)+"),
     "secret": (
-        r"[=:_-]|AKIA",
+        r"[=:_-]|AKIA|Bearer|J(?<=eyJ)",
         rf"(?i:passwor[dt]|passwd|pwd|contraseña|mot de passe){_ASSIGNED}{_VALUE}"
         rf"|(?i:api_?key|secret|token){_ASSIGNED}(?=\p{{L}}*+[\d_+/=-])[\w+/=-]{{8,}}"
-        r"|\b(?:AKIA|gh[ps]_|sk-)\K[A-Za-z0-9]{16,}",
+        r"|\b(?:(?:AKIA|gh[ps]_|sk-)\K[A-Za-z0-9]{16,}"
+        r"|(?<!-)eyJ\K[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"
+        r"|Bearer \K(?!eyJ)(?=\p{L}*+[\d_+/-])[\w+/-]{16,})"
+        r"|PRIVATE KEY-----\s++\K[A-Za-z0-9+/=\s]{16,}+(?=-----END)",
     ),
+    "iban": (r"\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+    "mac": (r"\d", r"(?i)(?<!\w|\b\w\w[:-])[0-9a-f]{2}([:-])(?:[0-9a-f]{2}\1){4}[0-9a-f]{2}(?!\1?\w)"),
     "ip": (r"\d", rf"(?<!\w|\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"),
     "ipv6": (":", r"(?<![\w:])(?=[a-fA-F:]{0,38}\d)[0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){1,7}(?!:?\w)"),
     "card": (
@@ -41,6 +63,12 @@ _PATTERNS = {
         r"|[2-9]\d\d[2-9]\d{6}|0[1-9]\d{8,9}|(?<=(?i:\btel|phone|tel[eé]fono?)\W{1,3})\d{7,12})"
         r"(?!\w|[.,-]\d)",
     ),
+    "street": (
+        r"\d",
+        rf"\b(?:(?=[1-9])(?<!\d[.,]){_NOT_A_YEAR}{_HOUSE}"
+        rf"(?:(?: {_PROPER})+?(?= (?:{_STREETS_AFTER})\b(?! \p{{Lu}}\p{{Ll}}))|,? {_NAMED_STREET}++)"
+        rf"|(?:{_NAMED_STREET}{{1,8}}+,?|{_PROPER}(?<=\w(?:{_STREET_ENDINGS}))) {_HOUSE}(?![.,]?\w))",
+    ),
 }
 _COMPILED = {kind: tuple(map(regex.compile, own)) for kind, own in _PATTERNS.items()}
 
@@ -49,6 +77,8 @@ _NETWORKS = "23456"
 _CARD_WORD = regex.compile(r"(?i)(?:card|carte|karte|tarjeta|\bvisa|\bamex)\b\D*$")
 _CARD_WORD_REACH = 32
 
+_SHORTEST_IBAN = 15
+
 
 class Mention(NamedTuple):
     """A span of code points, and the entity that it names however it is written."""
@@ -63,11 +93,11 @@ def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order and without overlaps."""
     cued = {cue: cue.search(text) for cue in {cue for cue, _ in _COMPILED.values()}}
     found = [
-        Mention(*match.span(), kind, entity)
+        mention
         for kind, (cue, pattern) in _COMPILED.items()
         if cued[cue]
         for match in pattern.finditer(text)
-        if (entity := _entity(kind, match))
+        if (mention := _account(match) if kind == "iban" else _mention(kind, match))
     ]
     taken, kept = bytearray(len(text)), []
     for mention in found:
@@ -92,6 +122,26 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(value, 10)) for value in weighted)
 
 
+def iban_remainder(account: str) -> int:
+    """The checksum of an international bank account number; it is 1 for a valid one."""
+    return int("".join(str(int(char, 36)) for char in account[4:] + account[:4])) % 97
+
+
+def _account(match: regex.Match) -> Mention | None:
+    """The longest valid account number in a match, which may have run on into an amount."""
+    written = match[0]
+    while len(account := written.replace(" ", "")) >= _SHORTEST_IBAN:
+        if iban_remainder(account) == 1:
+            return Mention(match.start(), match.start() + len(written), "iban", account)
+        written = written.rpartition(" ")[0]
+    return None
+
+
+def _mention(kind: str, match: regex.Match) -> Mention | None:
+    entity = _entity(kind, match)
+    return Mention(*match.span(), kind, entity) if entity else None
+
+
 def _entity(kind: str, match: regex.Match) -> str | None:
     """What a match names, or nothing if it only looks like its kind."""
     written, start = match[0], match.start()
@@ -107,4 +157,8 @@ def _entity(kind: str, match: regex.Match) -> str | None:
             return ipaddress.IPv6Address(written).compressed
         except ValueError:
             return None
+    if kind == "mac":
+        return written.lower().replace(written[2], "")
+    if kind == "street":
+        return written.lower().replace(",", "")
     return written.lower() if kind == "email" else written

@@ -10,7 +10,7 @@ from itertools import count
 
 import regex
 
-from formgrid.llm.entities import NUMERIC, luhn_sum
+from formgrid.llm.entities import NUMERIC, STREET_WORDS, iban_remainder, luhn_sum
 from formgrid.llm.phrases import FEMALE, MALE, UNKNOWN
 
 NAMES = ("given_name", "surname")
@@ -47,6 +47,9 @@ _ATTEMPTS_PER_LENGTH = 3
 # A group of an IPv6 address without its leading zeros.
 _GROUP = regex.compile("[1-9a-fA-F][0-9a-fA-F]*")
 
+_STREET_PART = regex.compile(r"[0-9]+|[\p{L}\p{M}]+")
+_HEX_DIGITS = "0123456789abcdef"
+
 
 class _Dice:
     """An endless, keyed sequence of choices."""
@@ -94,8 +97,16 @@ def invent(key: bytes, kind: str, entity: str, attempt: int, gender: int = UNKNO
     if kind == "card":
         body = entity[0] + dice.like(entity[1:-1])
         return body + str((luhn_sum(entity) - luhn_sum(body + "0")) % 10)
+    if kind == "iban":
+        country, account = entity[:2], dice.like(entity[4:])
+        return f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
+    if kind == "mac":
+        # The first byte holds the flags that say what type of address it is.
+        return entity[:2] + "".join(dice.pick(_HEX_DIGITS) for _ in entity[2:])
+    if kind == "street":
+        return _STREET_PART.sub(lambda part: _invent_street_part(dice, part[0], extra), entity)
     if kind == "secret" and regex.fullmatch("[0-9a-f]+|[0-9A-F]+", entity):
-        digits = "".join(dice.pick("0123456789abcdef") for _ in entity)
+        digits = "".join(dice.pick(_HEX_DIGITS) for _ in entity)
         return digits.upper() if entity.isupper() else digits
     if kind == "phone":
         return ("0" if entity[0] == "0" else dice.pick("23456789")) + dice.like(entity[1:])
@@ -118,17 +129,34 @@ def render(kind: str, written: str, surrogate: str) -> str:
         )
     if kind == "secret":
         return surrogate
+    if kind == "street":
+        parts = iter(_STREET_PART.findall(surrogate))
+        return _STREET_PART.sub(lambda part: _in_case_of(part[0], next(parts)), written)
+    if kind in ("iban", "mac"):
+        chars = iter(surrogate)
+        surrogate = "".join(next(chars) if char.isalnum() else char for char in written)
     if kind == "ipv6":
         groups = iter(_GROUP.findall(surrogate))
         surrogate = _GROUP.sub(lambda _: next(groups), written)
     if written.isupper():
         return surrogate.upper()
     if kind in NAMES:
-        return surrogate.upper().capitalize()
+        return _in_case_of(written, surrogate.upper())
     pairs = zip(written.ljust(len(surrogate)), surrogate)
     return "".join(new.upper() if old.isupper() else new for old, new in pairs)
 
 
+def _in_case_of(written: str, word: str) -> str:
+    return word.lower() if written.islower() else word.capitalize()
+
+
+def _invent_street_part(dice: _Dice, part: str, extra: int) -> str:
+    if part.isdecimal():
+        return dice.pick("123456789") + dice.like(part[1:] + "0" * extra)
+    stem = STREET_WORDS.sub("", part)
+    return (stem and _invent_name(dice, stem, "", "surname", extra)) + part[len(stem) :]
+
+
 def _invent_name(dice: _Dice, stem: str, ending: str, style: int | str, extra: int) -> str:
     """A case-folded name that can be spoken, about as long as the real one."""
     script = _script(stem[0])

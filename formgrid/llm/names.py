@@ -19,12 +19,21 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.llm.batches import SLICE_BYTES, slices
-from formgrid.llm.phrases import DOUBTFUL, FEMALE, INTRODUCED, MALE, PLAIN, THING, TITLED, UNKNOWN
+from formgrid.llm.phrases import (
+    DOUBTFUL,
+    FEMALE,
+    INTRODUCED,
+    LETTERS,
+    MALE,
+    PLAIN,
+    THING,
+    TITLED,
+    UNKNOWN,
+)
 from formgrid.llm.rows import stage_alone, text_bytes
 from formgrid.operators.bounded import local_frame
 from formgrid.operators.skew import lookup_join
@@ -55,7 +64,6 @@ _PHRASE = ["words", "cue", "gender", "opens"]
 # A task hands on its counts once it holds this many different tokens.
 _TOKENS_AT_ONCE = 500_000
 
-_LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 _PUNCTUATION = string.punctuation.replace("@", "") + "¡¿«»‘’“”„"
 
 
@@ -88,7 +96,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             if bare.isalpha():
                 words[bare.casefold()] += n * bare.islower()
             else:
-                words.update(dict.fromkeys(_LETTERS.findall(bare.casefold()), 0))
+                words.update(dict.fromkeys(LETTERS.findall(bare.casefold()), 0))
         columns = pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())
         return pa.record_batch(list(columns), ["word", "n_lower"])
 
@@ -165,8 +173,11 @@ def _votes(uses: DataFrame) -> DataFrame:
         return (cue == TITLED) | part["known"] | ((cue >= PLAIN) & ~part["ordinary"])
 
     first = F.col("first")
-    pronoun = (F.col("gender") != UNKNOWN) & (F.size("parts") - first["at"] > 1)
-    sure = (cue == TITLED) | (first["known"] & ~first["ordinary"])
+    goes_on = F.size("parts") - first["at"] > 1
+    pronoun = (F.col("gender") != UNKNOWN) & goes_on
+    # A full name that starts with a seed is one, however often the corpus has it in lower case too.
+    in_full = first["seeded"].isNotNull() & goes_on & (cue >= PLAIN)
+    sure = (cue == TITLED) | in_full | (first["known"] & ~first["ordinary"])
 
     def belongs(part: Column) -> Column:
         trusted = ((cue >= PLAIN) | ~part["lower"]) & (sure | pronoun | part["known"])

@@ -5,7 +5,7 @@ Whether a run is a person's name is decided over the whole corpus, by :mod:`form
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from typing import NamedTuple
 
 import regex
@@ -60,6 +60,10 @@ _CAPITALISED = regex.compile(
 _LINK = regex.compile(rf"-|(?:(?<=\b\w)\. ?|[ \xA0])(?i:(?:{'|'.join(sorted(_PARTICLES))})[ -])*")
 _NEXT_WORD = regex.compile(r"(\W{0,4})(\w*)")
 _WORD = regex.compile(r"\w+")
+LETTERS = regex.compile(r"[\p{L}\p{M}]+")
+
+# What stands between the words of a name in prose, handles, file names and links.
+_JOINERS = frozenset(" +-._")
 
 # How many characters before a phrase can hold its cue, and after it its pronoun.
 _CUE_REACH, _PRONOUN_REACH = 32, 80
@@ -92,6 +96,20 @@ def find_phrases(text: str) -> Iterator[Phrase]:
         last = phrase
 
 
+def find_echoes(text: str, pairs: Set[tuple[str, str]]) -> set[tuple[int, int]]:
+    """The spans of words that spell a case-folded pair, as in ``ann lee``, ``ann_lee`` or ``AnnLee``."""
+    glued, spans, last = {first + second: len(first) for first, second in sorted(pairs)}, set(), None
+    for match in LETTERS.finditer(text) if pairs else ():
+        word, (start, end) = match[0].casefold(), match.span()
+        if word in glued and len(word) == end - start:
+            spans |= {(start, start + glued[word]), (start + glued[word], end)}
+            continue
+        if last and (last[0].casefold(), word) in pairs and text[last.end() : start] in _JOINERS:
+            spans |= {last.span(), match.span()}
+        last = match
+    return spans
+
+
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
     spans, seen = [], set()
     for match in _CAPITALISED.finditer(text):

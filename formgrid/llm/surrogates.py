@@ -1,8 +1,9 @@
 """Replacing personal data by made-up values that read the same, consistently across a corpus.
 
-E-mail and IP addresses, phone, card and social security numbers and secrets are known by their form
-(:mod:`formgrid.llm.entities`). Names are learned from the corpus (:mod:`formgrid.llm.names`), so one
-that a title gives away in one document is also replaced where it stands bare in another.
+Street, e-mail, IP and MAC addresses, phone, card, bank account and social security numbers, and
+secrets are known by their form (:mod:`formgrid.llm.entities`). Names are learned from the corpus
+(:mod:`formgrid.llm.names`), so one that a title gives away in one document is also replaced where it
+stands bare in another. A document that has a full name also loses it in lower case, handles and links.
 
 An entity has one surrogate wherever and however it is written, so what referred to one person still
 does. No two entities share a surrogate, and none gets a value or a word that the corpus has.
@@ -13,7 +14,7 @@ from __future__ import annotations
 import hmac
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import starmap
+from itertools import pairwise, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +26,7 @@ from formgrid.llm.batches import over_texts
 from formgrid.llm.entities import blank_out, find_mentions
 from formgrid.llm.inventions import NAMES, invent, next_initial, render
 from formgrid.llm.names import count_words, learn_names
-from formgrid.llm.phrases import UNKNOWN, find_phrases
+from formgrid.llm.phrases import UNKNOWN, find_echoes, find_phrases
 from formgrid.llm.rows import KEY, attach, derive, key_columns, spare_name, stage_alone, text_bytes
 from formgrid.operators.bounded import union_all
 from formgrid.operators.skew import lookup_join
@@ -49,10 +50,11 @@ _REWRITTEN = pa.struct({"text": pa.string(), "replaced": _REPLACED})
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``replaced``: their kinds and spans of code points.
 
-    A surrogate keeps its mention's format, capitals and script; a name also keeps its gender, and a
-    card number its network and checksum. Names are found in scripts that have capitals, to their
-    last word. The same secret ``key`` and corpus give the same result. A format so crowded that an
-    entity collides :data:`MAX_ATTEMPTS` times fails the job.
+    A surrogate keeps its mention's format, capitals and script; a name also keeps its gender, a card
+    its network and checksum, a bank account its country and checksum, and a street its kind. Names
+    are found in scripts that have capitals, to their last word. The same secret ``key`` and corpus
+    give the same result. A format so crowded that an entity collides :data:`MAX_ATTEMPTS` times
+    fails the job.
 
     A text without personal data, also a null or empty one, is unchanged. For null ids, repeated
     rows, long texts, clashing columns and empty tables, the rules of :mod:`formgrid.llm` hold.
@@ -169,10 +171,17 @@ def _replacements(key: bytes, text: str, edits: list[dict]) -> Iterator[tuple[in
         edit = by_tag.get(_tag(key, kind, entity))
         return edit and (start, end, edit["kind"], render(kind, text[start:end], edit["surrogate"]))
 
+    def renamed(start: int, end: int) -> tuple | None:
+        return replaced(start, end, "surname", text[start:end].casefold())
+
     yield from starmap(replaced, mentions)
-    for *_, spans in find_phrases(blank_out(text, mentions)):
-        words = [replaced(start, end, "surname", text[start:end].casefold()) for start, end in spans]
-        if any(words):
-            yield from filter(None, words)
+    rest, named, pairs = blank_out(text, mentions), [], set()
+    for *_, spans in find_phrases(rest):
+        if own := list(filter(None, starmap(renamed, spans))):
+            named += own
+            words = [text[start:end].casefold() for start, end, *_ in own]
+            pairs.update(pairwise(words), ((words[0], later) for later in words[1:]))
             initials = (start for start, end in spans if end - start == 1)
             yield from ((at, at + 1, "initial", next_initial(key, text[at])) for at in initials)
+    yield from named
+    yield from starmap(renamed, find_echoes(blank_out(rest, named), pairs))

@@ -36,6 +36,8 @@ WRITTEN = {
     "3782-822463-10005": "card",
     "078-05-1120": "ssn",
     "203.0.113.25": "ip",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "DE89370400440532013000": "iban",
 }
 
 
@@ -96,6 +98,55 @@ def test_an_address_keeps_its_surrogate_however_it_is_shortened():
     assert ipaddress.ip_address(new[0]) == ipaddress.ip_address(new[1]) != ipaddress.ip_address(short)
 
 
+def rewritten(text: str) -> str:
+    ((start, end, kind, entity),) = find_mentions(text)
+    return text[:start] + render(kind, text[start:end], invent(KEY, kind, entity, 0)) + text[end:]
+
+
+def test_an_account_ends_where_its_checksum_holds_and_is_one_however_it_is_spaced():
+    spaced = "ES91 2100 0418 4502 0005 1332"
+    assert mentioned(f"{spaced} 100 EUR, {spaced} BIC") == [(spaced, "iban")] * 2
+    assert mentioned("GB83WEST12345698765432") == []
+    assert rewritten(spaced).replace(" ", "") == rewritten(spaced.replace(" ", ""))
+
+
+def test_a_hardware_address_keeps_its_flags_and_its_notation():
+    new = rewritten("00:00:5e:00:53:af")
+    assert re.fullmatch("00(:[0-9a-f]{2}){5}", new) and new != "00:00:5e:00:53:af"
+    assert rewritten("MAC:00-00-5E-00-53-AF") == "MAC:" + new.upper().replace(":", "-")
+    assert mentioned("00:11:22:33:44:55:66:77 at 10:30:00") == []
+
+
+@pytest.mark.parametrize(
+    ("text", "shape"),
+    [
+        ("at 221B Quillon Street.", r"at [1-9]\d\dB [A-Z][a-z]+ Street\."),
+        ("at 4 Old Quillon Rd, left", r"at [1-9]( [A-Z][a-z]+){2} Rd, left"),
+        ("en Calle de la Quillon 15.", r"en Calle de la [A-Z][a-z]+ [1-9]\d\."),
+        ("au 12, rue du Quillon", r"au [1-9]\d, rue du [A-Z][a-z]+"),
+        ("in der Quillonstraße 7a", r"in der [A-Z][a-z]+straße [1-9]a"),
+    ],
+)
+def test_a_street_gets_another_name_and_keeps_its_kind(text, shape):
+    assert re.fullmatch(shape, rewritten(text)) and "Quillon" not in rewritten(text)
+
+
+def test_years_and_counts_are_no_house_numbers():
+    assert mentioned("In 1929 Wall Street fell. 3 Wall Street Journal readers, 2.5 Main Street") == []
+
+
+def test_tokens_and_private_keys_keep_only_their_markers():
+    body = "QUJDREVGR0hJSktMTU5PUFFS\nU1RVVldYWVo=\n"
+    web_token = "hbGciOiJub25lIn0.eyJzdWIiOiJ0ZXN0In0.bWFkZS11cC1zaWc"
+    for text, secret in [
+        (f"-----BEGIN TEST PRIVATE KEY-----\n{body}-----END TEST PRIVATE KEY-----\nmore words", body),
+        (f"Authorization: Bearer eyJ{web_token}", web_token),
+        ("Bearer made0up0for0the0test", "made0up0for0the0test"),
+    ]:
+        assert mentioned(text) == [(secret, "secret")] and secret not in rewritten(text)
+    assert mentioned("Bearer responsibilities") == []
+
+
 def changes(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
     """Each text's words, each with the one that stands in its place afterwards."""
     after = rows_of(replace_personal_data(documents(spark, texts), KEY), "doc_id", "text")
@@ -145,6 +196,15 @@ def test_names_go_to_their_end_and_keep_gender_script_and_coreference(spark):
     assert new["Петрова"] == new["Петров"] + "а" and new["Петров"].endswith("ов")
 
 
+def test_a_full_name_also_goes_in_lower_case_handles_and_links(spark):
+    pattern = "{0} {1} signs {2} {3}, is @{2}_{3} or {0}{1} at /u/{2}-{3}, and likes green tea."
+    docs = documents(spark, [pattern.format("Laura", "Green", "laura", "green")])
+    ((text,),) = rows_of(replace_personal_data(docs, KEY), "text")
+    given, surname = text.split()[:2]
+    assert given != "Laura" and surname != "Green"
+    assert text == pattern.format(given, surname, given.lower(), surname.lower())
+
+
 def test_a_surrogate_avoids_the_words_that_stay(spark):
     favourite = invent(KEY, "given_name", "laura", 0, FEMALE)
     ((laura, _, word),) = changes(spark, [f"Laura sells {favourite}."])
