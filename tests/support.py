@@ -62,7 +62,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 @contextmanager
 def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """How many rows the block's tasks ``scanned`` from Parquet and ``shuffled``, by the event log."""
+    """How many rows the block's tasks ``scanned`` from Parquet and ``shuffled``, by the event log.
+
+    ``largest_task`` is the most rows that one task read from shuffles.
+    """
     context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -86,6 +89,8 @@ def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if metrics := json.loads(line).get("Task Metrics"):
             totals["scanned"] += metrics["Input Metrics"]["Records Read"]
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            totals["largest_task"] = max(totals["largest_task"], received)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
