@@ -6,9 +6,11 @@ from datetime import datetime
 
 import pytest
 
+from formgrid.functions.sheet import MAX_DATA_ROWS
 from formgrid.operators import sizing
 from formgrid.plans import bundle
 from formgrid.session import overriding, shuffle_partitions
+from formgrid.sinks import workbooks
 from formgrid.sources.tables import read_tables
 from tests import datasets
 from tests.support import counting_rows
@@ -53,3 +55,8 @@ def test_a_bundle_spreads_large_tables_over_more_tasks(spark, large_forms, tmp_p
         manifest = bundle.publish_bundle(large_forms, {"A": 1}, f"{tmp_path}/out", SLOT)
     assert manifest.first().n_filled == N_FACTS
     assert rows["largest_task"] < N_FACTS / 3
+
+
+def test_full_sheets_never_share_a_task_but_short_ones_do(spark):
+    assert workbooks._count_tasks(spark, n_files=5000, longest=MAX_DATA_ROWS) == 5000
+    assert workbooks._count_tasks(spark, n_files=5000, longest=10) < 1000
