@@ -60,3 +60,10 @@ def test_a_bundle_spreads_large_tables_over_more_tasks(spark, large_forms, tmp_p
 def test_full_sheets_never_share_a_task_but_short_ones_do(spark):
     assert workbooks._count_tasks(spark, n_files=5000, longest=MAX_DATA_ROWS) == 5000
     assert workbooks._count_tasks(spark, n_files=5000, longest=10) < 1000
+
+
+def test_a_days_slots_share_one_shuffle_of_the_values(spark, forms, forms_dir, tmp_path):
+    with counting_rows(spark, tmp_path / "events") as rows:
+        manifests = bundle.run_day(spark, forms_dir, f"{tmp_path}/out", SLOT.date())
+    assert [row.n_filled for row in manifests.collect()] == [N_FACTS] * 4
+    assert rows["shuffled"] < 2 * N_FACTS
