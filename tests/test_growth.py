@@ -12,6 +12,7 @@ from formgrid.plans import bundle
 from formgrid.session import overriding, shuffle_partitions
 from formgrid.sinks import workbooks
 from formgrid.sources.tables import read_tables
+from formgrid.streaming.bundles import ReportBundles
 from tests import datasets
 from tests.support import counting_rows
 
@@ -67,3 +68,14 @@ def test_a_days_slots_share_one_shuffle_of_the_values(spark, forms, forms_dir, t
         manifests = bundle.run_day(spark, forms_dir, f"{tmp_path}/out", SLOT.date())
     assert [row.n_filled for row in manifests.collect()] == [N_FACTS] * 4
     assert rows["shuffled"] < 2 * N_FACTS
+
+
+def test_a_streamed_bundle_joins_the_logged_values_only_once(spark, forms, tmp_path):
+    job = ReportBundles(spark, f"{tmp_path}/job", {"A": 1}, SLOT)
+    job.load(forms)
+    logged = "concat('R', record_id) AS code", "name AS variable", "'logged' AS value"
+    job.values.upsert(forms.attributes.selectExpr("source", "group_name", "seq", *logged))
+    with counting_rows(spark, tmp_path / "events") as rows:
+        job.finish()
+    assert job.read().where("cell_text = 'logged'").count() == N_FACTS
+    assert rows["shuffled"] < 3.75 * N_FACTS
