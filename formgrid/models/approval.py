@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.models.features import SavedModel, train
+from formgrid.models.rare import Objective
 
 # The two statuses that decide an application.
 APPROVED = "Aprobado"
 REJECTED = "Rechazado"
 
+_PENALTY, _LASSO_SHARE = 0.6, 0.9
+
 
 def decision_label() -> Column:
     """1 for an approved record, 0 for a rejected one, null for any other."""
@@ -30,14 +33,15 @@ def train_approval_model(records: DataFrame, fields: DataFrame, folder: str) ->
     as examples grow. Without examples of both outcomes the model is a constant.
     """
     examples = records.withColumn("label", decision_label()).where(F.isnotnull("label"))
-    train(examples, fields, _fit, folder)
+    train(examples, fields, _fit, _objective, folder)
 
 
 def score_approval(records: DataFrame, fields: DataFrame, folder: str) -> DataFrame:
     """Add ``score``, the saved model's chance of approval, to every record."""
     scored = SavedModel.load(records.sparkSession, folder).apply(records, fields)
     if "probability" in scored.columns:
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
+        shifted = F.when(F.col("shift") != 0, _chance(_margin() + F.col("shift")))
+        scored = scored.withColumn("score", shifted.otherwise(vector_to_array("probability")[1]))
     return scored.select(*records.columns, "score")
 
 
@@ -47,6 +51,26 @@ def _fit(vectors: DataFrame) -> list[Transformer]:
         rate = (n_approved + 1) / (n + 2)
         return [SQLTransformer(statement=f"SELECT *, double({rate}) AS score FROM __THIS__")]
     regression = LogisticRegression(
-        regParam=0.6 / math.sqrt(n), elasticNetParam=0.9, standardization=False, tol=1e-5
+        regParam=_PENALTY / math.sqrt(n),
+        elasticNetParam=_LASSO_SHARE,
+        standardization=False,
+        tol=1e-5,
     )
     return [regression.fit(vectors)]
+
+
+def _objective(fitted: DataFrame) -> Objective | None:
+    """The loss and penalties of :func:`_fit`."""
+    if "probability" not in fitted.columns:
+        return None
+    penalty, pull = _PENALTY * math.sqrt(fitted.count()), F.col("label") - _chance(F.col("margin"))
+    lasso, ridge = penalty * _LASSO_SHARE, penalty * (1 - _LASSO_SHARE)
+    return Objective(_margin(), pull, F.lit(0.25), lasso, ridge)
+
+
+def _margin() -> Column:
+    return vector_to_array("rawPrediction")[1]
+
+
+def _chance(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))

@@ -13,17 +13,21 @@ from pyspark.sql.types import ArrayType
 
 from formgrid.functions.values import parse_amount
 from formgrid.keys import RECORD
+from formgrid.models.rare import Objective, fit_effects
 from formgrid.operators.cells import filled, last_values
 from formgrid.operators.facts import active_attributes
 from formgrid.operators.pivot import gather
 from formgrid.operators.skew import lookup_join
 from formgrid.storage import files
-from formgrid.storage.scratch import staged
+from formgrid.storage.scratch import stage, workspace
 
 # The texts of all variables share this many hashed features, so identifiers and free text cannot
 # make a model grow with the records. Every numeric variable has two features of its own.
 TEXT_BUCKETS = 1 << 20
 
+# So many of the commonest text features go to Spark's solver. The rest are fitted in tables.
+COMMON_TEXTS = 1 << 13
+
 # Features are scaled as if this many more records had them: a rare one then counts as much as a
 # common one, while a single record cannot buy a coefficient.
 _DOUBT = 10
@@ -62,23 +66,41 @@ def discover_features(records: DataFrame, fields: DataFrame) -> DataFrame:
     # The typical range is about four standard deviations wide.
     spread = F.pow((F.col("high") - F.col("low")) / 4, 2)
     variance = F.when(F.col("kind") == "size", spread).otherwise(1 - n / n_records)
-    return typical_ranges(_candidates(records, fields), _FEATURE, "size").withColumns(
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(n.desc(), "name"))
+    ranges = typical_ranges(_candidates(records, fields), _FEATURE, "size")
+    is_rare = (F.col("kind") == "level") & (place > COMMON_TEXTS)
+    return ranges.withColumn("is_rare", is_rare).withColumns(
         {
             "scale": F.sqrt(n_records / (n * variance + _DOUBT)),
-            "column_no": F.row_number().over(Window.orderBy(*_FEATURE)),
+            "column_no": F.row_number().over(Window.orderBy("is_rare", *_FEATURE)),
         }
     )
 
 
 def vectorize(records: DataFrame, fields: DataFrame, features: DataFrame) -> DataFrame:
-    """Add sparse ``features`` to records. Missing values are zeros, and outliers are damped."""
+    """Add sparse ``features`` to records. Missing values are zeros, and outliers are damped.
+
+    Rare features stand apart, in ``rare``. Their sum, ``shift``, is what they add to the linear
+    prediction once training has multiplied each one's ``scale`` by its coefficient.
+    """
     typical = F.least(F.greatest("size", "low"), "high")
     damped = typical + F.asinh(F.col("size") - typical) - F.col("middle")
     value = F.when(F.col("kind") == "size", damped).otherwise(1.0) * F.col("scale")
     known = lookup_join(_candidates(records, fields), features, _FEATURE)
     rows = records.join(gather(known.withColumn("value", value), RECORD), RECORD, "left")
     entries = F.array_distinct(F.coalesce("entries", F.array()))
-    return rows.withColumn("features", sparse_vector(entries, features.count())).drop("entries")
+    n_common = features.where(~F.col("is_rare")).count()
+    parts = {
+        "common": F.filter("entries", lambda entry: entry["column_no"] <= n_common),
+        "rare": F.filter("entries", lambda entry: entry["column_no"] > n_common),
+    }
+    shift = F.aggregate("rare.value", F.lit(0.0), lambda total, value: total + value)
+    return (
+        rows.withColumn("entries", entries)
+        .withColumns(parts)
+        .withColumns({"features": sparse_vector(F.col("common"), n_common), "shift": shift})
+        .drop("entries", "common")
+    )
 
 
 def sparse_vector(entries: Column, size: int) -> Column:
@@ -117,6 +139,8 @@ class SavedModel:
     def load(cls, spark: SparkSession, folder: str) -> SavedModel:
         """Read what :func:`train` saved."""
         features = spark.read.parquet(f"{folder}/features")
+        if "is_rare" not in features.columns:
+            features = features.withColumn("is_rare", F.lit(False))
         return cls(features, PipelineModel.load(f"{folder}/pipeline"))
 
     def apply(self, records: DataFrame, fields: DataFrame) -> DataFrame:
@@ -128,16 +152,24 @@ def train(
     examples: DataFrame,
     fields: DataFrame,
     fit: Callable[[DataFrame], list[Transformer]],
+    objective: Callable[[DataFrame], Objective | None],
     folder: str,
 ) -> None:
     """Save the stages that ``fit`` makes from the vectors of records that have a ``label``.
 
-    Features are discovered from the fields of these records alone.
+    Features are discovered from the fields of these records alone. The rare ones are then fitted
+    under the ``objective`` of the stages' output, which a constant model does not have.
     """
-    with (
-        staged(examples.select(*RECORD, "label"), "examples") as labelled,
-        files.publishing(examples.sparkSession, folder) as draft,
-    ):
-        features = files.write_table(discover_features(labelled, fields), f"{draft}/features")
-        with staged(vectorize(labelled, fields, features).drop(*RECORD), "vectors") as vectors:
-            PipelineModel(fit(vectors)).save(f"{draft}/pipeline")
+    spark = examples.sparkSession
+    with workspace(spark), files.publishing(spark, folder) as draft:
+        labelled = stage(examples.select(*RECORD, "label"), "examples")
+        features = stage(discover_features(labelled, fields), "features")
+        vectors = stage(vectorize(labelled, fields, features), "vectors")
+        pipeline, is_rare = PipelineModel(fit(vectors)), F.col("is_rare")
+        pipeline.save(f"{draft}/pipeline")
+        fitted = pipeline.transform(vectors)
+        if not features.where(is_rare).isEmpty() and (goal := objective(fitted)):
+            scale = F.when(is_rare, F.coalesce("effect", F.lit(0.0))).otherwise(F.col("scale"))
+            features = features.join(fit_effects(fitted, goal), "column_no", "left")
+            features = features.withColumn("scale", scale).drop("effect")
+        features.write.parquet(f"{draft}/features")

@@ -7,12 +7,13 @@ import math
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.functions.values import parse_amount, parse_number
 from formgrid.keys import RECORD
 from formgrid.models.features import SavedModel, signed_log, train, typical_ranges
+from formgrid.models.rare import Objective
 
 # The Huber loss is linear beyond this many standard deviations, and reached by reweighted fits.
 _HUBER_THRESHOLD, _REFITS = 1.35, 4
@@ -20,6 +21,9 @@ _HUBER_THRESHOLD, _REFITS = 1.35, 4
 # A normal distribution's standard deviation over its median absolute one, and the least assumed.
 _DEVIATIONS_PER_MEDIAN, _LEAST_DEVIATION = 1.48, 0.01
 
+# A feature needs this many standard errors of evidence to get a coefficient.
+_PENALTY = 1.5
+
 # The exponential of anything larger is no finite double.
 _LARGEST_LOG = 709
 
@@ -33,7 +37,7 @@ def train_imputer(records: DataFrame, fields: DataFrame, target: str, folder: st
     label = signed_log(F.coalesce(parse_amount("value"), "actual")).alias("label")
     known = _reported(fields, target).where(F.isnotnull("actual")).select(*RECORD, label)
     examples = known.join(records, RECORD, "left_semi")
-    train(examples, fields.where(F.col("variable") != target), _fit, folder)
+    train(examples, fields.where(F.col("variable") != target), _fit, _objective, folder)
 
 
 def impute(records: DataFrame, fields: DataFrame, target: str, folder: str) -> DataFrame:
@@ -55,22 +59,38 @@ def _fit(vectors: DataFrame) -> list[Transformer]:
         return [_adding("double(NULL) AS predicted")]
     model = _adding(f"double({labels.middle}) AS prediction")
     for _ in range(_REFITS):
-        errors = model.transform(vectors).withColumn("error", F.expr("abs(label - prediction)"))
-        median = typical_ranges(errors, [], "error").first().middle
-        deviation = max(_DEVIATIONS_PER_MEDIAN * median, _LEAST_DEVIATION)
-        threshold = F.lit(_HUBER_THRESHOLD * deviation)
-        weight = (threshold / F.greatest("error", threshold)).alias("weight")
+        fitted = model.transform(vectors)
+        deviation = _deviation(fitted)
+        weight = _huber_weight(F.expr("label - prediction"), deviation).alias("weight")
         model = LinearRegression(
-            regParam=1.5 * deviation / math.sqrt(labels.n),
+            regParam=_PENALTY * deviation / math.sqrt(labels.n),
             elasticNetParam=1.0,
             standardization=False,
             solver="l-bfgs",
             weightCol="weight",
             tol=1e-5,
-        ).fit(errors.select("features", "label", weight))
-    amount = f"signum(prediction) * expm1(least(abs(prediction), {_LARGEST_LOG}))"
+        ).fit(fitted.select("features", "label", weight))
+    amount = f"signum(prediction + shift) * expm1(least(abs(prediction + shift), {_LARGEST_LOG}))"
     return [model, _adding(f"{amount} AS predicted")]
 
 
+def _objective(fitted: DataFrame) -> Objective:
+    """The loss and penalty of :func:`_fit`."""
+    deviation, error = _deviation(fitted), F.expr("label - margin")
+    weight, lasso = _huber_weight(error, deviation), _PENALTY * deviation * math.sqrt(fitted.count())
+    return Objective(F.col("prediction"), weight * error, weight, lasso)
+
+
+def _deviation(fitted: DataFrame) -> float:
+    errors = fitted.withColumn("error", F.expr("abs(label - prediction)"))
+    median = typical_ranges(errors, [], "error").first().middle
+    return max(_DEVIATIONS_PER_MEDIAN * median, _LEAST_DEVIATION)
+
+
+def _huber_weight(error: Column, deviation: float) -> Column:
+    threshold = F.lit(_HUBER_THRESHOLD * deviation)
+    return threshold / F.greatest(F.abs(error), threshold)
+
+
 def _adding(column: str) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")

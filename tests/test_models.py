@@ -7,6 +7,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from formgrid.models.matching import FACET_WEIGHTS, match_variables, variable_profiles
@@ -208,3 +209,27 @@ def test_matching_finds_the_renamed_fields_of_the_sample_tables(spark, medium_di
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_nothing_is_matched_where_sources_share_their_names(spark, request, tables):
     assert models.cross_source_variable_matching(spark, request.getfixturevalue(tables)).isEmpty()
+
+
+def test_rare_texts_are_learned_without_passing_through_the_solver(spark, tmp_path, monkeypatch):
+    def record(created, n, flagged):
+        noise = {f"q{at}": f"answer {rng.randrange(10)}" for at in range(4)}
+        rare = {"flag": "yes", "twin": "yes", "fee": "9000"}
+        own = rare if flagged else {"fee": str(rng.randint(95, 105))}
+        status = "Aprobado" if flagged or n % 5 == 1 else "Rechazado"
+        return created, status, {"plan": "p", "note": f"note {n}", **noise, **own}
+
+    def remembered(path):
+        solved.append(load(path))
+        return solved[-1]
+
+    rng, solved, load = random.Random(4), [], PipelineModel.load
+    monkeypatch.setattr("formgrid.models.features.COMMON_TEXTS", 20)
+    monkeypatch.setattr(PipelineModel, "load", remembered)
+    past = [record(OLD, n, flagged=n % 50 == 0) for n in range(1000)]
+    data_dir = applications(tmp_path, [*past, record(NEW, -1, False), record(NEW, -2, True)])
+    plain, flagged = rows_of(models.status_prediction(spark, data_dir))
+    assert plain[-1] < 0.5 < flagged[-1]
+    plain, flagged = rows_of(models.numeric_cell_imputation(spark, data_dir, target="fee"))
+    assert (plain[-1], flagged[-1]) == pytest.approx((100, 9000), rel=0.1)
+    assert [pipeline.stages[0].numFeatures for pipeline in solved] == [22, 20]
