@@ -9,6 +9,7 @@ import pytest
 from formgrid.functions.sheet import MAX_DATA_ROWS
 from formgrid.operators import sizing
 from formgrid.plans import bundle
+from formgrid.plans.cleaning import compact_attributes
 from formgrid.session import overriding, shuffle_partitions
 from formgrid.sinks import workbooks
 from formgrid.sources.tables import read_tables
@@ -79,3 +80,10 @@ def test_a_streamed_bundle_joins_the_logged_values_only_once(spark, forms, tmp_p
         job.finish()
     assert job.read().where("cell_text = 'logged'").count() == N_FACTS
     assert rows["shuffled"] < 3.75 * N_FACTS
+
+
+def test_compaction_spreads_a_large_table_over_more_tasks(spark, large_forms, tmp_path):
+    with counting_rows(spark, tmp_path / "events") as rows:
+        kept, archive = compact_attributes(large_forms.attributes, f"{tmp_path}/out")
+    assert (kept.count(), archive.count()) == (N_FACTS, 0)
+    assert rows["largest_task"] < N_FACTS / 3
