@@ -14,6 +14,7 @@ from formgrid.keys import CELL, CODE, COLUMN, OWNER_ORDER, VARIABLE
 from formgrid.operators.catalog import place_in_columns
 from formgrid.operators.cells import filled, last_values, latest
 from formgrid.operators.facts import join_attributes, named_attributes, reported_records
+from formgrid.operators.sizing import bounded_tasks
 from formgrid.operators.skew import lookup_join, over_groups
 from formgrid.sources.tables import Tables
 from formgrid.storage.scratch import stage
@@ -106,7 +107,9 @@ def catalog_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def variable_coverage(facts: DataFrame, catalog: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Each variable's header and number of codes in each of the sources, present or not."""
-    used = facts.groupBy(*VARIABLE).agg(F.count_distinct("code").alias("n_codes"))
+    with bounded_tasks(facts):
+        used = facts.groupBy(*VARIABLE).agg(F.count_distinct("code").alias("n_codes"))
+        used = stage(used, "coverage")
     every_source = F.explode(F.lit(list(sources)).cast("array<string>"))
     return (
         catalog.where("is_first")

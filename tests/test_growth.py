@@ -10,6 +10,7 @@ from formgrid.functions.sheet import MAX_DATA_ROWS
 from formgrid.operators import sizing
 from formgrid.plans import bundle
 from formgrid.plans.cleaning import compact_attributes
+from formgrid.queries import profiles
 from formgrid.session import overriding, shuffle_partitions
 from formgrid.sinks import workbooks
 from formgrid.sources.tables import read_tables
@@ -87,3 +88,10 @@ def test_compaction_spreads_a_large_table_over_more_tasks(spark, large_forms, tm
         kept, archive = compact_attributes(large_forms.attributes, f"{tmp_path}/out")
     assert (kept.count(), archive.count()) == (N_FACTS, 0)
     assert rows["largest_task"] < N_FACTS / 3
+
+
+def test_counting_codes_spreads_over_more_tasks(spark, large_forms, forms_dir, tmp_path):
+    with counting_rows(spark, tmp_path / "events") as rows:
+        found = profiles.cross_source_variables(spark, forms_dir).collect()
+    assert [row.n_codes for row in found] == [N_RECORDS] * N_FIELDS
+    assert rows["largest_task"] < N_FACTS / 3
