@@ -10,7 +10,7 @@ from formgrid.functions.sheet import MAX_DATA_ROWS
 from formgrid.operators import sizing
 from formgrid.plans import bundle
 from formgrid.plans.cleaning import compact_attributes
-from formgrid.queries import profiles
+from formgrid.queries import exports, profiles
 from formgrid.session import overriding, shuffle_partitions
 from formgrid.sinks import workbooks
 from formgrid.sources.tables import read_tables
@@ -95,3 +95,11 @@ def test_counting_codes_spreads_over_more_tasks(spark, large_forms, forms_dir, t
         found = profiles.cross_source_variables(spark, forms_dir).collect()
     assert [row.n_codes for row in found] == [N_RECORDS] * N_FIELDS
     assert rows["largest_task"] < N_FACTS / 3
+
+
+def test_scripts_spread_large_tables_over_more_tasks(spark, large_forms, tmp_path):
+    output, scripts = f"{tmp_path}/out", exports.FULL_REPORT
+    with counting_rows(spark, tmp_path / "events") as rows:
+        manifest = bundle.publish_bundle(large_forms, {"A": 1}, output, SLOT, scripts=scripts)
+    assert manifest.first().n_filled == N_FACTS
+    assert rows["largest_task"] < N_FACTS / 3
