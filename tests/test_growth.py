@@ -103,3 +103,11 @@ def test_scripts_spread_large_tables_over_more_tasks(spark, large_forms, tmp_pat
         manifest = bundle.publish_bundle(large_forms, {"A": 1}, output, SLOT, scripts=scripts)
     assert manifest.first().n_filled == N_FACTS
     assert rows["largest_task"] < N_FACTS / 3
+
+
+def test_a_scripted_slot_shuffles_the_values_only_twice(spark, forms, tmp_path):
+    output, scripts = f"{tmp_path}/out", exports.FULL_REPORT
+    with counting_rows(spark, tmp_path / "events") as rows:
+        manifest = bundle.publish_bundle(forms, {"A": 1}, output, SLOT, scripts=scripts)
+    assert manifest.first().n_filled == N_FACTS
+    assert rows["shuffled"] < 2.75 * N_FACTS
