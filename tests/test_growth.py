@@ -10,13 +10,14 @@ from formgrid.functions.sheet import MAX_DATA_ROWS
 from formgrid.operators import sizing
 from formgrid.plans import bundle
 from formgrid.plans.cleaning import compact_attributes
+from formgrid.plans.stores import ReportStore
 from formgrid.queries import exports, profiles
 from formgrid.session import overriding, shuffle_partitions
 from formgrid.sinks import workbooks
 from formgrid.sources.tables import read_tables
 from formgrid.streaming.bundles import ReportBundles
 from tests import datasets
-from tests.support import counting_rows
+from tests.support import counting_rows, frame
 
 N_RECORDS, N_FIELDS = 1000, 50
 N_FACTS = N_RECORDS * N_FIELDS
@@ -111,3 +112,18 @@ def test_a_scripted_slot_shuffles_the_values_only_twice(spark, forms, tmp_path):
         manifest = bundle.publish_bundle(forms, {"A": 1}, output, SLOT, scripts=scripts)
     assert manifest.first().n_filled == N_FACTS
     assert rows["shuffled"] < 2.75 * N_FACTS
+
+
+def test_a_stored_report_shuffles_values_once_and_not_for_reading(spark, forms, tmp_path, capsys):
+    store = ReportStore(spark, f"{tmp_path}/report")
+    with counting_rows(spark, tmp_path / "events") as rows:
+        store.load(forms)
+    assert rows["shuffled"] < 1.5 * N_FACTS
+    changes = [(n, "A", n, 1, f"R{n}", SLOT, "paid", None, n % 2, SLOT) for n in range(200)]
+    store.refresh(forms, frame(spark, "record_changes", changes))
+    report = store.read()
+    n_cells = dict(report.groupBy("status").count().collect())
+    assert n_cells == {"paid": 100 * N_FIELDS, "open": N_FACTS - 200 * N_FIELDS}
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        store.read().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
