@@ -127,3 +127,10 @@ def test_a_stored_report_shuffles_values_once_and_not_for_reading(spark, forms,
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         store.read().explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_an_export_spreads_large_tables_over_more_tasks(spark, large_forms, tmp_path):
+    with counting_rows(spark, tmp_path / "events") as rows:
+        (book,) = bundle.export_workbooks(large_forms, f"{tmp_path}/out", SLOT)
+    assert book.n_filled == N_FACTS
+    assert rows["largest_task"] < N_FACTS / 3
