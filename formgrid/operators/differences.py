@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.functions.text import blank_nulls
-from formgrid.keys import CELL
+from formgrid.keys import CELL, RECORD
+from formgrid.operators.bounded import union_all
 from formgrid.operators.changes import RECORD_KEY, RECORD_STATE
-from formgrid.operators.facts import report_facts
+from formgrid.operators.facts import PIECE, complete_records, facts_in_pieces, named_attributes
 from formgrid.sources.tables import Tables
+from formgrid.storage.scratch import stage
 
 
 def changed_records(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -23,15 +25,37 @@ def changed_records(old: DataFrame, new: DataFrame) -> DataFrame:
 def changed_cells(old: Tables, new: Tables) -> DataFrame:
     """The report cells whose ``old_value`` and ``new_value`` differ; an absent cell is blank.
 
-    ``group_name`` is that of the newest write to the cell.
+    ``group_name`` is that of the newest write to the cell. Both extracts' rows of a record meet in
+    one task, which drops the unchanged cells of every code that it holds whole.
     """
-    facts = (report_facts(side).withColumn("value", blank_nulls("value")) for side in (old, new))
-    cells = _side_by_side(*facts, CELL, ["seq", "value", "group_name"]).select(
+    newest = [F.max(side).alias(side) for side in ("old", "new")]
+    differs = blank_nulls("old.value") != blank_nulls("new.value")
+    pieces = _writes_of_both(old, new).groupBy(*PIECE, "variable").agg(*newest)
+    cells = pieces.where(differs | ~F.col("is_whole")).groupBy(*CELL).agg(*newest)
+    return cells.where(differs).select(
         *CELL,
         F.coalesce("new.group_name", "old.group_name").alias("group_name"),
         *(blank_nulls(f"{side}.value").alias(f"{side}_value") for side in ("old", "new")),
     )
-    return cells.where(F.col("old_value") != F.col("new_value"))
+
+
+def _writes_of_both(old: Tables, new: Tables) -> DataFrame:
+    """The facts of both extracts in pieces, each as an ``old`` or a ``new`` write."""
+    sides, is_new = {False: old, True: new}, F.col("is_new")
+    records = union_all(
+        complete_records(tables).select(*RECORD, "code", F.lit(side).alias("is_new"))
+        for side, tables in sides.items()
+    )
+    attributes = union_all(
+        named_attributes(tables.attributes).withColumn("is_new", F.lit(side))
+        for side, tables in sides.items()
+    )
+    found_in = F.bool_or(~is_new).alias("in_old"), F.bool_or(is_new).alias("in_new")
+    holders = stage(records.groupBy(*RECORD, "code").agg(*found_in), "holders")
+    counts = F.when(is_new, F.col("in_new")).otherwise(F.col("in_old"))
+    write = F.struct("seq", blank_nulls("value").alias("value"), "group_name")
+    facts = facts_in_pieces(holders, attributes).where(counts)
+    return facts.withColumns({"old": F.when(~is_new, write), "new": F.when(is_new, write)})
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, keys: list[str], state: list[str]) -> DataFrame:

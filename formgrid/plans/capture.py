@@ -15,11 +15,12 @@ from formgrid.functions.slots import naive_utc, wall_time
 from formgrid.keys import CELL
 from formgrid.operators.changes import RECORD_KEY
 from formgrid.operators.differences import changed_cells, changed_records
+from formgrid.operators.sizing import bounded_tasks
 from formgrid.operators.skew import number_rows
 from formgrid.session import together
 from formgrid.sources.tables import SCHEMAS, read_tables
 from formgrid.storage import files
-from formgrid.storage.scratch import stage
+from formgrid.storage.scratch import stage, stage_result
 
 _PREFIX = "capture_"
 
@@ -34,17 +35,19 @@ def capture_changes(
     time may write to the logs.
     """
     old, new = read_tables(spark, old_dir), read_tables(spark, new_dir)
-    records, cells = together(
-        spark,
-        lambda: stage(changed_records(old.records, new.records), "records"),
-        lambda: stage(changed_cells(old, new), "cells"),
-    )
+    with bounded_tasks(*old.by_name().values(), *new.by_name().values()):
+        records, cells = together(
+            spark,
+            lambda: stage(changed_records(old.records, new.records), "records"),
+            lambda: stage_result(spark, lambda: changed_cells(old, new), "cells"),
+        )
     writes = cells.drop("old_value").withColumnRenamed("new_value", "value")
-    together(
-        spark,
-        lambda: _append(records, RECORD_KEY, logs, "record_changes", naive_utc(captured_at)),
-        lambda: _append(writes, CELL, logs, "attribute_changes", naive_utc(captured_at)),
-    )
+    with bounded_tasks(records, cells):
+        together(
+            spark,
+            lambda: _append(records, RECORD_KEY, logs, "record_changes", naive_utc(captured_at)),
+            lambda: _append(writes, CELL, logs, "attribute_changes", naive_utc(captured_at)),
+        )
     of_records = records.select(
         "source", F.lit("record").alias("kind"), F.col("id").alias("record_id"), "code"
     )

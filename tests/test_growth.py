@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from formgrid.functions.sheet import MAX_DATA_ROWS
 from formgrid.operators import sizing
+from formgrid.operators.differences import changed_cells
 from formgrid.plans import bundle
 from formgrid.plans.cleaning import compact_attributes
 from formgrid.plans.stores import ReportStore
@@ -134,3 +136,11 @@ def test_an_export_spreads_large_tables_over_more_tasks(spark, large_forms, tmp_
         (book,) = bundle.export_workbooks(large_forms, f"{tmp_path}/out", SLOT)
     assert book.n_filled == N_FACTS
     assert rows["largest_task"] < N_FACTS / 3
+
+
+def test_unchanged_cells_are_dropped_after_one_shuffle(spark, forms, tmp_path):
+    later = replace(forms, attributes=forms.attributes.replace("7/3", "edited"))
+    with counting_rows(spark, tmp_path / "events") as rows:
+        changes = changed_cells(forms, later).collect()
+    assert changes == [("A", "R7", "q3", "Form", "7/3", "edited")]
+    assert rows["shuffled"] < 2.5 * N_FACTS
