@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 from formgrid.functions.sheet import sheet_problems
 from formgrid.functions.text import blank_nulls, folded
 from formgrid.functions.values import number_loss, parse_number
-from formgrid.keys import CELL, CODE, COLUMN, OWNER_ORDER, VARIABLE
+from formgrid.keys import CELL, CODE, COLUMN, OWNER_ORDER, RECORD, VARIABLE
 from formgrid.operators.catalog import place_in_columns
 from formgrid.operators.cells import filled, last_values, latest
-from formgrid.operators.facts import join_attributes, named_attributes, reported_records
+from formgrid.operators.facts import (
+    PIECE,
+    complete_records,
+    facts_in_pieces,
+    join_attributes,
+    named_attributes,
+    reported_records,
+)
 from formgrid.operators.sizing import bounded_tasks
 from formgrid.operators.skew import lookup_join, over_groups
 from formgrid.sources.tables import Tables
-from formgrid.storage.scratch import stage
+from formgrid.storage.scratch import stage, stage_result
 
 
 def shared_codes(tables: Tables) -> DataFrame:
@@ -43,14 +50,28 @@ def shared_codes(tables: Tables) -> DataFrame:
     )
 
 
-def overwritten_values(facts: DataFrame) -> DataFrame:
+def overwritten_values(tables: Tables) -> DataFrame:
     """Cells where different values competed, with the winner and the last value that it hid.
 
     Repeats of a value are folded first, and the costly distinct counts run only over the cells
     that turn out to be contested.
     """
-    writes = facts.groupBy(*CELL, blank_nulls("value").alias("value"), "group_name", "record_id")
-    writes = stage(writes.agg(F.max("seq").alias("seq"), F.count("*").alias("n")), "writes")
+    with bounded_tasks(*tables.by_name().values()):
+        return stage_result(tables.spark, lambda: _contests(_rival_writes(tables)), "overwritten")
+
+
+def _rival_writes(tables: Tables) -> DataFrame:
+    """The folded facts, without cells that their record's own task can see to have one value."""
+    records = stage(complete_records(tables).select(*RECORD, "code"), "records")
+    facts = facts_in_pieces(records, named_attributes(tables.attributes))
+    writes = facts.groupBy(*PIECE, "variable", blank_nulls("value").alias("value"), "group_name")
+    writes = writes.agg(F.max("seq").alias("seq"), F.count("*").alias("n"))
+    has_rival = F.count("*").over(Window.partitionBy(*PIECE, "variable")) > 1
+    rivals = writes.withColumn("is_open", has_rival | ~F.col("is_whole")).where("is_open")
+    return stage(rivals.drop("piece", "is_whole", "is_open"), "writes")
+
+
+def _contests(writes: DataFrame) -> DataFrame:
     cells = last_values(writes, CELL, (F.min("value") != F.max("value")).alias("contested"))
     winners = cells.where("contested").select(*CELL, F.col("value").alias("winner"))
     hidden = F.max(F.when(F.col("value") != F.col("winner"), F.struct("seq", "value")))

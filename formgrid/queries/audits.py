@@ -12,7 +12,7 @@ from formgrid.operators import audits, validation
 from formgrid.operators.catalog import number_catalog
 from formgrid.operators.facts import used_variables
 from formgrid.plans.cleaning import compact_attributes, quarantine_orphans
-from formgrid.queries.common import WITH_REPORT, number_sql, read_catalog, read_cells, read_facts
+from formgrid.queries.common import WITH_REPORT, number_sql, read_catalog, read_cells
 from formgrid.sources.tables import read_table, read_tables
 from formgrid.storage.scratch import new_folder
 
@@ -165,7 +165,7 @@ HAVING n_values > 1
 
 def overwritten_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells where different values competed, with the winner and the value that it hid."""
-    return audits.overwritten_values(read_facts(spark, data_dir))
+    return audits.overwritten_values(read_tables(spark, data_dir))
 
 
 LOSSY_NUMBER_CELLS_SQL = f"""{WITH_REPORT},

@@ -13,7 +13,7 @@ from formgrid.operators.differences import changed_cells
 from formgrid.plans import bundle
 from formgrid.plans.cleaning import compact_attributes
 from formgrid.plans.stores import ReportStore
-from formgrid.queries import exports, profiles
+from formgrid.queries import audits, exports, profiles
 from formgrid.session import overriding, shuffle_partitions
 from formgrid.sinks import workbooks
 from formgrid.sources.tables import read_tables
@@ -144,3 +144,9 @@ def test_unchanged_cells_are_dropped_after_one_shuffle(spark, forms, tmp_path):
         changes = changed_cells(forms, later).collect()
     assert changes == [("A", "R7", "q3", "Form", "7/3", "edited")]
     assert rows["shuffled"] < 2.5 * N_FACTS
+
+
+def test_uncontested_cells_are_dropped_after_one_shuffle(spark, forms, forms_dir, tmp_path):
+    with counting_rows(spark, tmp_path / "events") as rows:
+        assert audits.overwritten_values(spark, forms_dir).collect() == []
+    assert rows["shuffled"] < 1.5 * N_FACTS
