@@ -59,7 +59,7 @@ def _settings(spark: SparkSession, size: int) -> dict[str, str]:
     each = STORED_BYTES_PER_TASK
     if size <= each:
         return {}
-    limits = {_SCAN_BYTES: 2 * each, _FILE_COST: each // 8, _SHUFFLE_BYTES: 4 * each}
+    limits = {_SCAN_BYTES: 2 * each, _FILE_COST: each // 8, _SHUFFLE_BYTES: 2 * each}
     settings = {key: min(limit, _bytes_of(spark, key)) for key, limit in limits.items()}
     n_partitions = max(shuffle_partitions(spark), math.ceil(size / each))
     settings["spark.sql.shuffle.partitions"] = n_partitions
