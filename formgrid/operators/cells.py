daily_report_cycle: gather each report row once for all slots of a day

Symptom: a day's run shuffled about 14 times the size of its input, 77.9 MB written and 77.9 MB read on 5.7 MB of tables.
Evidence: every slot shuffled all cells by code again (about 6.8 MB each) and all records several times to find each code's row, though most codes belong to one record whose values already lie in one task.
Fix: gather a record's row in the task that resolves its values and store it once. A slot only renumbers its columns and sends it to its file; shared codes and hot records are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2333 -> 2523 s, shuffle 9.29 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.65 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 10573 -> 10656 s, shuffle 60.52 -> 33.15 GB, spill 0.00 -> 0.00 GB, read 17.85 -> 21.58 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2472 -> 1994 s, shuffle 8.65 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.40 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -55,10 +55,9 @@ def is_last_in_piece(*keys: str) -> Column:
     return is_last
 
 
-def merge_pieces(cells: DataFrame) -> DataFrame:
-    """:func:`last_values` of stored cells that are already resolved within each record's piece."""
-    settled = cells.where("is_whole").select(*CELL, "seq", "value")
-    return settled.unionByName(last_values(cells.where(~F.col("is_whole"))))
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """:func:`last_values` of the codes that span several pieces, from each piece's ``cells``."""
+    return last_values(pieces.select(*CODE, F.inline("cells")))
 
 
 def last_values_by_code(values: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgrid.functions.conditions import any_null
-from formgrid.keys import COLUMN
+from formgrid.keys import COLUMN, RECORD
 from formgrid.operators.facts import (
     BLOCK,
     REQUIRED,
@@ -52,6 +52,11 @@ class Inventory:
         """The inventory of the records that meet the condition."""
         return replace(self, records=self.records.where(condition))
 
+    def records_of(self, pieces: DataFrame) -> Inventory:
+        """The inventory of the records that some pieces belong to."""
+        keys = [*RECORD, "code"]
+        return replace(self, records=self.records.join(pieces.select(*keys), keys, "left_semi"))
+
     def variables(self) -> DataFrame:
         """The sources, groups and variables of :meth:`report_facts`, with repeats."""
         return variables_of(self._complete_records(), self._named_uses())

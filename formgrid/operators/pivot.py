@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from formgrid.functions.conditions import any_null
 from formgrid.functions.text import FIXED_TITLES, timestamp_text
-from formgrid.keys import CODE, ROW
+from formgrid.keys import CODE, ROW, VARIABLE
+from formgrid.operators.bounded import localize
 from formgrid.operators.catalog import (
     MAX_ATTRIBUTE_COLUMNS,
     MAX_TABLE_COLUMNS,
@@ -29,7 +30,7 @@ from formgrid.operators.cells import filled, last_values
 from formgrid.operators.inventory import Inventory
 from formgrid.operators.layout import distinct_rows, mark_owners
 from formgrid.operators.skew import lookup_join
-from formgrid.sources.tables import Tables
+from formgrid.sources.tables import MAX_SOURCES, Tables
 from formgrid.storage.scratch import new_folder
 
 # Parquet schemas pass through Hadoop settings, which would expand a header like ``${env.HOME}``.
@@ -128,6 +129,21 @@ def gather(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.groupBy(*keys).agg(entries.alias("entries"))
 
 
+def renumber(rows: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Move gathered ``entries`` from the columns of one catalog to their variables' in another."""
+    columns = old.select(*VARIABLE, F.col("column_no").alias("old_no"))
+    in_order = F.sort_array(F.collect_list(F.struct("old_no", "column_no")))
+    moves = place_in_columns(columns, new, how="left").groupBy("source")
+    moves = localize(moves.agg(in_order["column_no"].alias("new_numbers")), MAX_SOURCES)
+
+    def moved(entry: Column) -> Column:
+        place = (entry["column_no"] - 1).cast("int")
+        return entry.withField("column_no", F.get("new_numbers", place))
+
+    entries = F.sort_array(F.transform("entries", moved))
+    return lookup_join(rows, moves, ["source"]).withColumn("entries", entries).drop("new_numbers")
+
+
 def densify(width: Column, blank: str | float | None = "") -> Column:
     """``entries`` as an array with a value or a blank for every column, in linear time."""
     numbers = F.col("entries.column_no")

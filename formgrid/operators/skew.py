@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formgrid.operators.bounded import local_frame
@@ -139,8 +139,7 @@ def number_rows(rows: DataFrame, per: Sequence[str], keys: Sequence[str], name:
     ever spans a whole group.
     """
     bucket = [*per, "_bucket"]
-    n_buckets = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+    dealt = rows.withColumn("_bucket", hash_bucket(rows.sparkSession, keys))
     so_far = F.sum("count").over(Window.partitionBy(*per).orderBy("_bucket"))
     sizes = dealt.groupBy(*bucket).count()
     offsets = sizes.select(*bucket, (so_far - F.col("count")).alias("_offset"))
@@ -148,6 +147,11 @@ def number_rows(rows: DataFrame, per: Sequence[str], keys: Sequence[str], name:
     return dealt.join(offsets, bucket).select(*rows.columns, (F.col("_offset") + rank).alias(name))
 
 
+def hash_bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
+    """The bucket within which :func:`number_rows` numbers a row in the order of its keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(spark)))
+
+
 def mark_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``is_greatest``, true for exactly one row per key: one that is greatest in ``order``.
 

@@ -64,7 +64,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """How many rows the block's tasks ``scanned`` from Parquet and ``shuffled``, by the event log.
 
-    ``largest_task`` is the most rows that one task read from shuffles.
+    ``largest_task`` is the most rows that one task read from shuffles, and ``shuffled_bytes`` is
+    what all of them wrote there.
     """
     context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
@@ -89,6 +90,7 @@ def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if metrics := json.loads(line).get("Task Metrics"):
             totals["scanned"] += metrics["Input Metrics"]["Records Read"]
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             totals["largest_task"] = max(totals["largest_task"], received)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from hashlib import shake_128
 
 import pytest
 
@@ -75,6 +76,20 @@ def test_a_days_slots_share_one_shuffle_of_the_values(spark, forms, forms_dir, t
     assert rows["shuffled"] < 2 * N_FACTS
 
 
+def test_a_slot_shuffles_whole_rows_only_to_their_file(spark, no_broadcast, tmp_path):
+    # Hashes do not compress, and spaced ids keep any block of records from counting as hot.
+    forms = {
+        ("A", n * 64): {f"q{at}": shake_128(b"%d/%d" % (n, at)).hexdigest(500) for at in range(10)}
+        for n in range(200)
+    }
+    size = sum(len(value) for form in forms.values() for value in form.values())
+    data_dir = datasets.write(tmp_path / "forms", datasets.plain_records(forms))
+    with counting_rows(spark, tmp_path / "events") as rows:
+        manifests = bundle.run_day(spark, data_dir, f"{tmp_path}/out", SLOT.date())
+    assert [row.n_filled for row in manifests.collect()] == [2000] * 4
+    assert rows["shuffled_bytes"] < 6 * size
+
+
 def test_a_streamed_bundle_joins_the_logged_values_only_once(spark, forms, tmp_path):
     job = ReportBundles(spark, f"{tmp_path}/job", {"A": 1}, SLOT)
     job.load(forms)
