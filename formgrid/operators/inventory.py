@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formgrid.functions.conditions import any_null
 from formgrid.keys import COLUMN, RECORD
+from formgrid.operators.bounded import local_frame
 from formgrid.operators.facts import (
     BLOCK,
     REQUIRED,
@@ -27,6 +28,9 @@ from formgrid.session import together
 from formgrid.sources.tables import Tables
 from formgrid.storage import files
 
+# So many of the commonest columns are broadcast with a number each, however large the tables.
+MAX_NUMBERED_COLUMNS = 16_384
+
 
 @dataclass(frozen=True)
 class Inventory:
@@ -76,14 +80,37 @@ class Inventory:
         return lookup_join(*sides, keys, census=census).drop("block")
 
     def facts_in_pieces(self) -> DataFrame:
-        """The checked facts with their ``piece`` and ``is_whole``, for grouping where they lie."""
-        sides = with_block(self.records), with_block(self.attributes)
-        return facts_in_pieces(*sides, census=self.uses.select(*BLOCK, "count"))
+        """The checked facts with their ``piece`` and ``is_whole``, for grouping where they lie.
+
+        A fact's group and variable cross the shuffle as one number. Those that have none, being
+        rare or null, travel as they are.
+        """
+        numbers, names = self._numbered_columns(), REQUIRED_OF_ATTRIBUTE
+        numbered = (
+            self.attributes.join(F.broadcast(numbers), COLUMN, "left")
+            .select(*self.attributes.columns, "name_no")
+            .withColumns({name: F.when(F.isnull("name_no"), F.col(name)) for name in names})
+        )
+        sides = with_block(self.records), with_block(numbered)
+        facts = facts_in_pieces(*sides, census=self.uses.select(*BLOCK, "count"))
+        spellings = numbers.select("name_no", F.struct(*names).alias("spelled"))
+        return (
+            facts.join(F.broadcast(spellings), "name_no", "left")
+            .withColumns({name: F.coalesce(name, f"spelled.{name}") for name in names})
+            .drop("name_no", "spelled")
+        )
 
     def report_facts(self) -> DataFrame:
         """The checked facts that have every required field."""
         return self.checked_facts().where(~any_null(REQUIRED))
 
+    def _numbered_columns(self) -> DataFrame:
+        counts = self._named_uses().groupBy(*COLUMN).agg(F.sum("count").alias("count"))
+        commonest = counts.orderBy(F.desc("count")).select(*COLUMN).take(MAX_NUMBERED_COLUMNS)
+        rows = ((number, *column) for number, column in enumerate(commonest))
+        schema = "name_no int, source string, group_name string, variable string"
+        return local_frame(self.uses.sparkSession, rows, schema)
+
     def _complete_records(self) -> DataFrame:
         return self.records.where(~any_null(REQUIRED_OF_RECORD))
 

@@ -9,8 +9,10 @@ from hashlib import shake_128
 import pytest
 
 from formgrid.functions.sheet import MAX_DATA_ROWS
-from formgrid.operators import sizing
+from formgrid.operators import inventory, sizing
 from formgrid.operators.differences import changed_cells
+from formgrid.operators.facts import checked_facts
+from formgrid.operators.inventory import Inventory
 from formgrid.plans import bundle
 from formgrid.plans.cleaning import compact_attributes
 from formgrid.plans.stores import ReportStore
@@ -20,7 +22,7 @@ from formgrid.sinks import workbooks
 from formgrid.sources.tables import read_tables
 from formgrid.streaming.bundles import ReportBundles
 from tests import datasets
-from tests.support import counting_rows, frame
+from tests.support import bag, counting_rows, frame
 
 N_RECORDS, N_FIELDS = 1000, 50
 N_FACTS = N_RECORDS * N_FIELDS
@@ -90,6 +92,25 @@ def test_a_slot_shuffles_whole_rows_only_to_their_file(spark, no_broadcast, tmp_
     assert rows["shuffled_bytes"] < 6 * size
 
 
+def test_the_names_of_columns_are_not_shuffled_with_every_value(spark, no_broadcast, tmp_path):
+    # Made-up names, too long for the shuffle's compression to find them repeated.
+    names = [shake_128(b"%d" % at).hexdigest(2000) for at in range(10)]
+    forms = {("A", n * 64): dict.fromkeys(names, "x") for n in range(200)}
+    tables = read_tables(spark, datasets.write(tmp_path / "forms", datasets.plain_records(forms)))
+    taken = Inventory.take(tables, f"{tmp_path}/inventory")
+    with counting_rows(spark, tmp_path / "events") as rows:
+        found = taken.facts_in_pieces().select("variable").collect()
+    assert sorted(row.variable for row in found) == sorted(names * len(forms))
+    assert rows["shuffled_bytes"] < len(forms) * sum(map(len, names)) / 10
+
+
+@pytest.mark.parametrize("limit", [3, 1000])
+def test_facts_keep_their_names_with_or_without_a_number(awkward, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(inventory, "MAX_NUMBERED_COLUMNS", limit)
+    facts = Inventory.take(awkward, f"{tmp_path}/inventory").facts_in_pieces()
+    assert bag(facts.drop("piece", "is_whole")) == bag(checked_facts(awkward))
+
+
 def test_a_streamed_bundle_joins_the_logged_values_only_once(spark, forms, tmp_path):
     job = ReportBundles(spark, f"{tmp_path}/job", {"A": 1}, SLOT)
     job.load(forms)
